@@ -42,17 +42,20 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with an optional sign, exponent and padding; null for anything else."""
     value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < math.inf, value)
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def decimal_text(value: Column) -> Column:
     """A double in the fewest digits that read back as it: ``30.0``, or ``1.0E7`` outside [0.001, 10^7).
 
-    Before Java 19 the cast gives some very large and very small values needless digits, so those are printed with
-    15, 16 and 17 digits in turn until the text reads back.
+    The cast gives some very large and very small values needless digits, so those are printed with more and more
+    digits until the text reads back.
     """
     plain = value.cast("string")
-    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
+    one, fifteen, sixteen, seventeen = (F.format_string(f"%.{digits - 1}E", value) for digits in (1, 15, 16, 17))
+    # The formatter always takes a final 5 upwards, although the value may lie just below it.
+    sixteen_downwards = F.regexp_replace(seventeen, r"\dE", "E")
+    attempts = [F.replace(one, F.lit("E"), F.lit(".0E")), fifteen, sixteen, sixteen_downwards, seventeen]
     shortest = F.coalesce(*[F.when(attempt.cast("double") == value, attempt) for attempt in attempts])
     tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
     extreme = is_finite(value) & (value != 0) & ~F.abs(value).between(1e-3, 1e15)

@@ -41,7 +41,7 @@ def rewrite_by_event_hour(spark: SparkSession, archive: str, target: str, undate
 
     Rows without an event time are set aside. Each run copies only the files that are new since the last one.
     """
-    rows = stream_parquet(spark, archive, f"{READINGS.schema}, {BUCKET} STRING").drop(BUCKET)
+    rows = stream_parquet(spark, archive, READINGS.schema)
     dated, others = divide(rows, F.col("epoch_s").isNotNull())
     hourly = dated.withColumn(EVENT_HOUR, floor_to(F.col("epoch_s"), 3600))
     rewriting = stream_to_files(hourly, target, run.branch("dated"), folders_by=[EVENT_HOUR])

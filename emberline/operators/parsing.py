@@ -51,12 +51,9 @@ def parse_csv(
     """
     text = F.col("line") if text is None else text
     declared = StructType.fromDDL(schema)
-    record = F.rtrim(text, F.lit("\r\n"))
-    well_formed = record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(declared) - 1}}}\z")
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    raw_fields = F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-    split = lines.withColumn("_fields", F.when(well_formed, raw_fields))
-    return _typed(split, [_unquote(F.get("_fields", i)) for i in range(len(declared))], declared, text, strict)
+    split = lines.withColumn("_fields", _csv_fields(text, len(declared)))
+    complete = F.when(F.size("_fields") == len(declared), F.col("_fields"))
+    return _typed(split, [_unquote(F.get(complete, i)) for i in range(len(declared))], declared, text, strict)
 
 
 def payload_text() -> Column:
@@ -73,6 +70,15 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col(IS_GOOD)).select(parsed.columns[: parsed.columns.index(IS_GOOD)])
 
 
+def _csv_fields(text: Column, count: int) -> Column:
+    """A record's fields with their quotes still on. Most lines have no quote or line break and are simply split."""
+    record = F.rtrim(text, F.lit("\r\n"))
+    well_formed = record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z")
+    plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    return F.when(plain, F.split(text, ",")).when(well_formed, matched)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -109,12 +109,12 @@ def moving_average_by_sql(readings: DataFrame) -> DataFrame:
 
 def smooth(readings: DataFrame, weight: float = 0.1, *, fields: Fields = SENSOR, state: State = NO_STATE) -> DataFrame:
     """An exponentially weighted mean in event time, starting at a key's first value; a new value has ``weight``."""
-    smoothed = fold(readings, fields.keys, fields.by_time, _Smoothing(weight, fields), state=state)
+    smoothed = fold(readings, fields.keys, fields.by_time, Smoothing(weight, fields), state=state)
     return smoothed.select(fields.order, *fields.keys, "smoothed")
 
 
 @dataclass
-class _Smoothing(Fold):
+class Smoothing(Fold):
     """The state is the mean so far. A block maps it linearly, so a factor and a constant summarize the block."""
 
     weight: float

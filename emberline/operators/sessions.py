@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,11 @@ from emberline.operators.changelog import IS_ADD
 from emberline.operators.lateness import Patience, Windowed
 from emberline.operators.watermarks import WATERMARK, with_watermark
 from emberline.operators.windows import END, START, Summary
+from emberline.plans.blocks import find_blocks
 from emberline.plans.fold import Fold, fold
-from emberline.plans.measures import before, count, highest, latest, lowest, merge_partials, with_partials
-from emberline.plans.running import running
-from emberline.plans.segments import segments
+from emberline.plans.measures import Measures, before, count, highest, latest, lowest, merge_partials, with_partials
+from emberline.plans.running import scan_blocks
+from emberline.plans.segments import fill_from_earlier_blocks, segments
 from emberline.plans.state import NO_STATE, State
 
 # A session carried over from earlier micro-batches arrives before every row of this one.
@@ -69,9 +70,9 @@ def watermarked_sessions(
         **summary.measures,
     }
     members = _members(with_partials(marked, measures), gap, patience.lateness, fields, state["open"].recall())
-    members = state.reuse(_with_session_end(members, fields, state))
+    members = _label_sessions(members, rows.columns, measures, fields, state)
     founders = members.where("_founder")
-    stragglers = state.reuse(_judge_stragglers(members, rows.schema, gap, fields, state))
+    stragglers = _judge_stragglers(members, rows.schema, gap, fields, state)
 
     group = [*fields.keys, END]
     joined = with_partials(stragglers.where("_joins"), measures)
@@ -84,7 +85,7 @@ def watermarked_sessions(
     absorbed = founders.where(F.col("_published") & (F.col("_place") != F.col(END)))
     withdrawn = absorbed.select(*fields.keys, START, F.col("_place").alias(END), *summary.results)
     changes = added.withColumn(IS_ADD, F.lit(True)).unionByName(withdrawn.withColumn(IS_ADD, F.lit(False)))
-    homeless = members.where(F.col(END).isNull()).select(rows.columns)
+    homeless = members.where(~F.col("_founder") & F.col(END).isNull()).select("_own.*")
     return Windowed(changes, stragglers.where(~F.col("_joins")).select(rows.columns).unionByName(homeless))
 
 
@@ -116,42 +117,49 @@ def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields, carried
     return members.unionByName(as_founders, allowMissingColumns=True)
 
 
-def _with_session_end(members: DataFrame, fields: Fields, state: State) -> DataFrame:
-    """Label members with their session's end, going back in time: a founder ends one if no later founder reaches it."""
-    backwards = ["_backwards", "_founder", fields.order]
+def _label_sessions(
+    members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields, state: State
+) -> DataFrame:
+    """Add each member's session end, going back in time: a founder ends a session if no later founder reaches it.
+
+    New founders of one instant are merged. Stragglers and carried sessions stay apart, with ``columns`` in ``_own``.
+    """
     members = members.withColumn("_backwards", F.bitwise_not("_place"))
-    traced = running(members, fields.keys, backwards, {"_lowest_reach": lowest("_reach")})
-    is_reached: Column = (before("_lowest_reach") <= F.col("_place")).eqNullSafe(True)
-    ends = F.when(F.col("_founder") & ~is_reached, F.col("_place"))
-    flagged = state.reuse(traced.select(*members.columns, ends.alias("_ends")))
-    labelled = running(flagged, fields.keys, backwards, {END: lowest("_ends")})
-    return labelled.select(*members.columns, END).drop("_backwards", "_reach")
+    blocks = find_blocks(members, fields.keys, ["_backwards", "_founder", fields.order])
+    traced = scan_blocks(blocks.assign(members), blocks, {"_reach": lowest("_reach")})
+    ends_session = F.col("_founder") & ~(before("_reach") <= F.col("_place")).eqNullSafe(True)
+    so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stays_apart = ~F.col("_founder") | (F.col(fields.order) == _BEFORE_ALL_ARRIVALS)
+    labelled = traced.withColumns(
+        {
+            END: F.min(F.when(ends_session, F.col("_place"))).over(so_far),
+            "_own": F.when(stays_apart, F.struct(*columns)),
+        }
+    )
+    identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
+    merged = merge_partials(labelled, identity, {**measures, fields.order: lowest(fields.order)})
+    return fill_from_earlier_blocks(state.reuse(merged), blocks, END, F.min)
 
 
 def _judge_stragglers(members: DataFrame, schema: StructType, gap: int, fields: Fields, state: State) -> DataFrame:
     """The stragglers that have a live session, each with whether it ``_joins`` that session."""
     group = [*fields.keys, END]
-    stragglers = members.where(~F.col("_founder") & F.col(END).isNotNull()).select(*schema.names, END, "_founder")
-    first_founders = (
-        members.where("_founder")
-        .join(stragglers.select(*group).distinct(), group, "left_semi")
-        .groupBy(*group, fields.time, "_founder")
-        .agg(F.min(fields.order).alias(fields.order))
-    )
-    contest = state.reuse(stragglers.unionByName(first_founders, allowMissingColumns=True))
-    passed_on = StructType([column for column in schema if column.name not in fields.keys])
-    return fold(contest, group, fields.by_arrival, _ReachBack(gap, fields.time, passed_on))
+    stragglers = members.where(~F.col("_founder") & F.col(END).isNotNull()).select("_own.*", END, "_founder")
+    founders = members.where("_founder").select(*group, fields.time, fields.order, "_founder")
+    contest = state.reuse(stragglers.unionByName(founders.join(stragglers.select(*group).distinct(), group, "semi"), True))
+    passed_on = StructType([column for column in schema if column.name not in fields.keys]).toNullable()
+    logic = ReachBack(gap, fields.time, passed_on.names, passed_on.toDDL())
+    return state.reuse(fold(contest, group, fields.by_arrival, logic))
 
 
-class _ReachBack(Fold):
+class ReachBack(Fold):
     """Follows one session's start through its arrivals: a straggler joins if it ends at or after the start so far."""
 
     splittable = True
 
-    def __init__(self, gap: int, time: str, passed_on: StructType):
-        self.gap, self.time, self.passed_on = gap, time, passed_on.names
-        self.reads = (*passed_on.names, "_founder")
-        self.emits = f"{passed_on.toNullable().toDDL()}, _joins BOOLEAN"
+    def __init__(self, gap: int, time: str, passed_on: Sequence[str], passed_schema: str):
+        self.gap, self.time, self.passed_on = gap, time, passed_on
+        self.reads, self.emits = (*passed_on, "_founder"), f"{passed_schema}, _joins BOOLEAN"
 
     def run(self, start, rows):
         joins = []

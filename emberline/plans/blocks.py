@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class Blocks:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
-    @property
+    @cached_property
     def is_heavy(self) -> Column:
         """True for the rows of keys that are split."""
         if not self.keys:
@@ -63,7 +64,8 @@ class Blocks:
         """Number the blocks in ``BLOCK``, rising with the order. A seed falls in its key's first block."""
         if not self.split:
             return rows
-        return with_rank(rows, BLOCK, F.struct(_key_hash(self.keys).alias("_key"), *self.order), self.cuts)
+        place = F.struct(_key_hash(self.keys).alias("_key"), *self.order)
+        return with_rank(rows, BLOCK, F.when(self.is_heavy, place), self.cuts)
 
 
 def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:

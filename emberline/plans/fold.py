@@ -108,10 +108,10 @@ def _arrays(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> dict[str,
 
 def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
     """The state in which each block is entered: blocks are summarized in parallel, then chained per key."""
-    group, place = list(blocks.group), blocks.order[0]
+    group, order = list(blocks.group), blocks.order
 
     def summarize(block: pa.Table) -> pa.Table:
-        rows = block.filter(block[place].is_valid())
+        rows = block.filter(block[order[0]].is_valid()).sort_by([(name, "ascending") for name in order])
         summary = pack(logic.summarize(_arrays(rows, logic.reads))) if rows.num_rows else None
         recalled = block[_STATE].drop_null().to_pylist() or [None]
         identity = block.select(group).slice(0, 1)

@@ -20,7 +20,7 @@ def constant_array(spark: SparkSession, values: pa.Array) -> Column:
 
 
 def with_rank(rows: DataFrame, name: str, probe: Column, ascending: pa.Array) -> DataFrame:
-    """Add the number of entries of ``ascending`` that are at most ``probe``."""
+    """Add the number of entries of ``ascending`` that are at most ``probe``; 0, at no cost, for a null probe."""
     if len(ascending) == 0:
         return with_pinned_column(rows, name, F.lit(0))
     entries = constant_array(rows.sparkSession, ascending)
@@ -28,6 +28,6 @@ def with_rank(rows: DataFrame, name: str, probe: Column, ascending: pa.Array) ->
     for bit in reversed(range(len(ascending).bit_length())):
         step = 1 << bit
         searched = searched.withColumn(
-            "_found", F.expr(f"_found | if(get(_entries, _found | {step - 1}) <= _probe, {step}, 0)")
+            "_found", F.expr(f"_found | if(_probe >= get(_entries, _found | {step - 1}), {step}, 0)")
         )
     return with_pinned_column(searched, name, F.col("_found")).drop("_entries", "_probe", "_found")

@@ -1,6 +1,6 @@
 """Cutting each key's ordered rows into consecutive segments, such as sessions or spells, and measuring each."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,6 +26,21 @@ def segments(
     return whole.select(*keys, *measures)
 
 
+def fill_from_earlier_blocks(rows: DataFrame, blocks: Blocks, name: str, last: Callable[[Column], Column]) -> DataFrame:
+    """Give the rows that continue a segment from an earlier block, where ``name`` is null, that segment's label.
+
+    Labels must be monotonic along a key, and ``last`` is the aggregate that picks the latest of several. ``rows`` is
+    read twice. What is broadcast has one row per block.
+    """
+    if not blocks.split:
+        return rows
+    earlier = Window.partitionBy(*blocks.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = rows.where(blocks.is_heavy).groupBy(*blocks.group).agg(last(F.col(name)).alias(name))
+    inherited = per_block.select(*blocks.group, last(F.col(name)).over(earlier).alias("_inherited"))
+    joined = rows.join(F.broadcast(inherited), list(blocks.group), "left")
+    return joined.withColumn(name, F.coalesce(name, "_inherited")).drop(BLOCK, "_inherited")
+
+
 def _starts_so_far(starts: Column, window: WindowSpec) -> Column:
     return F.count(F.when(starts, 1)).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 

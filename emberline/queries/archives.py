@@ -7,7 +7,7 @@ from emberline.functions.numbers import floor_to
 from emberline.jobs import archives as jobs
 from emberline.model import FEED_READINGS, READING_RECORD, READINGS, SENSOR_LINES
 from emberline.queries.shared_sql import GOOD_LINES_SQL, floor_sql, long_record_sql, short_record_sql
-from emberline.sinks.files import BUCKET, read_csv_export
+from emberline.sinks.files import BUCKET, read_bucketed_lines, read_csv_export
 from emberline.sources.files import read_table
 from emberline.storage import scratch_folder
 from emberline.streaming.replay import Replay
@@ -35,7 +35,7 @@ def lines_to_hourly_text(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder, deliveries=1)
     archive = replay.path("archive")
     replay.play(jobs.archive_lines_as_text, replay.stream(SENSOR_LINES), archive, replay.table("rejects"))
-    return spark.read.schema(f"line STRING, {BUCKET} STRING").text(archive).select(BUCKET, "line")
+    return read_bucketed_lines(spark, archive)
 
 
 ROLLING_TEXT_FILES_SQL = f"""

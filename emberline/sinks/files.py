@@ -37,6 +37,13 @@ def stream_to_files(
     return run.start(rows.sparkSession, writer.options(path=path, maxRecordsPerFile=max_file_rows, **(options or {})))
 
 
+def read_bucketed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``bucket`` and ``line`` of text files in time-named folders, of which there may be none yet."""
+    files = spark.read.text(path)
+    bucket = F.col(BUCKET) if BUCKET in files.columns else F.lit(None)
+    return files.select(bucket.cast("string").alias(BUCKET), F.col("value").alias("line"))
+
+
 def insert_into_csv(rows: DataFrame, table: CsvTable, run: Run) -> Job:
     """Append a stream to a CSV table, matching columns by position."""
     return stream_to_files(by_position(rows, table.schema), table.path, run, "csv", options=_CSV_OPTIONS)

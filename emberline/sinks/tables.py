@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emberline.operators.changelog import IS_ADD
 from emberline.operators.latest import last_by_key
 from emberline.sinks.base import Batch
+from emberline.sources.files import stream_parquet
 from emberline.storage import SharedPath, draft_folder
 
 _COMMIT = "commit"
@@ -41,7 +42,7 @@ class AppendTable:
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Follow the table, so that one job can feed another."""
         SharedPath(spark, self.path).make_folder()
-        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+        return stream_parquet(spark, self.path, schema)
 
 
 @dataclass(frozen=True)

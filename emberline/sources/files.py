@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file as a stream.
+    """Follow a folder of Parquet files with its subfolders, or read a single file as a stream.
 
     Order-dependent jobs sort each micro-batch themselves, but need every file to hold later arrivals than the files
     of earlier micro-batches. ``max_batch_bytes`` cuts between files by their age, so use it only if that holds.
@@ -25,7 +25,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_batch_bytes:
     reader = spark.readStream.schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(_followable(spark, path))
+    return reader.option("recursiveFileLookup", True).parquet(_followable(spark, path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

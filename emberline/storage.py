@@ -104,9 +104,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it survives the loss of any executor."""
-    path = scratch_folder(rows.sparkSession, "table").path
+def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table on shared storage, where it survives the loss of any executor."""
+    path = (folder or scratch_folder(rows.sparkSession, "table")).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

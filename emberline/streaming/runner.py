@@ -12,12 +12,14 @@ from emberline.sinks.base import Batch
 from emberline.storage import cached
 from emberline.streaming.state import Snapshots
 
-# Unless the session says otherwise, Spark's own state lives off the heap and is checkpointed incrementally.
+# Unless the session says otherwise, Spark's own state lives off the heap, is checkpointed incrementally, and is not
+# counted for the progress report, which would cost an extra lookup per write.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -90,6 +92,8 @@ def start_updates(
     """Pass the changed rows of a streaming aggregate to ``handle`` or, in ``complete`` mode, all of its rows."""
 
     def handle_and_commit(rows: DataFrame, batch: Batch) -> None:
+        # This moves no data. It sheds the sort order of a sort-based aggregate, which Spark 4.1 fails to cache.
+        rows = rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         # Spark's state advances as the rows are computed, so that must happen once, whatever ``handle`` reads.
         with cached(rows):
             rows.write.format("noop").mode("append").save()
