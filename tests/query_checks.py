@@ -29,12 +29,15 @@ _SHARED_SQL = {
 _FURTHER_CHECKS: dict[str, Check] = {}
 
 
+def sql_of(name: str) -> str | None:
+    module = sys.modules[stored_queries()[name].__module__]
+    return getattr(module, f"{name.upper()}_SQL", _SHARED_SQL.get(name))
+
+
 def assert_correct(name: str, result: pa.Table, folder: str) -> None:
     """Compare with the query's SQL, and apply its further check. Between them they must cover every column."""
-    module = sys.modules[stored_queries()[name].__module__]
-    sql = getattr(module, f"{name.upper()}_SQL", _SHARED_SQL.get(name))
     stated = []
-    if sql:
+    if sql := sql_of(name):
         expected = run_sql(sql, folder)
         stated = expected.column_names
         assert_same_rows(result.select(stated), expected)
