@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from emberline.background import Background
 from emberline.operators.parsing import bad_records, good_records
 from emberline.plans.state import State
 from emberline.sinks.base import Batch, Sink
@@ -25,12 +26,19 @@ def run_operator(rows: DataFrame, operator: Callable[..., DataFrame], output: Si
     return start_stateful(rows, handle, run)
 
 
+def write_together(batch: Batch, *deliveries: tuple[Sink, DataFrame]) -> None:
+    """Write several results of one micro-batch, each to its own sink, at the same time."""
+    with Background(deliveries[0][1].sparkSession) as background:
+        for sink, rows in deliveries:
+            background.start(sink.write, rows, batch)
+
+
 def setting_aside(rejects: Sink, handle: Callable[..., None]) -> Callable[..., None]:
     """A handler for parsed micro-batches that sends bad records to ``rejects`` and good ones to ``handle``."""
 
     def screen(parsed: DataFrame, batch: Batch, *state: State) -> None:
-        with cached(parsed):
-            rejects.write(bad_records(parsed), batch)
+        with cached(parsed), Background(parsed.sparkSession) as background:
+            background.start(rejects.write, bad_records(parsed), batch)
             handle(good_records(parsed), batch, *state)
 
     return screen

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_divide
-from emberline.jobs.common import run_operator, setting_aside, transform_records
+from emberline.jobs.common import run_operator, transform_records, write_together
 from emberline.operators.latest import first_occurrences
-from emberline.operators.parsing import IS_GOOD, parse_lines, payload_text, valid_readings
+from emberline.operators.parsing import IS_GOOD, bad_records, good_records, parse_lines, payload_text, valid_readings
 from emberline.operators.routing import merge_streams
 from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import read_lines
@@ -17,7 +17,9 @@ from emberline.streaming.runner import Job, Run, start_updates
 
 def ingest_files(spark: SparkSession, folder: str, output: Sink, rejects: Sink, *, strict: bool = False) -> None:
     """Turn a folder of raw sensor files into typed readings; bad lines are set aside or, if strict, fail the job."""
-    setting_aside(rejects, output.write)(parse_lines(read_lines(spark, folder), strict=strict), Batch.unique())
+    # The folder may be of any size, so it is read once per output and not cached.
+    parsed = parse_lines(read_lines(spark, folder), strict=strict)
+    write_together(Batch.unique(), (output, good_records(parsed)), (rejects, bad_records(parsed)))
 
 
 def land_lines(lines: DataFrame, output: Sink, *, run: Run) -> Job:
@@ -55,7 +57,8 @@ def merge_sources(
         "temperature",
     )
     parsed = merge_streams(parse_lines(raw, F.coalesce("line", payload_text())), typed)
-    return transform_records(parsed, lambda good: good.select("origin", "id", "epoch_s", "temperature"), output, rejects, run)
+    columns = ["origin", "id", "epoch_s", "temperature"]
+    return transform_records(parsed, lambda good: good.select(columns), output, rejects, run)
 
 
 def drop_resent(readings: DataFrame, output: Sink, *, run: Run) -> Job:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import is_above
 from emberline.functions.registry import HASH_FACTOR, join_lateral, register_text_hash, register_word_split
-from emberline.jobs.common import copy_stream, keep_rejects, setting_aside, transform_records
+from emberline.jobs.common import copy_stream, keep_rejects, setting_aside, transform_records, write_together
 from emberline.model import HIGH_TEMPERATURE
 from emberline.operators.parsing import bad_records, good_records, parse_lines
 from emberline.operators.routing import (
@@ -38,8 +38,8 @@ def split_by_threshold(
 
     def route(readings: DataFrame, batch: Batch) -> None:
         records = readings.select("seq", "id", "epoch_s", "temperature")
-        for sink, rows in zip((main, low), divide(records, is_above(F.col("temperature"), threshold))):
-            sink.write(rows, batch)
+        above, others = divide(records, is_above(F.col("temperature"), threshold))
+        write_together(batch, (main, above), (low, others))
 
     return start_batches(parse_lines(lines), setting_aside(rejects, route), run)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.records import mean_label
+from emberline.jobs.common import write_together
 from emberline.operators.lateness import Patience, minimum_repairs, watermarked_windows
 from emberline.operators.parsing import valid_readings
 from emberline.operators.reports import active_sensors
@@ -46,8 +47,7 @@ def keep_window_minima(
 
     def publish(rows: DataFrame, batch: Batch, state: State) -> None:
         windowed = watermarked_windows(rows, windows, minimum_and_last_time(), patience, state=state)
-        output.write(windowed.results, batch)
-        too_late.write(windowed.too_late, batch)
+        write_together(batch, (output, windowed.results), (too_late, windowed.too_late))
 
     return start_stateful(valid_readings(readings), publish, run, holds_rows=True)
 
@@ -63,8 +63,8 @@ def keep_session_means(
 
     def publish(rows: DataFrame, batch: Batch, state: State) -> None:
         windowed = watermarked_sessions(rows, gap, count_and_mean(), patience, state=state)
-        output.write(windowed.results.withColumn("label", mean_label(F.col("id"), F.col("avg_temperature"))), batch)
-        too_late.write(windowed.too_late, batch)
+        labelled = windowed.results.withColumn("label", mean_label(F.col("id"), F.col("avg_temperature")))
+        write_together(batch, (output, labelled), (too_late, windowed.too_late))
 
     return start_stateful(valid_readings(readings).drop("arrived_at"), publish, run, holds_rows=True)
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from emberline.model import SENSOR, Fields
 from emberline.operators.watermarks import WATERMARK, with_watermark
 from emberline.operators.windows import START, Summary, TimeWindows, publish_windows
-from emberline.plans.measures import count, merge_partials, with_partials
-from emberline.plans.running import running
+from emberline.plans.blocks import find_blocks
+from emberline.plans.measures import count, highest, merge_partials, with_partials
+from emberline.plans.running import scan_blocks
 from emberline.plans.state import NO_STATE, State
 
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
@@ -74,17 +75,18 @@ def window_firings(
 ) -> DataFrame:
     """Every version of every window of a table: one for its on-time rows together, then one per late update."""
     group = [*fields.keys, START]
-    classified = classify_arrivals(rows, windows, patience, fields=fields)
-    on_time = with_partials(classified.where(F.col("status") == ON_TIME), summary.measures)
-    regular = merge_partials(on_time, group, summary.measures).withColumn("firing_no", F.lit(1).cast("long"))
+    counted = classify_arrivals(rows, windows, patience, fields=fields).where(F.col("status") != TOO_LATE)
+    is_late = F.col("status") == LATE_UPDATE
     # The watermark never falls, so a window's late rows all arrive after its on-time rows.
-    late = classified.where(F.col("status") == LATE_UPDATE)
-    corrections = running(late, group, fields.by_arrival, {**summary.measures, "firing_no": count()}, initial=regular)
-
-    def report(firings: DataFrame, kind: str) -> DataFrame:
-        return firings.select(*group, "firing_no", F.lit(kind).alias("kind"), *summary.results)
-
-    return report(regular, ON_TIME).unionByName(report(corrections, LATE_UPDATE))
+    firings = merge_partials(
+        with_partials(counted, summary.measures).withColumn("_correction", F.when(is_late, F.col(fields.order))),
+        [*group, "status", "_correction"],
+        {**summary.measures, fields.order: highest(fields.order)},
+    )
+    numbering = {"firing_no": count()}
+    blocks = find_blocks(counted.where(is_late), group, fields.by_arrival)
+    so_far = scan_blocks(blocks.assign(with_partials(firings, numbering)), blocks, {**summary.measures, **numbering})
+    return so_far.select(*group, "firing_no", F.col("status").alias("kind"), *summary.results)
 
 
 def lateness_profile(

@@ -19,6 +19,8 @@ _DEFAULT_MIN_BLOCK_ROWS = 32_768
 _SAMPLES_PER_BLOCK = 32
 # Blocks are hashed to partitions, so they must be well below a partition's size for collisions to even out.
 _BLOCKS_PER_PARTITION = 8
+# With too few partitions for the data, blocks are made more numerous rather than larger than this.
+_LARGE_BLOCK_ROWS = 1_000_000
 # Bounds the cut points, and with _SAMPLES_PER_BLOCK the sample, whatever the size of the data.
 _MAX_BLOCKS = 65_536
 
@@ -90,9 +92,10 @@ def _bounded_sample(rows: DataFrame) -> tuple[pa.Table | None, int]:
     min_rows = int_setting(spark, MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_block = min(_SAMPLES_PER_BLOCK, min_rows)
-    wanted = per_block * min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
     with cached(rows.sample(per_block / min_rows, seed=1)) as sample:
         size = sample.count()
         if size <= per_block:
             return None, per_block
-        return sample.sample(min(1.0, wanted / size), seed=1 << 40).toArrow(), per_block
+        estimated_rows = size * min_rows // per_block
+        blocks = min(max(_BLOCKS_PER_PARTITION * partitions, estimated_rows // _LARGE_BLOCK_ROWS), _MAX_BLOCKS)
+        return sample.sample(min(1.0, blocks * per_block / size), seed=1 << 40).toArrow(), per_block

@@ -34,8 +34,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_lines`, following the folder for new files."""
-    return spark.readStream.text(_followable(spark, path)).toDF("line")
+    """As :func:`read_lines`, following the folder and its subfolders for new files."""
+    return spark.readStream.text(_followable(spark, path), recursiveFileLookup=True).toDF("line")
 
 
 def _followable(spark: SparkSession, path: str) -> str:

@@ -2,24 +2,29 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.background import Background
 from emberline.model import Table
 from emberline.session import REPLAY_DELIVERIES, int_setting
 from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.sources.files import read_table, stream_parquet, table_path
-from emberline.storage import OwnFolder, scratch_folder
+from emberline.storage import OwnFolder, SharedPath, scratch_folder
 from emberline.streaming.runner import Job, Run
 
+_MIN_FILE_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class _Inbox:
-    path: str
-    file_format: str
-    deliveries: Sequence[DataFrame]
+    """A folder that a job follows, and the deliveries that wait in hidden folders to appear in it."""
+
+    folder: SharedPath
+    deliveries: Sequence[OwnFolder]
 
 
 class Replay:
@@ -65,7 +70,7 @@ class Replay:
         try:
             for number in range(self.deliveries):
                 for inbox in self._inboxes:
-                    inbox.deliveries[number].write.mode("append").format(inbox.file_format).save(inbox.path)
+                    inbox.deliveries[number].publish(inbox.folder / f"delivery-{number}")
                 job = start(*arguments, run=self.run, **options)
                 job.wait()
             job.finish()
@@ -73,18 +78,23 @@ class Replay:
             self._staging.discard()
 
     def _inbox(self, table: Table, order: Column | None, file_format: str, columns: str) -> str:
-        inbox = self._staging.location / f"{table.name}-{len(self._inboxes)}"
-        inbox.make_folder()
-        rows = read_table(self.spark, self.folder, table)
-        parts = _consecutive_parts(rows, F.col(table.order) if order is None else order, self.deliveries)
-        self._inboxes.append(_Inbox(inbox.path, file_format, [part.select(columns) for part in parts]))
-        return inbox.path
-
-
-def _consecutive_parts(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """``rows`` in ``count`` equally wide ranges of ``order``."""
-    if count == 1:
-        return [rows]
-    low, high = (end or 0 for end in rows.agg(F.min(order), F.max(order)).first())
+        rows, order = read_table(self.spark, self.folder, table), F.col(table.order) if order is None else order
+        parts, total = _consecutive_parts(rows, order, self.deliveries)
+        # Several files even for a small delivery, so that the job reads it in parallel.
+        file_rows = max(_MIN_FILE_ROWS, total // (self.deliveries * self.spark.sparkContext.defaultParallelism))
+        staging = self._staging.location
+        inbox = _Inbox(staging / f"{table.name}-{len(self._inboxes)}", [OwnFolder(staging) for _ in parts])
+        inbox.folder.make_folder()
+        with Background(self.spark) as background:
+            for part, delivery in zip(parts, inbox.deliveries):
+                writer = part.select(columns).write.mode("append").option("maxRecordsPerFile", file_rows)
+                background.start(writer.format(file_format).save, delivery.location.path)
+        self._inboxes.append(inbox)
+        return inbox.folder.path
+
+
+def _consecutive_parts(rows: DataFrame, order: Column, count: int) -> tuple[list[DataFrame], int]:
+    """``rows`` in ``count`` equally wide ranges of ``order``, and their total number."""
+    low, high, total = (value or 0 for value in rows.agg(F.min(order), F.max(order), F.count("*")).first())
     borders = [low + (high + 1 - low) * part // count for part in range(count + 1)]
-    return [rows.where(order.between(first, after - 1)) for first, after in zip(borders, borders[1:])]
+    return [rows.where(order.between(first, after - 1)) for first, after in pairwise(borders)], total

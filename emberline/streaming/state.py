@@ -6,16 +6,16 @@ commits it, so a batch that is redone starts from the same state.
 """
 
 import json
+import uuid
 from collections import deque
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emberline.background import Background
 from emberline.plans.state import State
 from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize
 
@@ -40,43 +40,14 @@ class _Snapshot:
         (self.folder / _MANIFEST).write_text(json.dumps({"schemas": self.schemas, "numbers": self.numbers}))
 
 
-class _BatchWork:
-    """The side work of one batch: state tables being written in the background, and intermediate tables."""
-
-    def __init__(self, root: SharedPath):
-        self._root = root
-        self._threads = ThreadPoolExecutor()
-        self._writes: list[Future] = []
-        self._intermediates: list[OwnFolder] = []
-
-    def write_meanwhile(self, rows: DataFrame, path: str) -> None:
-        # The thread inherits the query's job group, so stopping the query cancels the write.
-        write = inheritable_thread_target(rows.sparkSession)(rows.write.parquet)
-        self._writes.append(self._threads.submit(write, path))
-
-    def intermediate(self, rows: DataFrame) -> DataFrame:
-        self._intermediates.append(OwnFolder(self._root))
-        return materialize(rows, self._intermediates[-1].location / "rows")
-
-    def __enter__(self) -> "_BatchWork":
-        return self
-
-    def __exit__(self, failure: type | None, *_) -> None:
-        self._threads.shutdown()
-        for folder in self._intermediates:
-            folder.discard()
-        if failure is None:
-            for write in self._writes:
-                write.result()
-
-
 @dataclass(frozen=True)
 class CarriedState(State):
     """The state of one micro-batch. An operator must keep, in every batch, all that it still needs."""
 
     previous: _Snapshot
     following: _Snapshot
-    work: _BatchWork
+    intermediates: SharedPath
+    background: Background
     closing: bool = False
     slot: str = "state"
 
@@ -94,7 +65,7 @@ class CarriedState(State):
             raise ValueError("two operators share one state slot; give each its own, as in state['name']")
         if not self.closing:
             self.following.schemas[self.slot] = rows.schema.jsonValue()
-            self.work.write_meanwhile(rows, (self.following.folder / self.slot).path)
+            self.background.start(rows.write.parquet, (self.following.folder / self.slot).path)
 
     def recall_number(self) -> int | None:
         return self.previous.numbers.get(self.slot)
@@ -103,7 +74,7 @@ class CarriedState(State):
         self.following.numbers[self.slot] = number
 
     def reuse(self, rows: DataFrame) -> DataFrame:
-        return self.work.intermediate(rows)
+        return materialize(rows, self.intermediates / uuid.uuid4().hex)
 
 
 class Snapshots:
@@ -121,8 +92,8 @@ class Snapshots:
             raise RuntimeError("this job has been finished and takes no more input; start it with a new checkpoint")
         with draft_folder(root) as draft:
             following = _Snapshot(draft.location)
-            with _BatchWork(root) as work:
-                yield CarriedState(self._before(root, number), following, work)
+            with _open_state(root, number, following, closing=False) as state:
+                yield state
             following.save_manifest()
             if (root / f"after-{number}").exists():
                 draft.discard()
@@ -138,9 +109,17 @@ class Snapshots:
         root = SharedPath(spark, self._path)
         (root / "closed").make_folder()
         number = 1 + max((int(name.removeprefix("after-")) for name in root.names("after-*")), default=-1)
-        with _BatchWork(root) as work:
-            yield number, CarriedState(self._before(root, number), _Snapshot(root), work, closing=True)
-
-    @staticmethod
-    def _before(root: SharedPath, number: int) -> _Snapshot:
-        return _Snapshot.load(root / f"after-{number - 1}") if number else _Snapshot(root)
+        with _open_state(root, number, _Snapshot(root), closing=True) as state:
+            yield number, state
+
+
+@contextmanager
+def _open_state(root: SharedPath, number: int, following: _Snapshot, closing: bool) -> Iterator[CarriedState]:
+    """When the block ends, all that the batch keeps has been written and its intermediate tables are gone."""
+    previous = _Snapshot.load(root / f"after-{number - 1}") if number else _Snapshot(root)
+    intermediates = OwnFolder(root)
+    try:
+        with Background(root.spark) as background:
+            yield CarriedState(previous, following, intermediates.location, background, closing)
+    finally:
+        intermediates.discard()
