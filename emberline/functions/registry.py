@@ -15,16 +15,18 @@ from emberline.functions.text import literal_pattern
 # The id hash: multiplier per code unit, default factor, and the offset added at the end.
 _HASH_BASE, HASH_FACTOR, _HASH_OFFSET = 31, 23, -10_000
 
+# The tokens are cut off after the last non-empty one. No lambda is used, as Spark generates no code for those.
 WORD_SPLIT_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING)
 RETURNS TABLE (pos INT, word STRING, word_length INT)
 RETURN
-  SELECT place + 1, word, shiftright(octet_length(encode(word, 'UTF-16BE')), 1)
+  SELECT place + 1, word,
+         if(octet_length(word) = length(word), length(word), shiftright(octet_length(encode(word, 'UTF-16BE')), 1))
   FROM (
     SELECT posexplode(
-      CASE WHEN NOT endswith(text, {separator}) THEN split(text, {pattern})
-           ELSE slice(split(text, {pattern}), 1,
-                      array_max(transform(split(text, {pattern}), (token, i) -> if(token = '', 0, i + 1))))
+      CASE WHEN NOT endswith(text, {separator}) THEN {tokens}
+           ELSE slice({tokens}, 1, size({tokens}) + 1 - int(
+                  array_position(reverse({tokens}), try_element_at(array_remove({tokens}, ''), -1))))
       END) AS (place, word)
   )
 """
@@ -89,11 +91,8 @@ def register_word_split(spark: SparkSession, name: str, separator: str) -> None:
 
     It is written in SQL, so Catalyst inlines it and the lateral join runs without Python and without a shuffle.
     """
-    spark.sql(
-        WORD_SPLIT_FUNCTION_SQL.format(
-            name=quote_name(name), separator=_quote_text(separator), pattern=_quote_text(literal_pattern(separator))
-        )
-    )
+    tokens = f"split(text, {_quote_text(literal_pattern(separator))})"
+    spark.sql(WORD_SPLIT_FUNCTION_SQL.format(name=quote_name(name), separator=_quote_text(separator), tokens=tokens))
 
 
 def quote_name(name: str) -> str:

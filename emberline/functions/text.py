@@ -46,7 +46,8 @@ def literal_pattern(separator: str) -> str:
 
 def utf16_length(text: Column) -> Column:
     """Length in UTF-16 code units, as JVM and JavaScript consumers count it: two for a character above U+FFFF."""
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.length(text)).otherwise(F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1))
 
 
 def decode_utf8(payload: Column) -> Column:

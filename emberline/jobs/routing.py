@@ -65,11 +65,10 @@ def query_csv_table(
     by_sql: bool = False,
 ) -> DataFrame:
     """Declare CSV files as a named table, hand each of one sensor's rows to a callback, and return those rows."""
-    table, batch = CsvTable(folder), Batch.unique()
+    table = CsvTable(folder)
     table.declare(spark, view)
-    rejects.write(bad_records(table.parsed(spark)), batch)
     selected = _one_sensor(spark, view, sensor, by_sql).withColumnRenamed("temperature", "temp")
-    Callback(callback).write(selected, batch)
+    write_together(Batch.unique(), (Callback(callback), selected), (rejects, bad_records(table.parsed(spark))))
     return selected
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +11,24 @@ from emberline.storage import materialize
 
 Point = tuple[float, float]
 
+# Bands along each axis of the grid on which the centres are first located, and the most steps taken there.
+_GRID_BANDS = 128
+_MAX_GRID_STEPS = 300
+
 
 def cluster_keys(
     readings: DataFrame, clusters: int = 4, tolerance: float = 0.05, *, fields: Fields = SENSOR
 ) -> DataFrame:
     """Each key's mean and deviation, and the k-means cluster of that point, numbered from 1 by ascending mean.
 
-    The search starts from equal-sized groups by mean, so it is repeatable and never does worse than they do. It ends
-    when no cluster is empty and each centre is within ``tolerance`` of its members' mean. Every step is one
-    aggregation over the keys that returns one row per cluster.
+    The search starts from equal-sized groups by mean, so it is repeatable and never does worse than they do. Most of
+    its steps run on a grid of fixed size. The last ones aggregate over all keys, until no cluster is empty and each
+    centre is within ``tolerance`` of its members' mean.
     """
     points = materialize(
         readings.groupBy(*fields.keys).agg(F.avg(fields.value).alias("_x"), F.stddev_pop(fields.value).alias("_y"))
     )
-    centres = _settle(points, _initial_centres(points, clusters), clusters, tolerance) or [(0.0, 0.0)]
+    centres = _settle(points, _centres_on_grid(points, clusters), clusters, tolerance) or [(0.0, 0.0)]
     xs, ys = (F.lit(list(axis)) for axis in zip(*centres))
     return _with_nearest(points, centres).select(
         *fields.keys,
@@ -35,14 +40,32 @@ def cluster_keys(
     )
 
 
-def _initial_centres(points: DataFrame, clusters: int) -> list[Point]:
-    borders = points.approxQuantile("_x", [part / clusters for part in range(1, clusters + 1)], 1e-4)
-    group = sum(((F.col("_x") > border).cast("int") for border in borders), F.lit(0))
-    means = points.withColumn("_group", group).groupBy("_group").agg(F.avg("_x"), F.avg("_y"))
-    return sorted((x, y) for _, x, y in means.collect())
+def _centres_on_grid(points: DataFrame, clusters: int) -> list[Point]:
+    """K-means over the grid's cells, weighted by their points. No cell straddles two of the starting groups."""
+    shares = [0.001, 0.999, *(part / clusters for part in range(1, clusters))]
+    x_quantiles, y_quantiles = points.approxQuantile(["_x", "_y"], shares, 1e-4)
+    if not x_quantiles:
+        return []
+    group = sum(((F.col("_x") > border).cast("int") for border in x_quantiles[2:]), F.lit(0))
+    cell = {"_group": group, "_column": _band("_x", *x_quantiles[:2]), "_row": _band("_y", *y_quantiles[:2])}
+    summary = points.withColumns(cell).groupBy(*cell).agg(F.count("*"), F.avg("_x"), F.avg("_y"))
+    members, _, _, weights, *axes = (column.to_numpy() for column in summary.toArrow().columns)
+    places = np.column_stack(axes)
+    for _ in range(_MAX_GRID_STEPS):
+        chosen = [members == number for number in np.unique(members)]
+        centres = np.array([np.average(places[own], axis=0, weights=weights[own]) for own in chosen])
+        earlier, members = members, np.linalg.norm(places[:, np.newaxis] - centres, axis=2).argmin(axis=1)
+        if np.array_equal(earlier, members):
+            break
+    return sorted(map(tuple, centres.tolist()))
+
+
+def _band(axis: str, low: float, high: float) -> Column:
+    return F.coalesce(F.width_bucket(axis, F.lit(low), F.lit(high), _GRID_BANDS), F.lit(0))
 
 
 def _settle(points: DataFrame, centres: list[Point], clusters: int, tolerance: float) -> list[Point]:
+    """Exact k-means steps, each one aggregation. A missing cluster is founded at the point farthest from its centre."""
     visited = set()
     while centres and tuple(centres) not in visited:
         visited.add(tuple(centres))
@@ -63,7 +86,8 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int, tolerance: f
 def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
     measured = points.withColumn("_distances", F.array(*map(_squared_distance, centres)))
     nearest = F.array_min("_distances")
-    return measured.withColumns({"_distance": nearest, "cluster_no": F.array_position("_distances", nearest).cast("int")})
+    number = F.array_position("_distances", nearest).cast("int")
+    return measured.withColumns({"_distance": nearest, "cluster_no": number})
 
 
 def _squared_distance(centre: Point) -> Column:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.model import SENSOR, Fields
@@ -13,6 +13,8 @@ from emberline.plans.measures import before, count, latest, lowest, recent, tota
 from emberline.plans.running import running
 from emberline.plans.state import NO_STATE, State
 
+_MAX_SPELLED_OUT_TERMS = 16
+
 # ``block`` cuts a heavy sensor into consecutive stretches. Each stretch borrows the last two readings before it, so
 # that no window has to hold a whole sensor.
 MOVING_AVERAGE_SQL = """
@@ -93,7 +95,7 @@ def moving_average(
     """Count and mean of the key's last ``length`` readings in event time. A stream must already be in that order."""
     traced = running(readings, fields.keys, fields.by_time, {"_recent": recent(fields.value, length)}, state=state)
     size = F.size("_recent")
-    mean = F.aggregate("_recent", F.lit(0.0), lambda so_far, value: so_far + value) / size
+    mean = _sum_of_list(F.col("_recent"), length) / size
     return traced.select(
         fields.order, *fields.keys, fields.time, size.cast("long").alias("cnt"), mean.alias(f"avg_{fields.value}")
     )
@@ -102,8 +104,8 @@ def moving_average(
 def moving_average_by_sql(readings: DataFrame) -> DataFrame:
     """:func:`moving_average` over three stored sensor readings, written with a named SQL window."""
     blocks = find_blocks(readings, SENSOR.keys, SENSOR.by_time)
-    block, is_split = (F.col(BLOCK), blocks.is_heavy) if blocks.split else (F.lit(0), F.lit(False))
-    placed = blocks.assign(readings).withColumns({"block": block, "is_split": is_split})
+    is_split = blocks.is_heavy if blocks.split else F.lit(False)
+    placed = blocks.assign(readings).withColumns({"block": F.col(BLOCK), "is_split": is_split})
     return readings.sparkSession.sql(MOVING_AVERAGE_SQL, readings=placed)
 
 
@@ -113,6 +115,13 @@ def smooth(readings: DataFrame, weight: float = 0.1, *, fields: Fields = SENSOR,
     return smoothed.select(fields.order, *fields.keys, "smoothed")
 
 
+def _sum_of_list(values: Column, max_size: int) -> Column:
+    """Spark generates no code for a lambda, so a short sum is spelled out term by term."""
+    if max_size > _MAX_SPELLED_OUT_TERMS:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return sum((F.coalesce(F.get(values, place), F.lit(0.0)) for place in range(max_size)), F.lit(0.0))
+
+
 @dataclass
 class Smoothing(Fold):
     """The state is the mean so far. A block maps it linearly, so a factor and a constant summarize the block."""

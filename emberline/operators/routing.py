@@ -32,7 +32,8 @@ def with_id_prefix(readings: DataFrame, prefix: str) -> DataFrame:
 
 def tag_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``tags``: the names of all the rules that a row meets."""
-    return rows.withColumn(TAGS, F.array_compact(F.array(*[F.when(rule, tag) for tag, rule in rules.items()])))
+    met = F.array(*[F.when(rule, tag).otherwise("") for tag, rule in rules.items()])
+    return rows.withColumn(TAGS, F.array_remove(met, ""))
 
 
 def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:

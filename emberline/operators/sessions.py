@@ -61,6 +61,11 @@ def watermarked_sessions(
     where sessions end. Any other row is a *straggler*, which counts only if it reaches the start of a session that is
     still alive. Only that last question depends on arrival order, so only stragglers need a fold.
     """
+    carried = state["open"].recall()
+    if state.closing and carried is not None and rows.isEmpty():
+        unpublished = carried.where("_changed").select(*fields.keys, START, END, *summary.results)
+        return Windowed(unpublished.withColumn(IS_ADD, F.lit(True)), rows)
+
     marked, reached = with_watermark(rows, patience.delay, fields=fields, state=state["clock"])
     time = F.col(fields.time)
     measures = {
@@ -69,7 +74,7 @@ def watermarked_sessions(
         "_changed": highest(F.lit(True)),
         **summary.measures,
     }
-    members = _members(with_partials(marked, measures), gap, patience.lateness, fields, state["open"].recall())
+    members = _members(with_partials(marked, measures), gap, patience.lateness, fields, carried)
     members = _label_sessions(members, rows.columns, measures, fields, state)
     founders = members.where("_founder")
     stragglers = _judge_stragglers(members, rows.schema, gap, fields, state)
@@ -146,7 +151,8 @@ def _judge_stragglers(members: DataFrame, schema: StructType, gap: int, fields:
     group = [*fields.keys, END]
     stragglers = members.where(~F.col("_founder") & F.col(END).isNotNull()).select("_own.*", END, "_founder")
     founders = members.where("_founder").select(*group, fields.time, fields.order, "_founder")
-    contest = state.reuse(stragglers.unionByName(founders.join(stragglers.select(*group).distinct(), group, "semi"), True))
+    contested = founders.join(stragglers.select(*group).distinct(), group, "semi")
+    contest = state.reuse(stragglers.unionByName(contested, allowMissingColumns=True))
     passed_on = StructType([column for column in schema if column.name not in fields.keys]).toNullable()
     logic = ReachBack(gap, fields.time, passed_on.names, passed_on.toDDL())
     return state.reuse(fold(contest, group, fields.by_arrival, logic))

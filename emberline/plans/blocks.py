@@ -1,8 +1,9 @@
 """Finding the keys that are too heavy for one task and cutting them into consecutive blocks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ BLOCK = "_block"
 
 _DEFAULT_MIN_BLOCK_ROWS = 32_768
 _SAMPLES_PER_BLOCK = 32
+# Splitting adds stages, which cost more than they save unless a key fills this many of the smallest blocks.
+_MIN_HEAVY_BLOCKS = 3
 # Blocks are hashed to partitions, so they must be well below a partition's size for collisions to even out.
 _BLOCKS_PER_PARTITION = 8
 # With too few partitions for the data, blocks are made more numerous rather than larger than this.
@@ -39,15 +42,17 @@ class Blocks:
 
     @property
     def split(self) -> bool:
+        """Whether any key is heavy."""
         return self.cuts is not None
 
     @property
     def group(self) -> tuple[str, ...]:
-        """The columns that identify a block."""
-        return (*self.keys, BLOCK) if self.split else self.keys
+        """The columns that identify a block. A key that is not heavy is a single block."""
+        return (BLOCK, *self.keys)
 
     @property
     def window(self) -> WindowSpec:
+        """The rows of one block, in order."""
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
     @cached_property
@@ -63,39 +68,58 @@ class Blocks:
         return F.col(self.order[0]).isNull()
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Number the blocks in ``BLOCK``, rising with the order. A seed falls in its key's first block."""
+        """Number the blocks in ``BLOCK``, rising with the order. A seed falls in its key's first block.
+
+        A key's numbers start at its hash. Spark sorts by the first eight bytes of the first column where it can, and
+        those tell hashes apart but not ids such as ``sensor_10`` and ``sensor_11``.
+        """
+        first_number = (F.hash(*self.keys) if self.keys else F.lit(0)).cast("long")
         if not self.split:
-            return rows
+            return rows.withColumn(BLOCK, first_number)
         place = F.struct(_key_hash(self.keys).alias("_key"), *self.order)
-        return with_rank(rows, BLOCK, F.when(self.is_heavy, place), self.cuts)
+        ranked = with_rank(rows, BLOCK, F.when(self.is_heavy, place), self.cuts)
+        return ranked.withColumn(BLOCK, first_number + F.col(BLOCK))
 
 
 def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """Choose blocks from a sample of the key and order columns. With no keys, all rows form one series."""
-    sample, per_block = _bounded_sample(rows.select(_key_hash(keys).alias("_key"), *order))
+    whole = Blocks(tuple(keys), tuple(order))
+    sample = _bounded_sample(rows.select(_key_hash(keys).alias("_key"), *order))
     if sample is None:
-        return Blocks(tuple(keys), tuple(order))
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    hashes = sample["_key"].to_numpy()
-    place_in_key = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
-    cuts = sample.filter((place_in_key > 0) & (place_in_key % per_block == 0))
-    return Blocks(tuple(keys), tuple(order), cuts.to_struct_array().combine_chunks() if cuts.num_rows else None)
+        return whole
+    ordered = sample.rows.sort_by([(name, "ascending") for name in sample.rows.column_names])
+    hashes = ordered["_key"].to_numpy()
+    key_start, key_end = np.searchsorted(hashes, hashes), np.searchsorted(hashes, hashes, side="right")
+    place_in_key = np.arange(len(hashes)) - key_start
+    begins_block = (place_in_key > 0) & (place_in_key % sample.per_block == 0)
+    cuts = ordered.filter(begins_block & (key_end - key_start > sample.per_heavy_key))
+    return replace(whole, cuts=cuts.to_struct_array().combine_chunks()) if cuts.num_rows else whole
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def _bounded_sample(rows: DataFrame) -> tuple[pa.Table | None, int]:
-    """A uniform sample from one scan, or none if the rows fit in a block, and how many samples make up a block."""
+class _Sample(NamedTuple):
+    """Sampled rows, how many of them stand for one block, and how many a key must exceed to be worth splitting."""
+
+    rows: pa.Table
+    per_block: int
+    per_heavy_key: float
+
+
+def _bounded_sample(rows: DataFrame) -> _Sample | None:
+    """A uniform sample from one scan, or none if all the rows together are too few to be worth splitting."""
     spark = rows.sparkSession
     min_rows = int_setting(spark, MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_block = min(_SAMPLES_PER_BLOCK, min_rows)
-    with cached(rows.sample(per_block / min_rows, seed=1)) as sample:
+    with cached(rows.sample(fraction=per_block / min_rows, seed=1)) as sample:
         size = sample.count()
-        if size <= per_block:
-            return None, per_block
+        if size <= _MIN_HEAVY_BLOCKS * per_block:
+            return None
         estimated_rows = size * min_rows // per_block
         blocks = min(max(_BLOCKS_PER_PARTITION * partitions, estimated_rows // _LARGE_BLOCK_ROWS), _MAX_BLOCKS)
-        return sample.sample(min(1.0, blocks * per_block / size), seed=1 << 40).toArrow(), per_block
+        share = min(1.0, blocks * per_block / size)
+        thinned = sample.sample(fraction=share, seed=1 << 40).toArrow()
+        return _Sample(thinned, per_block, _MIN_HEAVY_BLOCKS * per_block * share)

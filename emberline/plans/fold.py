@@ -72,7 +72,7 @@ def fold(
         items = items.where(~(blocks.is_heavy & blocks.is_seed)).unionByName(seeds, allowMissingColumns=True)
 
     schema = _schema(rows, keys, *StructType.fromDDL(logic.emits), StructField(_STATE, BinaryType()))
-    walk = _Walk(logic, blocks.keys, blocks.group, order[0], to_arrow_schema(schema), not state.closing)
+    walk = _Walk(logic, blocks.keys, order[0], to_arrow_schema(schema), not state.closing)
     output = items.repartition(*blocks.group).sortWithinPartitions(*blocks.group, *order).mapInArrow(walk.over, schema)
     if state.closing:
         return output.drop(_STATE)
@@ -138,12 +138,10 @@ def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
 class _Walk:
     """One task's pass over its sorted blocks. A block starts with an optional seed and may span Arrow batches."""
 
-    def __init__(
-        self, logic: Fold, keys: Sequence[str], group: Sequence[str], place: str, schema: pa.Schema, keep_state: bool
-    ):
+    def __init__(self, logic: Fold, keys: Sequence[str], place: str, schema: pa.Schema, keep_state: bool):
         self.logic = logic
         self.key_count = len(keys)
-        self.group = list(group)
+        self.group = [*keys, BLOCK]
         self.place = place
         self.schema = schema
         self.keep_state = keep_state

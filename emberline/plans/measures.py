@@ -82,14 +82,14 @@ class _Recent(ShortList):
     def summarize(self, partials, name, group, order):
         newest = self._leaders(partials, group, [F.desc(column) for column in order])
         oldest_first = F.sort_array(F.collect_list(F.struct("_place", name)), asc=False)
-        return newest.groupBy(*group).agg(self._tail(oldest_first[name]).alias(name))
+        return newest.groupBy(*group).agg(self._tail(F.flatten(oldest_first[name])).alias(name))
 
     def scan(self, partials, name, window):
-        lists = F.array(*[F.lag(name, back).over(window) for back in range(self.size - 1, 0, -1)], name)
-        return partials.withColumn(name, F.array_compact(lists)).withColumn(name, self._tail(F.col(name)))
+        earlier = [F.coalesce(F.lag(name, back).over(window), F.array()) for back in range(self.size - 1, 0, -1)]
+        return partials.withColumn(name, F.concat(*earlier, name)).withColumn(name, self._tail(F.col(name)))
 
-    def _tail(self, lists: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(F.flatten(lists)), 1, self.size))
+    def _tail(self, values: Column) -> Column:
+        return F.slice(values, F.greatest(F.size(values) - self.size + 1, F.lit(1)), self.size)
 
 
 class _Largest(ShortList):

@@ -33,7 +33,7 @@ def fill_from_earlier_blocks(rows: DataFrame, blocks: Blocks, name: str, last: C
     read twice. What is broadcast has one row per block.
     """
     if not blocks.split:
-        return rows
+        return rows.drop(BLOCK)
     earlier = Window.partitionBy(*blocks.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = rows.where(blocks.is_heavy).groupBy(*blocks.group).agg(last(F.col(name)).alias(name))
     inherited = per_block.select(*blocks.group, last(F.col(name)).over(earlier).alias("_inherited"))

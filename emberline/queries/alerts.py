@@ -32,7 +32,7 @@ JUMP_ALERT_STREAM_SQL = _JUMPS_SQL.format(readings=GOOD_LINES_SQL)
 
 def jump_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The jump alerts raised on a line stream, each exactly once across a restart."""
-    replay = Replay(spark, folder)
+    replay = Replay(spark, folder, deliveries=2)
     alerts = replay.table("alerts")
     replay.play(jobs.alert_on_jumps, replay.stream(SENSOR_LINES), alerts, replay.table("rejects"))
     return alerts.read(spark)
@@ -118,7 +118,7 @@ LEFT JOIN (SELECT id, avg(temperature) AS mean, stddev_pop(temperature) AS devia
 
 def anomaly_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The fast feed scored against baselines learned from stored readings."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     baselines, scores = replay.path("baselines"), replay.table("scores")
     jobs.learn_baselines(read_table(spark, folder, READINGS), baselines)
     replay.play(jobs.score_anomalies, replay.stream(FEED_READINGS), baselines, scores)

@@ -34,12 +34,12 @@ def replayed(
     job: Callable[..., Job],
     table: Table = READINGS,
     *,
-    deliveries: int = 2,
     by_arrival_clock: bool = False,
     **parameters,
 ) -> DataFrame:
     """What a job with one input and one output appends when ``table`` is replayed through it."""
-    replay = Replay(spark, folder, deliveries)
+    replay = Replay(spark, folder)
+    rows = replay.stream(table, F.unix_millis("arrived_at") if by_arrival_clock else None)
     output = replay.table("output")
-    replay.play(job, replay.stream(table, F.unix_millis("arrived_at") if by_arrival_clock else None), output, **parameters)
+    replay.play(job, rows, output, **parameters)
     return output.read(spark)

@@ -48,7 +48,7 @@ FROM {GOOD_LINES_SQL}
 
 def temperature_status_feed(spark: SparkSession, folder: str) -> DataFrame:
     """A line stream as a feed of warnings and signs of health."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     feed = replay.table("feed")
     replay.play(jobs.publish_status, replay.stream(SENSOR_LINES), feed, replay.table("rejects"))
     return feed.read(spark)
@@ -71,7 +71,7 @@ SELECT seq, if(temperature > 30, 'main', 'low') AS route, id, epoch_s, temperatu
 
 def threshold_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """The records found in the main output (above 30 degrees) and in the side output."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     outputs = {route: replay.table(route) for route in ("main", "low")}
     replay.play(jobs.split_by_threshold, replay.stream(SENSOR_LINES), **outputs, rejects=replay.table("rejects"))
     found = [output.read(spark).withColumn("route", F.lit(route)) for route, output in outputs.items()]
@@ -83,7 +83,7 @@ SQL_OVER_STREAM_SQL = f"SELECT id, temperature FROM {GOOD_LINES_SQL} WHERE id =
 
 def sql_over_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One sensor's temperatures, selected in SQL from a line stream that was given a name."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     selected = replay.table("selected")
     replay.play(jobs.select_sensor, replay.stream(SENSOR_LINES), selected, replay.table("rejects"), sensor=SENSOR_ID)
     return selected.read(spark)
@@ -104,7 +104,7 @@ CSV_TABLE_EXPORT_SQL = f"SELECT id, temperature FROM {GOOD_CSV_LINES_SQL} WHERE
 
 def csv_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV table into which one sensor's temperatures are streamed from another CSV table."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     source, target = replay.text_folder(SENSOR_LINES), replay.path("temperatures")
     replay.play(jobs.export_csv_table, spark, source, target, replay.table("rejects"), sensor=SENSOR_ID)
     return good_records(jobs.temperature_table(target).parsed(spark)).drop("line")
@@ -122,7 +122,7 @@ FROM (SELECT *, list_reduce([0::BIGINT] || {_UTF16_UNITS_SQL.format(text="id")},
 
 def id_hash_function(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of readings with a user-defined hash of each id."""
-    return replayed(spark, folder, jobs.hash_ids, deliveries=1)
+    return replayed(spark, folder, jobs.hash_ids)
 
 
 LATERAL_ID_SPLIT_SQL = f"""
@@ -134,7 +134,7 @@ FROM (SELECT seq, generate_subscripts(words, 1)::INT AS pos, id, epoch_s, unnest
 
 def lateral_id_split(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of readings joined to the words of their ids by a table function."""
-    return replayed(spark, folder, jobs.split_ids, deliveries=1)
+    return replayed(spark, folder, jobs.split_ids)
 
 
 MAPPER_WITH_LIFECYCLE_SQL = "SELECT seq, id || ' temperature' AS label FROM readings"
@@ -147,4 +147,4 @@ def mapper_with_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def processing_time_column(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of readings, each with the time at which it was processed."""
-    return replayed(spark, folder, jobs.stamp_processing_time, deliveries=1)
+    return replayed(spark, folder, jobs.stamp_processing_time)

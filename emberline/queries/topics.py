@@ -35,7 +35,7 @@ SELECT {long_record_sql()} AS line FROM {GOOD_MESSAGES_SQL} WHERE NOT regexp_mat
 
 def topic_to_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that the sensor topic is written to."""
-    replay = Replay(spark, folder, deliveries=1)
+    replay = Replay(spark, folder)
     files = replay.path("files")
     replay.play(jobs.write_topic_to_text, replay.stream(TOPIC_MESSAGES), files, replay.table("rejects"))
     return read_lines(spark, files)
@@ -48,7 +48,7 @@ SELECT partition_no, msg_offset, 'sinktest' AS out_topic, {short_record_sql()} A
 
 def topic_to_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record texts published to a second topic for the readings of the sensor topic."""
-    return _published(Replay(spark, folder, deliveries=1), jobs.relay_records)
+    return _published(Replay(spark, folder), jobs.relay_records)
 
 
 TOPIC_CSV_FILTER_SQL = f"""
@@ -59,7 +59,7 @@ FROM {parsed_csv_sql(SENSOR_MESSAGES_SQL)} WHERE id = 'sensor_1'
 
 def topic_csv_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV messages published to a second topic for one sensor's readings."""
-    return _published(Replay(spark, folder, deliveries=1), jobs.relay_sensor_csv, sensor=SENSOR_ID)
+    return _published(Replay(spark, folder), jobs.relay_sensor_csv, sensor=SENSOR_ID)
 
 
 TOPIC_ALERT_FEED_SQL = f"""
@@ -112,7 +112,7 @@ def topic_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     stored = stored_positions(read_table(spark, folder, GROUP_OFFSETS), CONSUMER_GROUP, SENSOR_TOPIC)
 
     def consume(policy: str) -> DataFrame:
-        replay = Replay(spark, folder, deliveries=1)
+        replay = Replay(spark, folder)
         texts, offsets = replay.table("texts"), replay.keyed_table("offsets", "group_id", "topic", "partition_no")
         positions = starting_positions(log, SENSOR_TOPIC, stored, policy)
         messages = replay.stream(TOPIC_MESSAGES)

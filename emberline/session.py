@@ -14,10 +14,18 @@ REPLAY_DELIVERIES = "spark.emberline.replay.deliveries"
 # Database that the stored-table queries write to.
 JDBC_URL = "spark.emberline.jdbc.url"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Isolation would give every start of a streaming query its own class loader and Python workers to warm up.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression makes building a micro-batch's plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

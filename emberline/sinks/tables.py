@@ -4,8 +4,10 @@ A batch is written to a hidden folder and then renamed to ``commit=<place>_<writ
 or not at all, and a repeated batch is recognised by its name. This needs atomic renames, as Spark's checkpoints do.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,29 @@ from emberline.storage import SharedPath, draft_folder
 
 _COMMIT = "commit"
 _PLACE_DIGITS = 10
+# Begins the writer's name in a commit that holds a whole table. Its number is the first place that it does not cover.
+_COMPACTION = "compaction-"
+
+
+class _Commit(NamedTuple):
+    """One folder of a table."""
+
+    place: int
+    batch: Batch
+
+    @classmethod
+    def parse(cls, folder_name: str) -> Self:
+        place, _, rest = folder_name.removeprefix(f"{_COMMIT}=").partition("_")
+        writer, _, number = rest.rpartition("_")
+        return cls(int(place), Batch(writer, int(number)))
+
+    @property
+    def folder_name(self) -> str:
+        return f"{_COMMIT}={self.place:0{_PLACE_DIGITS}}_{self.batch.writer}_{self.batch.number}"
+
+    @property
+    def is_compaction(self) -> bool:
+        return self.batch.writer.startswith(_COMPACTION)
 
 
 @dataclass(frozen=True)
@@ -28,15 +53,18 @@ class AppendTable:
     max_file_rows: int = 0
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Commit ``rows``, unless this batch is already in the table."""
         root = SharedPath(rows.sparkSession, self.path)
-        name = f"{batch.writer}_{batch.number}"
-        if root.count(f"{_COMMIT}={'?' * _PLACE_DIGITS}_{name}"):
+        if root.names(f"{_COMMIT}={'?' * _PLACE_DIGITS}_{batch.writer}_{batch.number}"):
             return
         with draft_folder(root) as draft:
             rows.write.mode("append").option("maxRecordsPerFile", self.max_file_rows).parquet(draft.location.path)
-            draft.publish(root / f"{_COMMIT}={root.count(f'{_COMMIT}=*'):0{_PLACE_DIGITS}}_{name}")
+            last = root.last_name(f"{_COMMIT}=*")
+            place = 0 if last is None else _Commit.parse(last).place + 1
+            draft.publish(root / _Commit(place, batch).folder_name)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All committed rows."""
         return spark.read.parquet(self.path).drop(_COMMIT)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -58,13 +86,56 @@ class KeyedTable:
     version: str | None = None
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Commit new rows for some keys, unless this batch is already in the table."""
         AppendTable(self.path).write(rows, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        history = spark.read.parquet(self.path)
-        columns = [name for name in history.columns if name != _COMMIT]
-        place = F.substring(_COMMIT, 1, _PLACE_DIGITS).cast("long")
-        precedence = place if self.version is None else F.struct(self.version, -place)
-        values = [name for name in columns if name not in self.keys]
-        current = last_by_key(history, self.keys, precedence, values).select(columns)
-        return current.where(IS_ADD).drop(IS_ADD) if IS_ADD in columns else current
+        """The current row of every key."""
+        return self._current(spark, _needed(self._commits(spark))).drop(IS_ADD)
+
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Store the current rows as one commit, from which later reads start. A job may keep writing meanwhile.
+
+        Nothing is deleted: the folders that new reads no longer need are returned for the owner to expire.
+        """
+        commits = self._commits(spark)
+        needed = _needed(commits)
+        if len(needed) > 1:
+            self.write(self._current(spark, needed), Batch(_COMPACTION + uuid.uuid4().hex, commits[-1].place + 1))
+            needed = []
+        return [self._folder(commit) for commit in commits if commit not in needed]
+
+    def _commits(self, spark: SparkSession) -> list[_Commit]:
+        names = SharedPath(spark, self.path).names(f"{_COMMIT}=*")
+        if not names:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return [_Commit.parse(name) for name in names]
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/{commit.folder_name}"
+
+    def _current(self, spark: SparkSession, commits: Sequence[_Commit]) -> DataFrame:
+        first, *later = map(self._folder, commits)
+        rows = spark.read.parquet(first)
+        if later:
+            changes = spark.read.schema(rows.schema).option("basePath", self.path).parquet(*later)
+            changes = changes.withColumn(_COMMIT, F.substring(_COMMIT, 1, _PLACE_DIGITS).cast("long"))
+            rows = self._apply(rows, changes, len(later)).select(rows.columns)
+        return rows.where(IS_ADD) if IS_ADD in rows.columns else rows
+
+    def _apply(self, base: DataFrame, changes: DataFrame, commit_count: int) -> DataFrame:
+        """``base`` after ``changes``. Unless versions decide, the base is not shuffled while the changes are small."""
+        values = [name for name in base.columns if name not in self.keys]
+        if self.version is not None:
+            offers = base.withColumn(_COMMIT, F.lit(-1)).unionByName(changes)
+            return last_by_key(offers, self.keys, F.struct(self.version, -F.col(_COMMIT)), values)
+        newest = changes.drop(_COMMIT) if commit_count == 1 else last_by_key(changes, self.keys, _COMMIT, values)
+        untouched = base.join(newest, [base[key].eqNullSafe(newest[key]) for key in self.keys], "anti")
+        return untouched.unionByName(newest)
+
+
+def _needed(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that make up the current table: the last compaction, if any, and those that it does not cover."""
+    compactions = [commit for commit in commits if commit.is_compaction]
+    covered = compactions[-1].batch.number if compactions else 0
+    return compactions[-1:] + [commit for commit in commits if commit.place >= covered and not commit.is_compaction]

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -16,8 +18,14 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path or "/")
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.path}/{name}")
@@ -35,13 +43,14 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def count(self, pattern: str) -> int:
-        """Number of entries of this folder that match a glob pattern."""
-        return len(self._fs.globStatus((self / pattern)._path) or ())
-
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries of this folder that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._path) or ())
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, if any, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -62,6 +71,10 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        """Hadoop returns the matches sorted by name."""
+        return self._fs.globStatus((self / pattern)._path) or ()
+
 
 class OwnFolder:
     """A folder that this run created under a fresh name: the only kind that the library ever deletes.

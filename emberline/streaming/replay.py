@@ -30,12 +30,12 @@ class _Inbox:
 class Replay:
     """One replay of the tables in ``folder``, with its outputs under ``spark.checkpoint.dir``.
 
-    The unchanged rows reach the job in consecutive ``deliveries``, and the job is stopped and resumed from its
-    checkpoint between them. With a single delivery a table is streamed where it lies, without a copy. The session
-    setting ``spark.emberline.replay.deliveries`` takes precedence.
+    A table is streamed where it lies, without a copy. With several ``deliveries``, its unchanged rows are instead
+    copied and reach the job in consecutive parts, and the job is stopped and resumed from its checkpoint between them.
+    The session setting ``spark.emberline.replay.deliveries`` takes precedence.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deliveries: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, deliveries: int = 1):
         self.spark, self.folder = spark, folder
         self.deliveries = int_setting(spark, REPLAY_DELIVERIES, deliveries)
         if self.deliveries < 1:

@@ -12,14 +12,19 @@ from emberline.sinks.base import Batch
 from emberline.storage import cached
 from emberline.streaming.state import Snapshots
 
-# Unless the session says otherwise, Spark's own state lives off the heap, is checkpointed incrementally, and is not
-# counted for the progress report, which would cost an extra lookup per write.
-_STATE_STORE = {
+# What a streaming query runs with, unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # Spark's own state lives off the heap and is checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting that state for the progress report would cost an extra lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch is cached only for moments, so compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Unlike the legacy encoding, this one has the statistics that let readers skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -74,7 +79,7 @@ class Run:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> Job:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        defaults = dict(_STATE_STORE)
+        defaults = dict(_STREAM_DEFAULTS)
         if runs_in_one_process(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with default_settings(spark, defaults):

@@ -1,12 +1,20 @@
-"""Timers on the wall clock, which fire even while no input arrives. They live in Spark's state store."""
+"""Timers on the wall clock, which fire even while no input arrives. They live in Spark's state store.
+
+Python is called once per entry of that store, which would dominate if each sensor had an entry of its own. Sensors are
+therefore hashed into *shards*, several per partition, and a shard's timers are handled together.
+"""
 
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberline.functions.records import rising_message
 from emberline.plans.measures import before, latest
@@ -14,23 +22,30 @@ from emberline.plans.running import running
 from emberline.plans.state import NO_STATE, State
 from emberline.streaming.runner import Job
 
-MOVEMENTS = "id STRING, last_seq BIGINT, fell BOOLEAN, rose_since BOOLEAN"
+MOVEMENTS = "id STRING, last_seq BIGINT, fell BOOLEAN, rose_since BOOLEAN, shard BIGINT"
 RISING, FOLLOW_UP = "rising", "follow_up"
 
+_SHARDS_PER_PARTITION = 16
+
 
 def movements(readings: DataFrame, state: State = NO_STATE) -> DataFrame:
     """One row per sensor that reported: whether its temperature fell, and whether its last change was a rise.
 
     The wall clock stands still during a micro-batch, so this is all that the timers need to know about it, however
-    many readings a sensor sent.
+    many readings a sensor sent. The number of shards is fixed at a job's first start.
     """
+    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = state["shards"].recall_number() or _SHARDS_PER_PARTITION * partitions
+    state["shards"].keep_number(shards)
+
     temperature = F.col("temperature")
-    traced = running(readings, ["id"], ["seq"], {"_last": latest(temperature)}, state=state)
+    traced = running(readings, ["id"], ["seq"], {"_last": latest(temperature)}, state=state["last"])
     last_change_rose = F.max_by(temperature > before("_last"), F.when(temperature != before("_last"), F.col("seq")))
     return traced.groupBy("id").agg(
         F.max("seq").alias("last_seq"),
         (F.count_if(temperature < before("_last")) > 0).alias("fell"),
         last_change_rose.eqNullSafe(True).alias("rose_since"),
+        F.pmod(F.xxhash64("id"), shards).alias("shard"),
     )
 
 
@@ -40,11 +55,12 @@ def wall_clock_alerts(movement_stream: DataFrame, rising_ms: int, follow_up_ms:
     A follow-up is due ``follow_up_ms`` after a sensor reported. A rising alert is due ``rising_ms`` after a rise that
     no fall has cancelled since.
     """
-    fired = movement_stream.groupBy("id").transformWithStateInPandas(
-        _SensorTimers(rising_ms, follow_up_ms),
+    fired = movement_stream.groupBy("shard").applyInPandasWithState(
+        partial(_advance_shard, rising_ms=rising_ms, follow_up_ms=follow_up_ms),
         outputStructType="id STRING, kind STRING, fire_ms BIGINT, fired_at_ms BIGINT",
-        outputMode="Append",
-        timeMode="ProcessingTime",
+        stateStructType="ids ARRAY<STRING>, kinds ARRAY<STRING>, instants ARRAY<BIGINT>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
     )
     return fired.withColumn("message", F.when(F.col("kind") == RISING, rising_message(F.col("id"), rising_ms)))
 
@@ -56,66 +72,59 @@ def stop_after_last_timer(job: Job, longest_delay_ms: int) -> None:
         for query in feeding:
             query.processAllAvailable()
         # A micro-batch that starts from now on sees all the input, so no timer is set after the first of them.
-        quiet_since = _next_batch_start(timing, datetime.now(UTC))
-        _next_batch_start(timing, quiet_since + timedelta(milliseconds=longest_delay_ms))
+        _await_batch_after(timing, datetime.now(UTC))
+        recent = timing.recentProgress
+        last_set = max(_clock_of(progress) for progress in recent if progress.numInputRows or progress is recent[0])
+        _await_batch_after(timing, last_set + timedelta(milliseconds=longest_delay_ms))
     finally:
         job.stop()
 
 
-def _next_batch_start(query: StreamingQuery, earliest: datetime) -> datetime:
-    """Wait for a micro-batch that starts after ``earliest`` to complete; return a time by which it had read its clock."""
+def _await_batch_after(query: StreamingQuery, earliest: datetime) -> None:
+    """Wait until a micro-batch that started after ``earliest`` has ended."""
     while not query.awaitTermination(0.05):
         progress = query.lastProgress
-        if progress and (started := datetime.fromisoformat(progress.timestamp)) > earliest:
-            preparation = progress.durationMs["triggerExecution"] - progress.durationMs.get("addBatch", 0)
-            return started + timedelta(milliseconds=preparation)
+        if progress and datetime.fromisoformat(progress.timestamp) > earliest:
+            return
     raise RuntimeError("the job was stopped before its timers had fired")
 
 
-class _SensorTimers(StatefulProcessor):
-    """Holds a sensor's pending (instant, kind) pairs. A timer only wakes the sensor up to see which of them are due."""
+def _clock_of(progress: StreamingQueryProgress) -> datetime:
+    """A time by which a micro-batch had read the wall clock."""
+    preparation = progress.durationMs["triggerExecution"] - progress.durationMs.get("addBatch", 0)
+    return datetime.fromisoformat(progress.timestamp) + timedelta(milliseconds=preparation)
+
+
+class _Timer(NamedTuple):
+    id: str
+    kind: str
+    fire_ms: int
 
-    def __init__(self, rising_ms: int, follow_up_ms: int):
-        self.delays = {RISING: rising_ms, FOLLOW_UP: follow_up_ms}
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("pending", "instants ARRAY<BIGINT>, kinds ARRAY<STRING>")
+def _advance_shard(
+    shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState, *, rising_ms: int, follow_up_ms: int
+) -> Iterator[pd.DataFrame]:
+    """Fire a shard's due timers, apply its sensors' movements, and ask to be woken when the next timer is due."""
+    now = state.getCurrentProcessingTimeMs()
+    timers = [_Timer(*values) for values in zip(*(state.getOption or ()))]
+    # Due timers are taken out first, so that a fall cannot cancel an alert whose time has already come.
+    due = [timer for timer in timers if timer.fire_ms <= now]
+    rising = {timer.id: timer for timer in timers if timer.fire_ms > now and timer.kind == RISING}
+    follow_ups = {timer for timer in timers if timer.fire_ms > now and timer.kind == FOLLOW_UP}
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentProcessingTimeInMs()
-        # Spark delivers rows before expired timers, but a fall must not cancel an alert that is already due.
-        due, pending = self._due_and_pending(now)
-        for fell, rose_since in pd.concat(rows).sort_values("last_seq")[["fell", "rose_since"]].to_numpy():
+    if not state.hasTimedOut:
+        moves = pd.concat(batches).sort_values("last_seq")
+        for sensor, fell, rose_since in zip(moves["id"], moves["fell"], moves["rose_since"]):
             if fell:
-                pending = [timer for timer in pending if timer[1] != RISING]
-            if rose_since and all(kind != RISING for _, kind in pending):
-                pending.append(self._set(now, RISING))
-        self._store([*pending, self._set(now, FOLLOW_UP)])
-        yield from self._report(key, due, now)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentProcessingTimeInMs()
-        due, pending = self._due_and_pending(now)
-        self._store(pending)
-        yield from self._report(key, due, now)
-
-    def _set(self, now: int, kind: str) -> tuple[int, str]:
-        self.handle.registerTimer(now + self.delays[kind])
-        return now + self.delays[kind], kind
-
-    def _due_and_pending(self, now: int) -> tuple[list, list]:
-        timers = list(zip(*(self.state.get() or ((), ()))))
-        return [timer for timer in timers if timer[0] <= now], [timer for timer in timers if timer[0] > now]
-
-    def _store(self, timers: list) -> None:
-        if timers:
-            self.state.update(tuple(map(list, zip(*timers))))
-        else:
-            self.state.clear()
-
-    @staticmethod
-    def _report(key: tuple, due: list, now: int) -> Iterator[pd.DataFrame]:
-        if due:
-            rows = [(key[0], kind, instant, now) for instant, kind in due]
-            yield pd.DataFrame(rows, columns=["id", "kind", "fire_ms", "fired_at_ms"])
+                rising.pop(sensor, None)
+            if rose_since:
+                rising.setdefault(sensor, _Timer(sensor, RISING, now + rising_ms))
+            follow_ups.add(_Timer(sensor, FOLLOW_UP, now + follow_up_ms))
+
+    if pending := [*rising.values(), *follow_ups]:
+        state.update(tuple(map(list, zip(*pending))))
+        state.setTimeoutDuration(max(1, min(timer.fire_ms for timer in pending) - now))
+    else:
+        state.remove()
+    if due:
+        yield pd.DataFrame(due).assign(fired_at_ms=now)
