@@ -17,6 +17,7 @@ class Background:
         self._started: list[Future] = []
 
     def start(self, action: Callable[..., Any], *arguments: Any) -> None:
+        """Call ``action`` in a thread of its own."""
         # The thread inherits the caller's job group, so stopping a streaming query also cancels the action.
         self._started.append(self._threads.submit(inheritable_thread_target(self._spark)(action), *arguments))
 

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any, Protocol
 from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.model import Table
+from emberline.model import TOPIC_MESSAGES, Table
 from emberline.sinks.base import Sink
 from emberline.sinks.callbacks import Console
 from emberline.sinks.database import Database, DatabaseTable
@@ -22,16 +23,25 @@ from emberline.sources.topics import Broker
 
 @dataclass(frozen=True)
 class Context:
-    """What opening an address may need: the session, and connection properties such as user and password."""
+    """What opening an address may need: the session, connection properties, batch limits and the job's topic."""
 
     spark: SparkSession
     properties: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
     max_batch_bytes: int | None = None
+    max_batch_messages: int | None = None
+    topic: str | None = None
+
+
+class Endpoint(Protocol):
+    """A kind of job parameter that the command line takes as an address. Its docstring is the option's help."""
+
+    def open(self, address: str, context: Context) -> Any:
+        """The source, sink or connection that ``address`` names."""
 
 
 @dataclass(frozen=True)
-class Source:
-    """An input with the schema of ``table``: Parquet files, or ``kafka://servers/topic?start=earliest``."""
+class Source(Endpoint):
+    """An input: Parquet files or, for a job on a topic, ``kafka://servers?start=earliest``."""
 
     table: Table
     streaming: bool = True
@@ -39,15 +49,28 @@ class Source:
     def open(self, address: str, context: Context) -> DataFrame:
         parts = urlsplit(address)
         if parts.scheme == "kafka":
+            if self.table != TOPIC_MESSAGES:
+                raise ValueError(f"{self.table.name} cannot be read from a topic")
             start = parse_qs(parts.query).get("start", ["latest"])[0]
-            return _broker(parts.netloc, context).stream(context.spark, parts.path.strip("/"), start)
+            broker = Cluster().open(address, context)
+            return broker.stream(context.spark, context.topic, start, context.max_batch_messages)
         if self.streaming:
             return stream_parquet(context.spark, address, self.table.schema, context.max_batch_bytes)
         return context.spark.read.schema(self.table.schema).parquet(address)
 
 
+class Cluster(Endpoint):
+    """A Kafka cluster, as ``kafka://servers``."""
+
+    def open(self, address: str, context: Context) -> Broker:
+        parts = urlsplit(address)
+        if parts.scheme != "kafka" or parts.path.strip("/"):
+            raise ValueError("give a cluster as kafka://servers, and its topics with the job's own options")
+        return Broker(parts.netloc, context.properties.get("kafka", {}))
+
+
 @dataclass(frozen=True)
-class Target:
+class Target(Endpoint):
     """An output: a folder, ``console:``, ``kafka://servers``, ``jdbc:...#table``, ``redis://...`` or ``https://...``.
 
     ``keys`` identify a row. With ``upsert``, a row replaces the stored one with the same keys.
@@ -63,7 +86,7 @@ class Target:
             case "console":
                 return Console(parts.path)
             case "kafka":
-                return Producer(_broker(parts.netloc, context))
+                return Producer(Cluster().open(address, context))
             case "jdbc":
                 return self._database_table(address, context)
             case "redis" | "rediss":
@@ -79,17 +102,13 @@ class Target:
         return DatabaseTable(Database(url, context.properties.get("jdbc", {})), table, self.keys, self.upsert)
 
 
-class Archive:
+class Archive(Endpoint):
     """An output of Parquet files in one folder per arrival hour."""
 
     def open(self, address: str, context: Context) -> Sink:
         return HourlyArchive(address)
 
 
-def _broker(servers: str, context: Context) -> Broker:
-    return Broker(servers, context.properties.get("kafka", {}))
-
-
 # The two client libraries are optional, so they are imported only by the tasks that connect.
 def _redis_client(url: str) -> HashClient:
     from redis import Redis

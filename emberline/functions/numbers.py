@@ -21,6 +21,7 @@ def is_above(value: Column, threshold: float) -> Column:
 
 
 def differs_by_more_than(value: Column, other: Column, margin: float) -> Column:
+    """Whether two values are more than ``margin`` apart, in either direction; null if either is null."""
     return F.abs(value - other) > margin
 
 

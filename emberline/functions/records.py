@@ -25,10 +25,12 @@ def record_line(template: str) -> Column:
 
 
 def mean_label(key: Column, mean: Column) -> Column:
+    """A key and its mean as ``key:mean``."""
     return fill(MEAN_LABEL, key, mean)
 
 
 def rising_message(key: Column, interval_ms: int) -> Column:
+    """The text of the alert that a sensor's temperature has kept rising for an interval."""
     return fill(RISING_MESSAGE, key, F.lit(interval_ms // 1000))
 
 

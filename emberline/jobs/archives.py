@@ -27,7 +27,8 @@ def archive_by_arrival(rows: DataFrame, archive: str, *, run: Run, layout: str =
 def archive_lines_as_text(lines: DataFrame, folder: str, rejects: Sink, *, run: Run, layout: str = HOUR_LAYOUT) -> Job:
     """Parse a line stream and write the readings as text, in one folder per hour (or other layout) of arrival."""
     parsed = parse_lines(lines)
-    records = good_records(parsed).select(record_text(SHORT_RECORD), time_bucket(F.col("arrived_at"), layout).alias(BUCKET))
+    bucket = time_bucket(F.col("arrived_at"), layout).alias(BUCKET)
+    records = good_records(parsed).select(record_text(SHORT_RECORD), bucket)
     return stream_to_files(records, folder, run.branch("files"), "text", [BUCKET]) + keep_rejects(parsed, rejects, run)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from emberline.functions.numbers import floor_divide
 from emberline.jobs.common import run_operator, transform_records, write_together
 from emberline.operators.latest import first_occurrences
+from emberline.operators.numbering import number_file_lines, number_lines
 from emberline.operators.parsing import IS_GOOD, bad_records, good_records, parse_lines, payload_text, valid_readings
 from emberline.operators.routing import merge_streams
 from emberline.sinks.base import Batch, Sink
-from emberline.sources.files import read_lines
-from emberline.sources.socket import number_lines, socket_lines
+from emberline.sources.files import read_lines, stream_file_lines
+from emberline.sources.socket import socket_lines
 from emberline.sources.topics import in_topic
 from emberline.streaming.runner import Job, Run, start_updates
 
@@ -22,6 +23,14 @@ def ingest_files(spark: SparkSession, folder: str, output: Sink, rejects: Sink,
     write_together(Batch.unique(), (output, good_records(parsed)), (rejects, bad_records(parsed)))
 
 
+def land_files(spark: SparkSession, folder: str, output: Sink, *, run: Run) -> Job:
+    """Store the lines of arriving text files, numbered in order and stamped, for the line-based jobs to follow.
+
+    Files that are picked up together are taken in the order of their names.
+    """
+    return run_operator(stream_file_lines(spark, folder), number_file_lines, output, run=run)
+
+
 def land_lines(lines: DataFrame, output: Sink, *, run: Run) -> Job:
     """Number the lines of a source that cannot be read twice and store them, for the line-based jobs to follow."""
     return run_operator(lines, number_lines, output, run=run)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import decimal_text
@@ -16,7 +16,15 @@ from emberline.plans.state import State
 from emberline.sinks.base import Batch, Sink, by_position
 from emberline.sinks.files import stream_to_files
 from emberline.sinks.topics import as_messages
-from emberline.sources.topics import from_positions, in_topic, next_offsets, positions_table
+from emberline.sources.topics import (
+    Broker,
+    from_positions,
+    in_topic,
+    next_offsets,
+    positions_table,
+    starting_offsets,
+    stored_positions,
+)
 from emberline.streaming.runner import Job, Run, start_stateful, start_updates
 
 # Offsets order messages only within a partition, so a sensor's readings are compared partition by partition.
@@ -28,8 +36,11 @@ def relay_records(
     messages: DataFrame, producer: Sink, rejects: Sink, *, run: Run, topic: str = "sensor", out_topic: str = "sinktest"
 ) -> Job:
     """Parse a topic's readings and publish their record text to a second topic."""
-    parsed = _parsed(messages, topic)
-    return transform_records(parsed, lambda good: as_messages(good, out_topic, record_text(SHORT_RECORD)), producer, rejects, run)
+
+    def records(readings: DataFrame) -> DataFrame:
+        return as_messages(readings, out_topic, record_text(SHORT_RECORD))
+
+    return transform_records(_parsed(messages, topic), records, producer, rejects, run)
 
 
 def relay_sensor_csv(
@@ -106,9 +117,10 @@ def consume_as_group(
     topic: str = "sensor",
     positions: Mapping[int, int] | None = None,
 ) -> Job:
-    """Deliver a topic's messages as text, and record the group's progress in a sink keyed by group, topic and partition.
+    """Deliver a topic's messages as text, and after each delivery record the consumer group's progress.
 
-    ``positions`` say where to begin and count at the first start only; after that the checkpoint does.
+    ``offsets`` is keyed by group, topic and partition. ``positions`` say where to begin and count at the first start
+    only; after that the checkpoint does.
     """
 
     def deliver(rows: DataFrame, batch: Batch, state: State) -> None:
@@ -122,5 +134,26 @@ def consume_as_group(
     return start_stateful(in_topic(messages, topic), deliver, run)
 
 
+def resume_group(
+    spark: SparkSession,
+    broker: Broker,
+    group_offsets: DataFrame,
+    output: Sink,
+    offsets: Sink,
+    *,
+    run: Run,
+    group: str,
+    partitions: int,
+    topic: str = "sensor",
+    reset_policy: str = "latest",
+) -> Job:
+    """Take over from another consumer: seek to a group's stored positions on a broker and deliver the text from there.
+
+    Those of the topic's ``partitions`` without a stored position start at the ``latest`` or ``earliest`` message.
+    """
+    start = starting_offsets(topic, partitions, stored_positions(group_offsets, group, topic), reset_policy)
+    return consume_as_group(broker.stream(spark, topic, start), output, offsets, run=run, group=group, topic=topic)
+
+
 def _parsed(messages: DataFrame, topic: str) -> DataFrame:
     return parse_lines(in_topic(messages, topic), payload_text())

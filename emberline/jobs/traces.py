@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.records import mean_label
 from emberline.jobs.common import run_operator
 from emberline.model import HIGH_TEMPERATURE
-from emberline.operators import changelog, custom, recipes, rolling
+from emberline.operators import changelog, custom, recipes, rolling, timed
 from emberline.operators.latest import latest_by_subkey
 from emberline.operators.parsing import valid_readings
 from emberline.plans.fold import Fold
@@ -50,6 +50,11 @@ def apply_rule(readings: DataFrame, output: Sink, *, run: Run, rule: Fold = reci
     return run_operator(valid_readings(readings), custom.apply_rule, output, run=run, rule=rule)
 
 
+def apply_timed_rule(readings: DataFrame, output: Sink, *, run: Run, rule: timed.TimedRule, delay: int = 0) -> Job:
+    """Run a stateful rule per sensor that can also set timers on event time."""
+    return run_operator(valid_readings(readings), timed.apply_timed_rule, output, run=run, rule=rule, delay=delay)
+
+
 def apply_reducer(
     readings: DataFrame, output: Sink, *, run: Run, reducer: custom.Reducer = recipes.LOWEST_WITH_NEXT_TIME
 ) -> Job:

@@ -80,7 +80,8 @@ def publish_window_means(
 
     def publish(rows: DataFrame, batch: Batch, state: State) -> None:
         if by_sql:
-            means = window_means_by_sql(release_in_event_time(rows, delay, windows.last_end("epoch_s"), state=state), size)
+            released = release_in_event_time(rows, delay, windows.last_end("epoch_s"), state=state)
+            means = window_means_by_sql(released, size)
         else:
             closed = watermarked_windows(rows, windows, count_and_mean(), Patience(delay), state=state).results
             means = closed.select("id", windows.end.alias(END), "cnt", "avg_temperature")
@@ -105,7 +106,10 @@ def publish_moving_average(readings: DataFrame, output: Sink, *, run: Run, lengt
 def publish_clock_minima(
     readings: DataFrame, output: Sink, *, run: Run, size: int = 15, slide: int = 3, wall_clock: bool = False
 ) -> Job:
-    """Publish each sensor's lowest temperature per sliding window of arrival time, or of the job's own clock."""
+    """Publish each sensor's lowest temperature per sliding window of arrival time, or of the job's own clock.
+
+    A window is published once a reading of any sensor shows that the clock has passed its end.
+    """
 
     def publish(rows: DataFrame, batch: Batch, state: State) -> None:
         closed = clock_windows(rows, TimeWindows(size, slide), minimum_and_last_time(), F.col("clock"), state=state)

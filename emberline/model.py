@@ -18,10 +18,12 @@ class Fields:
 
     @property
     def by_arrival(self) -> tuple[str]:
+        """The columns that sort a key's rows as they arrived."""
         return (self.order,)
 
     @property
     def by_time(self) -> tuple[str, str]:
+        """The columns that sort a key's rows by time, and equal times as they arrived."""
         return (self.time, self.order)
 
 

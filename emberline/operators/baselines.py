@@ -24,7 +24,9 @@ def usual_ranges(readings: DataFrame, *, fields: Fields = SENSOR) -> DataFrame:
     """``mean`` and population ``deviation`` of each key that has at least two different values."""
     value = F.col(fields.value)
     summary = readings.groupBy(*fields.keys).agg(
-        F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation"), (F.min(value) < F.max(value)).alias("_varies")
+        F.avg(value).alias("mean"),
+        F.stddev_pop(value).alias("deviation"),
+        (F.min(value) < F.max(value)).alias("_varies"),
     )
     return summary.where("_varies").drop("_varies")
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from emberline.model import SENSOR, Fields
 from emberline.operators.changelog import IS_ADD
-from emberline.plans.fold import Fold, Rows, fold
+from emberline.plans.fold import Fold, Rows, fold, row_tuples
 from emberline.plans.state import NO_STATE, State
 
 
@@ -38,9 +38,11 @@ class Mapper:
         """Called once, before the task's first row."""
 
     def map(self, row: dict[str, Any]) -> dict[str, Any]:
+        """The output row for one input row, both by column name."""
         raise NotImplementedError
 
     def map_batch(self, batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+        """The output rows, in ``schema``, for a batch of input rows."""
         return pa.RecordBatch.from_pylist([self.map(row) for row in batch.to_pylist()], schema)
 
     def close(self) -> None:
@@ -75,7 +77,7 @@ class Rule(Fold):
 
     def run(self, state, rows):
         output = []
-        for row in map(self._record._make, _tuples(rows, self.reads)):
+        for row in map(self._record._make, row_tuples(rows, self.reads)):
             emitted, state = self.step(row, state)
             output.extend(emitted)
         return state, list(zip(*output))
@@ -120,6 +122,7 @@ class Aggregate:
     merge: Callable[[Any, Any], Any] | None = None
 
     def result_rows(self, accumulator: Any) -> Sequence[tuple]:
+        """The result for ``accumulator`` as rows of ``emits``."""
         return ((self.result(accumulator),),)
 
 
@@ -143,10 +146,6 @@ def aggregate_by_key(rows: DataFrame, aggregate: Aggregate, *, fields: Fields =
     return apply_rule(rows, _FinalResult(aggregate, fields), fields=fields)
 
 
-def _tuples(rows: Rows, names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(rows[name].tolist() for name in names))
-
-
 class _Reduction(Fold):
     """The state is the reduced record, as a plain tuple."""
 
@@ -156,11 +155,11 @@ class _Reduction(Fold):
         self._record = namedtuple("Record", reducer.columns)
 
     def run(self, state, rows):
-        trace = list(self._trace(state, _tuples(rows, self.reducer.columns)))
+        trace = list(self._trace(state, row_tuples(rows, self.reducer.columns)))
         return tuple(trace[-1]), (rows[self.order], *zip(*trace))
 
     def summarize(self, rows):
-        return reduce(self.advance, _tuples(rows, self.reducer.columns))
+        return reduce(self.advance, row_tuples(rows, self.reducer.columns))
 
     def advance(self, state, summary):
         return tuple(next(self._trace(state, [summary])))

@@ -25,6 +25,7 @@ def is_valid(fields: Fields = SENSOR) -> Column:
 
 
 def valid_readings(readings: DataFrame, fields: Fields = SENSOR) -> DataFrame:
+    """The readings that pass :func:`is_valid`."""
     return readings.where(is_valid(fields))
 
 
@@ -62,6 +63,7 @@ def payload_text() -> Column:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """The rows that a parser accepted."""
     return parsed.where(IS_GOOD).drop(IS_GOOD)
 
 

@@ -48,7 +48,8 @@ def value_quantiles(
     """Each key's count and named quantiles: actual values, off by at most about ``1 / accuracy`` of the ranks."""
     estimates = F.percentile_approx(fields.value, list(quantiles.values()), accuracy)
     summary = readings.groupBy(*fields.keys).agg(F.count("*").alias("cnt"), estimates.alias("_estimates"))
-    return summary.select(*fields.keys, "cnt", *[F.col("_estimates")[i].alias(name) for i, name in enumerate(quantiles)])
+    named = [F.col("_estimates")[place].alias(name) for place, name in enumerate(quantiles)]
+    return summary.select(*fields.keys, "cnt", *named)
 
 
 def active_sensors(readings: DataFrame, sizes: Sequence[int] = (60, 3600), grace: int = 3600) -> DataFrame:
@@ -58,7 +59,8 @@ def active_sensors(readings: DataFrame, sizes: Sequence[int] = (60, 3600), grace
     """
     sized = readings.where(F.col("id").isNotNull()).withColumn("size_s", F.explode(F.lit(list(sizes))))
     start = floor_to(F.unix_seconds("arrived_at"), F.col("size_s"))
-    timed = sized.withColumn("_start", F.timestamp_seconds(start)).withWatermark("_start", f"{max(sizes) + grace} seconds")
+    retention = f"{max(sizes) + grace} seconds"
+    timed = sized.withColumn("_start", F.timestamp_seconds(start)).withWatermark("_start", retention)
     # Ids are hashed first because the sketch ignores the empty string.
     sensors = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("id"), _DISTINCT_SKETCH_BITS))
     counts = timed.groupBy("size_s", "_start").agg(F.count("*").alias("cnt"), sensors.alias("sensors"))

@@ -27,7 +27,8 @@ def sessions(rows: DataFrame, gap: int, summary: Summary, *, fields: Fields = SE
     """The sessions of a table. Rows at most ``gap`` apart share one, and it ends ``gap`` after its last row."""
     time = F.col(fields.time)
     measures = {START: lowest(time), END: highest(time + gap), **summary.measures}
-    found = segments(rows, fields.keys, fields.by_time, {"_time": highest(time)}, time > before("_time") + gap, measures)
+    begins = time > before("_time") + gap
+    found = segments(rows, fields.keys, fields.by_time, {"_time": highest(time)}, begins, measures)
     return found.select(*fields.keys, START, END, *summary.results)
 
 

@@ -65,13 +65,14 @@ def forecast_held_out(
     )
     history = before("_recent")
     ordered, size = F.sort_array(history), F.size(history)
+    middle = F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
     examples = materialize(
         traced.where(history.isNotNull()).select(
             fields.order,
             *fields.keys,
             fields.value,
             (F.col("_past_training") > 0).alias("_held_out"),
-            (F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2).alias("_median"),
+            middle.alias("_median"),
             *[F.get(history, size - back).alias(f"_lag_{back}") for back in range(1, lags + 1)],
         )
     )

@@ -25,10 +25,10 @@ _DEFAULT_MAX_STEPS = 262_144
 
 
 class Watermarked(NamedTuple):
-    """Rows with a ``watermark`` column, and the watermark after the last of them (null before any row)."""
+    """Rows with a ``watermark`` column, and the watermark after the last of them (``None`` before any row)."""
 
     rows: DataFrame
-    reached: Column
+    reached: int | None
 
 
 def with_watermark(rows: DataFrame, delay: int, *, fields: Fields = SENSOR, state: State = NO_STATE) -> Watermarked:
@@ -49,7 +49,8 @@ def with_watermark(rows: DataFrame, delay: int, *, fields: Fields = SENSOR, stat
         traced = running(rows, (), fields.by_arrival, {"_time": highest(time)})
         marked, newest = traced.select(*rows.columns, before("_time").alias("_highest")), _maximum(rows, time)
     watermark = F.greatest("_highest", _long(earlier)) - delay
-    reached = _long(_advance_clock(state, newest)) - delay
+    clock = _advance_clock(state, newest)
+    reached = None if clock is None else clock - delay
     return Watermarked(marked.withColumn(WATERMARK, watermark).drop("_highest"), reached)
 
 

@@ -40,6 +40,7 @@ class TimeWindows:
 
     @property
     def step(self) -> int:
+        """The distance between two consecutive window starts."""
         return self.size if self.slide is None else self.slide
 
     @property
@@ -81,6 +82,7 @@ def minimum_and_last_time(fields: Fields = SENSOR) -> Summary:
 
 
 def count_and_mean(fields: Fields = SENSOR) -> Summary:
+    """The number of rows and the mean of their values."""
     mean = (F.col("_sum") / F.col("cnt")).alias(f"avg_{fields.value}")
     return Summary({"cnt": count(), "_sum": total(fields.value)}, ["cnt", mean])
 
@@ -113,7 +115,7 @@ def publish_windows(
     assigned: DataFrame,
     windows: TimeWindows,
     summary: Summary,
-    reached: Column,
+    reached: int | None,
     lateness: int,
     keys: Sequence[str],
     state: State,
@@ -145,7 +147,7 @@ def clock_windows(
     No row is late on such a clock, so each window is published once, as soon as the clock has passed its end.
     """
     timed = rows.withColumn("_clock", F.unix_seconds(clock))
-    reached = F.lit(clock_reached(timed, "_clock", state["clock"]))
+    reached = clock_reached(timed, "_clock", state["clock"])
     return publish_windows(windows.assign(timed, "_clock"), windows, summary, reached, 0, fields.keys, state["open"])
 
 

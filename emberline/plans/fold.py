@@ -81,11 +81,16 @@ def fold(
     return output.where(F.col(_STATE).isNull()).drop(_STATE)
 
 
-def pack(state: Any) -> bytes | None:
+def row_tuples(rows: Rows, names: Sequence[str]) -> Iterator[tuple]:
+    """The named columns row by row, as plain Python values."""
+    return zip(*(rows[name].tolist() for name in names))
+
+
+def _pack(state: Any) -> bytes | None:
     return None if state is None else cloudpickle.dumps(state)
 
 
-def unpack(packed: bytes | None) -> Any:
+def _unpack(packed: bytes | None) -> Any:
     return None if packed is None else pickle.loads(packed)
 
 
@@ -112,7 +117,7 @@ def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
 
     def summarize(block: pa.Table) -> pa.Table:
         rows = block.filter(block[order[0]].is_valid()).sort_by([(name, "ascending") for name in order])
-        summary = pack(logic.summarize(_arrays(rows, logic.reads))) if rows.num_rows else None
+        summary = _pack(logic.summarize(_arrays(rows, logic.reads))) if rows.num_rows else None
         recalled = block[_STATE].drop_null().to_pylist() or [None]
         identity = block.select(group).slice(0, 1)
         identity = identity.append_column(_STATE, pa.array(recalled, pa.binary()))
@@ -122,7 +127,7 @@ def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
         summaries = summaries.sort_by(BLOCK)
         entries = [summaries[_STATE][0].as_py()]
         for summary in summaries[_SUMMARY].to_pylist()[:-1]:
-            entries.append(pack(logic.advance(unpack(entries[-1]), unpack(summary))) if summary else entries[-1])
+            entries.append(_pack(logic.advance(_unpack(entries[-1]), _unpack(summary))) if summary else entries[-1])
         seeds = summaries.select(group).append_column(_STATE, pa.array(entries, pa.binary()))
         return seeds.append_column(_MORE_BLOCKS, pa.array([True] * (len(entries) - 1) + [False]))
 
@@ -154,7 +159,7 @@ class _Walk:
                 if block != current:
                     if not more_blocks:
                         self._close(current, state, output)
-                    current, state, more_blocks = block, unpack(seed[_STATE]), seed[_MORE_BLOCKS]
+                    current, state, more_blocks = block, _unpack(seed[_STATE]), seed[_MORE_BLOCKS]
                 if rows is not None:
                     state, columns = self.logic.run(state, rows)
                     output.add_rows(current, columns)
@@ -167,7 +172,7 @@ class _Walk:
         state, columns = self.logic.close(state)
         output.add_rows(block, columns)
         if self.keep_state and state is not None:
-            output.add_state(block, pack(state))
+            output.add_state(block, _pack(state))
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[tuple, dict, Rows | None]]:
         """For each block in the batch: its identity, its first item, and its rows if it has any."""

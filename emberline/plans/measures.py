@@ -38,6 +38,7 @@ class Scalar:
     merge: Callable[[Column], Column]
 
     def aggregate(self, name: str, order: Sequence[str]) -> Column:
+        """The aggregate that merges a group's partials, which are in the column ``name``."""
         return self.merge(F.col(name))
 
 
@@ -62,6 +63,7 @@ class ShortList(ABC):
 
     @property
     def partial(self) -> Column:
+        """The list for a single row."""
         return F.array(self.value)
 
     @abstractmethod
@@ -124,14 +126,17 @@ def count(where: Column | None = None) -> Scalar:
 
 
 def total(value: Column | str) -> Scalar:
+    """The sum of the non-null values."""
     return Scalar(_column(value), F.sum)
 
 
 def lowest(value: Column | str) -> Scalar:
+    """The lowest non-null value."""
     return Scalar(_column(value), F.min)
 
 
 def highest(value: Column | str) -> Scalar:
+    """The highest non-null value."""
     return Scalar(_column(value), F.max)
 
 

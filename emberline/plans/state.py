@@ -26,6 +26,7 @@ class State:
         """Leave ``rows`` for the next micro-batch."""
 
     def recall_number(self) -> int | None:
+        """The number kept by the previous micro-batch, if there was one."""
         return None
 
     def keep_number(self, number: int | None) -> None:

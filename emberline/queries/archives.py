@@ -76,7 +76,8 @@ def archive_by_event_hour(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, folder)
     by_arrival, by_event = replay.path("by_arrival"), replay.path("by_event")
     replay.play(jobs.archive_by_arrival, replay.stream(READINGS), by_arrival)
-    jobs.rewrite_by_event_hour(spark, by_arrival, by_event, replay.path("undated"), run=Run(replay.path("rewrite"))).wait()
+    rewriting = Run(replay.path("rewrite"))
+    jobs.rewrite_by_event_hour(spark, by_arrival, by_event, replay.path("undated"), run=rewriting).wait()
 
     rewritten = spark.read.schema(f"{READINGS.schema}, {jobs.EVENT_HOUR} BIGINT").parquet(by_event)
     moved = floor_to(F.unix_seconds("arrived_at"), 3600) != F.col(jobs.EVENT_HOUR)

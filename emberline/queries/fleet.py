@@ -73,7 +73,7 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's normal temperature, once outliers beyond three deviations have been discarded until none is left."""
+    """Each sensor's normal temperature, after discarding outliers beyond three deviations until none is left."""
     return clipped_baselines(stored_readings(spark, folder), 3.0)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from emberline.functions.times import date_to_epoch_text, epoch_text_to_date
 from emberline.jobs import ingest as jobs
 from emberline.model import FEED_READINGS, READINGS, SENSOR_LINES, TIME_TEXTS, TOPIC_MESSAGES, Table
-from emberline.operators.parsing import IS_GOOD
+from emberline.operators.parsing import IS_GOOD, payload_text
 from emberline.operators.routing import merge_streams, with_event_time
 from emberline.queries.inputs import SENSOR_TOPIC, as_text_files, replayed
 from emberline.queries.shared_sql import (
     GOOD_LINES_SQL,
     GOOD_MESSAGES_SQL,
+    SENSOR_MESSAGES_SQL,
     VALID_READINGS_SQL,
     floor_sql,
     parsed_lines_sql,
@@ -28,8 +29,8 @@ def ingest_reading_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of raw sensor files, as it ended up: a typed reading, or set aside."""
     good, bad = (AppendTable(scratch_folder(spark, name).path) for name in ("readings", "rejects"))
     jobs.ingest_files(spark, as_text_files(spark, folder, SENSOR_LINES), good, bad)
-    lines = merge_streams(good.read(spark).withColumn(IS_GOOD, F.lit(True)), bad.read(spark).withColumn(IS_GOOD, F.lit(False)))
-    return lines.select("line", IS_GOOD, "id", "epoch_s", "temperature")
+    outcomes = [table.read(spark).withColumn(IS_GOOD, F.lit(table is good)) for table in (good, bad)]
+    return merge_streams(*outcomes).select("line", IS_GOOD, "id", "epoch_s", "temperature")
 
 
 MERGE_READING_SOURCES_SQL = f"""
@@ -41,11 +42,31 @@ UNION ALL SELECT 'feed', id, {floor_sql("epoch_ms", 1000)} // 1000, temperature
 
 def merge_reading_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The table that the line stream, the sensor topic and the fast feed are merged into."""
+    merged, _ = _merge_sources(spark, folder)
+    return merged.read(spark)
+
+
+REJECTED_RECORDS_SQL = f"""
+SELECT 'lines' AS origin, seq, NULL::BIGINT AS partition_no, NULL::BIGINT AS msg_offset, line AS text
+FROM {parsed_lines_sql("sensor_lines")} WHERE NOT is_good
+UNION ALL
+SELECT 'topic', NULL, partition_no, msg_offset, line FROM {parsed_lines_sql(SENSOR_MESSAGES_SQL)} WHERE NOT is_good
+"""
+
+
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines and messages that the merge sets aside, each with its origin, its position there and its text."""
+    _, rejects = _merge_sources(spark, folder)
+    text = F.coalesce("line", payload_text()).alias("text")
+    return rejects.read(spark).select("origin", "seq", "partition_no", "msg_offset", text)
+
+
+def _merge_sources(spark: SparkSession, folder: str) -> tuple[AppendTable, AppendTable]:
     replay = Replay(spark, folder)
-    merged = replay.table("merged")
+    merged, rejects = replay.table("merged"), replay.table("rejects")
     sources = [replay.stream(table) for table in (SENSOR_LINES, TOPIC_MESSAGES, FEED_READINGS)]
-    replay.play(jobs.merge_sources, *sources, merged, replay.table("rejects"), topic=SENSOR_TOPIC)
-    return merged.read(spark)
+    replay.play(jobs.merge_sources, *sources, merged, rejects, topic=SENSOR_TOPIC)
+    return merged, rejects
 
 
 DROP_RESENT_READINGS_SQL = f"SELECT min(seq) AS seq, id, epoch_s, temperature FROM {VALID_READINGS_SQL} GROUP BY ALL"

@@ -114,8 +114,10 @@ _UTF16_UNITS_SQL = """flatten(list_transform(regexp_extract_all({text}, '(?s).')
   if(unicode(c) > 65535, [55296 + (unicode(c) - 65536) // 1024, 56320 + unicode(c) % 1024], [unicode(c)])))"""
 
 ID_HASH_FUNCTION_SQL = f"""
-SELECT seq, id, epoch_s, if(id IS NULL, NULL, ((code * 23 - 10000 + 2147483648) % 4294967296 - 2147483648)::INT) AS id_hash
-FROM (SELECT *, list_reduce([0::BIGINT] || {_UTF16_UNITS_SQL.format(text="id")}, lambda h, u: (h * 31 + u) % 4294967296) AS code
+SELECT seq, id, epoch_s,
+       if(id IS NULL, NULL, ((code * 23 - 10000 + 2147483648) % 4294967296 - 2147483648)::INT) AS id_hash
+FROM (SELECT *, list_reduce([0::BIGINT] || {_UTF16_UNITS_SQL.format(text="id")},
+                            lambda h, u: (h * 31 + u) % 4294967296) AS code
       FROM readings)
 """
 

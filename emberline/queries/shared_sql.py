@@ -19,7 +19,8 @@ SENSOR_MESSAGES_SQL = f"""(
   SELECT partition_no, msg_offset,
          CASE WHEN payload IS NOT NULL THEN coalesce(array_to_string(list_transform(
            regexp_extract_all(hex(payload), '(?:{_WHOLE})+|{_CUT_SHORT}|..'),
-           lambda part: decode(unhex(if(regexp_full_match(part, '(?:{_WHOLE})+'), part, 'EFBFBD')))), ''), '') END AS line
+           lambda part: decode(unhex(if(regexp_full_match(part, '(?:{_WHOLE})+'), part, 'EFBFBD')))), ''), '')
+           END AS line
   FROM topic_messages WHERE topic = 'sensor')"""
 
 _CSV_FIELD = r'("(?:[^"]|"")*"|(?:[^",\r\n][^,\r\n]*)?)'
@@ -48,12 +49,14 @@ def decimal_text_sql(value: str) -> str:
 
 
 def long_record_sql(sensor: str = "id") -> str:
+    """A reading in the long record format."""
     return f"""'SensorReading1{{id=''' || coalesce({sensor}, 'null') || ''', timestamp='
     || coalesce(epoch_s::VARCHAR, 'null') || ', temperature='
     || coalesce({decimal_text_sql("temperature")}, 'null') || '}}'"""
 
 
 def short_record_sql() -> str:
+    """A reading in the short record format."""
     return f"""'SensorReading(' || id || ',' || epoch_s || ',' || {decimal_text_sql("temperature")} || ')'"""
 
 

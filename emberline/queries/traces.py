@@ -128,7 +128,8 @@ def smoothed_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COUNT_CHANGELOG_SQL = """
-WITH counted AS (SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM readings WHERE id IS NOT NULL)
+WITH counted AS (
+  SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM readings WHERE id IS NOT NULL)
 SELECT seq, true AS is_add, id, n AS cnt FROM counted
 UNION ALL SELECT seq, false, id, n - 1 FROM counted WHERE n > 1
 """
@@ -152,7 +153,8 @@ def average_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_TWO_CHANGELOG_SQL = f"""
-WITH lists AS (SELECT seq, id, max(temperature, 2) OVER so_far AS best, lead(seq) OVER so_far AS next_seq {_SO_FAR_SQL}),
+WITH lists AS (
+  SELECT seq, id, max(temperature, 2) OVER so_far AS best, lead(seq) OVER so_far AS next_seq {_SO_FAR_SQL}),
 entries AS (SELECT seq, next_seq, id, generate_subscripts(best, 1)::INT AS rank_no, unnest(best) AS temp FROM lists)
 SELECT seq, true AS is_add, rank_no, id, temp FROM entries
 UNION ALL SELECT next_seq, false, rank_no, id, temp FROM entries WHERE next_seq IS NOT NULL

@@ -20,6 +20,7 @@ from emberline.operators.windows import (
 )
 from emberline.queries.inputs import replayed, stored_readings
 from emberline.queries.shared_sql import READINGS_WITH_HIGHEST_SQL, VALID_READINGS_SQL, floor_sql
+from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.streaming.replay import Replay
 
 _QUARTER_MINUTES = TimeWindows(15)
@@ -41,7 +42,17 @@ SELECT id, start_s, {_MINIMUM_SQL} FROM {_CLASSIFIED_SQL} WHERE status <> 'too_l
 
 def tumbling_min_late_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's lowest temperature per 15 seconds of a stream, after a minute of corrections."""
-    return _corrected_minima(spark, folder, size=15, delay=3, lateness=60)
+    minima, _ = _corrected_minima(spark, folder, size=15, delay=3, lateness=60)
+    return minima.read(spark)
+
+
+TOO_LATE_SIDE_OUTPUT_SQL = f"SELECT seq, id, epoch_s, temperature FROM {_CLASSIFIED_SQL} WHERE status = 'too_late'"
+
+
+def too_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the 15-second window job diverts, because they came over a minute after their window closed."""
+    _, too_late = _corrected_minima(spark, folder, size=15, delay=3, lateness=60)
+    return too_late.read(spark).drop("arrived_at")
 
 
 SLIDING_MIN_LATE_STREAM_SQL = f"""
@@ -53,14 +64,15 @@ WHERE highest IS NULL OR highest - 1 < start_s + 70 GROUP BY ALL
 
 def sliding_min_late_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's lowest temperature over 10 seconds of a stream, every 5, after a minute of corrections."""
-    return _corrected_minima(spark, folder, size=10, slide=5, delay=1, lateness=60)
+    minima, _ = _corrected_minima(spark, folder, size=10, slide=5, delay=1, lateness=60)
+    return minima.read(spark)
 
 
-def _corrected_minima(spark: SparkSession, folder: str, **settings: int) -> DataFrame:
+def _corrected_minima(spark: SparkSession, folder: str, **settings: int) -> tuple[KeyedTable, AppendTable]:
     replay = Replay(spark, folder)
-    minima = replay.keyed_table("minima", "id", START)
-    replay.play(jobs.keep_window_minima, replay.stream(READINGS), minima, replay.table("too_late"), **settings)
-    return minima.read(spark)
+    minima, too_late = replay.keyed_table("minima", "id", START), replay.table("too_late")
+    replay.play(jobs.keep_window_minima, replay.stream(READINGS), minima, too_late, **settings)
+    return minima, too_late
 
 
 def session_average_late_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +253,5 @@ FROM {_CLASSIFIED_SQL} GROUP BY ALL HAVING added_cnt > 0
 
 def late_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The repairs made when the readings that the window job diverted are merged into its table afterwards."""
-    replay = Replay(spark, folder)
-    minima, too_late = replay.keyed_table("minima", "id", START), replay.table("too_late")
-    replay.play(jobs.keep_window_minima, replay.stream(READINGS), minima, too_late, size=15, delay=3, lateness=60)
+    minima, too_late = _corrected_minima(spark, folder, size=15, delay=3, lateness=60)
     return jobs.backfill_minima(spark, minima, too_late, size=15)

@@ -22,6 +22,8 @@ class Batch:
 
 
 class Sink(Protocol):
+    """Anything that takes a job's results batch by batch."""
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Deliver ``rows``. For exactly-once results, a second delivery of the same batch must change nothing."""
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from emberline.sinks.base import Batch
+from emberline.sinks.base import Batch, Sink
 
 
 @dataclass(frozen=True)
-class Callback:
+class Callback(Sink):
     """Calls ``handle`` with each row, inside the tasks. A task or batch that is redone calls it again."""
 
     handle: Callable[[Row], None]
@@ -19,7 +19,7 @@ class Callback:
 
 
 @dataclass(frozen=True)
-class Console:
+class Console(Sink):
     """Prints the first ``shown`` rows of each batch under a label, for watching a job at work."""
 
     label: str = ""

@@ -1,5 +1,6 @@
 """Document indexes that speak the Elasticsearch bulk protocol."""
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberline.sinks.base import Batch
+from emberline.sinks.base import Batch, Sink
 
 DOCUMENT_KEYS = ("index_name", "doc_id")
 
@@ -46,12 +47,13 @@ def as_documents(
 
 
 @dataclass(frozen=True)
-class DocumentIndex:
+class DocumentIndex(Sink):
     """Sends documents from inside the tasks, in bulk requests of bounded size, with a client from ``connect``.
 
     Documents with an id may safely be written again; those without one are delivered at least once. The server refuses
     an empty id and a negative version, which ``id_prefix`` and ``version_offset`` avoid. ``send_types`` is for servers
-    that still have document types.
+    that still have document types. Documents that a busy server turns away are offered again after each of
+    ``retry_pauses``, in seconds.
     """
 
     connect: Callable[[], BulkClient]
@@ -60,6 +62,7 @@ class DocumentIndex:
     id_prefix: str = ""
     version_offset: int = 0
     send_types: bool = False
+    retry_pauses: tuple[float, ...] = (1, 2, 4, 8, 16, 32)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rows.select(self._action()).foreachPartition(self._send)
@@ -78,26 +81,36 @@ class DocumentIndex:
 
     def _send(self, rows: Iterator[Row]) -> None:
         with closing(self.connect()) as client:
-            for body in self._requests(row[0] for row in rows):
-                _raise_on_failure(client.bulk(body=body))
+            for request in self._requests(row[0] for row in rows):
+                self._deliver(client, request)
 
-    def _requests(self, actions: Iterable[bytes]) -> Iterator[bytes]:
+    def _requests(self, actions: Iterable[bytes]) -> Iterator[list[bytes]]:
         request, size = [], 0
         for action in actions:
             if request and (len(request) == self.max_request_documents or size + len(action) > self.max_request_bytes):
-                yield b"".join(request)
+                yield request
                 request, size = [], 0
             request.append(action)
             size += len(action)
         if request:
-            yield b"".join(request)
+            yield request
 
+    def _deliver(self, client: BulkClient, actions: list[bytes]) -> None:
+        for pause in (0, *self.retry_pauses):
+            time.sleep(pause)
+            actions = _turned_away(actions, client.bulk(body=b"".join(actions)))
+            if not actions:
+                return
+        raise RuntimeError(f"the index stayed too busy to take {len(actions)} documents")
 
-def _raise_on_failure(response: Mapping[str, Any]) -> None:
-    """A version conflict only means that the index already has something as new."""
+
+def _turned_away(actions: list[bytes], response: Mapping[str, Any]) -> list[bytes]:
+    """The actions to try again. A version conflict only means that the index already has something as new."""
     if not response["errors"]:
-        return
-    for item in response["items"]:
-        outcome = item["index"]
-        if "error" in outcome and outcome["status"] != HTTPStatus.CONFLICT:
+        return []
+    outcomes = [item["index"] for item in response["items"]]
+    for outcome in outcomes:
+        if "error" in outcome and outcome["status"] not in (HTTPStatus.CONFLICT, HTTPStatus.TOO_MANY_REQUESTS):
             raise RuntimeError(f"the index refused a document: {outcome['error']}")
+    answered = zip(actions, outcomes, strict=True)
+    return [action for action, outcome in answered if outcome["status"] == HTTPStatus.TOO_MANY_REQUESTS]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import time_bucket
-from emberline.sinks.base import Batch, by_position
+from emberline.sinks.base import Batch, Sink, by_position
 from emberline.sources.csv_table import CsvTable
 from emberline.storage import SharedPath, draft_folder
 from emberline.streaming.runner import Job, Run
@@ -75,7 +75,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class HourlyArchive:
+class HourlyArchive(Sink):
     """Parquet in one folder per hour of ``clock``, as a sink for jobs that feed several targets from one stream.
 
     A batch gets a subfolder in each hour that it touches. If it is redone, only the missing ones are added.
@@ -97,4 +97,5 @@ class HourlyArchive:
             draft.discard()
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All archived rows, which have ``schema``, with their hour's ``bucket``."""
         return spark.read.schema(f"{schema}, {BUCKET} STRING").parquet(self.path).drop("delivery")

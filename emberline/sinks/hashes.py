@@ -10,7 +10,7 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberline.sinks.base import Batch
+from emberline.sinks.base import Batch, Sink
 
 HASH_KEYS = ("hash_name", "field")
 
@@ -29,7 +29,7 @@ def as_hash_fields(rows: DataFrame, hash_name: str, field: Column, value: Column
 
 
 @dataclass(frozen=True)
-class HashStore:
+class HashStore(Sink):
     """Sets hash fields from inside the tasks, each with its own client from ``connect``.
 
     A batch must hold each field at most once; writing it again then changes nothing.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.changelog import IS_ADD
 from emberline.operators.latest import last_by_key
-from emberline.sinks.base import Batch
+from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import stream_parquet
 from emberline.storage import SharedPath, draft_folder
 
@@ -46,7 +46,7 @@ class _Commit(NamedTuple):
 
 
 @dataclass(frozen=True)
-class AppendTable:
+class AppendTable(Sink):
     """A table that keeps every row it is given. ``max_file_rows`` optionally bounds the size of its files."""
 
     path: str
@@ -74,7 +74,7 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(Sink):
     """A table with one current row per key. A batch holds each key at most once and costs only its own rows.
 
     The row from the latest batch is current. With a ``version`` column the highest version is, and of equal versions

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.sinks.base import Batch
+from emberline.sinks.base import Batch, Sink
 from emberline.sources.topics import Broker
 
 # Headers that say which input message an output came from, so that a consumer can drop repeats.
@@ -29,7 +29,7 @@ def published_texts(messages: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Producer:
+class Producer(Sink):
     """Sends messages to a Kafka cluster, at least once."""
 
     broker: Broker

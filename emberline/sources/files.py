@@ -1,6 +1,7 @@
 """Parquet tables and text files, read whole or followed as they grow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.model import Table
 from emberline.storage import SharedPath
@@ -35,7 +36,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """As :func:`read_lines`, following the folder and its subfolders for new files."""
-    return spark.readStream.text(_followable(spark, path), recursiveFileLookup=True).toDF("line")
+    return stream_file_lines(spark, path).select("line")
+
+
+def stream_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`stream_lines`, with when each line was picked up, its ``file`` and the byte offset of its split."""
+    return spark.readStream.text(_followable(spark, path), recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.current_timestamp().alias("arrived_at"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
 
 
 def _followable(spark: SparkSession, path: str) -> str:

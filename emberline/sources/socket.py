@@ -1,10 +1,6 @@
 """Lines from a TCP socket."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from emberline.operators.watermarks import clock_reached
-from emberline.plans.state import State
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -15,11 +11,3 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     options = {"host": host, "port": port, "includeTimestamp": True, "numPartitions": 1}
     return spark.readStream.format("socket").options(**options).load().toDF("line", "arrived_at")
-
-
-def number_lines(lines: DataFrame, state: State) -> DataFrame:
-    """Give a micro-batch a ``seq`` that follows each partition's order and exceeds every number given before."""
-    last = state.recall_number()
-    numbered = state.reuse(lines.select((F.monotonically_increasing_id() + (last or 0) + 1).alias("seq"), "*"))
-    clock_reached(numbered, "seq", state)
-    return numbered

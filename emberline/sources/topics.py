@@ -27,11 +27,16 @@ class Broker:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
+        """The settings as options of Spark's Kafka reader and writer."""
         return {f"kafka.{key}": value for key, value in {"bootstrap.servers": self.servers, **self.properties}.items()}
 
-    def stream(self, spark: SparkSession, topic: str, start: str = "latest") -> DataFrame:
+    def stream(
+        self, spark: SparkSession, topic: str, start: str = "latest", max_batch_messages: int | None = None
+    ) -> DataFrame:
         """Follow ``topic`` from a reset policy or from :func:`starting_offsets`; a checkpoint takes precedence."""
         reader = spark.readStream.format("kafka").options(**self.options(), subscribe=topic, startingOffsets=start)
+        if max_batch_messages is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_batch_messages)
         return from_kafka_records(reader.load())
 
 
@@ -72,7 +77,8 @@ def starting_positions(log: DataFrame, topic: str, stored: Mapping[int, int], re
 def starting_offsets(topic: str, partitions: int, stored: Mapping[int, int], reset_policy: str) -> str:
     """As :func:`starting_positions`, for :meth:`Broker.stream`, where the broker applies the reset policy."""
     _check_policy(reset_policy)
-    return json.dumps({topic: {number: stored.get(number, _RESET_OFFSETS[reset_policy]) for number in range(partitions)}})
+    fallback = _RESET_OFFSETS[reset_policy]
+    return json.dumps({topic: {number: stored.get(number, fallback) for number in range(partitions)}})
 
 
 def positions_table(spark: SparkSession, positions: Mapping[int, int]) -> DataFrame:
@@ -85,7 +91,8 @@ def positions_table(spark: SparkSession, positions: Mapping[int, int]) -> DataFr
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's entry in a :func:`positions_table`; all if it has none."""
     placed = messages.join(F.broadcast(positions), "partition_no", "left")
-    return placed.where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))).drop("next_offset")
+    position = F.col("next_offset")
+    return placed.where(position.isNull() | (F.col("msg_offset") >= position)).drop("next_offset")
 
 
 def _positions(offsets: DataFrame) -> dict[int, int]:

@@ -41,6 +41,7 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def make_folder(self) -> None:
+        """Create this folder and any missing parents."""
         self._fs.mkdirs(self._path)
 
     def names(self, pattern: str) -> list[str]:
@@ -53,6 +54,7 @@ class SharedPath:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -68,6 +70,7 @@ class SharedPath:
             stream.close()
 
     def rename_to(self, target: "SharedPath") -> None:
+        """Move this file or folder to a path that must not exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -92,6 +95,7 @@ class OwnFolder:
         self.location = target
 
     def discard(self) -> None:
+        """Delete the folder and its content."""
         self.location._fs.delete(self.location._path, True)
 
 

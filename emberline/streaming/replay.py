@@ -60,9 +60,11 @@ class Replay:
         return (self._root / name).path
 
     def table(self, name: str) -> AppendTable:
+        """An empty table for rows that the job appends."""
         return AppendTable(self.path(name))
 
     def keyed_table(self, name: str, *keys: str, version: str | None = None) -> KeyedTable:
+        """An empty table for rows that the job updates by key."""
         return KeyedTable(self.path(name), keys, version)
 
     def play(self, start: Callable[..., Job], *arguments: Any, **options: Any) -> None:

@@ -1,5 +1,7 @@
 """Starting streaming jobs so that they can be stopped and resumed."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -12,6 +14,8 @@ from emberline.sinks.base import Batch
 from emberline.storage import cached
 from emberline.streaming.state import Snapshots
 
+_log = logging.getLogger(__name__)
+
 # What a streaming query runs with, unless the session says otherwise.
 _STREAM_DEFAULTS = {
     # Spark's own state lives off the heap and is checkpointed incrementally.
@@ -78,6 +82,7 @@ class Run:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> Job:
+        """Start ``writer``, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         defaults = dict(_STREAM_DEFAULTS)
         if runs_in_one_process(spark):
@@ -137,7 +142,9 @@ def start_stateful(
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], run: Run, mode: str) -> Job:
     def handle_named(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         # The query's id is stored in its checkpoint, so it names the writer across restarts.
         handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        _log.info("%s: batch %d took %.1f s", run.checkpoint, number, time.monotonic() - started)
 
     return run.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_named))

@@ -20,6 +20,8 @@ from emberline.plans.state import State
 from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize
 
 _MANIFEST = "manifest.json"
+# The newest snapshot may belong to a batch that Spark has not committed, so the one before it is needed too.
+_RETAINED = 2
 
 
 @dataclass
@@ -100,7 +102,7 @@ class Snapshots:
             else:
                 draft.publish(root / f"after-{number}")
                 self._written.append(draft)
-        if len(self._written) > 2:
+        if len(self._written) > _RETAINED:
             self._written.popleft().discard()
 
     @contextmanager
@@ -108,10 +110,19 @@ class Snapshots:
         """Number and state of the extra, empty batch that follows the last input."""
         root = SharedPath(spark, self._path)
         (root / "closed").make_folder()
-        number = 1 + max((int(name.removeprefix("after-")) for name in root.names("after-*")), default=-1)
+        number = 1 + max(_batch_numbers(root), default=-1)
         with _open_state(root, number, _Snapshot(root), closing=True) as state:
             yield number, state
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The snapshots, left by earlier starts of the job, that even a redone batch cannot need."""
+        root = SharedPath(spark, self._path)
+        return [(root / f"after-{number}").path for number in _batch_numbers(root)[:-_RETAINED]]
+
+
+def _batch_numbers(root: SharedPath) -> list[int]:
+    return sorted(int(name.removeprefix("after-")) for name in root.names("after-*"))
+
 
 @contextmanager
 def _open_state(root: SharedPath, number: int, following: _Snapshot, closing: bool) -> Iterator[CarriedState]:

@@ -20,16 +20,18 @@ ODD_TEMPERATURES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 30.0, 40.0,
 ODD_LINES = [
     *("", " ", ",", ",,", ",,,", "sensor_1", "sensor_1,5", "sensor_1,5,", "sensor_1,,5", ",5,5", "id,time,temperature"),
     *(" sensor_1 ,\t7 , 31.5\x01", "sensor_1,+007,+.5", "sensor_1,-7,5.", "sensor_1,7,1e7", "sensor_1,7,2E23"),
-    *("sensor_1,7,1e-4", "sensor_1,7,-0.0", "sensor_1,7,30", "sensor_1,7,1e999", "sensor_1,7,NaN", "sensor_1,7,Infinity"),
+    *("sensor_1,7,1e-4", "sensor_1,7,-0.0", "sensor_1,7,30", "sensor_1,7,1e999", "sensor_1,7,NaN"),
     *("sensor_1,7,1.5d", "sensor_1,7,0x1p3", "sensor_1,7,1_0", "sensor_1,7,.", "sensor_1,7,1e", "sensor_1,7.0,1"),
     *("sensor_1,٧,1", "sensor_1,7, 1", "sensor_1 ,7,1", "sensor_1,9223372036854775808,1", "sensor_1;7;1"),
     *("far,9223372036854775807,1", "sensor_1,7,1,extra", "sensor_1,7,1,,", "sensor_1,7,21.5°C", "sensor_1,1 2,3"),
     *('"sensor_1","7","2.5"', '"sensor_1"," 7 ",3.5', '"a,b",7,1', '"say ""hi""",7,1', '"",7,1', 'mid"dle,7,1'),
     *('"sensor_1,7,1', '"sensor_1"x,7,1', 'sensor_1,"7,1', "back\\slash,7,1", "#1,7,1", "x" * 5000 + ",7,1"),
+    "sensor_1,7,Infinity",
 ]
 ODD_PAYLOADS = [
     *(None, b"\xffsensor_1,7,1", b"cut\xe5\x86,7,1", b"half\xed\xa0\x80,7,1", b"long\xc0\xaf\xf0\x9f\x8c,7,1"),
-    *(b"sensor_1,7,1\n", b"sensor_1,7,2\r\n", b'"sensor_1","7","3"\n', b"two\nlines,7,1", b"sensor_1,7,1\nsensor_1,8,2"),
+    *(b"sensor_1,7,1\n", b"sensor_1,7,2\r\n", b'"sensor_1","7","3"\n', b"two\nlines,7,1"),
+    b"sensor_1,7,1\nsensor_1,8,2",
 ]
 
 
@@ -82,12 +84,14 @@ def write_all(folder: Path, empty: bool = False) -> None:
         payload=blob,
         sent_at=instant,
     )
-    offsets = [("consumer-group", "sensor", 0, 61), ("consumer-group", "sensor", 9, 5), ("Consumer-group", "sensor", 1, 0)]
-    offsets.append(("consumer-group", "other", 2, 0))
+    offsets = [("consumer-group", "sensor", 0, 61), ("consumer-group", "sensor", 9, 5)]
+    offsets += [("Consumer-group", "sensor", 1, 0), ("consumer-group", "other", 2, 0)]
     write("group_offsets", offsets, group_id=text, topic=text, partition_no=long, next_offset=long)
-    stored = [("sensor_1", 99.0), ("sensor_2", None), ("sensor_3", math.nan), ("sensor_1 ", -5.0), ("", 29.0), ("old", None)]
+    stored = [("sensor_1", 99.0), ("sensor_2", None), ("sensor_3", math.nan)]
+    stored += [("sensor_1 ", -5.0), ("", 29.0), ("old", None)]
     write("sensor_temp", stored, id=text, temperature=double)
-    write("sensor_docs", _documents(), doc_id=text, doc_version=long, doc=pa.struct(dict(sensor_id=text, temp=text, ts=text)))
+    members = pa.struct({"sensor_id": text, "temp": text, "ts": text})
+    write("sensor_docs", _documents(), doc_id=text, doc_version=long, doc=members)
     write("text_lines", _prose(draw), seq=long, line=text)
     write("time_texts", _time_texts(), epoch_text=text, date_text=text, layout=text)
     write("events", _events(draw), event_id=long, user_id=long, event_type=text, value=double)
@@ -103,7 +107,7 @@ def _lines(draw: random.Random) -> list[tuple]:
 
 def _feed(draw: random.Random) -> list[tuple]:
     complete = [row for row in readings(300, seed=4) if None not in row]
-    return [(r.seq, r.id, r.epoch_s * 1000 - draw.choice([0, 0, 1, 500]), r.temperature, r.arrived_at) for r in complete]
+    return [row._replace(epoch_s=row.epoch_s * 1000 - draw.choice([0, 0, 1, 500])) for row in complete]
 
 
 def _messages(draw: random.Random) -> list[tuple]:
@@ -118,12 +122,13 @@ def _documents() -> list[tuple]:
         return max(r.epoch_s for r in readings() if r.id == sensor and None not in r and math.isfinite(r.temperature))
 
     versions = {"sensor_1": newest("sensor_1"), "sensor_2": newest("sensor_2") - 1, "sensor_3": 2**40, "old": -1}
-    return [(sensor, version, {"sensor_id": sensor, "temp": None, "ts": "stored"}) for sensor, version in versions.items()]
+    return [(name, version, {"sensor_id": name, "temp": None, "ts": "stored"}) for name, version in versions.items()]
 
 
 def _prose(draw: random.Random) -> list[tuple]:
     words = ["the"] * 9 + ["The", "the,", "", "", "a\tb", "no break", "传感器", "🌡", "é", "é", "x" * 300]
-    lines = ["", " ", "   ", " lead", "trail  "] + [" ".join(draw.choices(words, k=draw.randint(1, 9))) for _ in range(80)]
+    lines = ["", " ", "   ", " lead", "trail  "]
+    lines += [" ".join(draw.choices(words, k=draw.randint(1, 9))) for _ in range(80)]
     return list(enumerate(lines + lines[:10]))
 
 
@@ -139,5 +144,6 @@ def _time_texts() -> list[tuple]:
 
 
 def _events(draw: random.Random) -> list[tuple]:
-    users, kinds, values = [1, 1, 1, 2, 3, None], ["a", "A", "a ", "", "b", "c", None], [1.5, 2.5, -3.0, *ODD_TEMPERATURES]
+    users, kinds = [1, 1, 1, 2, 3, None], ["a", "A", "a ", "", "b", "c", None]
+    values = [1.5, 2.5, -3.0, *ODD_TEMPERATURES]
     return [(draw.randint(0, 30), draw.choice(users), draw.choice(kinds), draw.choice(values)) for _ in range(200)]

@@ -1,4 +1,4 @@
-"""What each stored-table query must return: its SQL where that can say it, else a brute-force version or its guarantees."""
+"""What each stored-table query must return: its SQL, else a brute-force version, else its guarantees."""
 
 import json
 import math
@@ -210,7 +210,7 @@ def next_temperature_forecast(result, folder):
         for place in range(len(series) - len(series) // 5, len(series))
     ]
     assert_same_rows(result.drop_columns("forecast"), held_out)
-    actual, previous, forecast = (result[name].to_numpy() for name in ("temperature", "previous_temperature", "forecast"))
+    actual, previous, forecast = map(np.array, result.select(["temperature", "previous_temperature", "forecast"]))
     assert np.isfinite(forecast).all()
     if len(held_out) >= 5000:
         assert np.mean((forecast - actual) ** 2) <= 0.9 * np.mean((previous - actual) ** 2)

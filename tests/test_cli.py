@@ -1,7 +1,8 @@
 import pytest
 
 from emberline import cli
-from emberline.endpoints import Context, Target
+from emberline.endpoints import Context, Source, Target
+from emberline.model import READINGS, TOPIC_MESSAGES
 from emberline.sinks.callbacks import Console
 from emberline.sinks.database import Database, DatabaseTable
 from emberline.sinks.documents import DocumentIndex
@@ -25,6 +26,23 @@ def test_every_job_has_help(capsys):
         assert stopped.value.code == 0 and "options:" in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    main("queries")
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[::2] == sorted(cli.stored_queries())
+    assert all(summary.endswith(".") for summary in printed[1::2])
+
+
+def test_raw_files_reach_a_stateful_job_through_a_landed_table(spark, tmp_path):
+    logs, landed, alerts = (tmp_path / name for name in ("logs", "landed", "alerts"))
+    logs.mkdir()
+    (logs / "1.log").write_text("a,1,20\n")
+    (logs / "2.log").write_text("broken\na,2,35\na,3,36\n")
+    main("land-files", folder=logs, output=landed, checkpoint=tmp_path / "landing")
+    main("alert-on-jumps", lines=landed, output=alerts, rejects=tmp_path / "rejects", checkpoint=tmp_path / "alerting")
+    assert_same_rows(AppendTable(str(alerts)).read(spark), [(3, "a", 20.0, 35.0)])
+
+
 def test_a_window_job_runs_to_its_end(spark, odd_dir, tmp_path):
     places = {name: tmp_path / name for name in ("output", "too_late", "checkpoint")}
     main("keep-window-minima", "--finish", readings=f"{odd_dir}/readings.parquet", size=10, slide=5, delay=1, **places)
@@ -65,3 +83,13 @@ def test_an_address_picks_the_kind_of_sink(spark):
     assert keyed.open("jdbc:mysql://host/plant#latest", context) == DatabaseTable(database, "latest", ("id",), True)
     assert isinstance(keyed.open("redis://host", context), HashStore)
     assert isinstance(keyed.open("https://host:9200", context), DocumentIndex)
+
+
+def test_a_job_subscribes_to_the_topic_that_it_filters_for(spark, monkeypatch):
+    monkeypatch.setattr(Broker, "stream", lambda broker, spark, *subscription: (broker.servers, *subscription))
+    context = Context(spark, max_batch_messages=500, topic="plant")
+    assert Source(TOPIC_MESSAGES).open("kafka://a:1?start=earliest", context) == ("a:1", "plant", "earliest", 500)
+    with pytest.raises(ValueError, match="job's own options"):
+        Source(TOPIC_MESSAGES).open("kafka://a:1/other", context)
+    with pytest.raises(ValueError, match="cannot be read from a topic"):
+        Source(READINGS).open("kafka://a:1", context)

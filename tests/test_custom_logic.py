@@ -45,7 +45,8 @@ def logging_mapper(folder: Path, fail: bool) -> custom.Mapper:
 
 def test_a_mapper_is_set_up_once_per_task(spark, tmp_path):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
-    assert_same_rows(custom.map_rows(spark.range(0, 4, 1, 2), logging_mapper(tmp_path, False)), [(0,), (2,), (4,), (6,)])
+    doubled = custom.map_rows(spark.range(0, 4, 1, 2), logging_mapper(tmp_path, False))
+    assert_same_rows(doubled, [(0,), (2,), (4,), (6,)])
     assert [log.read_text() for log in tmp_path.iterdir()] == ["open row row close"] * 2
 
 
@@ -77,7 +78,10 @@ def test_keys_do_not_share_a_mutable_accumulator(spark):
         seen.add(value)
         return seen
 
-    distinct = custom.TableAggregate(set(), remember, lambda seen: [(value,) for value in seen if value > 0], "value DOUBLE")
+    def positive(seen):
+        return [(value,) for value in seen if value > 0]
+
+    distinct = custom.TableAggregate(set(), remember, positive, "value DOUBLE")
     rows = series((0, 0), (0, 1), (0, 2, "b"), (0, 3))
     first, second = in_batches(spark, [rows[:3], rows[3:]], partial(custom.aggregate_changelog, aggregate=distinct))
     assert_same_rows(first, [(2, True, "a", 1.0), (3, True, "b", 2.0)])
@@ -107,7 +111,9 @@ def test_a_stateful_operator_gives_the_same_rows_on_a_table_and_on_a_stream(spar
 
 STATELESS = {
     "prefix": lambda rows: with_id_prefix(rows, "sensor_1"),
-    "tags": lambda rows: merge_streams(select_tags(tag_high_low(rows), "low"), select_tags(tag_high_low(rows), "high", "low")),
+    "tags": lambda rows: merge_streams(
+        select_tags(tag_high_low(rows), "low"), select_tags(tag_high_low(rows), "high", "low")
+    ),
     "mapper": lambda rows: custom.map_rows(rows, recipes.TemperatureLabel()),
 }
 

@@ -63,8 +63,10 @@ def test_deadband(moves, cuts, band):
 @given(steps, cut_points, st.sampled_from([0.01, 0.1, 1.0]))
 def test_smoothing(moves, cuts, weight):
     readings = walk(moves)
-    means = run_in_blocks(Smoothing(weight, SENSOR), columns(readings), cuts, lambda mean: pytest.approx(mean, abs=1e-9))
-    assert [mean for _, mean in means] == pytest.approx([row[2] for row in brute_force.smoothed(readings, weight)], abs=1e-9)
+    logic = Smoothing(weight, SENSOR)
+    means = run_in_blocks(logic, columns(readings), cuts, lambda mean: pytest.approx(mean, abs=1e-9))
+    expected = [mean for *_, mean in brute_force.smoothed(readings, weight)]
+    assert [mean for _, mean in means] == pytest.approx(expected, abs=1e-9)
 
 
 @thoroughly

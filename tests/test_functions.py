@@ -26,7 +26,11 @@ def test_splitting_drops_only_the_empty_tokens_at_the_end(spark, separator):
 
     registry.register_word_split(spark, "words", separator)
     joined = registry.join_lateral(frame(spark, [(sample,) for sample in texts], "text STRING"), "words", "text")
-    words = [(t, place, word, len(word)) for t, found in zip(texts, expected) for place, word in enumerate(found or (), 1)]
+    words = [
+        (sample, place, word, len(word))
+        for sample, found in zip(texts, expected)
+        for place, word in enumerate(found or (), 1)
+    ]
     assert_same_rows(joined, words)
 
 
@@ -59,19 +63,22 @@ def test_decimal_text_is_shortest_and_reads_back(spark):
     values += [value for (value,) in struct.iter_unpack("d", draw.randbytes(8 * 5000)) if math.isfinite(value)]
     for value, printed in zip(values, evaluate(spark, numbers.decimal_text, values, "DOUBLE")):
         assert float(printed) == value
-        assert len(Decimal(printed).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        digits, fewest = (Decimal(shown).normalize().as_tuple().digits for shown in (printed, repr(value)))
+        assert len(digits) == len(fewest)
         assert re.fullmatch(r"-?\d+\.\d+" if 1e-3 <= abs(value) < 1e7 else r"-?\d\.\d+E-?[1-9]\d*", printed)
 
 
 def test_flooring_goes_towards_minus_infinity(spark):
     values = [-16, -15, -1, 0, 14, 2**63 - 1]
-    assert evaluate(spark, lambda value: numbers.floor_to(value, 15), values, "BIGINT") == [v // 15 * 15 for v in values]
+    floored = evaluate(spark, lambda value: numbers.floor_to(value, 15), values, "BIGINT")
+    assert floored == [v // 15 * 15 for v in values]
     assert evaluate(spark, lambda value: numbers.floor_divide(value, 15), values, "BIGINT") == [v // 15 for v in values]
 
 
 def test_only_real_numbers_are_above_a_threshold(spark):
     values = [30.0, 30.1, None, math.nan, math.inf]
-    assert evaluate(spark, lambda value: numbers.is_above(value, 30), values, "DOUBLE") == [False, True, False, False, True]
+    above = evaluate(spark, lambda value: numbers.is_above(value, 30), values, "DOUBLE")
+    assert above == [False, True, False, False, True]
 
 
 def test_dates_are_in_utc_whatever_the_session_zone(spark):
@@ -85,13 +92,16 @@ def test_dates_are_in_utc_whatever_the_session_zone(spark):
 def test_any_layout_survives_formatting_and_parsing(spark):
     seconds = [-62_135_596_800, -12_219_292_801, -1, 0, 1_741_498_200, 253_402_300_799]
     layout = "ss.mm.HH (dd.MM.yyyy)"
-    there_and_back = evaluate(spark, lambda s: times.parse_seconds(times.format_seconds(s, layout), layout), seconds, "BIGINT")
-    assert there_and_back == seconds
+    formatted = evaluate(spark, lambda value: times.format_seconds(value, layout), seconds, "BIGINT")
+    assert evaluate(spark, lambda value: times.parse_seconds(value, layout), formatted) == seconds
 
 
 def test_the_unit_of_an_epoch_is_never_guessed(spark):
-    assert evaluate(spark, lambda value: F.unix_millis(times.to_timestamp(value, "s")), [-1, 2**40], "BIGINT") == [-1000, None]
-    assert evaluate(spark, lambda value: F.unix_millis(times.to_timestamp(value, "ms")), [-1, 2**40], "BIGINT") == [-1, 2**40]
+    def in_millis(unit):
+        return evaluate(spark, lambda value: F.unix_millis(times.to_timestamp(value, unit)), [-1, 2**40], "BIGINT")
+
+    assert in_millis("s") == [-1000, None]
+    assert in_millis("ms") == [-1, 2**40]
     with pytest.raises(ValueError, match="unit"):
         times.to_timestamp(F.lit(1), "minutes")
 
@@ -134,4 +144,5 @@ def test_csv_records_read_back_under_any_declared_schema(spark):
     rows = [(1, "plain", True), (2, 'say "a,b"', False), (3, "", True), (4, " two\nlines ", False)]
     schema = "number BIGINT, text STRING, flag BOOLEAN"
     line = records.csv_record(*[F.col(name).cast("string") for name in ("number", "text", "flag")])
-    assert_same_rows(good_records(parse_csv(frame(spark, rows, schema).select(line.alias("line")), schema)).drop("line"), rows)
+    parsed = parse_csv(frame(spark, rows, schema).select(line.alias("line")), schema)
+    assert_same_rows(good_records(parsed).drop("line"), rows)

@@ -33,13 +33,13 @@ def test_both_ways_of_finding_watermarks_agree_across_batches(spark, max_steps):
     spark.conf.set(MIN_BLOCK_ROWS, 5)
     rows = brute_force.valid(odd_tables.readings(200))
     traced = sum(in_batches(spark, [rows[:90], [], rows[90:]], partial(watermark_trace, delay=3)), [])
-    expected = [(row.seq, max((earlier.epoch_s - 3 for earlier in rows[:n]), default=None)) for n, row in enumerate(rows)]
+    expected = [(row.seq, max((seen.epoch_s - 3 for seen in rows[:n]), default=None)) for n, row in enumerate(rows)]
     assert_same_rows([(row[0], row[3]) for row in traced], expected)
 
 
 def test_each_reading_gets_the_status_of_its_own_watermark(spark):
-    classified = rows_of(classify_arrivals(frame(spark, READINGS), WINDOWS, PATIENCE).select("seq", "watermark", "status"))
-    _, watermarks, statuses = zip(*sorted(classified))
+    classified = classify_arrivals(frame(spark, READINGS), WINDOWS, PATIENCE).select("seq", "watermark", "status")
+    _, watermarks, statuses = zip(*sorted(rows_of(classified)))
     assert watermarks == (None, 97, 104, 104, 105, 105, 164, 164, 165)
     assert statuses == ("on_time",) * 4 + ("late_update", "on_time", "late_update", "on_time", "too_late")
 
@@ -65,7 +65,8 @@ def test_a_reading_is_diverted_only_if_all_its_sliding_windows_refuse_it(spark):
 
 def test_a_slide_need_not_divide_the_size(spark):
     assigned = TimeWindows(7, 3).assign(spark.range(-4, 5), "id")
-    assert_same_rows(assigned, [(t, start) for t in range(-4, 5) for start in range(-12, 6, 3) if start <= t < start + 7])
+    expected = [(time, start) for time in range(-4, 5) for start in range(-12, 6, 3) if start <= time < start + 7]
+    assert_same_rows(assigned, expected)
 
 
 def test_a_late_reading_that_bridges_published_sessions_replaces_them(spark):

@@ -6,12 +6,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from emberline.jobs import alerts, archives, ingest, stores, topics, traces, windows, words
-from emberline.model import READINGS, SENSOR_LINES, TOPIC_MESSAGES
+from emberline.jobs import alerts, archives, ingest, maintenance, stores, topics, traces, windows, words
+from emberline.model import GROUP_OFFSETS, READINGS, SENSOR_LINES, TOPIC_MESSAGES
 from emberline.operators import rolling
+from emberline.session import MIN_BLOCK_ROWS
 from emberline.sinks.documents import DOCUMENT_KEYS
 from emberline.sinks.files import HourlyArchive
 from emberline.sinks.tables import AppendTable, KeyedTable
+from emberline.sources.topics import Broker
 from emberline.streaming.runner import Run
 from emberline.streaming.state import Snapshots
 from tests.compare import assert_same_rows, rows_of
@@ -96,6 +98,7 @@ def test_a_job_removes_only_the_snapshots_that_it_wrote_since_it_started(spark,
         with (current if number else earlier).for_batch(spark, number) as state:
             state.keep_number(number)
     assert sorted(path.name for path in (tmp_path / "carried").iterdir()) == ["after-0", "after-3", "after-4"]
+    assert maintenance.list_old_state(spark, str(tmp_path)) == [str(tmp_path / "carried" / "after-0")]
 
 
 def test_missing_state_is_an_error_and_not_a_fresh_start(spark, tmp_path):
@@ -144,6 +147,38 @@ def test_a_group_begins_at_its_positions_only_once_and_records_its_progress(spar
     assert_same_rows(offsets.read(spark), [("g", "sensor", 0, 9)])
 
 
+def test_a_group_seeks_to_its_stored_positions_on_a_broker(spark, tmp_path, run, table):
+    inbox, texts, starts = Inbox(spark, tmp_path / "in", TOPIC_MESSAGES), table("texts"), []
+
+    class StoredLog(Broker):
+        def stream(self, spark, topic, start):
+            starts.append(json.loads(start))
+            return inbox.stream
+
+    inbox.deliver([("sensor", 1, 40, None, b"text", START)])
+    stored = frame(spark, [("g", "sensor", 1, 40), ("other", "sensor", 0, 7)], GROUP_OFFSETS.schema)
+    offsets = table("offsets", "group_id", "topic", "partition_no")
+    topics.resume_group(spark, StoredLog("unused"), stored, texts, offsets, run=run, group="g", partitions=2).wait()
+    assert starts == [{"sensor": {"0": -1, "1": 40}}]
+    assert_same_rows(texts.read(spark), [(1, 40, "text")])
+
+
+def test_lines_of_files_are_numbered_by_name_and_place_however_the_files_are_split(spark, tmp_path, run, table):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 40)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    spark.conf.set(MIN_BLOCK_ROWS, 2)
+    folder, landed, written = tmp_path / "logs", table("landed"), []
+    folder.mkdir()
+    for files in ({"b": 3, "c": 0, "d": 70, "e": 1}, {"f": 0}, {"a": 20}):
+        for name, length in files.items():
+            texts = [f"{name}{number}" * (number % 3) for number in range(length)]
+            (folder / f"{name}.log").write_text("".join(f"{text}\n" for text in texts))
+            written += texts
+        ingest.land_files(spark, str(folder), landed, run=run).wait()
+    assert landed.read(spark).dtypes == frame(spark, [], SENSOR_LINES.schema).dtypes
+    assert_same_rows(landed.read(spark).select("seq", "line"), enumerate(written, 1))
+
+
 def test_landed_lines_are_numbered_in_order_across_restarts(spark, tmp_path, run, table):
     inbox, landed = Inbox(spark, tmp_path / "in", SENSOR_LINES), table("landed")
     for texts in ("cab", "ed"):

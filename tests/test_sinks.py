@@ -1,6 +1,7 @@
 """Sinks and connectors. The database is embedded; the other clients only record their requests in files."""
 
 import json
+import shutil
 import uuid
 from functools import partial
 from pathlib import Path
@@ -10,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from emberline.jobs import routing, stores
+from emberline.jobs import maintenance, routing, stores
 from emberline.model import SENSOR_LINES, TOPIC_MESSAGES
 from emberline.operators.routing import sensor_temperatures, sensor_temperatures_by_sql
 from emberline.sinks.base import Batch
@@ -89,6 +90,48 @@ def test_an_old_batch_that_is_replayed_does_not_undo_a_newer_one(spark, tmp_path
     assert_same_rows(table.read(spark), [("a", None)])
 
 
+def test_a_keyed_table_treats_null_as_a_key_and_leaves_its_base_unshuffled(spark, tmp_path, capsys):
+    table = KeyedTable(str(tmp_path), ["id"])
+    table.write(frame(spark, [(None, 1.0), ("a", 2.0)], TEMPERATURES), Batch("job", 0))
+    table.write(frame(spark, [(None, 3.0)], TEMPERATURES), Batch("job", 1))
+    assert_same_rows(table.read(spark), [(None, 3.0), ("a", 2.0)])
+    table.read(spark).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_compacted_table_no_longer_needs_the_folders_that_it_lists(spark, tmp_path):
+    table, schema = KeyedTable(str(tmp_path), ["id"]), f"{TEMPERATURES}, is_add BOOLEAN"
+    table.write(frame(spark, [("a", 1.0, True), ("b", 2.0, True), ("c", 3.0, True)], schema), Batch("my_job", 0))
+    table.write(frame(spark, [("a", 4.0, True), ("b", 2.0, False)], schema), Batch("my_job", 1))
+    superseded = maintenance.compact_table(spark, table.path, keys="id")
+    assert len(superseded) == 2 and table.compact(spark) == superseded
+    for folder in superseded:
+        shutil.rmtree(folder)
+    table.write(frame(spark, [("c", 5.0, True)], schema), Batch("my_job", 2))
+    assert_same_rows(table.read(spark), [("a", 4.0), ("c", 5.0)])
+
+
+def test_a_batch_committed_during_a_compaction_still_counts(spark, tmp_path):
+    class Overtaken(KeyedTable):
+        def write(self, rows, batch):
+            super().write(frame(spark, [("a", 3.0)], TEMPERATURES), Batch("job", 3))
+            super().write(rows, batch)
+
+    table = KeyedTable(str(tmp_path), ["id"])
+    for number in (1, 2):
+        table.write(frame(spark, [("a", float(number))], TEMPERATURES), Batch("job", number))
+    Overtaken(table.path, table.keys).compact(spark)
+    assert_same_rows(table.read(spark), [("a", 3.0)])
+
+
+def test_of_equal_versions_the_stored_one_stays_also_after_a_compaction(spark, tmp_path):
+    table, schema = KeyedTable(str(tmp_path), ["id"], "version"), "id STRING, version BIGINT, doc STRING"
+    for number, offer in enumerate([(5, "first"), (4, "older"), (5, "equal")]):
+        table.write(frame(spark, [("a", *offer)], schema), Batch("job", number))
+        table.compact(spark)
+    assert_same_rows(table.read(spark), [("a", 5, "first")])
+
+
 def test_a_database_upsert_compares_keys_exactly_and_ignores_a_replay(spark, database):
     table = DatabaseTable(database, "sensor_temp", ["id"], upsert=True)
     first = frame(spark, [("a", 1.0), ("A", 2.0), ("it's", None), ("🌡", 3.0)], TEMPERATURES)
@@ -134,7 +177,8 @@ def test_readings_reach_the_database_exactly_once_despite_a_failure(spark, datab
 
 def test_connection_settings_do_not_show_their_secrets():
     # The password is made up for this test.
-    assert "example" not in repr([Database("jdbc:x://h?password=example", {"password": "example"}), Broker("h", {"p": "example"})])
+    settings = [Database("jdbc:x://h?password=example", {"password": "example"}), Broker("h", {"p": "example"})]
+    assert "example" not in repr(settings)
 
 
 def test_a_hash_store_gets_one_value_per_field_in_bounded_requests(spark, tmp_path, run):
@@ -169,8 +213,26 @@ def test_a_version_conflict_does_not_fail_the_job(spark, tmp_path, run):
 
 
 def test_any_other_refusal_does(spark, tmp_path):
+    documents = as_documents(spark.range(1), "sensor", F.lit("{}"))
     with pytest.raises(Exception, match="refused a document"):
-        DocumentIndex(Recorder(tmp_path).client(400)).write(as_documents(spark.range(1), "sensor", F.lit("{}")), Batch("job"))
+        DocumentIndex(Recorder(tmp_path).client(400)).write(documents, Batch("job"))
+
+
+def test_only_the_documents_that_a_busy_index_turned_away_are_sent_again(spark, tmp_path):
+    recorder = Recorder(tmp_path)
+
+    class TakesOneAtATime(recorder.client()):
+        def bulk(self, *, body):
+            taken, *others = body.decode().splitlines()[1::2]
+            self.record(taken)
+            outcomes = [{"status": 201}] + [{"status": 429, "error": {"type": "made_up"}}] * len(others)
+            return {"errors": bool(others), "items": [{"index": outcome} for outcome in outcomes]}
+
+    documents = as_documents(spark.range(0, 3, 1, 1), "sensor", F.to_json(F.struct("id")))
+    DocumentIndex(TakesOneAtATime, retry_pauses=(0, 0)).write(documents, Batch("job"))
+    assert sorted(json.loads(doc)["id"] for doc in recorder.requests()) == [0, 1, 2]
+    with pytest.raises(Exception, match="too busy to take 1 documents"):
+        DocumentIndex(TakesOneAtATime, retry_pauses=(0,)).write(documents, Batch("job"))
 
 
 def test_an_export_is_replaced_only_on_request_and_the_old_one_is_kept_aside(spark, tmp_path):
@@ -193,7 +255,8 @@ def csv_table(tmp_path):
 @pytest.mark.parametrize("by_sql", [False, True])
 def test_the_callback_gets_exactly_the_returned_rows(spark, tmp_path, csv_table, by_sql):
     recorder, rejects = Recorder(tmp_path), AppendTable(str(tmp_path / "rejects"))
-    returned = routing.query_csv_table(spark, csv_table.path, recorder.client()().record, rejects, sensor="a", by_sql=by_sql)
+    callback = recorder.client()().record
+    returned = routing.query_csv_table(spark, csv_table.path, callback, rejects, sensor="a", by_sql=by_sql)
     assert_same_rows(returned, [("a", 2.5)] * 2)
     assert_same_rows(recorder.requests(), returned)
     assert_same_rows(rejects.read(spark), [("",), ("a,4",)])
@@ -217,7 +280,8 @@ def test_a_csv_table_refuses_rows_that_do_not_fit_or_that_update(spark, tmp_path
 
 
 def test_messages_have_the_shapes_of_sparks_kafka_connector(spark):
-    source = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    source = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+    source += "timestamp TIMESTAMP, timestampType INT"
     messages = from_kafka_records(frame(spark, [(b"k", b"v", "sensor", 3, 7, START, 0)], source))
     assert messages.dtypes == frame(spark, [], TOPIC_MESSAGES.schema).dtypes
     headers = [{"key": "partition_no", "value": b"3"}, {"key": "msg_offset", "value": b"7"}]
@@ -228,7 +292,8 @@ def test_messages_have_the_shapes_of_sparks_kafka_connector(spark):
 def test_a_broker_gets_stored_positions_and_the_reset_policy_for_the_rest():
     assert json.loads(starting_offsets("sensor", 3, {1: 40}, "latest")) == {"sensor": {"0": -1, "1": 40, "2": -1}}
     assert json.loads(starting_offsets("sensor", 1, {}, "earliest")) == {"sensor": {"0": -2}}
-    assert Broker("host:9092", {"acks": "all"}).options() == {"kafka.bootstrap.servers": "host:9092", "kafka.acks": "all"}
+    options = Broker("host:9092", {"acks": "all"}).options()
+    assert options == {"kafka.bootstrap.servers": "host:9092", "kafka.acks": "all"}
     with pytest.raises(ValueError, match="reset policy"):
         starting_offsets("sensor", 1, {}, "none")
 
