@@ -7,7 +7,7 @@
 ``sinks``      files, keyed tables, databases, hashes, document indexes and callbacks
 ``streaming``  starting, resuming and replaying jobs, and the state they carry
 ``jobs``       runnable streaming and maintenance jobs: source, operators, sinks
-``queries``    every job and report applied to a folder of stored tables
+``queries``    the jobs and reports applied to a folder of stored tables
 """
 
 import sys

@@ -42,7 +42,7 @@ def cluster_keys(
 
 def _centres_on_grid(points: DataFrame, clusters: int) -> list[Point]:
     """K-means over the grid's cells, weighted by their points. No cell straddles two of the starting groups."""
-    shares = [0.001, 0.999, *(part / clusters for part in range(1, clusters))]
+    shares = [0.01, 0.99, *(part / clusters for part in range(1, clusters))]
     x_quantiles, y_quantiles = points.approxQuantile(["_x", "_y"], shares, 1e-4)
     if not x_quantiles:
         return []

@@ -144,7 +144,7 @@ def _label_sessions(
     )
     identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
     merged = merge_partials(labelled, identity, {**measures, fields.order: lowest(fields.order)})
-    return fill_from_earlier_blocks(state.reuse(merged), blocks, END, F.min)
+    return fill_from_earlier_blocks(merged, blocks, END, F.min, state)
 
 
 def _judge_stragglers(members: DataFrame, schema: StructType, gap: int, fields: Fields, state: State) -> DataFrame:

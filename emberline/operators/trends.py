@@ -12,19 +12,20 @@ from emberline.plans.measures import before, count, recent
 from emberline.plans.running import running
 from emberline.storage import materialize
 
-_HOUR_MICROS = 3_600_000_000
+_MINUTE_MICROS = 60_000_000
+_HOUR_MICROS = 60 * _MINUTE_MICROS
 
 
 def drift(readings: DataFrame, clock: str = "arrived_at", *, fields: Fields = SENSOR) -> DataFrame:
     """Per key, the least-squares line of value against hours since its first reading on the timestamp ``clock``.
 
-    Sums are taken per hour, relative to the hour's start, and then shifted to the key's own origin. That needs one
-    pass and no join, and avoids the precision that is lost by squaring epoch-sized numbers. ``slope`` is null if all
-    of a key's readings share one instant.
+    Sums are taken per minute, relative to the minute's start, and then shifted to the key's own origin. That needs
+    one pass and no join, and avoids the precision that is lost by squaring epoch-sized numbers. ``slope`` is null if
+    all of a key's readings share one instant.
     """
     micros, value = F.unix_micros(clock), F.col(fields.value)
-    offset = F.pmod(micros, _HOUR_MICROS)
-    hours = readings.groupBy(*fields.keys, floor_to(micros, _HOUR_MICROS).alias("_hour")).agg(
+    offset = F.pmod(micros, _MINUTE_MICROS)
+    minutes = readings.groupBy(*fields.keys, floor_to(micros, _MINUTE_MICROS).alias("_minute")).agg(
         F.count("*").alias("_n"),
         F.min(micros).alias("_first"),
         F.max(micros).alias("_last"),
@@ -34,7 +35,7 @@ def drift(readings: DataFrame, clock: str = "arrived_at", *, fields: Fields = SE
         F.regr_sxy(value, offset).alias("_sxy"),
     )
     key, n = Window.partitionBy(*fields.keys), F.col("_n")
-    shifted = hours.withColumn("_x", F.col("_hour") - F.min("_first").over(key) + F.col("_x"))
+    shifted = minutes.withColumn("_x", F.col("_minute") - F.min("_first").over(key) + F.col("_x"))
     centred = shifted.withColumns(
         {f"{axis}_mean": F.sum(n * F.col(axis)).over(key) / F.sum(n).over(key) for axis in ("_x", "_y")}
     )
@@ -61,7 +62,7 @@ def forecast_held_out(
         fields.keys,
         fields.by_arrival,
         {"_recent": recent(fields.value, lags), "_past_training": count()},
-        initial=_training_lengths(readings, hold_out_one_in, fields),
+        initial=materialize(_training_lengths(readings, hold_out_one_in, fields)),
     )
     history = before("_recent")
     ordered, size = F.sort_array(history), F.size(history)

@@ -21,7 +21,7 @@ _SAMPLES_PER_BLOCK = 32
 # Splitting adds stages, which cost more than they save unless a key fills this many of the smallest blocks.
 _MIN_HEAVY_BLOCKS = 3
 # Blocks are hashed to partitions, so they must be well below a partition's size for collisions to even out.
-_BLOCKS_PER_PARTITION = 8
+_BLOCKS_PER_PARTITION = 16
 # With too few partitions for the data, blocks are made more numerous rather than larger than this.
 _LARGE_BLOCK_ROWS = 1_000_000
 # Bounds the cut points, and with _SAMPLES_PER_BLOCK the sample, whatever the size of the data.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
 from emberline.plans.measures import Measures, merge_partials, with_partials
 from emberline.plans.running import scan_blocks
+from emberline.plans.state import State
 
 
 def segments(
@@ -26,18 +27,21 @@ def segments(
     return whole.select(*keys, *measures)
 
 
-def fill_from_earlier_blocks(rows: DataFrame, blocks: Blocks, name: str, last: Callable[[Column], Column]) -> DataFrame:
+def fill_from_earlier_blocks(
+    rows: DataFrame, blocks: Blocks, name: str, last: Callable[[Column], Column], state: State
+) -> DataFrame:
     """Give the rows that continue a segment from an earlier block, where ``name`` is null, that segment's label.
 
-    Labels must be monotonic along a key, and ``last`` is the aggregate that picks the latest of several. ``rows`` is
-    read twice. What is broadcast has one row per block.
+    Labels must be monotonic along a key, and ``last`` is the aggregate that picks the latest of several. What is
+    broadcast has one row per block of a heavy key. The result is cheap to read more than once.
     """
+    rows = state.reuse(rows)
     if not blocks.split:
         return rows.drop(BLOCK)
     earlier = Window.partitionBy(*blocks.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     per_block = rows.where(blocks.is_heavy).groupBy(*blocks.group).agg(last(F.col(name)).alias(name))
     inherited = per_block.select(*blocks.group, last(F.col(name)).over(earlier).alias("_inherited"))
-    joined = rows.join(F.broadcast(inherited), list(blocks.group), "left")
+    joined = rows.join(F.broadcast(state.reuse(inherited)), list(blocks.group), "left")
     return joined.withColumn(name, F.coalesce(name, "_inherited")).drop(BLOCK, "_inherited")
 
 

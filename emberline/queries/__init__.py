@@ -1,4 +1,4 @@
-"""Every job and report, applied to a folder of stored tables: ``query(spark, folder)`` returns the result.
+"""The jobs and reports, applied to a folder of stored tables: ``query(spark, folder)`` returns the result.
 
 A streaming job is really run, through a :class:`emberline.streaming.replay.Replay`, and its result is read back from
 the sinks. The ``..._SQL`` constant beside a query states the same result in DuckDB's SQL, for the tests to compare.

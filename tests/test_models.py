@@ -33,6 +33,13 @@ def test_drift_is_precise_for_readings_a_millisecond_apart_across_an_hour(spark)
     assert_same_rows(drift(frame(spark, rows)), [("steep", 5, 3_600_000.0, 20.0), ("at once", 2, None, 1.5)])
 
 
+def test_drift_is_precise_for_a_spike_in_a_burst_late_in_an_hour(spark):
+    burst = START.replace(minute=36, second=44, microsecond=889_000)
+    points = [(0, 26.3), (1, 54.6), (1, 25.7), (1, 25.9), (2, 25.6)]
+    rows = [Reading(n, "a", 0, value, burst + timedelta(milliseconds=ms)) for n, (ms, value) in enumerate(points)]
+    assert_same_rows(drift(frame(spark, rows).coalesce(1)), [("a", 5, -1_260_000.0, 31.97)])
+
+
 @pytest.mark.parametrize(("levels", "clusters"), [([5] * 9, 1), ([5] * 30 + [6], 2), ([5] * 30 + [6, 7, 8, 90], 4)])
 def test_there_are_fewer_clusters_only_if_there_are_fewer_distinct_points(spark, levels, clusters):
     rows = series(*[(0, level, f"sensor_{n}") for n, level in enumerate(levels)])
