@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.plans.search import with_rank
-from emberline.session import MIN_BLOCK_ROWS, int_setting
+from emberline.session import MIN_BLOCK_ROWS, int_setting, shuffle_partitions
 from emberline.storage import cached
 
 BLOCK = "_block"
@@ -20,8 +20,10 @@ _DEFAULT_MIN_BLOCK_ROWS = 32_768
 _SAMPLES_PER_BLOCK = 32
 # Splitting adds stages, which cost more than they save unless a key fills this many of the smallest blocks.
 _MIN_HEAVY_BLOCKS = 3
-# Blocks are hashed to partitions, so they must be well below a partition's size for collisions to even out.
-_BLOCKS_PER_PARTITION = 16
+# Several blocks to a partition, so that one more or less matters little.
+_BLOCKS_PER_PARTITION = 8
+# Once every core has a partition, further ones are used only if they get this many rows.
+_MIN_PARTITION_ROWS = 500_000
 # With too few partitions for the data, blocks are made more numerous rather than larger than this.
 _LARGE_BLOCK_ROWS = 1_000_000
 # Bounds the cut points, and with _SAMPLES_PER_BLOCK the sample, whatever the size of the data.
@@ -39,6 +41,7 @@ class Blocks:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: pa.StructArray | None = None
+    partitions: int | None = None
 
     @property
     def split(self) -> bool:
@@ -73,13 +76,17 @@ class Blocks:
         A key's numbers start at its hash. Spark sorts by the first eight bytes of the first column where it can, and
         those tell hashes apart but not ids such as ``sensor_10`` and ``sensor_11``.
         """
-        first_number = (F.hash(*self.keys) if self.keys else F.lit(0)).cast("long")
+        first_number = F.shiftrightunsigned(F.hash(*self.keys), 2) if self.keys else F.lit(0)
         if not self.split:
             return rows.withColumn(BLOCK, first_number)
         place = F.struct(_key_hash(self.keys).alias("_key"), *self.order)
         ranked = with_rank(rows, BLOCK, F.when(self.is_heavy, place), self.cuts)
         return ranked.withColumn(BLOCK, first_number + F.col(BLOCK))
 
+    def distribute(self, assigned: DataFrame) -> DataFrame:
+        """Bring each block to one partition. A heavy key's blocks are dealt out in turn; hashing would pile some up."""
+        return assigned.repartitionById(self.partitions, BLOCK) if self.split else assigned.repartition(*self.group)
+
 
 def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """Choose blocks from a sample of the key and order columns. With no keys, all rows form one series."""
@@ -93,7 +100,9 @@ def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> B
     place_in_key = np.arange(len(hashes)) - key_start
     begins_block = (place_in_key > 0) & (place_in_key % sample.per_block == 0)
     cuts = ordered.filter(begins_block & (key_end - key_start > sample.per_heavy_key))
-    return replace(whole, cuts=cuts.to_struct_array().combine_chunks()) if cuts.num_rows else whole
+    if cuts.num_rows == 0:
+        return whole
+    return replace(whole, cuts=cuts.to_struct_array().combine_chunks(), partitions=sample.partitions)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -101,25 +110,27 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 class _Sample(NamedTuple):
-    """Sampled rows, how many of them stand for one block, and how many a key must exceed to be worth splitting."""
+    """Sampled rows, how many make a block, how many a heavy key exceeds, and the partitions that the data fills."""
 
     rows: pa.Table
     per_block: int
     per_heavy_key: float
+    partitions: int
 
 
 def _bounded_sample(rows: DataFrame) -> _Sample | None:
     """A uniform sample from one scan, or none if all the rows together are too few to be worth splitting."""
     spark = rows.sparkSession
     min_rows = int_setting(spark, MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_block = min(_SAMPLES_PER_BLOCK, min_rows)
     with cached(rows.sample(fraction=per_block / min_rows, seed=1)) as sample:
         size = sample.count()
         if size <= _MIN_HEAVY_BLOCKS * per_block:
             return None
         estimated_rows = size * min_rows // per_block
+        useful_partitions = max(spark.sparkContext.defaultParallelism, estimated_rows // _MIN_PARTITION_ROWS)
+        partitions = min(shuffle_partitions(spark), useful_partitions)
         blocks = min(max(_BLOCKS_PER_PARTITION * partitions, estimated_rows // _LARGE_BLOCK_ROWS), _MAX_BLOCKS)
         share = min(1.0, blocks * per_block / size)
         thinned = sample.sample(fraction=share, seed=1 << 40).toArrow()
-        return _Sample(thinned, per_block, _MIN_HEAVY_BLOCKS * per_block * share)
+        return _Sample(thinned, per_block, _MIN_HEAVY_BLOCKS * per_block * share, partitions)

@@ -73,7 +73,7 @@ def fold(
 
     schema = _schema(rows, keys, *StructType.fromDDL(logic.emits), StructField(_STATE, BinaryType()))
     walk = _Walk(logic, blocks.keys, order[0], to_arrow_schema(schema), not state.closing)
-    output = items.repartition(*blocks.group).sortWithinPartitions(*blocks.group, *order).mapInArrow(walk.over, schema)
+    output = blocks.distribute(items).sortWithinPartitions(*blocks.group, *order).mapInArrow(walk.over, schema)
     if state.closing:
         return output.drop(_STATE)
     output = state.reuse(output)

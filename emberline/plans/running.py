@@ -40,7 +40,8 @@ def running(
 def scan_blocks(partials: DataFrame, blocks: Blocks, measures: Measures) -> DataFrame:
     """Running measures over partials that are already assigned to ``blocks``; the result is partitioned by block."""
     if blocks.split:
-        partials = partials.unionByName(_block_seeds(partials, blocks, measures), allowMissingColumns=True)
+        seeds = _block_seeds(partials, blocks, measures)
+        partials = blocks.distribute(partials.unionByName(seeds, allowMissingColumns=True))
     return scan_partials(partials, blocks.window, measures).where(~blocks.is_seed)
 
 

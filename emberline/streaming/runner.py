@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.plans.state import State
-from emberline.session import default_settings, runs_in_one_process
+from emberline.session import default_settings, runs_in_one_process, shuffle_partitions
 from emberline.sinks.base import Batch
 from emberline.storage import cached
 from emberline.streaming.state import Snapshots
@@ -103,7 +103,7 @@ def start_updates(
 
     def handle_and_commit(rows: DataFrame, batch: Batch) -> None:
         # This moves no data. It sheds the sort order of a sort-based aggregate, which Spark 4.1 fails to cache.
-        rows = rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.coalesce(shuffle_partitions(rows.sparkSession))
         # Spark's state advances as the rows are computed, so that must happen once, whatever ``handle`` reads.
         with cached(rows):
             rows.write.format("noop").mode("append").save()

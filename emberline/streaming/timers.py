@@ -20,6 +20,7 @@ from emberline.functions.records import rising_message
 from emberline.plans.measures import before, latest
 from emberline.plans.running import running
 from emberline.plans.state import NO_STATE, State
+from emberline.session import shuffle_partitions
 from emberline.streaming.runner import Job
 
 MOVEMENTS = "id STRING, last_seq BIGINT, fell BOOLEAN, rose_since BOOLEAN, shard BIGINT"
@@ -34,8 +35,7 @@ def movements(readings: DataFrame, state: State = NO_STATE) -> DataFrame:
     The wall clock stands still during a micro-batch, so this is all that the timers need to know about it, however
     many readings a sensor sent. The number of shards is fixed at a job's first start.
     """
-    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = state["shards"].recall_number() or _SHARDS_PER_PARTITION * partitions
+    shards = state["shards"].recall_number() or _SHARDS_PER_PARTITION * shuffle_partitions(readings.sparkSession)
     state["shards"].keep_number(shards)
 
     temperature = F.col("temperature")

@@ -36,6 +36,17 @@ def test_a_key_with_a_third_of_the_rows_and_a_stuck_clock_is_spread_evenly(spark
     assert len(blocks.cuts) <= 64
 
 
+def test_split_rows_are_shuffled_once_and_fill_the_partitions_evenly(spark, capsys):
+    spark.conf.set(MIN_BLOCK_ROWS, 1000)
+    rows = spark.range(300_000).toDF("seq").selectExpr("seq", "if(seq % 3 = 0, -1, seq % 5000) AS id")
+    counted = running(rows, ["id"], ["seq"], {"cnt": measures.count()})
+    per_task = counted.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("cnt"))
+    sizes = [size for _, size in rows_of(per_task)]
+    assert max(sizes) < 1.25 * 300_000 / len(sizes)
+    # The other two exchanges move one summary per block.
+    assert plan_of(counted, capsys).count(") Exchange") == 3
+
+
 def test_small_inputs_are_not_split(spark):
     assert not find_blocks(spark.range(1000).selectExpr("1 AS key", "id"), ["key"], ["id"]).split
 
