@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.common import run_operator
 from emberline.operators.tokens import count_tokens, count_words, frequent_words, running_token_counts
-from emberline.sinks.base import Batch, Sink
+from emberline.plans.state import State
+from emberline.sinks.base import Sink
 from emberline.sources.files import read_lines
 from emberline.streaming.runner import Job, Run, start_updates
 
@@ -28,7 +29,8 @@ def trace_token_counts(lines: DataFrame, output: Sink, *, run: Run, separator: s
 def keep_frequent_words(lines: DataFrame, output: Sink, *, run: Run, share: float = 0.001) -> Job:
     """Publish the list of frequent words after each micro-batch, as one row to a sink keyed by ``share``."""
 
-    def publish(words: DataFrame, batch: Batch) -> None:
-        output.write(words.agg(F.lit(share).alias("share"), F.collect_list(F.struct("*")).alias("words")), batch)
+    def listed(rows: DataFrame, state: State) -> DataFrame:
+        words = frequent_words(rows, share, state=state)
+        return words.agg(F.lit(share).alias("share"), F.collect_list(F.struct("*")).alias("words"))
 
-    return start_updates(frequent_words(lines, share), publish, run, "complete")
+    return run_operator(lines, listed, output, run=run)

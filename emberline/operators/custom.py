@@ -16,6 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -137,7 +138,9 @@ def aggregate_changelog(
     rows: DataFrame, aggregate: Aggregate, *, fields: Fields = SENSOR, state: State = NO_STATE
 ) -> DataFrame:
     """After each row, withdraw all of its key's result rows and add the new ones, even if they are the same."""
-    changes = apply_rule(rows, _ChangingResult(aggregate, fields), fields=fields, state=state)
+    versions = apply_rule(rows, _ResultVersions(aggregate, fields), fields=fields, state=state)
+    both = F.stack(F.lit(2), F.lit(True), "_added_by", "_is_added", F.lit(False), "_withdrawn_by", "_is_withdrawn")
+    changes = versions.select("*", both.alias(IS_ADD, fields.order, "_happens")).where("_happens")
     return changes.select(fields.order, IS_ADD, *fields.keys, *StructType.fromDDL(aggregate.emits).names)
 
 
@@ -201,10 +204,13 @@ class _FinalResult(_Accumulation):
         return state, list(zip(*self.aggregate.result_rows(state[0])))
 
 
-class _ChangingResult(_Accumulation):
+class _ResultVersions(_Accumulation):
+    """Gives each version of the result once, with the arrivals that add and withdraw it if this stretch has them."""
+
     def __init__(self, aggregate: Aggregate, fields: Fields):
         super().__init__(aggregate, fields)
-        self.emits = f"`{fields.order}` BIGINT, {IS_ADD} BOOLEAN, {aggregate.emits}"
+        lifetime = "_added_by BIGINT, _is_added BOOLEAN, _withdrawn_by BIGINT, _is_withdrawn BOOLEAN"
+        self.emits = f"{lifetime}, {aggregate.emits}"
 
     def run(self, state, rows):
         update, result_rows = self.aggregate.update, self.aggregate.result_rows
@@ -213,9 +219,9 @@ class _ChangingResult(_Accumulation):
         for value in rows[self.fields.value].tolist():
             accumulator = update(accumulator, value)
             versions.append(result_rows(accumulator))
-        # Row i withdraws version i and adds version i + 1.
-        sizes = np.fromiter(map(len, versions), np.int64, len(versions))
-        withdrawing, adding = (np.repeat(rows[self.fields.order], counts) for counts in (sizes[:-1], sizes[1:]))
-        columns = [column[: len(withdrawing)] + column[sizes[0] :] for column in zip(*chain.from_iterable(versions))]
-        is_add = np.repeat([False, True], [len(withdrawing), len(adding)])
-        return (accumulator,), (np.concatenate([withdrawing, adding]), is_add, *columns)
+        # Version n is added by row n - 1 and withdrawn by row n.
+        numbers = np.repeat(np.arange(len(versions)), list(map(len, versions)))
+        arrivals = rows[self.fields.order]
+        added = arrivals.take(numbers - 1, mode="clip"), numbers > 0
+        withdrawn = arrivals.take(numbers, mode="clip"), numbers < len(arrivals)
+        return (accumulator,), (*added, *withdrawn, *zip(*chain.from_iterable(versions)))

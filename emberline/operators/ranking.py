@@ -1,17 +1,16 @@
-"""Top lists. Spark applies a limit on ``row_number`` before the shuffle too, so only each task's best rows move."""
+"""Top lists."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.model import SENSOR, Fields
 from emberline.operators.windows import START, TimeWindows
+from emberline.plans.leaders import leaders
 
 
 def top_values(readings: DataFrame, size: int = 2, *, fields: Fields = SENSOR) -> DataFrame:
     """Each key's ``size`` highest values with their ``rank_no``; equal values each take a rank."""
-    ranked = _leaders(readings, fields.keys, [F.desc(fields.value)], size)
+    ranked = leaders(readings, fields.keys, [F.desc(fields.value)], size, "rank_no")
     return ranked.select(*fields.keys, "rank_no", fields.value)
 
 
@@ -21,9 +20,5 @@ def top_keys_per_window(
     """The ``size`` keys with the highest ``peak`` in each window; the one that reached it first wins a tie."""
     best = F.max(F.struct(F.col(fields.value).alias("peak"), F.bitwise_not(fields.order).alias("earliness")))
     peaks = windows.assign(readings, fields.time).groupBy(START, *fields.keys).agg(best.alias("_best"))
-    return _leaders(peaks, [START], [F.desc("_best")], size).select(START, "rank_no", *fields.keys, "_best.peak")
-
-
-def _leaders(rows: DataFrame, group: Sequence[str], ranking: Sequence[Column], size: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*ranking))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
+    ranked = leaders(peaks, [START], [F.desc("_best")], size, "rank_no")
+    return ranked.select(START, "rank_no", *fields.keys, "_best.peak")

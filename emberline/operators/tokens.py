@@ -12,6 +12,8 @@ from emberline.plans.state import NO_STATE, State
 
 # A frequent-items sketch with m counters overestimates by at most 3.5 / m of the total.
 _SKETCH_ERROR = 3.5
+# The tasks' sketches are first merged in this many lanes, so that no single task has to take them all.
+_MERGE_LANES = 256
 
 
 def count_tokens(lines: DataFrame, separator: str, name: str = "token") -> DataFrame:
@@ -33,21 +35,25 @@ def running_token_counts(lines: DataFrame, separator: str, *, state: State = NO_
     return counted.select("seq", "pos", "token", "cnt")
 
 
-def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every word that makes up at least ``share`` of all words, and none below half of that.
+def frequent_words(lines: DataFrame, share: float = 0.001, *, state: State = NO_STATE) -> DataFrame:
+    """Every word that makes up at least ``share`` of all words so far, and none below half of that.
 
     An estimate is never below the true count and exceeds it by at most a quarter of ``share`` of the total. The
-    sketch has a fixed size, so neither the shuffle nor a stream's state grows with the vocabulary. On a stream the
-    result is replaced as a whole.
+    sketch has a fixed size, so neither the shuffle nor a stream's state grows with the vocabulary.
     """
-    counters, reported = math.ceil(4 * _SKETCH_ERROR / share), math.ceil(2 / share)
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(counters))
-    return (
-        _words(lines)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
-        .select(F.inline("leaders").alias("word", "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * share * (1 - 1e-9))
-    )
+    counters, reported = F.lit(math.ceil(4 * _SKETCH_ERROR / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch")
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
+
+    words = _words(lines).withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+    per_lane = words.groupBy("_lane").agg(sketch, F.count("*").alias("total")).drop("_lane")
+    # Grouping by a constant gives no row, instead of an empty sketch, until there is a first word.
+    merged = state.with_recalled(per_lane).groupBy(F.lit(True)).agg(combined, F.sum("total").alias("total"))
+    merged = state.reuse(merged.select("sketch", "total"))
+    state.keep(merged)
+    estimates = merged.select(F.inline(leaders).alias("word", "estimate"), "total")
+    return estimates.where(F.col("estimate") >= F.col("total") * share * (1 - 1e-9))
 
 
 def _words(lines: DataFrame) -> DataFrame:

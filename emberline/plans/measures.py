@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from emberline.plans.leaders import leaders
+
 
 def before(name: str) -> Column:
     """The value that the running measure ``name`` had just before the current row; null for a key's first row."""
@@ -74,16 +76,11 @@ class ShortList(ABC):
     def scan(self, partials: DataFrame, name: str, window: WindowSpec) -> DataFrame:
         """Replace each list by the merge of those up to it."""
 
-    def _leaders(self, partials: DataFrame, group: Sequence[str], ranking: Sequence[Column]) -> DataFrame:
-        """The first ``size`` rows of each group. Spark applies such a limit before the shuffle as well as after."""
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*ranking))
-        return partials.withColumn("_place", place).where(F.col("_place") <= self.size)
-
 
 class _Recent(ShortList):
     def summarize(self, partials, name, group, order):
-        newest = self._leaders(partials, group, [F.desc(column) for column in order])
-        oldest_first = F.sort_array(F.collect_list(F.struct("_place", name)), asc=False)
+        newest = leaders(partials, group, [F.desc(column) for column in order], self.size, "_rank")
+        oldest_first = F.sort_array(F.collect_list(F.struct("_rank", name)), asc=False)
         return newest.groupBy(*group).agg(self._tail(F.flatten(oldest_first[name])).alias(name))
 
     def scan(self, partials, name, window):
@@ -96,7 +93,7 @@ class _Recent(ShortList):
 
 class _Largest(ShortList):
     def summarize(self, partials, name, group, order):
-        best = self._leaders(partials, group, [F.get(name, 0).desc()])
+        best = leaders(partials, group, [F.get(name, 0).desc()], self.size, "_rank")
         descending = F.sort_array(F.flatten(F.collect_list(name)), asc=False)
         return best.groupBy(*group).agg(F.slice(descending, 1, self.size).alias(name))
 

@@ -89,7 +89,8 @@ def event_time_timers(spark: SparkSession, folder: str) -> DataFrame:
 def wall_clock_timers(spark: SparkSession, folder: str) -> DataFrame:
     """The rising alerts and follow-ups that fire on the wall clock, five seconds after the readings have arrived."""
     root, delay_ms = scratch_folder(spark, "timers"), 5000
-    fired, run = AppendTable((root / "fired").path), Run((root / "checkpoint").path, every="1 second")
+    fired = AppendTable((root / "fired").path)
+    run = Run((root / "checkpoint").path, every="1 second", cache_input=False)
     readings = stream_parquet(spark, table_path(folder, READINGS), READINGS.schema)
     job = jobs.alert_on_wall_clock(readings, fired, run=run, interval_ms=delay_ms, follow_up_ms=delay_ms)
     stop_after_last_timer(job, delay_ms)

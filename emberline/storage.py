@@ -131,6 +131,9 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` until the block ends. Lineage is kept, so a lost executor only costs recomputation."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -43,7 +43,8 @@ class Replay:
         self._root = scratch_folder(spark, "replay")
         self._staging = OwnFolder(self._root)
         self._inboxes: list[_Inbox] = []
-        self.run = Run(self.path("checkpoint"))
+        # A micro-batch may be a whole table, which is cheaper to scan again than to hold.
+        self.run = Run(self.path("checkpoint"), cache_input=False)
 
     def stream(self, table: Table, order: Column | None = None) -> DataFrame:
         """``table`` as a stream, delivered by ascending ``order``: an integer, by default the table's arrival order."""

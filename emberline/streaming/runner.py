@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,13 @@ class Job:
 class Run:
     """How a job runs: where it checkpoints, and how often it looks for input, for instance ``"10 seconds"``.
 
-    Without an interval it processes what has arrived and stops, which suits a scheduler.
+    Without an interval it processes what has arrived and stops, which suits a scheduler. Stateful operators make
+    several passes over a micro-batch, so it is cached; turn ``cache_input`` off for batches too large to hold.
     """
 
     checkpoint: str
     every: str | None = None
+    cache_input: bool = True
 
     def branch(self, name: str) -> "Run":
         """The settings for one of several queries of a job."""
@@ -99,7 +102,7 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, Batch], None],
 def start_updates(
     aggregate: DataFrame, handle: Callable[[DataFrame, Batch], None], run: Run, mode: str = "update"
 ) -> Job:
-    """Pass the changed rows of a streaming aggregate to ``handle`` or, in ``complete`` mode, all of its rows."""
+    """Pass to ``handle`` what a query on Spark's state store emits in ``mode``: by default, its changed rows."""
 
     def handle_and_commit(rows: DataFrame, batch: Batch) -> None:
         # This moves no data. It sheds the sort order of a sort-based aggregate, which Spark 4.1 fails to cache.
@@ -128,7 +131,8 @@ def start_stateful(
     spark, snapshots = stream.sparkSession, Snapshots(run.checkpoint)
 
     def handle_with_state(rows: DataFrame, batch: Batch) -> None:
-        with snapshots.for_batch(rows.sparkSession, batch.number) as state:
+        holding = cached(rows) if run.cache_input else nullcontext()
+        with holding, snapshots.for_batch(rows.sparkSession, batch.number) as state:
             handle(rows, batch, state)
 
     job = (start_updates if updating else start_batches)(stream, handle_with_state, run)

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from emberline.session import MIN_BLOCK_ROWS, build_session
+from emberline.sinks.tables import AppendTable, KeyedTable
+from emberline.streaming.runner import Run
 from tests import odd_tables
 
 
@@ -41,6 +43,18 @@ def any_blocks(request, spark) -> SparkSession:
     return spark
 
 
+@pytest.fixture
+def run(spark, tmp_path) -> Run:
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    return Run(str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def table(tmp_path):
+    """Opens one of the test's tables by name; with keys, as a keyed table."""
+    return lambda name, *keys: KeyedTable(str(tmp_path / name), keys) if keys else AppendTable(str(tmp_path / name))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -11,7 +11,7 @@ from emberline.operators.trends import drift, forecast_held_out
 from emberline.session import MIN_BLOCK_ROWS
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import frame, series
+from tests.helpers import frame, in_batches, series
 from tests.odd_tables import START, Reading
 
 
@@ -65,3 +65,16 @@ def test_frequent_words_keep_their_bounds_when_the_vocabulary_outgrows_the_sketc
     [(found, estimate, total)] = rows_of(frequent_words(spark.range(400_000).selectExpr(f"{word} AS line")))
     assert (found, total) == ("borderline", 400_000)
     assert 400 <= estimate <= 500
+
+
+def test_frequent_words_keep_their_bounds_across_batches_with_and_without_words(spark):
+    word = "CASE WHEN id % 1000 = 0 THEN 'borderline' WHEN id % 2500 = 1 THEN 'rare' ELSE string(id) END"
+    spans = iter([(0, 0), (0, 300_000), (0, 0), (300_000, 400_000)])
+
+    def next_batch(_, state):
+        return frequent_words(spark.range(*next(spans)).selectExpr(f"{word} AS line"), state=state)
+
+    nothing, first, unchanged, [(found, estimate, total)] = in_batches(spark, [[]] * 4, next_batch)
+    assert nothing == [] and first == unchanged
+    assert (found, total) == ("borderline", 400_000)
+    assert 400 <= estimate <= 500

@@ -12,7 +12,6 @@ from emberline.operators import rolling
 from emberline.session import MIN_BLOCK_ROWS
 from emberline.sinks.documents import DOCUMENT_KEYS
 from emberline.sinks.files import HourlyArchive
-from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.sources.topics import Broker
 from emberline.streaming.runner import Run
 from emberline.streaming.state import Snapshots
@@ -23,17 +22,6 @@ from tests.odd_tables import START
 before_and_after = pytest.mark.parametrize("after_writing", [False, True], ids=["before the write", "after the write"])
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    spark.conf.set("spark.sql.shuffle.partitions", 2)
-    return Run(str(tmp_path / "checkpoint"))
-
-
-@pytest.fixture
-def table(tmp_path):
-    return lambda name, *keys: KeyedTable(str(tmp_path / name), keys) if keys else AppendTable(str(tmp_path / name))
-
-
 def run_through_a_failure(start, inbox, first, second, third):
     """The second delivery makes the job fail; the third arrives before it is started again."""
     inbox.deliver(first)
@@ -137,6 +125,14 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, run, table):
     assert_same_rows(output.read(spark).select("seq", "min_temperature"), [(1, 3.0), (2, 1.0), (3, 1.0)])
 
 
+def test_a_stateful_job_reads_its_source_once(spark, tmp_path, run, table):
+    inbox = Inbox(spark, tmp_path / "in")
+    inbox.deliver(series((0, 3), (1, 1), (2, 2)))
+    job = traces.trace_minimum(inbox.stream, table("out"), run=run)
+    job.wait()
+    assert job.queries[0].lastProgress.numInputRows == 3
+
+
 def test_a_group_begins_at_its_positions_only_once_and_records_its_progress(spark, tmp_path, run, table):
     inbox, texts = Inbox(spark, tmp_path / "in", TOPIC_MESSAGES), table("texts")
     offsets = table("offsets", "group_id", "topic", "partition_no")

@@ -25,7 +25,7 @@ from emberline.sinks.topics import as_messages
 from emberline.sources.csv_table import CsvTable
 from emberline.sources.socket import socket_lines
 from emberline.sources.topics import Broker, from_kafka_records, starting_offsets
-from emberline.streaming.runner import Run, start_batches
+from emberline.streaming.runner import start_batches
 from tests.compare import assert_same_rows
 from tests.helpers import FailsOnce, Inbox, frame, lines, series
 from tests.odd_tables import START
@@ -70,11 +70,6 @@ def database(base_session, tmp_path):
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
-@pytest.fixture
-def run(tmp_path):
-    return Run(str(tmp_path / "checkpoint"))
-
-
 def test_a_failed_batch_leaves_nothing_in_a_parquet_table(spark, tmp_path):
     table = AppendTable(str(tmp_path))
     table.write(spark.range(2), Batch("job", 0))
