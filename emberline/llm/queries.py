@@ -1,10 +1,11 @@
 """The corpus operators, with production parameters, applied to a folder of stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import jaccard, lines, mixing, packing, sharding
+from emberline.llm import forest, jaccard, lines, maxscore, mixing, packing, personal_data, quality, sharding, toxicity
 from emberline.llm.corpus import text_or_empty
+from emberline.llm.personal_patterns import KINDS
 from emberline.llm.tokens import read_tokenizer
 from emberline.storage import scratch_folder
 
@@ -78,3 +79,64 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_stored(spark, folder, "documents")
     cleaned = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs), counts=True)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of the patterns' spans, and those spans together with the tagger's."""
+    docs = read_stored(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(personal_data.label_by_patterns(docs)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the stored documents and of four fifths of their labels."""
+    labels = _training_labels(spark, folder, "toxic", _in_fold(0, of=5))
+    return toxicity.fit_toxicity_model(read_stored(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of training."""
+    scored = toxicity.score_toxicity(read_stored(spark, folder, "documents"), toxicity_model(spark, folder))
+    return _predictions(scored, _in_fold(0, of=5))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, and whether its label was held out of training."""
+    docs, held_out = read_stored(spark, folder, "documents"), _in_fold(1, of=3)
+    model = quality.fit_quality_model(docs, _training_labels(spark, folder, "quality", held_out))
+    return _predictions(quality.score_quality(docs, model), held_out)
+
+
+def forest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for each vector whose id is divisible by 20."""
+    embeddings = read_stored(spark, folder, "embeddings")
+    return forest.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def maxscore_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest integer inner products of each vector whose id is divisible by 50."""
+    embeddings = read_stored(spark, folder, "embeddings")
+    return maxscore.top_k(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of a row's id puts it into this fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str, held_out: Column) -> DataFrame:
+    return read_stored(spark, folder, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
