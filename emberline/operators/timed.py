@@ -86,6 +86,12 @@ class _TimedFold(Fold):
         is_empty = context.state is None and not context.timers
         return None if is_empty else (context.state, context.timers), list(zip(*output))
 
+    def clock(self):
+        return self.reached
+
+    def wakes_at(self, state):
+        return next(iter(state[1]), None)
+
     def _fire(self, context: KeyContext, watermark: int | None) -> Iterator[tuple]:
         while watermark is not None and context.timers and context.timers[0] <= watermark:
             yield from self.rule.on_timer(context.timers.pop(0), context)

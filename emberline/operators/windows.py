@@ -13,7 +13,7 @@ from emberline.operators.routing import merge_streams
 from emberline.operators.watermarks import clock_reached
 from emberline.plans.measures import Measures, at_highest, count, highest, lowest, merge_partials, total, with_partials
 from emberline.plans.running import running
-from emberline.plans.state import NO_STATE, State
+from emberline.plans.state import NO_STATE, State, followed_by
 
 START, END = "start_s", "end_s"
 
@@ -159,11 +159,15 @@ def count_windows(
     measures = {**summary.measures, "_filled": count()}
     numbered = running(rows, fields.keys, fields.by_arrival, {"_place": count()}, state=state["places"])
     assigned = numbered.withColumn("window_no", floor_divide(F.col("_place") - 1, size) + 1)
-    partials = state["open"].with_recalled(with_partials(assigned, measures).select(*group, *measures))
+    incomplete = state["open"].recall_keys(rows, fields.keys)
+    partials = followed_by(with_partials(assigned, measures).select(*group, *measures), incomplete)
     merged = merge_partials(partials, group, measures)
     if not state.closing:
         merged = state.reuse(merged)
-        state["open"].keep(merged.where(F.col("_filled") < size))
+        # A full window leaves an entry of nulls, which removes its key.
+        unfinished = [F.when(F.col("_filled") < size, F.col(name)) for name in ("window_no", *measures)]
+        entries = merged.groupBy(*fields.keys).agg(*(F.max_by(value, "window_no") for value in unfinished))
+        state["open"].keep_keys(entries.toDF(*group, *measures), fields.keys)
     return merged.where(F.col("_filled") == size).select(*group, *summary.results)
 
 

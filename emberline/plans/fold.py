@@ -13,18 +13,19 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
-from emberline.plans.state import NO_STATE, State
+from emberline.plans.state import NO_STATE, State, followed_by
 
 Rows = Mapping[str, np.ndarray]
 Columns = Sequence[Sequence]
 
 _STATE = "_state"
+_WAKES_AT = "_wakes_at"
 _SUMMARY = "_summary"
 _MORE_BLOCKS = "_more_blocks"
 
@@ -47,9 +48,17 @@ class Fold(ABC):
         """Consume the next one or more rows of a key; return the new state and the output."""
 
     def close(self, state: Any) -> tuple[Any, Columns]:
-        """Called for each key at the end of a table or micro-batch, whether or not it had rows in it."""
+        """Called at the end of a table or micro-batch for each key that had rows in it or whose time has come."""
         return state, ()
 
+    def clock(self) -> int | None:
+        """The time that this table or micro-batch has reached, for logic with deadlines."""
+        return None
+
+    def wakes_at(self, state: Any) -> int | None:
+        """The time, later than :meth:`clock`, at which a closed state must be closed again even without new rows."""
+        return None
+
     def summarize(self, rows: Rows) -> Any:
         """Describe a block of rows briefly, without knowing the state in which it is entered."""
         raise NotImplementedError
@@ -65,20 +74,23 @@ def fold(
     """Run ``logic`` over each key's rows in ``order``; the result has the keys and the emitted columns."""
     rows = rows.select(*dict.fromkeys([*keys, *order, *logic.reads]))
     blocks = find_blocks(rows, keys, order) if logic.splittable else Blocks(tuple(keys), tuple(order))
-    items = state.with_recalled(rows.withColumn(_STATE, F.lit(None).cast("binary")))
+    recalled = state.recall_keys(rows, keys, _is_woken(logic.clock(), state["woken"]))
+    items = followed_by(rows.withColumn(_STATE, F.lit(None).cast("binary")), recalled).drop(_WAKES_AT)
     items = blocks.assign(items.withColumn(_MORE_BLOCKS, F.lit(False)))
     if blocks.split:
         seeds = _block_seeds(items.where(blocks.is_heavy), blocks, logic)
         items = items.where(~(blocks.is_heavy & blocks.is_seed)).unionByName(seeds, allowMissingColumns=True)
 
-    schema = _schema(rows, keys, *StructType.fromDDL(logic.emits), StructField(_STATE, BinaryType()))
+    entry = (StructField(_STATE, BinaryType()), StructField(_WAKES_AT, LongType()))
+    schema = _schema(rows, keys, *StructType.fromDDL(logic.emits), *entry)
     walk = _Walk(logic, blocks.keys, order[0], to_arrow_schema(schema), not state.closing)
     output = blocks.distribute(items).sortWithinPartitions(*blocks.group, *order).mapInArrow(walk.over, schema)
     if state.closing:
-        return output.drop(_STATE)
+        return output.drop(_STATE, _WAKES_AT)
     output = state.reuse(output)
-    state.keep(output.where(F.col(_STATE).isNotNull()).select(*keys, _STATE))
-    return output.where(F.col(_STATE).isNull()).drop(_STATE)
+    packed = F.nullif(_STATE, F.lit(b"")).alias(_STATE)
+    state.keep_keys(output.where(F.col(_STATE).isNotNull()).select(*keys, packed, _WAKES_AT), keys)
+    return output.where(F.col(_STATE).isNull()).drop(_STATE, _WAKES_AT)
 
 
 def row_tuples(rows: Rows, names: Sequence[str]) -> Iterator[tuple]:
@@ -86,6 +98,16 @@ def row_tuples(rows: Rows, names: Sequence[str]) -> Iterator[tuple]:
     return zip(*(rows[name].tolist() for name in names))
 
 
+def _is_woken(now: int | None, state: State) -> Column | None:
+    """Whether a stored state's time has come since the previous micro-batch."""
+    earlier = state.recall_number()
+    state.keep_number(now)
+    if now is None:
+        return None
+    is_due = F.col(_WAKES_AT) <= now
+    return is_due if earlier is None else is_due & (F.col(_WAKES_AT) > earlier)
+
+
 def _pack(state: Any) -> bytes | None:
     return None if state is None else cloudpickle.dumps(state)
 
@@ -171,8 +193,8 @@ class _Walk:
     def _close(self, block: tuple, state: Any, output: "_Output") -> None:
         state, columns = self.logic.close(state)
         output.add_rows(block, columns)
-        if self.keep_state and state is not None:
-            output.add_state(block, _pack(state))
+        if self.keep_state:
+            output.add_state(block, _pack(state) or b"", None if state is None else self.logic.wakes_at(state))
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[tuple, dict, Rows | None]]:
         """For each block in the batch: its identity, its first item, and its rows if it has any."""
@@ -194,16 +216,16 @@ class _Output:
     def __init__(self, schema: pa.Schema, key_count: int):
         self.schema = schema
         self.key_types = schema.types[:key_count]
-        self.emitted_types = schema.types[key_count:-1]
+        self.emitted_types = schema.types[key_count:-2]
         self.emitted: list[tuple[tuple, Columns]] = []
-        self.states: list[tuple[tuple, bytes]] = []
+        self.states: list[tuple[tuple, bytes, int | None]] = []
 
     def add_rows(self, block: tuple, columns: Columns) -> None:
         if len(columns) and len(columns[0]):
             self.emitted.append((block, columns))
 
-    def add_state(self, block: tuple, packed: bytes) -> None:
-        self.states.append((block, packed))
+    def add_state(self, block: tuple, packed: bytes, wakes_at: int | None) -> None:
+        self.states.append((block, packed, wakes_at))
 
     def drain(self) -> Iterator[pa.RecordBatch]:
         if self.emitted:
@@ -211,11 +233,13 @@ class _Output:
             owners = np.repeat(np.arange(len(blocks)), [len(columns[0]) for columns in outputs])
             keys = [column.take(owners) for column in self._keys(blocks)]
             values = [_concatenate(parts, kind) for parts, kind in zip(zip(*outputs), self.emitted_types, strict=True)]
-            yield pa.record_batch([*keys, *values, pa.nulls(len(owners), pa.binary())], schema=self.schema)
+            blanks = [pa.nulls(len(owners), kind) for kind in self.schema.types[-2:]]
+            yield pa.record_batch([*keys, *values, *blanks], schema=self.schema)
         if self.states:
-            blocks, packed = zip(*self.states)
+            blocks, packed, wakes_at = zip(*self.states)
             blanks = [pa.nulls(len(blocks), kind) for kind in self.emitted_types]
-            yield pa.record_batch([*self._keys(blocks), *blanks, pa.array(packed, pa.binary())], schema=self.schema)
+            entry = [pa.array(packed, pa.binary()), pa.array(wakes_at, pa.int64())]
+            yield pa.record_batch([*self._keys(blocks), *blanks, *entry], schema=self.schema)
         self.emitted, self.states = [], []
 
     def _keys(self, blocks: Sequence[tuple]) -> list[pa.Array]:

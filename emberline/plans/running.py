@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
 from emberline.plans.measures import Measures, merge_partials, scan_partials, with_partials
-from emberline.plans.state import NO_STATE, State
+from emberline.plans.state import NO_STATE, State, followed_by
 
 
 def running(
@@ -23,16 +23,13 @@ def running(
 
     The value just before the row is available through :func:`emberline.plans.measures.before`. ``order`` must be
     non-null and unique within a key. ``initial`` gives keys a value to start from: one row per key, with a column per
-    measure. A stream reads it in its first micro-batch only, and from then on carries one row per key.
+    measure. A stream reads it in its first micro-batch only, and from then on carries one row per key, of which a
+    micro-batch shuffles and writes only those that it has rows for.
     """
-    seeds = state.recall()
-    if seeds is None:
-        seeds = initial
-    partials = with_partials(rows, measures)
-    if seeds is not None:
-        partials = partials.unionByName(seeds, allowMissingColumns=True)
+    seeds = state.recall_keys(rows, keys)
+    partials = followed_by(with_partials(rows, measures), initial if seeds is None else seeds)
     if not state.closing:
-        state.keep(merge_partials(partials, keys, measures, order))
+        state.keep_keys(merge_partials(partials, keys, measures, order), keys)
     blocks = find_blocks(rows, keys, order)
     return scan_blocks(blocks.assign(partials), blocks, measures).drop(BLOCK)
 

@@ -1,6 +1,8 @@
 """What an operator remembers from one part of its input to the next."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from emberline.storage import materialize
 
@@ -25,6 +27,13 @@ class State:
     def keep(self, rows: DataFrame) -> None:
         """Leave ``rows`` for the next micro-batch."""
 
+    def recall_keys(self, rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> DataFrame | None:
+        """Of a table with one entry per key, the entries of the keys in ``rows`` and of those that meet ``also``."""
+        return None
+
+    def keep_keys(self, entries: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the entries of some keys and leave the others as they are. An entry of nulls removes its key."""
+
     def recall_number(self) -> int | None:
         """The number kept by the previous micro-batch, if there was one."""
         return None
@@ -37,9 +46,13 @@ class State:
         return materialize(rows)
 
     def with_recalled(self, rows: DataFrame) -> DataFrame:
-        """``rows`` followed by the recalled ones; a column that either side lacks is null there."""
-        recalled = self.recall()
-        return rows if recalled is None else rows.unionByName(recalled, allowMissingColumns=True)
+        """``rows`` followed by the whole recalled table."""
+        return followed_by(rows, self.recall())
+
+
+def followed_by(rows: DataFrame, recalled: DataFrame | None) -> DataFrame:
+    """``rows`` followed by ``recalled``, if there is any; a column that either side lacks is null there."""
+    return rows if recalled is None else rows.unionByName(recalled, allowMissingColumns=True)
 
 
 NO_STATE = State()

@@ -3,16 +3,21 @@
 Spark's state store ties a key to one task, so it cannot split a heavy key or order rows across keys. State that is a
 DataFrame can be handled by any plan. Batch *n* reads the snapshot of batch *n - 1* and publishes its own before Spark
 commits it, so a batch that is redone starts from the same state.
+
+Of a table with one entry per key, a snapshot holds only the keys that its batch touched, and builds on those before it.
 """
 
 import json
+import operator
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.background import Background
@@ -22,15 +27,21 @@ from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize
 _MANIFEST = "manifest.json"
 # The newest snapshot may belong to a batch that Spark has not committed, so the one before it is needed too.
 _RETAINED = 2
+# After this many batches a snapshot holds every key again, so that the earlier ones can go.
+_MAX_CHAIN = 100
 
 
 @dataclass
 class _Snapshot:
-    """The state after one batch: a Parquet folder per table, and a manifest of their schemas and the numbers."""
+    """The state after one batch: a Parquet folder per table, and a manifest of their schemas and the numbers.
+
+    ``chain`` numbers the snapshots that together hold the keyed tables, this one last.
+    """
 
     folder: SharedPath
     schemas: dict[str, dict] = field(default_factory=dict)
     numbers: dict[str, int | None] = field(default_factory=dict)
+    chain: list[int] = field(default_factory=list)
 
     @classmethod
     def load(cls, folder: SharedPath) -> "_Snapshot":
@@ -39,13 +50,20 @@ class _Snapshot:
         return cls(folder, **json.loads((folder / _MANIFEST).read_text()))
 
     def save_manifest(self) -> None:
-        (self.folder / _MANIFEST).write_text(json.dumps({"schemas": self.schemas, "numbers": self.numbers}))
+        manifest = {"schemas": self.schemas, "numbers": self.numbers, "chain": self.chain}
+        (self.folder / _MANIFEST).write_text(json.dumps(manifest))
+
+    def read(self, slot: str, whole_chain: bool = False) -> DataFrame:
+        earlier = [self.folder.parent / f"after-{number}" for number in self.chain[:-1]] if whole_chain else []
+        paths = [(folder / slot).path for folder in (*earlier, self.folder)]
+        return self.folder.spark.read.schema(StructType.fromJson(self.schemas[slot])).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class CarriedState(State):
     """The state of one micro-batch. An operator must keep, in every batch, all that it still needs."""
 
+    number: int
     previous: _Snapshot
     following: _Snapshot
     intermediates: SharedPath
@@ -57,10 +75,7 @@ class CarriedState(State):
         return replace(self, slot=f"{self.slot}-{name}")
 
     def recall(self) -> DataFrame | None:
-        if self.slot not in self.previous.schemas:
-            return None
-        folder = self.previous.folder / self.slot
-        return folder.spark.read.schema(StructType.fromJson(self.previous.schemas[self.slot])).parquet(folder.path)
+        return self.previous.read(self.slot) if self.slot in self.previous.schemas else None
 
     def keep(self, rows: DataFrame) -> None:
         if self.slot in self.following.schemas:
@@ -69,6 +84,25 @@ class CarriedState(State):
             self.following.schemas[self.slot] = rows.schema.jsonValue()
             self.background.start(rows.write.parquet, (self.following.folder / self.slot).path)
 
+    def recall_keys(self, rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> DataFrame | None:
+        if not keys or self.slot not in self.previous.schemas:
+            return self.recall()
+        versions, touched = self._versions(), rows.select(*keys)
+        if also is not None:
+            touched = touched.union(versions.where(also).select(*keys))
+        # Stored, the keys have a measured size. Spark broadcasts them if that is small, and idle entries stay put.
+        touched = self.reuse(touched.distinct())
+        found = versions.join(touched, [versions[key].eqNullSafe(touched[key]) for key in keys], "semi")
+        return _current(found, keys, is_unique=len(self.previous.chain) <= 1)
+
+    def keep_keys(self, entries: DataFrame, keys: Sequence[str]) -> None:
+        if keys:
+            builds_on = self.previous.chain if len(self.previous.chain) < _MAX_CHAIN else []
+            self.following.chain = [*builds_on, self.number]
+            if not builds_on and self.slot in self.previous.schemas:
+                entries = _current(entries.unionByName(self._versions(), allowMissingColumns=True), keys)
+        self.keep(entries)
+
     def recall_number(self) -> int | None:
         return self.previous.numbers.get(self.slot)
 
@@ -78,13 +112,25 @@ class CarriedState(State):
     def reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, self.intermediates / uuid.uuid4().hex)
 
+    def _versions(self) -> DataFrame:
+        return self.previous.read(self.slot, whole_chain=True).withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _current(versions: DataFrame, keys: Sequence[str], is_unique: bool = False) -> DataFrame:
+    """Each key's entry from the latest snapshot, unless that removes it. An entry in no ``_file`` is the latest."""
+    values = [name for name in versions.columns if name not in (*keys, "_file")]
+    if not is_unique:
+        batch = F.coalesce(F.regexp_extract("_file", r"after-(\d+)/[^/]+/[^/]+$", 1).cast("long"), F.lit(2**62))
+        versions = versions.groupBy(*keys).agg(*(F.max_by(name, batch).alias(name) for name in values))
+    return versions.drop("_file").where(~reduce(operator.and_, (F.col(name).isNull() for name in values)))
+
 
 class Snapshots:
-    """The snapshots in one checkpoint. Of those written since the job was started, only the last two are retained."""
+    """The snapshots in one checkpoint. Of those written since the job was started, only the needed ones stay."""
 
     def __init__(self, checkpoint: str):
         self._path = f"{checkpoint}/carried"
-        self._written: deque[OwnFolder] = deque()
+        self._written: deque[tuple[int, OwnFolder]] = deque()
 
     @contextmanager
     def for_batch(self, spark: SparkSession, number: int) -> Iterator[CarriedState]:
@@ -101,9 +147,9 @@ class Snapshots:
                 draft.discard()
             else:
                 draft.publish(root / f"after-{number}")
-                self._written.append(draft)
-        if len(self._written) > _RETAINED:
-            self._written.popleft().discard()
+                self._written.append((number, draft))
+        while self._written and self._written[0][0] < min(state.previous.chain, default=number - 1):
+            self._written.popleft()[1].discard()
 
     @contextmanager
     def for_closing(self, spark: SparkSession) -> Iterator[tuple[int, CarriedState]]:
@@ -117,7 +163,9 @@ class Snapshots:
     def superseded(self, spark: SparkSession) -> list[str]:
         """The snapshots, left by earlier starts of the job, that even a redone batch cannot need."""
         root = SharedPath(spark, self._path)
-        return [(root / f"after-{number}").path for number in _batch_numbers(root)[:-_RETAINED]]
+        numbers = _batch_numbers(root)
+        needed = {link for number in numbers[-_RETAINED:] for link in _Snapshot.load(root / f"after-{number}").chain}
+        return [(root / f"after-{number}").path for number in numbers[:-_RETAINED] if number not in needed]
 
 
 def _batch_numbers(root: SharedPath) -> list[int]:
@@ -131,6 +179,6 @@ def _open_state(root: SharedPath, number: int, following: _Snapshot, closing: bo
     intermediates = OwnFolder(root)
     try:
         with Background(root.spark) as background:
-            yield CarriedState(previous, following, intermediates.location, background, closing)
+            yield CarriedState(number, previous, following, intermediates.location, background, closing)
     finally:
         intermediates.discard()
