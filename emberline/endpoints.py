@@ -73,12 +73,14 @@ class Cluster(Endpoint):
 class Target(Endpoint):
     """An output: a folder, ``console:``, ``kafka://servers``, ``jdbc:...#table``, ``redis://...`` or ``https://...``.
 
-    ``keys`` identify a row. With ``upsert``, a row replaces the stored one with the same keys.
+    ``keys`` identify a row. With ``upsert``, a row replaces the stored one with the same keys. A folder that
+    order-dependent jobs are to follow is written in ``order``.
     """
 
     keys: tuple[str, ...] = ()
     upsert: bool = False
     version: str | None = None
+    order: str | None = None
 
     def open(self, address: str, context: Context) -> Sink:
         parts = urlsplit(address)
@@ -93,7 +95,7 @@ class Target(Endpoint):
                 return HashStore(partial(_redis_client, address))
             case "http" | "https":
                 return DocumentIndex(partial(_elasticsearch_client, address))
-        return KeyedTable(address, self.keys, self.version) if self.upsert else AppendTable(address)
+        return KeyedTable(address, self.keys, self.version) if self.upsert else AppendTable(address, order=self.order)
 
     def _database_table(self, address: str, context: Context) -> DatabaseTable:
         url, _, table = address.rpartition("#")

@@ -1,14 +1,15 @@
 """Building blocks that most jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from emberline.background import Background
+from emberline.model import SENSOR
 from emberline.operators.parsing import bad_records, good_records
 from emberline.plans.state import State
 from emberline.sinks.base import Batch, Sink
-from emberline.storage import cached
 from emberline.streaming.runner import Job, Run, start_batches, start_stateful
 
 
@@ -17,13 +18,21 @@ def copy_stream(rows: DataFrame, output: Sink, *, run: Run) -> Job:
     return start_batches(rows, output.write, run)
 
 
-def run_operator(rows: DataFrame, operator: Callable[..., DataFrame], output: Sink, *, run: Run, **parameters) -> Job:
-    """Stream any operator that takes a ``state`` into a sink."""
+def run_operator(
+    rows: DataFrame,
+    operator: Callable[..., DataFrame],
+    output: Sink,
+    *,
+    run: Run,
+    order: Sequence[str] = SENSOR.by_arrival,
+    **parameters,
+) -> Job:
+    """Stream any operator that takes a ``state`` into a sink. Micro-batches must follow one another in ``order``."""
 
     def handle(micro_batch: DataFrame, batch: Batch, state: State) -> None:
         output.write(operator(micro_batch, state=state, **parameters), batch)
 
-    return start_stateful(rows, handle, run)
+    return start_stateful(rows, handle, run, order=order)
 
 
 def write_together(batch: Batch, *deliveries: tuple[Sink, DataFrame]) -> None:
@@ -33,24 +42,36 @@ def write_together(batch: Batch, *deliveries: tuple[Sink, DataFrame]) -> None:
             background.start(sink.write, rows, batch)
 
 
-def setting_aside(rejects: Sink, handle: Callable[..., None]) -> Callable[..., None]:
-    """A handler for parsed micro-batches that sends bad records to ``rejects`` and good ones to ``handle``."""
+def start_screened(parsed: DataFrame, rejects: Sink, handle: Callable[[DataFrame, Batch], None], run: Run) -> Job:
+    """Send the bad records of each parsed micro-batch to ``rejects``, and pass the good ones to ``handle``."""
+
+    def hold_and_screen(rows: DataFrame, batch: Batch) -> None:
+        with run.holding(rows):
+            _screen(rejects, handle, rows, batch)
+
+    return start_batches(parsed, hold_and_screen, run)
 
-    def screen(parsed: DataFrame, batch: Batch, *state: State) -> None:
-        with cached(parsed), Background(parsed.sparkSession) as background:
-            background.start(rejects.write, bad_records(parsed), batch)
-            handle(good_records(parsed), batch, *state)
 
-    return screen
+def start_screened_stateful(
+    parsed: DataFrame, rejects: Sink, handle: Callable[[DataFrame, Batch, State], None], run: Run, **options
+) -> Job:
+    """As :func:`start_screened`, with the state and the ``options`` of ``start_stateful``."""
+    return start_stateful(parsed, partial(_screen, rejects, handle), run, costly=True, **options)
 
 
 def transform_records(
     parsed: DataFrame, transform: Callable[[DataFrame], DataFrame], output: Sink, rejects: Sink, run: Run
 ) -> Job:
-    """Write ``transform`` of each micro-batch's good records to ``output``, reading and parsing the source once."""
-    return start_batches(parsed, setting_aside(rejects, lambda good, batch: output.write(transform(good), batch)), run)
+    """Write ``transform`` of each micro-batch's good records to ``output``, and its bad ones to ``rejects``."""
+    return start_screened(parsed, rejects, lambda good, batch: output.write(transform(good), batch), run)
 
 
 def keep_rejects(parsed: DataFrame, rejects: Sink, run: Run) -> Job:
     """Set bad records aside in a query of their own, for jobs whose main query ends in one of Spark's file sinks."""
     return copy_stream(bad_records(parsed), rejects, run=run.branch("rejects"))
+
+
+def _screen(rejects: Sink, handle: Callable[..., None], parsed: DataFrame, batch: Batch, *state: State) -> None:
+    with Background(parsed.sparkSession) as background:
+        background.start(rejects.write, bad_records(parsed), batch)
+        handle(good_records(parsed), batch, *state)

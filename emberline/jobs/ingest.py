@@ -13,7 +13,7 @@ from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import read_lines, stream_file_lines
 from emberline.sources.socket import socket_lines
 from emberline.sources.topics import in_topic
-from emberline.streaming.runner import Job, Run, start_updates
+from emberline.streaming.runner import Job, Run, start_stateful
 
 
 def ingest_files(spark: SparkSession, folder: str, output: Sink, rejects: Sink, *, strict: bool = False) -> None:
@@ -28,12 +28,12 @@ def land_files(spark: SparkSession, folder: str, output: Sink, *, run: Run) -> J
 
     Files that are picked up together are taken in the order of their names.
     """
-    return run_operator(stream_file_lines(spark, folder), number_file_lines, output, run=run)
+    return run_operator(stream_file_lines(spark, folder), number_file_lines, output, run=run, order=())
 
 
 def land_lines(lines: DataFrame, output: Sink, *, run: Run) -> Job:
     """Number the lines of a source that cannot be read twice and store them, for the line-based jobs to follow."""
-    return run_operator(lines, number_lines, output, run=run)
+    return run_operator(lines, number_lines, output, run=run, order=())
 
 
 def ingest_socket(spark: SparkSession, host: str, port: int, output: Sink, *, run: Run) -> Job:
@@ -73,4 +73,4 @@ def merge_sources(
 def drop_resent(readings: DataFrame, output: Sink, *, run: Run) -> Job:
     """Keep only the first arrival of readings with the same sensor, time and temperature, however late a copy comes."""
     firsts = first_occurrences(valid_readings(readings), ["id", "epoch_s", "temperature"])
-    return start_updates(firsts, output.write, run)
+    return start_stateful(firsts, lambda rows, batch, _: output.write(rows, batch), run, updating=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import is_above
 from emberline.functions.registry import HASH_FACTOR, join_lateral, register_text_hash, register_word_split
-from emberline.jobs.common import copy_stream, keep_rejects, setting_aside, transform_records, write_together
+from emberline.jobs.common import copy_stream, keep_rejects, start_screened, transform_records, write_together
 from emberline.model import HIGH_TEMPERATURE
 from emberline.operators.parsing import bad_records, good_records, parse_lines
 from emberline.operators.routing import (
@@ -21,7 +21,7 @@ from emberline.sinks.base import Batch, Sink
 from emberline.sinks.callbacks import Callback
 from emberline.sinks.files import insert_into_csv
 from emberline.sources.csv_table import CsvTable
-from emberline.streaming.runner import Job, Run, start_batches
+from emberline.streaming.runner import Job, Run
 
 
 def publish_status(
@@ -41,7 +41,7 @@ def split_by_threshold(
         above, others = divide(records, is_above(F.col("temperature"), threshold))
         write_together(batch, (main, above), (low, others))
 
-    return start_batches(parse_lines(lines), setting_aside(rejects, route), run)
+    return start_screened(parse_lines(lines), rejects, route, run)
 
 
 def select_sensor(

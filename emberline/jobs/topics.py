@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import decimal_text
 from emberline.functions.records import LONG_RECORD, SHORT_RECORD, csv_record, json_document, record_text
-from emberline.jobs.common import copy_stream, keep_rejects, setting_aside, transform_records
+from emberline.jobs.common import copy_stream, keep_rejects, start_screened_stateful, transform_records
 from emberline.model import HIGH_TEMPERATURE, JUMP_DEGREES, READING_RECORD, Fields
 from emberline.operators.alerts import warning_and_jump_alerts
 from emberline.operators.parsing import IS_GOOD, good_records, parse_csv, parse_lines, payload_text
@@ -92,7 +92,7 @@ def publish_topic_alerts(
         alert = json_document(**{name: F.col(name) for name in ("kind", "id", "temperature", "last_temperature")})
         producer.write(as_messages(found, out_topic, alert), batch)
 
-    return start_stateful(_parsed(messages, topic), setting_aside(rejects, detect), run)
+    return start_screened_stateful(_parsed(messages, topic), rejects, detect, run, order=())
 
 
 def keep_topic_window_means(
@@ -131,7 +131,7 @@ def consume_as_group(
         reached = next_offsets(delivered).select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "*")
         offsets.write(reached, batch)
 
-    return start_stateful(in_topic(messages, topic), deliver, run)
+    return start_stateful(in_topic(messages, topic), deliver, run, order=())
 
 
 def resume_group(

@@ -116,7 +116,8 @@ def publish_clock_minima(
         output.write(closed, batch)
 
     timed = valid_readings(readings).withColumn("clock", F.current_timestamp() if wall_clock else F.col("arrived_at"))
-    return start_stateful(timed, publish, run, holds_rows=True)
+    timed = timed.withColumn("clock_ms", F.unix_millis("clock"))
+    return start_stateful(timed, publish, run, order=("clock_ms", "seq"), holds_rows=True)
 
 
 def publish_count_window_minima(readings: DataFrame, output: Sink, *, run: Run, size: int = 10) -> Job:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.jobs.common import run_operator
 from emberline.operators.tokens import count_tokens, count_words, frequent_words, running_token_counts
 from emberline.plans.state import State
-from emberline.sinks.base import Sink
+from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import read_lines
 from emberline.streaming.runner import Job, Run, start_updates
 
@@ -33,4 +33,4 @@ def keep_frequent_words(lines: DataFrame, output: Sink, *, run: Run, share: floa
         words = frequent_words(rows, share, state=state)
         return words.agg(F.lit(share).alias("share"), F.collect_list(F.struct("*")).alias("words"))
 
-    return run_operator(lines, listed, output, run=run)
+    return run_operator(lines, listed, output, run=run, order=())

@@ -28,6 +28,8 @@ class Fields:
 
 
 SENSOR = Fields()
+# The same readings on the receiver's clock, in epoch milliseconds.
+ARRIVAL_CLOCK = Fields(time="arrived_ms")
 
 
 @dataclass(frozen=True)

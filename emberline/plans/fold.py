@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
+from emberline.plans.ordering import with_required_order
 from emberline.plans.state import NO_STATE, State, followed_by
 
 Rows = Mapping[str, np.ndarray]
@@ -72,7 +73,7 @@ def fold(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], logic: Fold, *, state: State = NO_STATE
 ) -> DataFrame:
     """Run ``logic`` over each key's rows in ``order``; the result has the keys and the emitted columns."""
-    rows = rows.select(*dict.fromkeys([*keys, *order, *logic.reads]))
+    rows = with_required_order(rows, order).select(*dict.fromkeys([*keys, *order, *logic.reads]))
     blocks = find_blocks(rows, keys, order) if logic.splittable else Blocks(tuple(keys), tuple(order))
     recalled = state.recall_keys(rows, keys, _is_woken(logic.clock(), state["woken"]))
     items = followed_by(rows.withColumn(_STATE, F.lit(None).cast("binary")), recalled).drop(_WAKES_AT)

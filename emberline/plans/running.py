@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
 from emberline.plans.measures import Measures, merge_partials, scan_partials, with_partials
+from emberline.plans.ordering import with_required_order
 from emberline.plans.state import NO_STATE, State, followed_by
 
 
@@ -26,6 +27,7 @@ def running(
     measure. A stream reads it in its first micro-batch only, and from then on carries one row per key, of which a
     micro-batch shuffles and writes only those that it has rows for.
     """
+    rows = with_required_order(rows, order)
     seeds = state.recall_keys(rows, keys)
     partials = followed_by(with_partials(rows, measures), initial if seeds is None else seeds)
     if not state.closing:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
 from emberline.plans.measures import Measures, merge_partials, with_partials
+from emberline.plans.ordering import with_required_order
 from emberline.plans.running import scan_blocks
 from emberline.plans.state import State
 
@@ -19,6 +20,7 @@ def segments(
     A segment begins at a key's first row and wherever ``starts`` is true. ``starts`` and ``measures`` may refer to
     the running measures in ``context``, for instance to compare a row with the one before it.
     """
+    rows = with_required_order(rows, order)
     blocks = find_blocks(rows, keys, order)
     traced = scan_blocks(blocks.assign(with_partials(rows, context)), blocks, context)
     numbered = traced.withColumn("_piece", _starts_so_far(starts, blocks.window))

@@ -47,19 +47,30 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class AppendTable(Sink):
-    """A table that keeps every row it is given. ``max_file_rows`` optionally bounds the size of its files."""
+    """A table that keeps every row it is given. ``max_file_rows`` optionally bounds the size of its files.
+
+    With an ``order`` column, each file holds one range of it and is younger than the files of lower ranges. Spark
+    follows files by age, so a job that follows the table may then cut its batches between any two files.
+    """
 
     path: str
     max_file_rows: int = 0
+    order: str | None = None
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Commit ``rows``, unless this batch is already in the table."""
+        """Commit ``rows``, unless this batch is already in the table. Only a first commit may be empty."""
         root = SharedPath(rows.sparkSession, self.path)
         if root.names(f"{_COMMIT}={'?' * _PLACE_DIGITS}_{batch.writer}_{batch.number}"):
             return
         with draft_folder(root) as draft:
-            rows.write.mode("append").option("maxRecordsPerFile", self.max_file_rows).parquet(draft.location.path)
+            writer = (rows.orderBy(self.order) if self.order else rows).write.mode("append")
+            writer.option("maxRecordsPerFile", self.max_file_rows).parquet(draft.location.path)
             last = root.last_name(f"{_COMMIT}=*")
+            if last is not None and not draft.location.has_parquet_rows():
+                draft.discard()
+                return
+            if self.order:
+                draft.location.age_by_name("part-*")
             place = 0 if last is None else _Commit.parse(last).place + 1
             draft.publish(root / _Commit(place, batch).folder_name)
 

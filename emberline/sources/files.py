@@ -20,8 +20,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files with its subfolders, or read a single file as a stream.
 
-    Order-dependent jobs sort each micro-batch themselves, but need every file to hold later arrivals than the files
-    of earlier micro-batches. ``max_batch_bytes`` cuts between files by their age, so use it only if that holds.
+    Order-dependent jobs sort each micro-batch themselves, and fail if one reaches back before the last.
+    ``max_batch_bytes`` cuts between files by their age, which is safe for any table written with an ``order``.
     """
     reader = spark.readStream.schema(schema)
     if max_batch_bytes is not None:

@@ -74,6 +74,21 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def has_parquet_rows(self) -> bool:
+        """Whether the Parquet files that one write put into this folder hold any row. At most one footer is read."""
+        files = self._matches("part-*")
+        if len(files) != 1:
+            return len(files) > 1
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return not reader.readFooter(self.spark._jsc.hadoopConfiguration(), files[0]).getBlocks().isEmpty()
+
+    def age_by_name(self, pattern: str) -> None:
+        """Deal the matching files their own modification times again, so that these rise with the files' names."""
+        matches, moment = list(self._matches(pattern)), 0
+        for entry, own in zip(matches, sorted(entry.getModificationTime() for entry in matches)):
+            moment = max(moment + 1, own)
+            self._fs.setTimes(entry.getPath(), moment, -1)
+
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop returns the matches sorted by name."""
         return self._fs.globStatus((self / pattern)._path) or ()

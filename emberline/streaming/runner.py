@@ -2,13 +2,15 @@
 
 import logging
 import time
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberline.model import SENSOR
+from emberline.plans.ordering import check_follows
 from emberline.plans.state import State
 from emberline.session import default_settings, runs_in_one_process, shuffle_partitions
 from emberline.sinks.base import Batch
@@ -84,6 +86,10 @@ class Run:
         """The settings for one of several queries of a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def holding(self, rows: DataFrame) -> AbstractContextManager:
+        """A block during which a micro-batch is cached, if this run caches its input."""
+        return cached(rows) if self.cache_input else nullcontext()
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> Job:
         """Start ``writer``, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -120,19 +126,27 @@ def start_stateful(
     handle: Callable[[DataFrame, Batch, State], None],
     run: Run,
     *,
+    order: Sequence[str] = SENSOR.by_arrival,
     holds_rows: bool = False,
     updating: bool = False,
+    costly: bool = False,
 ) -> Job:
     """Pass each micro-batch to ``handle`` together with the state that operators continue from.
 
+    A micro-batch fails, before anything is written, unless its rows come after all earlier ones in ``order``.
+
     Set ``holds_rows`` if results wait for the watermark: :meth:`Job.finish` then calls ``handle`` once more, without
-    rows and with a closing state. Set ``updating`` if ``stream`` is an aggregate.
+    rows and with a closing state. Set ``updating`` if ``stream`` is an aggregate. Set ``costly`` if its rows take long
+    to compute: a batch that is not cached is then stored once instead of being computed for every pass.
     """
     spark, snapshots = stream.sparkSession, Snapshots(run.checkpoint)
 
     def handle_with_state(rows: DataFrame, batch: Batch) -> None:
-        holding = cached(rows) if run.cache_input else nullcontext()
-        with holding, snapshots.for_batch(rows.sparkSession, batch.number) as state:
+        with run.holding(rows), snapshots.for_batch(rows.sparkSession, batch.number) as state:
+            if costly and not run.cache_input:
+                rows = state.reuse(rows)
+            if order:
+                check_follows(rows, order, state["processed"])
             handle(rows, batch, state)
 
     job = (start_updates if updating else start_batches)(stream, handle_with_state, run)
