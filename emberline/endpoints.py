@@ -1,10 +1,11 @@
 """Opening sources and sinks from the addresses that the command line takes."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, Protocol
-from urllib.parse import parse_qs, urlsplit
+from urllib.parse import parse_qs, parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,14 @@ from emberline.sinks.files import HourlyArchive
 from emberline.sinks.hashes import HashClient, HashStore
 from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.sinks.topics import Producer
-from emberline.sources.files import stream_parquet
+from emberline.sources.files import require_columns, stored_schema, stream_parquet
 from emberline.sources.topics import Broker
 
+# The options that an address may end in, as in ``?id_prefix=&send_types=true``. An index refuses an empty id and a
+# negative version, and sensors send both, so by default ids get a prefix and versions an offset.
+_INDEX_DEFAULTS = {"id_prefix": "id-", "version_offset": 10**12, "send_types": False}
+_DATABASE_DEFAULTS = {"key_length": DatabaseTable.key_length, "max_connections": DatabaseTable.max_connections}
+
 
 @dataclass(frozen=True)
 class Context:
@@ -54,11 +60,22 @@ class Source(Endpoint):
             start = parse_qs(parts.query).get("start", ["latest"])[0]
             broker = Cluster().open(address, context)
             return broker.stream(context.spark, context.topic, start, context.max_batch_messages)
+        require_columns(context.spark, address, self.table)
         if self.streaming:
             return stream_parquet(context.spark, address, self.table.schema, context.max_batch_bytes)
         return context.spark.read.schema(self.table.schema).parquet(address)
 
 
+class AnySource(Endpoint):
+    """An input of Parquet files with ``arrived_at``, such as readings or the feed; all their columns are kept."""
+
+    def open(self, address: str, context: Context) -> DataFrame:
+        schema = stored_schema(context.spark, address)
+        if schema is None:
+            raise FileNotFoundError(f"{address} has no Parquet file yet that shows its columns")
+        return stream_parquet(context.spark, address, schema.toDDL(), context.max_batch_bytes)
+
+
 class Cluster(Endpoint):
     """A Kafka cluster, as ``kafka://servers``."""
 
@@ -94,14 +111,17 @@ class Target(Endpoint):
             case "redis" | "rediss":
                 return HashStore(partial(_redis_client, address))
             case "http" | "https":
-                return DocumentIndex(partial(_elasticsearch_client, address))
+                connect = partial(_elasticsearch_client, parts._replace(query="").geturl())
+                return DocumentIndex(connect, **_options(parts.query, _INDEX_DEFAULTS))
         return KeyedTable(address, self.keys, self.version) if self.upsert else AppendTable(address, order=self.order)
 
     def _database_table(self, address: str, context: Context) -> DatabaseTable:
         url, _, table = address.rpartition("#")
         if not url:
             raise ValueError("name the table after the JDBC URL, as in jdbc:...#table")
-        return DatabaseTable(Database(url, context.properties.get("jdbc", {})), table, self.keys, self.upsert)
+        name, _, query = table.partition("?")
+        database = Database(url, context.properties.get("jdbc", {}))
+        return DatabaseTable(database, name, self.keys, self.upsert, **_options(query, _DATABASE_DEFAULTS))
 
 
 class Archive(Endpoint):
@@ -111,6 +131,15 @@ class Archive(Endpoint):
         return HourlyArchive(address)
 
 
+def _options(query: str, defaults: Mapping[str, Any]) -> dict[str, Any]:
+    """``defaults``, overridden by the query part of an address."""
+    given = dict(parse_qsl(query, keep_blank_values=True))
+    if unknown := sorted(set(given) - set(defaults)):
+        raise ValueError(f"this address takes the options {', '.join(defaults)}, but not {', '.join(unknown)}")
+    typed = {name: text if isinstance(defaults[name], str) else json.loads(text) for name, text in given.items()}
+    return {**defaults, **typed}
+
+
 # The two client libraries are optional, so they are imported only by the tasks that connect.
 def _redis_client(url: str) -> HashClient:
     from redis import Redis

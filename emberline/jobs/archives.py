@@ -12,7 +12,7 @@ from emberline.operators.parsing import good_records, parse_lines
 from emberline.operators.routing import divide
 from emberline.sinks.base import Sink
 from emberline.sinks.files import BUCKET, export_csv, stream_to_files
-from emberline.sources.files import stream_parquet
+from emberline.sources.files import require_columns, stream_parquet
 from emberline.streaming.runner import Job, Run
 
 EVENT_HOUR = "hour_s"
@@ -42,6 +42,7 @@ def rewrite_by_event_hour(spark: SparkSession, archive: str, target: str, undate
 
     Rows without an event time are set aside. Each run copies only the files that are new since the last one.
     """
+    require_columns(spark, archive, READINGS)
     rows = stream_parquet(spark, archive, READINGS.schema)
     dated, others = divide(rows, F.col("epoch_s").isNotNull())
     hourly = dated.withColumn(EVENT_HOUR, floor_to(F.col("epoch_s"), 3600))

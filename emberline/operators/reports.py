@@ -52,16 +52,13 @@ def value_quantiles(
     return summary.select(*fields.keys, "cnt", *named)
 
 
-def active_sensors(readings: DataFrame, sizes: Sequence[int] = (60, 3600), grace: int = 3600) -> DataFrame:
+def active_sensors(readings: DataFrame, sizes: Sequence[int] = (60, 3600)) -> DataFrame:
     """Rows and estimated distinct ids per window of ``arrived_at``, for each window size. Takes unchecked rows.
 
-    On a stream this is an updating aggregate that forgets a window no earlier than ``grace`` seconds after its end.
+    On a stream this is an updating aggregate in which no row is ever too late; its state is one sketch per window.
     """
     sized = readings.where(F.col("id").isNotNull()).withColumn("size_s", F.explode(F.lit(list(sizes))))
     start = floor_to(F.unix_seconds("arrived_at"), F.col("size_s"))
-    retention = f"{max(sizes) + grace} seconds"
-    timed = sized.withColumn("_start", F.timestamp_seconds(start)).withWatermark("_start", retention)
     # Ids are hashed first because the sketch ignores the empty string.
     sensors = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("id"), _DISTINCT_SKETCH_BITS))
-    counts = timed.groupBy("size_s", "_start").agg(F.count("*").alias("cnt"), sensors.alias("sensors"))
-    return counts.select("size_s", F.unix_seconds("_start").alias(START), "cnt", "sensors")
+    return sized.groupBy("size_s", start.alias(START)).agg(F.count("*").alias("cnt"), sensors.alias("sensors"))

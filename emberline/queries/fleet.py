@@ -1,7 +1,6 @@
 """Reports and models over the whole fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.jobs.windows import keep_active_sensor_counts
 from emberline.model import READINGS
@@ -63,7 +62,7 @@ def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and estimated distinct sensors in each minute and hour of a stream."""
     replay = Replay(spark, folder)
     counts = replay.keyed_table("counts", "size_s", START)
-    replay.play(keep_active_sensor_counts, replay.stream(READINGS, F.unix_millis("arrived_at")), counts)
+    replay.play(keep_active_sensor_counts, replay.stream(READINGS), counts)
     return counts.read(spark)
 
 

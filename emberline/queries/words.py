@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import words as jobs
-from emberline.model import SENSOR_LINES, TEXT_LINES
-from emberline.operators.tokens import count_tokens
+from emberline.model import SENSOR_LINES, TEXT_LINES, Table
 from emberline.queries.inputs import as_text_files, replayed
 from emberline.queries.shared_sql import tokens_sql
-from emberline.sources.files import read_lines
+from emberline.sinks.tables import AppendTable
+from emberline.storage import scratch_folder
 from emberline.streaming.replay import Replay
 
 WORD_COUNT_SQL = f"""
@@ -18,7 +18,7 @@ SELECT word, count(*) AS cnt FROM (SELECT unnest({tokens_sql("line", " ")}) AS w
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """How often each space-separated word occurs in text files."""
-    return count_tokens(read_lines(spark, as_text_files(spark, folder, TEXT_LINES)), " ", "word")
+    return _counted_in_files(spark, folder, TEXT_LINES, " ").withColumnRenamed("token", "word")
 
 
 COMMA_TOKEN_COUNT_SQL = f"""
@@ -28,7 +28,13 @@ SELECT token, count(*) AS cnt FROM (SELECT unnest({tokens_sql("line", ",")}) AS
 
 def comma_token_count(spark: SparkSession, folder: str) -> DataFrame:
     """How often each comma-separated token occurs in raw sensor files, well formed or not."""
-    return count_tokens(read_lines(spark, as_text_files(spark, folder, SENSOR_LINES)), ",")
+    return _counted_in_files(spark, folder, SENSOR_LINES, ",")
+
+
+def _counted_in_files(spark: SparkSession, folder: str, table: Table, separator: str) -> DataFrame:
+    counts = AppendTable(scratch_folder(spark, "counts").path)
+    jobs.count_file_tokens(spark, as_text_files(spark, folder, table), counts, separator=separator)
+    return counts.read(spark)
 
 
 STREAM_WORD_COUNT_SQL = """

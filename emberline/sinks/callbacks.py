@@ -20,11 +20,11 @@ class Callback(Sink):
 
 @dataclass(frozen=True)
 class Console(Sink):
-    """Prints the first ``shown`` rows of each batch under a label, for watching a job at work."""
+    """Prints every row of each batch under a label, for watching a job at work. One partition is held at a time."""
 
     label: str = ""
-    shown: int = 20
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        print(f"{self.label}> batch {batch.number}")
-        rows.show(self.shown, truncate=False)
+        print(f"{self.label}> batch {batch.number}: {', '.join(rows.columns)}")
+        for row in rows.toLocalIterator():
+            print(f"{self.label}> {', '.join(map(str, row))}")

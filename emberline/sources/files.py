@@ -1,7 +1,9 @@
 """Parquet tables and text files, read whole or followed as they grow."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.model import Table
 from emberline.storage import SharedPath
@@ -29,6 +31,23 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_batch_bytes:
     return reader.option("recursiveFileLookup", True).parquet(_followable(spark, path))
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the Parquet files at ``path``, from one footer; None while there are none."""
+    try:
+        return spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def require_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Fail if the Parquet files at ``path`` lack a column of ``table``, which Spark would silently read as null."""
+    if (stored := stored_schema(spark, path)) is not None:
+        if missing := [name for name in StructType.fromDDL(table.schema).names if name not in stored.names]:
+            raise ValueError(f"{path} does not hold {table.name}: it has no column {', '.join(missing)}")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of UTF-8 text files, in the column ``line``."""
     return spark.read.text(path).toDF("line")
