@@ -9,7 +9,7 @@ from emberline.model import READINGS, Table
 from emberline.operators.parsing import valid_readings
 from emberline.sources.files import read_table
 from emberline.storage import scratch_folder
-from emberline.streaming.replay import Replay
+from emberline.streaming.replay import DELIVERIES, Replay
 from emberline.streaming.runner import Job
 
 SENSOR_ID = "sensor_1"
@@ -35,10 +35,11 @@ def replayed(
     table: Table = READINGS,
     *,
     by_arrival_clock: bool = False,
+    deliveries: int = DELIVERIES,
     **parameters,
 ) -> DataFrame:
     """What a job with one input and one output appends when ``table`` is replayed through it."""
-    replay = Replay(spark, folder)
+    replay = Replay(spark, folder, deliveries)
     rows = replay.stream(table, F.unix_millis("arrived_at") if by_arrival_clock else None)
     output = replay.table("output")
     replay.play(job, rows, output, **parameters)

@@ -16,6 +16,9 @@ from emberline.sources.files import read_table, stream_parquet, table_path
 from emberline.storage import OwnFolder, SharedPath, scratch_folder
 from emberline.streaming.runner import Job, Run
 
+# Enough for a job to be stopped and resumed once.
+DELIVERIES = 2
+
 _MIN_FILE_ROWS = 25_000
 
 
@@ -30,12 +33,12 @@ class _Inbox:
 class Replay:
     """One replay of the tables in ``folder``, with its outputs under ``spark.checkpoint.dir``.
 
-    A table is streamed where it lies, without a copy. With several ``deliveries``, its unchanged rows are instead
-    copied and reach the job in consecutive parts, and the job is stopped and resumed from its checkpoint between them.
+    A table's unchanged rows are copied and reach the job in consecutive ``deliveries``, between which the job is
+    stopped and resumed from its checkpoint. With a single delivery the table is streamed where it lies.
     The session setting ``spark.emberline.replay.deliveries`` takes precedence.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deliveries: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, deliveries: int = DELIVERIES):
         self.spark, self.folder = spark, folder
         self.deliveries = int_setting(spark, REPLAY_DELIVERIES, deliveries)
         if self.deliveries < 1:
