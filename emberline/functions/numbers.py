@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberline.functions.clocks import shifted_within_limits
+
 # Casts alone accept too much (NaN, hexadecimal, type suffixes), so text must first match one of these.
 _INTEGER = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 _DECIMAL = r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
@@ -26,8 +28,11 @@ def differs_by_more_than(value: Column, other: Column, margin: float) -> Column:
 
 
 def floor_to(value: Column, step: int | Column) -> Column:
-    """The highest multiple of ``step`` that is at most the integer ``value``, for negative values too."""
-    return value - F.pmod(value, F.lit(step))
+    """The highest multiple of ``step`` that is at most the integer ``value``, for negative values too.
+
+    A multiple that is too low for 64 bits stops at their limit.
+    """
+    return shifted_within_limits(value, -F.pmod(value, F.lit(step)))
 
 
 def floor_divide(value: Column, divisor: int) -> Column:

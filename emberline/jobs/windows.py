@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.clocks import shifted
 from emberline.functions.records import mean_label
 from emberline.jobs.common import write_together
 from emberline.operators.lateness import Patience, minimum_repairs, watermarked_windows
@@ -12,7 +13,6 @@ from emberline.operators.rolling import moving_average
 from emberline.operators.sessions import watermarked_sessions
 from emberline.operators.watermarks import release_in_event_time
 from emberline.operators.windows import (
-    END,
     START,
     TimeWindows,
     clock_windows,
@@ -84,7 +84,7 @@ def publish_window_means(
             means = window_means_by_sql(released, size)
         else:
             closed = watermarked_windows(rows, windows, count_and_mean(), Patience(delay), state=state).results
-            means = closed.select("id", windows.end.alias(END), "cnt", "avg_temperature")
+            means = closed.select("id", windows.reported_end, "cnt", "avg_temperature")
         output.write(means, batch)
 
     return start_stateful(valid_readings(readings), publish, run, holds_rows=True)
@@ -97,7 +97,7 @@ def publish_moving_average(readings: DataFrame, output: Sink, *, run: Run, lengt
     """
 
     def publish(rows: DataFrame, batch: Batch, state: State) -> None:
-        ordered = release_in_event_time(rows, delay, F.col("epoch_s") + 1, state=state["order"])
+        ordered = release_in_event_time(rows, delay, shifted("epoch_s", 1), state=state["order"])
         output.write(moving_average(ordered, length, state=state["recent"]), batch)
 
     return start_stateful(valid_readings(readings).drop("arrived_at"), publish, run, holds_rows=True)

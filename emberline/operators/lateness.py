@@ -12,13 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.clocks import elapsed, has_reached, shifted
+from emberline.functions.numbers import floor_to
 from emberline.model import SENSOR, Fields
+from emberline.operators.routing import divide
 from emberline.operators.watermarks import WATERMARK, with_watermark
-from emberline.operators.windows import START, Summary, TimeWindows, publish_windows
+from emberline.operators.windows import START, Summary, TimeWindows, merge_windows, publish_windows
 from emberline.plans.blocks import find_blocks
 from emberline.plans.measures import count, highest, merge_partials, with_partials
 from emberline.plans.running import scan_blocks
 from emberline.plans.state import NO_STATE, State
+from emberline.storage import materialize
 
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
@@ -56,9 +60,17 @@ def watermarked_windows(
     A table gives each window's final result. A row is too late only if all of its windows refuse it.
     """
     marked, reached = with_watermark(rows, patience.delay, fields=fields, state=state["clock"])
-    accepted = windows.assign(marked, fields.time).where(~_passed(windows.end + patience.lateness))
+    # A row that its last window refuses stays a group of its own, so that one pass feeds both outputs.
+    is_lost = _passed(shifted(windows.last_end(fields.time), patience.lateness))
+    assigned = windows.assign(marked.withColumn("_lost", F.when(is_lost, F.col(fields.order))), fields.time)
+    is_last = F.col(START) == floor_to(F.col(fields.time), windows.step)
+    assigned = assigned.where(is_last | ~_passed(shifted(windows.end, patience.lateness))) if windows.slide else assigned
+    carried = {name: f"_lost_{name}" for name in rows.columns if name not in fields.keys}
+    unchanged = {held: highest(F.when(F.col("_lost").isNotNull(), F.col(name))) for name, held in carried.items()}
+    merged = merge_windows(assigned, {**summary.measures, **unchanged}, fields.keys, state["open"], ["_lost"])
+    accepted, lost = divide(state.reuse(merged), F.col("_lost").isNull())
     results = publish_windows(accepted, windows, summary, reached, patience.lateness, fields.keys, state["open"])
-    return Windowed(results, marked.where(_passed(windows.last_end(fields.time) + patience.lateness)).drop(WATERMARK))
+    return Windowed(results, lost.select([F.col(carried.get(name, name)).alias(name) for name in rows.columns]))
 
 
 def classify_arrivals(
@@ -66,7 +78,8 @@ def classify_arrivals(
 ) -> DataFrame:
     """Each row once per window, with the ``watermark`` it met and its ``status`` in that window."""
     marked = with_watermark(rows, patience.delay, fields=fields, state=state).rows
-    status = F.when(_passed(windows.end + patience.lateness), TOO_LATE).when(_passed(windows.end), LATE_UPDATE)
+    expiry = shifted(windows.end, patience.lateness)
+    status = F.when(_passed(expiry), TOO_LATE).when(_passed(windows.end), LATE_UPDATE)
     return windows.assign(marked, fields.time).withColumn("status", status.otherwise(ON_TIME))
 
 
@@ -83,8 +96,8 @@ def window_firings(
         [*group, "status", "_correction"],
         {**summary.measures, fields.order: highest(fields.order)},
     )
-    numbering = {"firing_no": count()}
-    blocks = find_blocks(counted.where(is_late), group, fields.by_arrival)
+    firings, numbering = materialize(firings), {"firing_no": count()}
+    blocks = find_blocks(firings.where(is_late), group, fields.by_arrival)
     so_far = scan_blocks(blocks.assign(with_partials(firings, numbering)), blocks, {**summary.measures, **numbering})
     return so_far.select(*group, "firing_no", F.col("status").alias("kind"), *summary.results)
 
@@ -94,7 +107,7 @@ def lateness_profile(
 ) -> DataFrame:
     """How many rows would have each status, for every pair of delay and lateness, counted in a single pass."""
     marked = with_watermark(rows, 0, fields=fields).rows
-    overdue = marked.select((F.col(WATERMARK) - windows.last_end(fields.time)).alias("by"))
+    overdue = marked.select(elapsed(windows.last_end(fields.time), F.col(WATERMARK)).alias("by"))
 
     def outcome(delay: int, lateness: int) -> Column:
         late, lost = F.count_if(F.col("by") >= delay), F.count_if(F.col("by") >= delay + lateness)
@@ -125,4 +138,4 @@ def minimum_repairs(
 
 
 def _passed(instant: Column) -> Column:
-    return F.col(WATERMARK).isNotNull() & (F.col(WATERMARK) >= instant)
+    return has_reached(F.col(WATERMARK), instant)

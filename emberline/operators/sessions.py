@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.functions.clocks import FIRST_INSTANT, has_reached, shifted, shifted_within_limits
 from emberline.model import HIGH_TEMPERATURE, SENSOR, Fields
 from emberline.operators.changelog import IS_ADD
 from emberline.operators.lateness import Patience, Windowed
@@ -20,14 +21,14 @@ from emberline.plans.segments import fill_from_earlier_blocks, segments
 from emberline.plans.state import NO_STATE, State
 
 # A session carried over from earlier micro-batches arrives before every row of this one.
-_BEFORE_ALL_ARRIVALS = -(2**63)
+_BEFORE_ALL_ARRIVALS = FIRST_INSTANT
 
 
 def sessions(rows: DataFrame, gap: int, summary: Summary, *, fields: Fields = SENSOR) -> DataFrame:
     """The sessions of a table. Rows at most ``gap`` apart share one, and it ends ``gap`` after its last row."""
     time = F.col(fields.time)
-    measures = {START: lowest(time), END: highest(time + gap), **summary.measures}
-    begins = time > before("_time") + gap
+    measures = {START: lowest(time), END: highest(shifted_within_limits(time, gap)), **summary.measures}
+    begins = time > shifted_within_limits(before("_time"), gap)
     found = segments(rows, fields.keys, fields.by_time, {"_time": highest(time)}, begins, measures)
     return found.select(*fields.keys, START, END, *summary.results)
 
@@ -83,8 +84,8 @@ def watermarked_sessions(
     group = [*fields.keys, END]
     joined = with_partials(stragglers.where("_joins"), measures)
     merged = merge_partials(founders.unionByName(joined, allowMissingColumns=True), group, measures)
-    is_due = F.lit(state.closing) | F.col("_published") | (F.col(END) <= reached)
-    alive = merged.where(F.col(END) + patience.lateness > reached)
+    is_due = F.lit(state.closing) | F.col("_published") | has_reached(reached, F.col(END))
+    alive = merged.where(~has_reached(reached, shifted(END, patience.lateness)))
     state["open"].keep(alive.withColumns({"_published": is_due, "_changed": ~is_due}))
 
     added = merged.where(is_due & F.col("_changed")).select(*fields.keys, START, END, *summary.results)
@@ -101,13 +102,13 @@ def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields, carried
     A founder is placed at its end, and reaches back to the earliest end that it can still merge with. A straggler is
     placed at the expiry frontier, as the only session it can join is the first one that ends beyond it.
     """
-    time, expired_to = F.col(fields.time), F.col(WATERMARK) - lateness
-    founder = expired_to.isNull() | (time + gap > expired_to)
+    time, expired_to = F.col(fields.time), shifted(WATERMARK, -lateness)
+    founder = ~has_reached(expired_to, shifted(time, gap))
     members = marked.withColumns(
         {
             "_founder": founder,
-            "_place": F.greatest(time + gap, expired_to),
-            "_reach": F.when(founder, F.greatest(time, expired_to + 1)),
+            "_place": F.greatest(shifted_within_limits(time, gap), expired_to),
+            "_reach": F.when(founder, F.greatest(time, shifted(expired_to, 1))),
         }
     ).drop(WATERMARK)
     if carried is None:

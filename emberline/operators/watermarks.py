@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.clocks import FIRST_INSTANT, elapsed, has_reached, shifted
 from emberline.model import SENSOR, Fields
 from emberline.plans.measures import before, highest
 from emberline.plans.running import running
@@ -48,9 +49,9 @@ def with_watermark(rows: DataFrame, delay: int, *, fields: Fields = SENSOR, stat
     else:
         traced = running(rows, (), fields.by_arrival, {"_time": highest(time)})
         marked, newest = traced.select(*rows.columns, before("_time").alias("_highest")), _maximum(rows, time)
-    watermark = F.greatest("_highest", _long(earlier)) - delay
+    watermark = shifted(F.greatest("_highest", _long(earlier)), -delay)
     clock = _advance_clock(state, newest)
-    reached = None if clock is None else clock - delay
+    reached = None if clock is None or clock - delay < FIRST_INSTANT else clock - delay
     return Watermarked(marked.withColumn(WATERMARK, watermark).drop("_highest"), reached)
 
 
@@ -74,8 +75,8 @@ def release_in_event_time(
     Rows with one due time are therefore released together, and never before rows with an earlier one.
     """
     marked, reached = with_watermark(rows, delay, fields=fields, state=state["clock"])
-    in_time = marked.where(F.col(WATERMARK).isNull() | (F.col(WATERMARK) < due)).drop(WATERMARK)
-    return hold_until_due(in_time, F.lit(state.closing) | (due <= reached), state["waiting"])
+    in_time = marked.where(~has_reached(F.col(WATERMARK), due)).drop(WATERMARK)
+    return hold_until_due(in_time, F.lit(state.closing) | has_reached(reached, due), state["waiting"])
 
 
 def watermark_trace(
@@ -83,7 +84,7 @@ def watermark_trace(
 ) -> DataFrame:
     """Each reading with the watermark it met, and by how much it was ``behind`` that watermark."""
     marked = with_watermark(readings, delay, fields=fields, state=state).rows
-    behind = F.greatest(F.col(WATERMARK) - F.col(fields.time), F.lit(0))
+    behind = F.greatest(elapsed(F.col(fields.time), F.col(WATERMARK)), F.lit(0))
     return marked.select(fields.order, *fields.keys, fields.time, WATERMARK, behind.alias("behind"))
 
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.clocks import LAST_INSTANT, has_reached, shifted
 from emberline.functions.numbers import floor_divide, floor_to
 from emberline.model import SENSOR, Fields
 from emberline.operators.routing import merge_streams
@@ -18,7 +19,8 @@ from emberline.plans.state import NO_STATE, State, followed_by
 START, END = "start_s", "end_s"
 
 WINDOW_MEANS_SQL = """
-SELECT id, epoch_s - pmod(epoch_s, :size) + :size AS end_s, count(*) AS cnt, avg(temperature) AS avg_temperature
+SELECT id, coalesce(try_add(epoch_s, :size - pmod(epoch_s, :size)), :last_instant) AS end_s,
+       count(*) AS cnt, avg(temperature) AS avg_temperature
 FROM {readings}
 GROUP BY ALL
 """
@@ -29,6 +31,8 @@ class TimeWindows:
     """Half-open windows of ``size`` that start at every multiple of ``slide``; without a slide they tumble.
 
     They work on the integer clock directly, because a faulty sensor can report times that no timestamp can hold.
+    Of the windows that begin before the first 64-bit instant, the latest is said to start there and the others are
+    left out.
     """
 
     size: int
@@ -45,21 +49,26 @@ class TimeWindows:
 
     @property
     def end(self) -> Column:
-        """The end of the window that a row was assigned to."""
-        return F.col(START) + self.size
+        """The end of the window that a row was assigned to; null if that is beyond every clock."""
+        return self.last_end(START)
+
+    @property
+    def reported_end(self) -> Column:
+        """:attr:`end` as a result column, which stops at the last instant."""
+        return F.coalesce(self.end, F.lit(LAST_INSTANT)).alias(END)
 
     def last_end(self, time: str) -> Column:
-        """The end of the latest window that holds ``time``."""
-        return floor_to(F.col(time), self.step) + self.size
+        """The end of the latest window that holds ``time``; null if that is beyond every clock."""
+        return shifted(time, self.size - F.pmod(time, F.lit(self.step)))
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every window that holds it, with the window's start in ``start_s``."""
-        latest = floor_to(F.col(time), self.step)
         if self.step == self.size:
-            return rows.withColumn(START, latest)
+            return rows.withColumn(START, floor_to(F.col(time), self.step))
         offsets = F.sequence(F.lit(0), F.lit(self.size - 1), F.lit(self.step))
-        assigned = rows.withColumn("_back", F.explode(offsets)).withColumn(START, latest - F.col("_back"))
-        return assigned.where(F.col(time) - F.col(START) < self.size).drop("_back")
+        back = F.col("_back")
+        holding = rows.withColumn("_back", F.explode(offsets)).where(back + F.pmod(time, F.lit(self.step)) < self.size)
+        return holding.withColumn(START, floor_to(shifted(time, -back), self.step)).dropna(subset=START).drop("_back")
 
 
 @dataclass(frozen=True)
@@ -108,11 +117,21 @@ def summarize_windows(rows: DataFrame, windows: TimeWindows, summary: Summary, *
 
 def window_means_by_sql(readings: DataFrame, size: int) -> DataFrame:
     """Count and mean of sensor readings per tumbling window, written in SQL; a window is named by its end."""
-    return readings.sparkSession.sql(WINDOW_MEANS_SQL, args={"size": size}, readings=readings)
+    arguments = {"size": size, "last_instant": LAST_INSTANT}
+    return readings.sparkSession.sql(WINDOW_MEANS_SQL, args=arguments, readings=readings)
+
+
+def merge_windows(
+    assigned: DataFrame, measures: Measures, keys: Sequence[str], state: State, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row of partials for each window that has new rows or is remembered, for :func:`publish_windows`."""
+    group, measures = [*keys, START, *apart_by], {**measures, "_unpublished": highest(F.lit(True))}
+    partials = state.with_recalled(with_partials(assigned, measures).select(*group, *measures))
+    return merge_partials(partials, group, measures)
 
 
 def publish_windows(
-    assigned: DataFrame,
+    merged: DataFrame,
     windows: TimeWindows,
     summary: Summary,
     reached: int | None,
@@ -120,17 +139,14 @@ def publish_windows(
     keys: Sequence[str],
     state: State,
 ) -> DataFrame:
-    """Merge rows into their windows, and return those that have ended by ``reached`` and have unpublished rows.
+    """The windows that have ended by ``reached`` and have unpublished rows.
 
     A window is remembered, as one row of partials, until ``lateness`` after its end.
     """
-    group = [*keys, START]
-    measures = {**summary.measures, "_unpublished": highest(F.lit(True))}
-    partials = state.with_recalled(with_partials(assigned, measures).select(*group, *measures))
-    merged = merge_partials(partials, group, measures)
-    has_ended = F.lit(state.closing) | (windows.end <= reached)
-    state.keep(merged.where(windows.end + lateness > reached).withColumn("_unpublished", ~has_ended))
-    return merged.where(has_ended & F.col("_unpublished")).select(*group, *summary.results)
+    has_ended = F.lit(state.closing) | has_reached(reached, windows.end)
+    alive = merged.where(~has_reached(reached, shifted(windows.end, lateness)))
+    state.keep(alive.select(*keys, START, *summary.measures, (~has_ended).alias("_unpublished")))
+    return merged.where(has_ended & F.col("_unpublished")).select(*keys, START, *summary.results)
 
 
 def clock_windows(
@@ -148,7 +164,8 @@ def clock_windows(
     """
     timed = rows.withColumn("_clock", F.unix_seconds(clock))
     reached = clock_reached(timed, "_clock", state["clock"])
-    return publish_windows(windows.assign(timed, "_clock"), windows, summary, reached, 0, fields.keys, state["open"])
+    merged = merge_windows(windows.assign(timed, "_clock"), summary.measures, fields.keys, state["open"])
+    return publish_windows(merged, windows, summary, reached, 0, fields.keys, state["open"])
 
 
 def count_windows(
