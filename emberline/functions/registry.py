@@ -15,6 +15,16 @@ from emberline.functions.text import literal_pattern
 # The id hash: multiplier per code unit, default factor, and the offset added at the end.
 _HASH_BASE, HASH_FACTOR, _HASH_OFFSET = 31, 23, -10_000
 
+# Four hexadecimal digits are one UTF-16 code unit.
+TEXT_HASH_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS INT
+RETURN aggregate(
+  regexp_extract_all(hex(encode(text, 'UTF-16BE')), '....', 0),
+  0L,
+  (code, unit) -> (code * {base} + bigint(conv(unit, 16, 10))) & 4294967295,
+  code -> int(((code * {factor} + {offset} + 2147483648) & 4294967295) - 2147483648))
+"""
+
 # The tokens are cut off after the last non-empty one. No lambda is used, as Spark generates no code for those.
 WORD_SPLIT_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING)
@@ -82,8 +92,10 @@ def text_hash(text: str, factor: int = HASH_FACTOR) -> int:
 
 
 def register_text_hash(spark: SparkSession, name: str, factor: int = HASH_FACTOR) -> Callable[..., Column]:
-    """Register :func:`text_hash` with its factor fixed."""
-    return register_scalar_function(spark, name, partial(text_hash, factor=factor), "int")
+    """Register :func:`text_hash` with its factor fixed. It is written in SQL, so it runs without Python."""
+    numbers = {"base": _HASH_BASE, "factor": (factor + 2**31) % 2**32 - 2**31, "offset": _HASH_OFFSET}
+    spark.sql(TEXT_HASH_FUNCTION_SQL.format(name=quote_name(name), **numbers))
+    return partial(F.call_function, quote_name(name))
 
 
 def register_word_split(spark: SparkSession, name: str, separator: str) -> None:

@@ -2,7 +2,8 @@
 
 The user's functions are plain Python, called inside Arrow batches. They must be deterministic, because a lost task is
 run again. Each keyed kind has an optional way to combine stretches of rows; with it, heavy keys are split across
-tasks, and without it a key is streamed through one task.
+tasks, and without it a key is streamed through one task. A reducer or aggregate that built-in expressions can compute
+too may say how, as its ``native`` form, and then no Python runs at all.
 """
 
 import copy
@@ -15,14 +16,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from emberline.model import SENSOR, Fields
-from emberline.operators.changelog import IS_ADD
+from emberline.operators.changelog import IS_ADD, as_changes
 from emberline.plans.fold import Fold, Rows, fold, row_tuples
+from emberline.plans.measures import Measures, before, count, merge_partials, with_partials
+from emberline.plans.running import running
 from emberline.plans.state import NO_STATE, State
 
 
@@ -89,6 +92,19 @@ def apply_rule(rows: DataFrame, rule: Fold, *, fields: Fields = SENSOR, state: S
     return fold(rows, fields.keys, fields.by_arrival, rule, state=state)
 
 
+@dataclass(frozen=True)
+class NativeForm:
+    """The same logic as mergeable measures.
+
+    ``measures(value)`` takes an aggregate's value, or a reducer's record as a struct. ``result(measure)`` takes a
+    function that gives a merged measure by name. It returns an aggregate's value, an array of structs for a table
+    aggregate, or a struct for a reducer.
+    """
+
+    measures: Callable[[Column], Measures]
+    result: Callable[[Callable[[str], Column]], Column]
+
+
 @dataclass(frozen=True)
 class Reducer:
     """``reduce(held, new)`` combines two records, named tuples of ``columns``, into a tuple of the same shape.
@@ -99,10 +115,15 @@ class Reducer:
     reduce: Callable[[Any, Any], tuple]
     columns: tuple[str, ...]
     regroupable: bool = False
+    native: NativeForm | None = None
 
 
 def rolling_reduce(rows: DataFrame, reducer: Reducer, *, fields: Fields = SENSOR, state: State = NO_STATE) -> DataFrame:
     """The key's reduced record after each row. A key's first row passes unchanged."""
+    if reducer.native:
+        measures = reducer.native.measures(F.struct(*reducer.columns))
+        traced = running(rows, fields.keys, fields.by_arrival, measures, state=state)
+        return traced.withColumn("_held", reducer.native.result(F.col)).select(fields.order, *fields.keys, "_held.*")
     emits = rows.select(fields.order, *reducer.columns).schema.toNullable().toDDL()
     reduced = apply_rule(rows, _Reduction(reducer, fields.order, emits), fields=fields, state=state)
     return reduced.select(fields.order, *fields.keys, *reducer.columns)
@@ -121,6 +142,11 @@ class Aggregate:
     result: Callable[[Any], Any]
     emits: str
     merge: Callable[[Any, Any], Any] | None = None
+    native: NativeForm | None = None
+
+    def native_rows(self, measure: Callable[[str], Column]) -> Column:
+        """The result of the native form as an array of rows of ``emits``."""
+        return F.array(F.struct(self.native.result(measure))).cast(ArrayType(StructType.fromDDL(self.emits)))
 
     def result_rows(self, accumulator: Any) -> Sequence[tuple]:
         """The result for ``accumulator`` as rows of ``emits``."""
@@ -133,11 +159,20 @@ class TableAggregate(Aggregate):
     def result_rows(self, accumulator: Any) -> Sequence[tuple]:
         return tuple(self.result(accumulator))
 
+    def native_rows(self, measure: Callable[[str], Column]) -> Column:
+        return self.native.result(measure).cast(ArrayType(StructType.fromDDL(self.emits)))
+
 
 def aggregate_changelog(
     rows: DataFrame, aggregate: Aggregate, *, fields: Fields = SENSOR, state: State = NO_STATE
 ) -> DataFrame:
     """After each row, withdraw all of its key's result rows and add the new ones, even if they are the same."""
+    if aggregate.native:
+        measures = {**aggregate.native.measures(F.col(fields.value)), "_rows": count()}
+        traced = running(rows, fields.keys, fields.by_arrival, measures, state=state)
+        old = F.when(F.col("_rows") > 1, aggregate.native_rows(before))
+        changes = as_changes(traced, old, aggregate.native_rows(F.col), "_result", fields)
+        return changes.select(fields.order, IS_ADD, *fields.keys, F.inline("_result"))
     versions = apply_rule(rows, _ResultVersions(aggregate, fields), fields=fields, state=state)
     both = F.stack(F.lit(2), F.lit(True), "_added_by", "_is_added", F.lit(False), "_withdrawn_by", "_is_withdrawn")
     changes = versions.select("*", both.alias(IS_ADD, fields.order, "_happens")).where("_happens")
@@ -145,7 +180,11 @@ def aggregate_changelog(
 
 
 def aggregate_by_key(rows: DataFrame, aggregate: Aggregate, *, fields: Fields = SENSOR) -> DataFrame:
-    """Each key's final result rows over a table."""
+    """Each key's final result rows over a table. A native form is combined before the shuffle."""
+    if aggregate.native:
+        measures = aggregate.native.measures(F.col(fields.value))
+        merged = merge_partials(with_partials(rows, measures), fields.keys, measures, fields.by_arrival)
+        return merged.select(*fields.keys, F.inline(aggregate.native_rows(F.col)))
     return apply_rule(rows, _FinalResult(aggregate, fields), fields=fields)
 
 

@@ -3,11 +3,17 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
-from emberline.operators.custom import Aggregate, Mapper, Reducer, Rule, TableAggregate
+from emberline.functions.clocks import LAST_INSTANT, shifted_within_limits
+from emberline.operators.custom import Aggregate, Mapper, NativeForm, Reducer, Rule, TableAggregate
+from emberline.plans.measures import ExactSum, count, largest, latest, lowest
 
 # The mean adds values as integers with this many binary places, so that the order of addition cannot matter.
 _FRACTION_BITS = 80
+_SUM = ExactSum("_sum")
+# The deadband compares each reading with this many later ones at once, and searches further only where it must.
+_LOOK_AHEAD = 16
 
 
 class TemperatureLabel(Mapper):
@@ -24,11 +30,24 @@ class TemperatureLabel(Mapper):
 
 
 def _lowest_with_next_time(held, new):
-    return new.epoch_s + 1, min(held.temperature, new.temperature)
+    return min(new.epoch_s + 1, LAST_INSTANT), min(held.temperature, new.temperature)
+
+
+def _lowest_with_next_time_natively(measure):
+    time = shifted_within_limits(measure("_time"), (measure("_rows") > 1).cast("int"))
+    return F.struct(time.alias("epoch_s"), measure("_low").alias("temperature"))
 
 
 # Regrouping changes only the held time, which the next step never reads.
-LOWEST_WITH_NEXT_TIME = Reducer(_lowest_with_next_time, ("epoch_s", "temperature"), regroupable=True)
+LOWEST_WITH_NEXT_TIME = Reducer(
+    _lowest_with_next_time,
+    ("epoch_s", "temperature"),
+    regroupable=True,
+    native=NativeForm(
+        lambda record: {"_rows": count(), "_time": latest(record["epoch_s"]), "_low": lowest(record["temperature"])},
+        _lowest_with_next_time_natively,
+    ),
+)
 
 
 def _add_to_mean(accumulator, value):
@@ -42,6 +61,9 @@ MEAN_TEMPERATURE = Aggregate(
     merge=lambda earlier, later: (earlier[0] + later[0], earlier[1] + later[1]),
     result=lambda accumulator: accumulator[0] / (accumulator[1] << _FRACTION_BITS),
     emits="avg_temperature DOUBLE",
+    native=NativeForm(
+        lambda value: {"_rows": count(), **_SUM.measures(value)}, lambda measure: _SUM.value(measure) / measure("_rows")
+    ),
 )
 
 
@@ -54,13 +76,19 @@ def highest_temperatures(size: int = 2) -> TableAggregate:
     def update(best, value):
         return best if len(best) == size and value <= best[-1] else merge(best, (value,))
 
-    return TableAggregate((), update, lambda best: enumerate(best, 1), "rank_no INT, temp DOUBLE", merge)
+    def ranked(measure):
+        places = F.array(*(F.struct(F.lit(place + 1), F.get(measure("_best"), place)) for place in range(size)))
+        return F.slice(places, 1, F.array_size(measure("_best")))
+
+    native = NativeForm(lambda value: {"_best": largest(value, size)}, ranked)
+    return TableAggregate((), update, lambda best: enumerate(best, 1), "rank_no INT, temp DOUBLE", merge, native)
 
 
 class Deadband(Rule):
     """Passes a sensor's first reading, then only those more than ``band`` away from the last one passed.
 
-    The state is the last temperature passed, the *anchor*, and the number of readings held back since.
+    The state is the last temperature passed, the *anchor*, and the number of readings held back since. ``step``
+    states the rule for one reading; :meth:`run` does the same on arrays.
     """
 
     splittable = True
@@ -75,6 +103,23 @@ class Deadband(Rule):
         super().__init__(step, ("seq", "temperature"), "seq BIGINT, temperature DOUBLE, held_back BIGINT")
         self.band = band
 
+    def run(self, state, rows):
+        values = rows["temperature"]
+        anchor, held_back = state or (np.inf, 0)
+        # Place 0 is the anchor. Padding with the last value cannot make a reading pass that would not.
+        series = np.concatenate([[anchor], values, np.full(_LOOK_AHEAD, values[-1])])
+        places = np.arange(len(values) + 1)
+        is_outside = np.abs(series[places[:, None] + np.arange(1, _LOOK_AHEAD + 1)] - series[places, None]) > self.band
+        hops = np.where(is_outside.any(axis=1), is_outside.argmax(axis=1) + 1 + places, 0).tolist()
+        passed = [0]
+        while following := hops[passed[-1]] or self._next_to_pass(series, passed[-1]):
+            passed.append(following)
+        if len(passed) == 1:
+            return (anchor, held_back + len(values)), ()
+        chosen, gaps = np.array(passed[1:]) - 1, np.diff(passed) - 1
+        gaps[0] += held_back
+        return (float(values[chosen[-1]]), len(values) - passed[-1]), (rows["seq"][chosen], values[chosen], gaps)
+
     def summarize(self, rows):
         """The block's length and, for each reading that could be its first to pass, the state it would end in.
 

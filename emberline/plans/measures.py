@@ -127,6 +127,33 @@ def total(value: Column | str) -> Scalar:
     return Scalar(_column(value), F.sum)
 
 
+@dataclass(frozen=True)
+class ExactSum:
+    """A sum of doubles that does not depend on the order of addition, so that a withdrawal can repeat it exactly.
+
+    Each value is cut into a whole number and two integers of 24 binary places, which are added separately and without
+    rounding. That holds while the whole numbers stay below 2^53 in total; beyond it, the last digit may vary.
+    """
+
+    name: str
+
+    @property
+    def parts(self) -> tuple[str, str, str]:
+        """The names of the three measures."""
+        return f"{self.name}_whole", f"{self.name}_high", f"{self.name}_low"
+
+    def measures(self, value: Column) -> Measures:
+        """The three measures for a finite ``value``."""
+        scaled = (value - F.rint(value)) * 2.0**24
+        fractions = F.rint(scaled).cast("long"), F.rint((scaled - F.rint(scaled)) * 2.0**24).cast("long")
+        return dict(zip(self.parts, map(total, (F.rint(value), *fractions))))
+
+    def value(self, measure: Callable[[str], Column] = F.col) -> Column:
+        """The sum, from a function that gives each merged measure by name."""
+        whole, high, low = map(measure, self.parts)
+        return whole + (high + low * 2.0**-24) * 2.0**-24
+
+
 def lowest(value: Column | str) -> Scalar:
     """The lowest non-null value."""
     return Scalar(_column(value), F.min)
