@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import floor_divide
 from emberline.jobs.common import run_operator, transform_records, write_together
+from emberline.model import MAX_CLOCK_LEAD
 from emberline.operators.latest import first_occurrences
 from emberline.operators.numbering import number_file_lines, number_lines
-from emberline.operators.parsing import IS_GOOD, bad_records, good_records, parse_lines, payload_text, valid_readings
+from emberline.operators.parsing import (
+    IS_GOOD,
+    bad_records,
+    full_readings,
+    good_records,
+    parse_lines,
+    payload_text,
+    refuse_future,
+    valid_readings,
+)
 from emberline.operators.routing import merge_streams
 from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import read_lines, stream_file_lines
@@ -43,6 +53,16 @@ def ingest_socket(spark: SparkSession, host: str, port: int, output: Sink, *, ru
     return land_lines(socket_lines(spark, host, port), output, run=run)
 
 
+def parse_readings(
+    lines: DataFrame, output: Sink, rejects: Sink, *, run: Run, max_lead: int | None = MAX_CLOCK_LEAD
+) -> Job:
+    """Turn landed lines into full readings for the window, alert and trace jobs to follow.
+
+    Bad lines are set aside, and so are those stamped more than ``max_lead`` seconds after their arrival.
+    """
+    return transform_records(refuse_future(parse_lines(lines), max_lead), full_readings, output, rejects, run)
+
+
 def merge_sources(
     lines: DataFrame,
     messages: DataFrame,

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.records import mean_label
-from emberline.jobs.common import run_operator
-from emberline.model import HIGH_TEMPERATURE
+from emberline.jobs.common import run_operator, start_screened_stateful
+from emberline.model import ARRIVAL_CLOCK, HIGH_TEMPERATURE
 from emberline.operators import changelog, custom, recipes, rolling, timed
 from emberline.operators.latest import latest_by_subkey
-from emberline.operators.parsing import valid_readings
+from emberline.operators.parsing import parse_lines, valid_readings
+from emberline.operators.routing import with_arrival_clock
 from emberline.plans.fold import Fold
 from emberline.plans.state import State
-from emberline.sinks.base import Sink
+from emberline.sinks.base import Batch, Sink
 from emberline.streaming.runner import Job, Run, start_updates
 
 
@@ -55,6 +56,18 @@ def apply_timed_rule(readings: DataFrame, output: Sink, *, run: Run, rule: timed
     return run_operator(valid_readings(readings), timed.apply_timed_rule, output, run=run, rule=rule, delay=delay)
 
 
+def apply_clocked_rule(
+    lines: DataFrame, output: Sink, rejects: Sink, *, run: Run, rule: timed.TimedRule = recipes.DIGESTS_OF_TEN
+) -> Job:
+    """Run a rule with timers on the arrival clock over raw lines; by default, a digest per ten readings or five seconds."""
+
+    def apply(readings: DataFrame, batch: Batch, state: State) -> None:
+        output.write(timed.apply_clocked_rule(readings, rule, fields=ARRIVAL_CLOCK, state=state), batch)
+
+    parsed = with_arrival_clock(parse_lines(lines))
+    return start_screened_stateful(parsed, rejects, apply, run, order=ARRIVAL_CLOCK.by_time)
+
+
 def apply_reducer(
     readings: DataFrame, output: Sink, *, run: Run, reducer: custom.Reducer = recipes.LOWEST_WITH_NEXT_TIME
 ) -> Job:

@@ -1,23 +1,31 @@
 """Windowed jobs. Results wait for the watermark, so call :meth:`Job.finish` when the input has ended for good."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.clocks import shifted
 from emberline.functions.records import mean_label
-from emberline.jobs.common import write_together
+from emberline.jobs.common import start_screened_stateful, write_together
+from emberline.model import MAX_CLOCK_LEAD
+from emberline.operators.custom import Aggregate, Reducer
 from emberline.operators.lateness import Patience, minimum_repairs, watermarked_windows
-from emberline.operators.parsing import valid_readings
+from emberline.operators.parsing import full_readings, parse_lines, refuse_future, valid_readings
+from emberline.operators.recipes import MOST_FREQUENT_TEMPERATURE
 from emberline.operators.reports import active_sensors
 from emberline.operators.rolling import moving_average
+from emberline.operators.session_changes import session_mean_changes
 from emberline.operators.sessions import watermarked_sessions
 from emberline.operators.watermarks import release_in_event_time
+from emberline.operators.windowed_logic import user_summary
 from emberline.operators.windows import (
     START,
     TimeWindows,
     clock_windows,
     count_and_mean,
     count_windows,
+    counted,
     minimum_and_last_time,
     window_means_by_sql,
 )
@@ -69,6 +77,98 @@ def keep_session_means(
     return start_stateful(valid_readings(readings).drop("arrived_at"), publish, run, holds_rows=True)
 
 
+def keep_session_means_from_lines(
+    lines: DataFrame,
+    output: Sink,
+    parsed: Sink,
+    too_late: Sink,
+    rejects: Sink,
+    *,
+    run: Run,
+    gap: int = 1,
+    delay: int = 1,
+    lateness: int = 60,
+    max_lead: int | None = MAX_CLOCK_LEAD,
+) -> Job:
+    """Keep each sensor's mean per session from raw lines, and write the ``parsed`` readings for other jobs to follow.
+
+    Bad lines are set aside, and so are those stamped more than ``max_lead`` seconds after their arrival. The output is
+    a changelog keyed by ``id`` and ``end_s``.
+    """
+    patience = Patience(delay, lateness)
+
+    def publish(good: DataFrame, batch: Batch, state: State) -> None:
+        readings = full_readings(good)
+        windowed = watermarked_sessions(readings, gap, count_and_mean(), patience, state=state)
+        write_together(batch, (output, windowed.results), (parsed, readings), (too_late, windowed.too_late))
+
+    return start_screened_stateful(refuse_future(parse_lines(lines), max_lead), rejects, publish, run, holds_rows=True)
+
+
+def publish_session_changes(
+    readings: DataFrame, output: Sink, too_late: Sink, *, run: Run, gap: int = 1, delay: int = 1, lateness: int = 60
+) -> Job:
+    """Append every addition and withdrawal of a session's mean as late readings merge sessions; none is revised."""
+    patience = Patience(delay, lateness)
+
+    def publish(rows: DataFrame, batch: Batch, state: State) -> None:
+        windowed = session_mean_changes(rows, gap, patience, state=state)
+        write_together(batch, (output, windowed.results), (too_late, windowed.too_late))
+
+    return start_stateful(valid_readings(readings).drop("arrived_at"), publish, run, holds_rows=True)
+
+
+def keep_window_aggregate(
+    readings: DataFrame,
+    output: Sink,
+    too_late: Sink,
+    *,
+    run: Run,
+    logic: Aggregate | Reducer = MOST_FREQUENT_TEMPERATURE,
+    size: int = 15,
+    slide: int | None = None,
+    delay: int = 3,
+    lateness: int = 60,
+) -> Job:
+    """Keep a mergeable aggregate or a reducer per tumbling or sliding window; by default the most frequent temperature.
+
+    Late readings correct a window and later ones are diverted. The output is keyed by ``id`` and ``start_s``.
+    """
+    windows, patience = TimeWindows(size, slide), Patience(delay, lateness)
+    summary = counted(user_summary(logic, readings.schema))
+    summary = replace(summary, results=[windows.reported_end, *summary.results])
+
+    def publish(rows: DataFrame, batch: Batch, state: State) -> None:
+        windowed = watermarked_windows(rows, windows, summary, patience, state=state)
+        write_together(batch, (output, windowed.results), (too_late, windowed.too_late))
+
+    return start_stateful(valid_readings(readings), publish, run, holds_rows=True)
+
+
+def keep_session_aggregate(
+    readings: DataFrame,
+    output: Sink,
+    too_late: Sink,
+    *,
+    run: Run,
+    logic: Aggregate | Reducer = MOST_FREQUENT_TEMPERATURE,
+    gap: int = 10,
+    delay: int = 3,
+    lateness: int = 60,
+) -> Job:
+    """Keep a mergeable aggregate or a reducer per session; by default the most frequent temperature.
+
+    Late readings merge sessions and later ones are diverted. The output is a changelog keyed by ``id`` and ``end_s``.
+    """
+    summary, patience = counted(user_summary(logic, readings.schema)), Patience(delay, lateness)
+
+    def publish(rows: DataFrame, batch: Batch, state: State) -> None:
+        windowed = watermarked_sessions(rows, gap, summary, patience, state=state)
+        write_together(batch, (output, windowed.results), (too_late, windowed.too_late))
+
+    return start_stateful(valid_readings(readings), publish, run, holds_rows=True)
+
+
 def publish_window_means(
     readings: DataFrame, output: Sink, *, run: Run, size: int = 10, delay: int = 1, by_sql: bool = False
 ) -> Job:

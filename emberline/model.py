@@ -66,3 +66,5 @@ READING_RECORD = "id STRING, epoch_s BIGINT, temperature DOUBLE"
 # Degrees above which a reading is high, and degrees between two consecutive readings that make a jump.
 HIGH_TEMPERATURE = 30.0
 JUMP_DEGREES = 10.0
+# Seconds by which a sensor's clock may run ahead of the receiver's before its line is refused.
+MAX_CLOCK_LEAD = 60

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 from emberline.functions.numbers import is_finite, parse_decimal, parse_integer
 from emberline.functions.text import decode_utf8, trim_blanks
-from emberline.model import READING_RECORD, SENSOR, Fields
+from emberline.model import READING_RECORD, READINGS, SENSOR, Fields
 from emberline.plans.search import with_pinned_column
 
 IS_GOOD = "is_good"
@@ -57,6 +57,21 @@ def parse_csv(
     return _typed(split, [_unquote(F.get(complete, i)) for i in range(len(declared))], declared, text, strict)
 
 
+def refuse_future(parsed: DataFrame, max_lead: int | None) -> DataFrame:
+    """Mark as bad the parsed lines stamped over ``max_lead`` seconds after their arrival; with None, no line.
+
+    A single such line would push the watermark past every honest reading.
+    """
+    if max_lead is None:
+        return parsed
+    return parsed.withColumn(IS_GOOD, F.col(IS_GOOD) & (F.col("epoch_s") <= F.unix_seconds("arrived_at") + max_lead))
+
+
+def full_readings(good: DataFrame) -> DataFrame:
+    """Parsed lines in the shape of the readings table, which every window, alert and trace job takes."""
+    return good.select(StructType.fromDDL(READINGS.schema).names)
+
+
 def payload_text() -> Column:
     """A message's payload as text, for the ``text`` argument of the parsers."""
     return decode_utf8(F.col("payload"))

@@ -1,5 +1,7 @@
 """Ready-made user logic for the extension points in :mod:`emberline.operators.custom`; also models for your own."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.clocks import LAST_INSTANT, shifted_within_limits
 from emberline.operators.custom import Aggregate, Mapper, NativeForm, Reducer, Rule, TableAggregate
+from emberline.operators.timed import TimedRule
 from emberline.plans.measures import ExactSum, count, largest, latest, lowest
 
 # The mean adds values as integers with this many binary places, so that the order of addition cannot matter.
@@ -84,6 +87,71 @@ def highest_temperatures(size: int = 2) -> TableAggregate:
     return TableAggregate((), update, lambda best: enumerate(best, 1), "rank_no INT, temp DOUBLE", merge, native)
 
 
+def _count_in(counts, value, times=1):
+    counts[value] = counts.get(value, 0) + times
+    return counts
+
+
+# A high count shows a stuck sensor. The accumulator has one entry per distinct value; the lowest wins a tie.
+MOST_FREQUENT_TEMPERATURE = TableAggregate(
+    start={},
+    update=_count_in,
+    merge=lambda earlier, later: reduce(lambda counts, entry: _count_in(counts, *entry), later.items(), earlier),
+    result=lambda counts: [min(counts.items(), key=lambda entry: (-entry[1], entry[0]))],
+    emits="mode_temperature DOUBLE, mode_cnt BIGINT",
+)
+
+
+class Digests(TimedRule):
+    """Sums up a sensor's readings after ``size`` of them or ``timeout_ms`` on the arrival clock, whichever is first.
+
+    The state is the open digest: its first reading's ``seq``, its count and its highest temperature.
+    """
+
+    reads = ("seq", "arrived_ms", "temperature")
+    emits = "first_seq BIGINT, reason STRING, closed_ms BIGINT, cnt BIGINT, max_temperature DOUBLE"
+
+    def __init__(self, size: int = 10, timeout_ms: int = 5000):
+        if size < 1 or timeout_ms < 1:
+            raise ValueError("a digest needs a positive size and timeout")
+        self.size = self.forgets_within = size
+        self.timeout_ms = timeout_ms
+
+    def on_row(self, row, context):
+        if context.state is None:
+            context.set_timer(row.arrived_ms + self.timeout_ms)
+        first_seq, held, peak = context.state or (row.seq, 0, row.temperature)
+        context.state = first_seq, held + 1, max(peak, row.temperature)
+        if held + 1 < self.size:
+            return ()
+        context.cancel_timer(context.timers[0])
+        return self._close(context, "count", row.arrived_ms)
+
+    def on_timer(self, instant, context):
+        return self._close(context, "timer", instant)
+
+    def on_many_rows(self, rows):
+        """All digests but the last, which may still be open."""
+        clock = rows["arrived_ms"]
+        next_opener = np.minimum(np.arange(len(clock)) + self.size, clock.searchsorted(clock + self.timeout_ms)).tolist()
+        openers = [0]
+        while next_opener[openers[-1]] < len(clock):
+            openers.append(next_opener[openers[-1]])
+        if len(openers) == 1:
+            return 0, ()
+        firsts, counts = np.array(openers[:-1]), np.diff(openers)
+        is_full = counts == self.size
+        closed = np.where(is_full, clock[firsts + counts - 1], clock[firsts] + self.timeout_ms)
+        peaks = np.maximum.reduceat(rows["temperature"], openers)[:-1]
+        columns = rows["seq"][firsts], np.where(is_full, "count", "timer"), closed, counts, peaks
+        return openers[-1], zip(*(column.tolist() for column in columns))
+
+    @staticmethod
+    def _close(context, reason: str, instant: int) -> list[tuple]:
+        (first_seq, held, peak), context.state = context.state, None
+        return [(first_seq, reason, instant, held, peak)]
+
+
 class Deadband(Rule):
     """Passes a sensor's first reading, then only those more than ``band`` away from the last one passed.
 
@@ -164,3 +232,4 @@ class Deadband(Rule):
 
 TOP_TWO_TEMPERATURES = highest_temperatures(2)
 ONE_DEGREE_DEADBAND = Deadband(1.0)
+DIGESTS_OF_TEN = Digests(10, 5000)

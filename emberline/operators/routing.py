@@ -1,6 +1,6 @@
 """Filtering, tagging, splitting and merging rows, and giving them a time attribute."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import is_above
 from emberline.functions.times import to_timestamp
-from emberline.model import HIGH_TEMPERATURE
+from emberline.model import ARRIVAL_CLOCK, HIGH_TEMPERATURE
 
 TAGS = "tags"
 
@@ -41,6 +41,12 @@ def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
     return tagged.where(F.arrays_overlap(TAGS, F.lit(list(tags)))).drop(TAGS)
 
 
+def unite_selections(tagged: DataFrame, selections: Mapping[str, Sequence[str]], name: str) -> DataFrame:
+    """The union of several named :func:`select_tags`, with each row's selection in ``name``, from a single pass."""
+    met = [F.when(F.arrays_overlap(TAGS, F.lit(list(tags))), label) for label, tags in selections.items()]
+    return tagged.withColumn(name, F.explode(F.array(*met))).dropna(subset=name).drop(TAGS)
+
+
 def tag_high_low(readings: DataFrame, threshold: float = HIGH_TEMPERATURE) -> DataFrame:
     """Tag each row ``high`` or ``low``; the threshold itself, null and NaN are low."""
     high = is_above(F.col("temperature"), threshold)
@@ -72,6 +78,11 @@ def with_event_time(rows: DataFrame, epoch: str, unit: str, name: str = "ts") ->
     return rows.withColumn(name, to_timestamp(F.col(epoch), unit))
 
 
+def with_arrival_clock(rows: DataFrame) -> DataFrame:
+    """Add ``arrived_at`` as the integer clock of :data:`emberline.model.ARRIVAL_CLOCK`."""
+    return rows.withColumn(ARRIVAL_CLOCK.time, F.unix_millis("arrived_at"))
+
+
 def with_processing_time(rows: DataFrame, name: str = "pt") -> DataFrame:
     """Add the time of processing, and its epoch second as text. A micro-batch has one time, also when it is redone."""
     stamped = rows.withColumn(name, F.current_timestamp())

@@ -11,11 +11,22 @@ from emberline.functions.clocks import FIRST_INSTANT, has_reached, shifted, shif
 from emberline.model import HIGH_TEMPERATURE, SENSOR, Fields
 from emberline.operators.changelog import IS_ADD
 from emberline.operators.lateness import Patience, Windowed
+from emberline.operators.routing import divide
 from emberline.operators.watermarks import WATERMARK, with_watermark
 from emberline.operators.windows import END, START, Summary
 from emberline.plans.blocks import find_blocks
 from emberline.plans.fold import Fold, fold
-from emberline.plans.measures import Measures, before, count, highest, latest, lowest, merge_partials, with_partials
+from emberline.plans.measures import (
+    Measures,
+    Scalar,
+    before,
+    count,
+    highest,
+    latest,
+    lowest,
+    merge_partials,
+    with_partials,
+)
 from emberline.plans.running import scan_blocks
 from emberline.plans.segments import fill_from_earlier_blocks, segments
 from emberline.plans.state import NO_STATE, State
@@ -58,10 +69,6 @@ def watermarked_sessions(
 
     The results are a changelog keyed by the keys and ``end_s``: a published session that is absorbed by one with a
     later end is withdrawn. A table gives only additions, its final sessions.
-
-    A row whose own span has not expired on arrival is a *founder*: it always counts, and the founders alone decide
-    where sessions end. Any other row is a *straggler*, which counts only if it reaches the start of a session that is
-    still alive. Only that last question depends on arrival order, so only stragglers need a fold.
     """
     carried = state["open"].recall()
     if state.closing and carried is not None and rows.isEmpty():
@@ -69,31 +76,54 @@ def watermarked_sessions(
         return Windowed(unpublished.withColumn(IS_ADD, F.lit(True)), rows)
 
     marked, reached = with_watermark(rows, patience.delay, fields=fields, state=state["clock"])
-    time = F.col(fields.time)
     measures = {
-        START: lowest(time),
+        START: lowest(fields.time),
         "_published": highest(F.lit(False)),
         "_changed": highest(F.lit(True)),
         **summary.measures,
     }
-    members = _members(with_partials(marked, measures), gap, patience.lateness, fields, carried)
-    members = _label_sessions(members, rows.columns, measures, fields, state)
-    founders = members.where("_founder")
-    stragglers = _judge_stragglers(members, rows.schema, gap, fields, state)
-
-    group = [*fields.keys, END]
-    joined = with_partials(stragglers.where("_joins"), measures)
-    merged = merge_partials(founders.unionByName(joined, allowMissingColumns=True), group, measures)
+    members, too_late = assign_sessions(marked, carried, gap, patience.lateness, measures, fields, state)
+    merged = merge_partials(members, [*fields.keys, END], measures)
     is_due = F.lit(state.closing) | F.col("_published") | has_reached(reached, F.col(END))
     alive = merged.where(~has_reached(reached, shifted(END, patience.lateness)))
     state["open"].keep(alive.withColumns({"_published": is_due, "_changed": ~is_due}))
 
     added = merged.where(is_due & F.col("_changed")).select(*fields.keys, START, END, *summary.results)
-    absorbed = founders.where(F.col("_published") & (F.col("_place") != F.col(END)))
+    absorbed = members.where(F.col("_published") & (F.col("_place") != F.col(END)))
     withdrawn = absorbed.select(*fields.keys, START, F.col("_place").alias(END), *summary.results)
     changes = added.withColumn(IS_ADD, F.lit(True)).unionByName(withdrawn.withColumn(IS_ADD, F.lit(False)))
-    homeless = members.where(~F.col("_founder") & F.col(END).isNull()).select("_own.*")
-    return Windowed(changes, stragglers.where(~F.col("_joins")).select(rows.columns).unionByName(homeless))
+    return Windowed(changes, too_late)
+
+
+def assign_sessions(
+    marked: DataFrame,
+    carried: DataFrame | None,
+    gap: int,
+    lateness: int,
+    measures: Measures,
+    fields: Fields,
+    state: State,
+    each_row: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The partials of accepted rows and carried sessions, each with the end of its session; and the too-late rows.
+
+    A row whose own span has not expired on arrival is a *founder*: it always counts, and the founders alone decide
+    where sessions end. Any other row is a *straggler*, which counts only if it reaches the start of a session that is
+    still alive. Only that last question depends on arrival order, so only stragglers need a fold.
+
+    ``marked`` has a watermark. Unless ``each_row`` is set, founders of one instant may come back merged.
+    """
+    schema = marked.drop(WATERMARK).schema
+    members = _members(with_partials(marked, measures), gap, lateness, fields, carried)
+    each_row = each_row or not all(isinstance(measure, Scalar) for measure in measures.values())
+    members = _label_sessions(members, schema.names, measures, fields, state, each_row)
+    founders, stragglers = divide(members, F.col("_founder"))
+    homeless = stragglers.where(F.col(END).isNull()).select("_own.*")
+    if stragglers.where(F.col(END).isNotNull()).isEmpty():
+        return founders, homeless
+    joined, refused = divide(_judge_stragglers(members, schema, gap, fields, state), F.col("_joins"))
+    accepted = founders.unionByName(with_partials(joined, measures), allowMissingColumns=True)
+    return accepted, refused.select(schema.names).unionByName(homeless)
 
 
 def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields, carried: DataFrame | None) -> DataFrame:
@@ -125,11 +155,11 @@ def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields, carried
 
 
 def _label_sessions(
-    members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields, state: State
+    members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields, state: State, each_row: bool
 ) -> DataFrame:
     """Add each member's session end, going back in time: a founder ends a session if no later founder reaches it.
 
-    New founders of one instant are merged. Stragglers and carried sessions stay apart, with ``columns`` in ``_own``.
+    Stragglers and carried sessions are never merged with other members, and have ``columns`` in ``_own``.
     """
     members = members.withColumn("_backwards", F.bitwise_not("_place"))
     blocks = find_blocks(members, fields.keys, ["_backwards", "_founder", fields.order])
@@ -144,7 +174,8 @@ def _label_sessions(
         }
     )
     identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
-    merged = merge_partials(labelled, identity, {**measures, fields.order: lowest(fields.order)})
+    measures = {**measures, fields.order: lowest(fields.order)}
+    merged = labelled.select(*identity, *measures) if each_row else merge_partials(labelled, identity, measures)
     return fill_from_earlier_blocks(merged, blocks, END, F.min, state)
 
 

@@ -1,4 +1,4 @@
-"""A user's own per-key logic with timers on event time.
+"""A user's own per-key logic with timers, on event time or on a clock that never runs backwards.
 
 A timer fires once the watermark has reached its instant: before the key's next row or, if none comes, at the end of
 the table or micro-batch. Either way the calls for a key happen in the same order, so batch cuts change nothing.
@@ -10,10 +10,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from emberline.functions.clocks import LAST_INSTANT
 from emberline.model import SENSOR, Fields
-from emberline.operators.watermarks import WATERMARK, with_watermark
-from emberline.plans.fold import Fold, fold, row_tuples
+from emberline.operators.watermarks import WATERMARK, clock_reached, with_watermark
+from emberline.plans.fold import Fold, Rows, fold, row_tuples
 from emberline.plans.state import NO_STATE, State
 
 
@@ -23,6 +25,11 @@ class KeyContext:
     def __init__(self, state: Any = None, timers: Sequence[int] = ()):
         self.state, self.timers = state, list(timers)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the key is as if it had never had a row."""
+        return self.state is None and not self.timers
+
     def set_timer(self, instant: int) -> None:
         """Ask for a call at ``instant``. A key has at most one timer per instant."""
         self.cancel_timer(instant)
@@ -39,10 +46,14 @@ class TimedRule:
     """Logic that reacts to rows and to timers. Subclasses set ``reads`` and ``emits``, and must be deterministic.
 
     ``reads`` may include the keys and ``watermark``. Both methods give any number of tuples that match ``emits``.
+
+    Set ``forgets_within`` if, of any so many consecutive rows of a key, at least one finds the context empty. A block
+    of rows can then end in only that many ways, and heavy keys are split. Otherwise a key passes through one task.
     """
 
     reads: Sequence[str]
     emits: str
+    forgets_within: int | None = None
 
     def on_row(self, row: Any, context: KeyContext) -> Iterable[tuple]:
         """Called with each of a key's rows in arrival order, as a named tuple of the ``reads`` columns."""
@@ -52,45 +63,81 @@ class TimedRule:
         """Called for each due timer, earliest first. It may set further timers."""
         raise NotImplementedError
 
+    def on_many_rows(self, rows: Rows) -> tuple[int, Iterable[tuple]]:
+        """An optional shortcut on arrays, offered when the context is empty: how many leading rows it handles, leaving
+        the context empty again, and what they and their timers emit."""
+        return 0, ()
+
 
 def apply_timed_rule(
     rows: DataFrame, rule: TimedRule, delay: int = 0, *, fields: Fields = SENSOR, state: State = NO_STATE
 ) -> DataFrame:
-    """Run ``rule`` per key, under a watermark ``delay`` behind the highest time; gives the keys and its columns.
-
-    Arbitrary logic cannot be split, so each key is streamed through one task. The alerts in
-    :mod:`emberline.operators.alerts` do split heavy keys, and should be preferred where they fit.
-    """
+    """Run ``rule`` per key, under a watermark ``delay`` behind the highest time; gives the keys and its columns."""
     marked, reached = with_watermark(rows, delay, fields=fields, state=state["clock"])
     return fold(marked, fields.keys, fields.by_arrival, _TimedFold(rule, reached), state=state["keys"])
 
 
+def apply_clocked_rule(rows: DataFrame, rule: TimedRule, *, fields: Fields, state: State = NO_STATE) -> DataFrame:
+    """Run ``rule`` per key in the order of a clock, such as arrival time. A row's watermark is its own time."""
+    logic = _TimedFold(rule, clock_reached(rows, fields.time, state["clock"]))
+    return fold(rows.withColumn(WATERMARK, F.col(fields.time)), fields.keys, fields.by_time, logic, state=state["keys"])
+
+
+def _part(rows: Rows, start: int, end: int | None = None) -> Rows:
+    return {name: column[start:end] for name, column in rows.items()}
+
+
 class _TimedFold(Fold):
     """The state is the content of a key's context."""
 
     def __init__(self, rule: TimedRule, reached: int | None):
         self.rule, self.reached = rule, reached
         self.reads, self.emits = (*rule.reads, WATERMARK), rule.emits
+        self.splittable = rule.forgets_within is not None
         self._record = namedtuple("Record", rule.reads)
 
     def run(self, state, rows):
         context, output = KeyContext(*state or ()), []
-        for *values, watermark in row_tuples(rows, self.reads):
-            output.extend(self._fire(context, watermark))
-            output.extend(self.rule.on_row(self._record(*values), context))
+        place = self._call_each(context, _part(rows, 0, self.rule.forgets_within), output, until_empty=True)
+        if context.is_empty and place < len(rows[WATERMARK]):
+            handled, emitted = self.rule.on_many_rows(_part(rows, place))
+            output.extend(emitted)
+            place += handled
+        self._call_each(context, _part(rows, place), output)
         return (context.state, context.timers), list(zip(*output))
 
     def close(self, state):
         context = KeyContext(*state)
         output = list(self._fire(context, self.reached))
-        is_empty = context.state is None and not context.timers
-        return None if is_empty else (context.state, context.timers), list(zip(*output))
+        return None if context.is_empty else (context.state, context.timers), list(zip(*output))
 
     def clock(self):
         return self.reached
 
     def wakes_at(self, state):
-        return next(iter(state[1]), None)
+        return next((instant for instant in state[1] if instant <= LAST_INSTANT), None)
+
+    def summarize(self, rows):
+        """The block's first rows and, for each, the state in which the block ends if that row finds an empty context."""
+        head = _part(rows, 0, self.rule.forgets_within)
+        return head, [self.run(None, _part(rows, place))[0] for place in range(len(head[WATERMARK]))]
+
+    def advance(self, state, summary):
+        head, endings = summary
+        context = KeyContext(*state or ())
+        place = self._call_each(context, head, [], until_empty=True)
+        if place == self.rule.forgets_within:
+            raise ValueError(f"the rule kept its context for more than the {place} rows of its forgets_within")
+        return endings[place] if place < len(endings) else (context.state, context.timers)
+
+    def _call_each(self, context: KeyContext, rows: Rows, output: list[tuple], until_empty: bool = False) -> int:
+        """Hand the rule each row after the timers that are due before it; return how many rows it got."""
+        for place, (*values, watermark) in enumerate(row_tuples(rows, self.reads)):
+            output.extend(self._fire(context, watermark))
+            if until_empty and context.is_empty:
+                return place
+            output.extend(self.rule.on_row(self._record(*values), context))
+        return len(rows[WATERMARK])
 
     def _fire(self, context: KeyContext, watermark: int | None) -> Iterator[tuple]:
         while watermark is not None and context.timers and context.timers[0] <= watermark:

@@ -4,4 +4,16 @@ A streaming job is really run, through a :class:`emberline.streaming.replay.Repl
 the sinks. The ``..._SQL`` constant beside a query states the same result in DuckDB's SQL, for the tests to compare.
 """
 
-__all__ = ["alerts", "archives", "fleet", "ingest", "routing", "stores", "topics", "traces", "windows", "words"]
+__all__ = [
+    "alerts",
+    "alignment",
+    "archives",
+    "fleet",
+    "ingest",
+    "routing",
+    "stores",
+    "topics",
+    "traces",
+    "windows",
+    "words",
+]

@@ -8,7 +8,7 @@ from emberline.model import READINGS, SENSOR_LINES
 from emberline.operators.custom import map_rows
 from emberline.operators.parsing import good_records
 from emberline.operators.recipes import TemperatureLabel
-from emberline.operators.routing import merge_streams, select_tags, status_feed, tag_high_low, with_id_prefix
+from emberline.operators.routing import status_feed, tag_high_low, unite_selections, with_id_prefix
 from emberline.queries.inputs import SENSOR_ID, as_text_files, replayed, stored_readings
 from emberline.queries.shared_sql import GOOD_CSV_LINES_SQL, GOOD_LINES_SQL, VALID_READINGS_SQL, tokens_sql
 from emberline.sinks.tables import AppendTable
@@ -35,8 +35,7 @@ def split_select_union(spark: SparkSession, folder: str) -> DataFrame:
     """The high readings, the low readings and all readings, selected by tag and united with their duplicates."""
     tagged = tag_high_low(read_table(spark, folder, READINGS))
     selections = {"high": ["high"], "low": ["low"], "all": ["high", "low"]}
-    parts = [select_tags(tagged, *tags).withColumn("selection", F.lit(name)) for name, tags in selections.items()]
-    return merge_streams(*parts).select("seq", "selection", "id", "epoch_s", "temperature")
+    return unite_selections(tagged, selections, "selection").select("seq", "selection", "id", "epoch_s", "temperature")
 
 
 TEMPERATURE_STATUS_FEED_SQL = f"""

@@ -1,9 +1,10 @@
 """Rolling values and changelogs: something for every reading."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.jobs import traces as jobs
-from emberline.model import EVENTS
+from emberline.model import EVENTS, SENSOR_LINES
 from emberline.operators import recipes
 from emberline.operators.changelog import top_changelog
 from emberline.operators.custom import aggregate_by_key, rolling_reduce
@@ -91,6 +92,14 @@ def keyed_fold_deadband(spark: SparkSession, folder: str) -> DataFrame:
     return passed.select("seq", "id", "temperature", "held_back")
 
 
+def timed_rule_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """A user's rule with timers over raw lines: each sensor's digest after ten readings or five seconds."""
+    replay = Replay(spark, folder)
+    lines, digests = replay.stream(SENSOR_LINES, F.unix_millis("arrived_at")), replay.table("digests")
+    replay.play(jobs.apply_clocked_rule, lines, digests, replay.table("rejects"), rule=recipes.DIGESTS_OF_TEN)
+    return digests.read(spark).select("first_seq", "id", "reason", "closed_ms", "cnt", "max_temperature")
+
+
 LATEST_BY_SUBKEY_STATE_SQL = """
 SELECT *, (count(*) OVER (PARTITION BY user_id))::INT AS entries
 FROM (SELECT user_id, event_type, first(value ORDER BY event_id DESC, value DESC) AS latest_value

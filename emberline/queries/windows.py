@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs import windows as jobs
-from emberline.model import READINGS
+from emberline.model import READINGS, SENSOR_LINES
 from emberline.operators import lateness, watermarks
 from emberline.operators.lateness import ON_TIME, Patience
+from emberline.operators.routing import merge_streams
 from emberline.operators.sessions import sessions, spells_above
 from emberline.operators.windows import (
     END,
@@ -22,6 +23,7 @@ from emberline.queries.inputs import replayed, stored_readings
 from emberline.queries.shared_sql import READINGS_WITH_HIGHEST_SQL, VALID_READINGS_SQL, floor_sql
 from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.streaming.replay import Replay
+from emberline.streaming.runner import Job, Run
 
 _QUARTER_MINUTES = TimeWindows(15)
 _USUAL_PATIENCE = Patience(delay=3, lateness=60)
@@ -68,6 +70,18 @@ def sliding_min_late_stream(spark: SparkSession, folder: str) -> DataFrame:
     return minima.read(spark)
 
 
+SLIDING_TOO_LATE_SIDE_OUTPUT_SQL = f"""
+SELECT seq, id, epoch_s, temperature FROM {READINGS_WITH_HIGHEST_SQL}
+WHERE highest - 1 >= {floor_sql("epoch_s", 5)} + 70
+"""
+
+
+def sliding_too_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the sliding-window job diverts, because both of their windows refuse them."""
+    _, too_late = _corrected_minima(spark, folder, size=10, slide=5, delay=1, lateness=60)
+    return too_late.read(spark).drop("arrived_at")
+
+
 def _corrected_minima(spark: SparkSession, folder: str, **settings: int) -> tuple[KeyedTable, AppendTable]:
     replay = Replay(spark, folder)
     minima, too_late = replay.keyed_table("minima", "id", START), replay.table("too_late")
@@ -77,12 +91,55 @@ def _corrected_minima(spark: SparkSession, folder: str, **settings: int) -> tupl
 
 def session_average_late_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's sessions in a stream, with a gap of one second, after a minute of merging late readings."""
+    means, _ = _session_means(spark, folder)
+    return means.read(spark)
+
+
+def session_too_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that the session job diverts, because they touch no live session and their own has expired."""
+    _, too_late = _session_means(spark, folder)
+    return too_late.read(spark)
+
+
+def _session_means(spark: SparkSession, folder: str) -> tuple[KeyedTable, AppendTable]:
     replay = Replay(spark, folder)
-    means = replay.keyed_table("sessions", "id", END)
-    replay.play(jobs.keep_session_means, replay.stream(READINGS), means, replay.table("too_late"), gap=1, delay=1)
+    means, too_late = replay.keyed_table("sessions", "id", END), replay.table("too_late")
+    replay.play(jobs.keep_session_means, replay.stream(READINGS), means, too_late, gap=1, delay=1, lateness=60)
+    return means, too_late
+
+
+def lines_to_session_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's sessions, with a gap of one second, straight from a stream of raw lines."""
+    replay = Replay(spark, folder)
+    means, side_outputs = replay.keyed_table("sessions", "id", END), map(replay.table, ("parsed", "too_late", "rejects"))
+    replay.play(jobs.keep_session_means_from_lines, replay.stream(SENSOR_LINES), means, *side_outputs, gap=1, delay=1)
     return means.read(spark)
 
 
+def session_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every addition and withdrawal of a session's mean that a stream publishes as late readings merge sessions."""
+    replay = Replay(spark, folder)
+    changes, too_late = replay.table("changes"), replay.table("too_late")
+    replay.play(jobs.publish_session_changes, replay.stream(READINGS), changes, too_late, gap=1, delay=1, lateness=60)
+    return changes.read(spark)
+
+
+def windowed_user_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's most frequent temperature, a user's aggregate, per 15 seconds and per session of a stream."""
+    replay = Replay(spark, folder)
+    tables = {"tumbling": replay.keyed_table("windows", "id", START), "session": replay.keyed_table("sessions", "id", END)}
+
+    def start(readings: DataFrame, run: Run) -> Job:
+        late_for_window, late_for_session = replay.table("late_for_window"), replay.table("late_for_session")
+        windowing = jobs.keep_window_aggregate(readings, tables["tumbling"], late_for_window, run=run.branch("windows"))
+        return windowing + jobs.keep_session_aggregate(
+            readings, tables["session"], late_for_session, run=run.branch("sessions")
+        )
+
+    replay.play(start, replay.stream(READINGS))
+    return merge_streams(*(table.read(spark).select(F.lit(kind).alias("kind"), "*") for kind, table in tables.items()))
+
+
 TUMBLING_COUNT_AVERAGE_STREAM_SQL = f"""
 SELECT id, {floor_sql("epoch_s", 10)} + 10 AS end_s, count(*) AS cnt, avg(temperature) AS avg_temperature
 FROM {READINGS_WITH_HIGHEST_SQL} WHERE highest IS NULL OR highest - 1 < end_s GROUP BY ALL

@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
@@ -71,25 +72,70 @@ def smoothed(rows: list[Reading], weight: float = 0.1) -> list[tuple]:
     return result
 
 
-def late_sessions(rows: list[Reading], gap: int, delay: int, lateness: int) -> tuple[list[tuple], list[int]]:
-    """Final sessions as (id, start, end, count, mean), and the ``seq`` of every reading that came too late."""
-    sessions, too_late, highest = defaultdict(list), [], -math.inf
+class Session(NamedTuple):
+    id: str
+    start: int
+    end: int
+    readings: tuple[Reading, ...]
+
+    def summary(self) -> tuple:
+        return *self[:3], len(self.readings), statistics.fmean(row.temperature for row in self.readings)
+
+
+def replay_sessions(rows: list[Reading], gap: int, delay: int, lateness: int) -> tuple[list, list, list]:
+    """The final sessions, the readings that came too late, and every (seq, is_add, session) that is published."""
+    sessions, too_late, changes, unpublished, watermark = defaultdict(list), [], [], [], -math.inf
     for row in sorted(rows, key=by_arrival):
-        watermark, highest = highest - delay, max(highest, row.epoch_s)
-        own = (row.epoch_s, row.epoch_s + gap, [row.temperature])
-        touched = [s for s in sessions[row.id] if watermark < s[1] + lateness and s[0] <= own[1] and own[0] <= s[1]]
-        starts, ends, values = zip(own, *touched)
+        own = Session(row.id, row.epoch_s, row.epoch_s + gap, (row,))
+        live = [session for session in sessions[row.id] if watermark < session.end + lateness]
+        touched = [session for session in live if session.start <= own.end and own.start <= session.end]
+        _, starts, ends, members = zip(*touched, own)
         if watermark >= max(ends) + lateness:
-            too_late.append(row.seq)
+            too_late.append(row)
         else:
-            others = [session for session in sessions[row.id] if session not in touched]
-            sessions[row.id] = [*others, (min(starts), max(ends), sum(values, []))]
-    final = [
-        (sensor, start, end, len(values), statistics.fmean(values))
-        for sensor, found in sessions.items()
-        for start, end, values in found
-    ]
-    return final, too_late
+            formed = Session(row.id, min(starts), max(ends), sum(members, ()))
+            sessions[row.id] = [*(session for session in sessions[row.id] if session not in touched), formed]
+            changes += [(row.seq, False, session) for session in touched if session not in unpublished]
+            unpublished = [*(session for session in unpublished if session not in touched), formed]
+        watermark = max(watermark, row.epoch_s - delay)
+        changes += [(session.readings[-1].seq, True, session) for session in unpublished if session.end <= watermark]
+        unpublished = [session for session in unpublished if session.end > watermark]
+    changes += [(session.readings[-1].seq, True, session) for session in unpublished]
+    return sum(sessions.values(), []), too_late, changes
+
+
+def late_sessions(rows: list[Reading], gap: int, delay: int, lateness: int) -> tuple[list[tuple], list[int]]:
+    """Final sessions as (id, start, end, count, mean), and the ``seq`` of every reading that came too late."""
+    final, too_late, _ = replay_sessions(rows, gap, delay, lateness)
+    return [session.summary() for session in final], [row.seq for row in too_late]
+
+
+def session_changes(rows: list[Reading], gap: int, delay: int, lateness: int) -> list[tuple]:
+    return [(seq, is_add, *session.summary()) for seq, is_add, session in replay_sessions(rows, gap, delay, lateness)[2]]
+
+
+def late_windows(rows: list[Reading], size: int, slide: int, delay: int, lateness: int) -> list[Session]:
+    """The readings that each time window accepts, in arrival order."""
+    accepted, watermark = defaultdict(tuple), -math.inf
+    for row in sorted(rows, key=by_arrival):
+        for start in range(row.epoch_s // slide * slide, row.epoch_s - size, -slide):
+            if watermark < start + size + lateness:
+                accepted[row.id, start, start + size] += (row,)
+        watermark = max(watermark, row.epoch_s - delay)
+    return [Session(*window, readings) for window, readings in accepted.items()]
+
+
+def digests(rows: list[Reading], size: int, timeout: int) -> list[tuple]:
+    closed, end = [], max(map(arrival_ms, rows), default=None)
+    for sensor, series in per_sensor(rows, arrival_ms).items():
+        while series:
+            deadline = arrival_ms(series[0]) + timeout
+            held = [row for row in series[:size] if arrival_ms(row) < deadline]
+            series = series[len(held) :]
+            if len(held) == size or deadline <= end:
+                why = ("count", arrival_ms(held[-1])) if len(held) == size else ("timer", deadline)
+                closed.append((held[0].seq, sensor, *why, len(held), max(row.temperature for row in held)))
+    return closed
 
 
 def clipped(rows: list[Reading]) -> list[tuple]:

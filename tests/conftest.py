@@ -57,6 +57,8 @@ def table(tmp_path):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the stored tables")
     return os.environ["TEST_DATA_DIR"]
 
 

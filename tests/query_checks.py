@@ -14,8 +14,10 @@ import pyarrow as pa
 
 from emberline.cli import stored_queries
 from emberline.queries import alerts, traces, windows, words
+from emberline.queries.shared_sql import GOOD_LINES_SQL
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.odd_tables import Reading
 
 Check = Callable[[pa.Table, str], None]
 
@@ -130,6 +132,48 @@ def session_average_late_stream(result, folder):
     _assert_labels_read_back(result)
 
 
+@_check
+def session_too_late_side_output(result, folder):
+    assert_same_rows(result, [row[:4] for row in brute_force.replay_sessions(_valid(folder), 1, 1, 60)[1]])
+
+
+def _line_readings(folder: str) -> list[Reading]:
+    sql = f"SELECT seq, id, epoch_s, temperature, arrived_at FROM {GOOD_LINES_SQL}"
+    return [Reading(*row) for row in rows_of(run_sql(sql, folder))]
+
+
+@_check
+def lines_to_session_means(result, folder):
+    readings = [row for row in _line_readings(folder) if row.epoch_s <= row.arrived_at.timestamp() + 60]
+    assert_same_rows(result, brute_force.late_sessions(readings, 1, 1, 60)[0])
+
+
+@_check
+def session_changelog(result, folder):
+    assert_same_rows(result, brute_force.session_changes(_valid(folder), 1, 1, 60))
+    standing = set()
+    for _, is_add, *session in sorted(rows_of(result)):
+        (standing.add if is_add else standing.remove)(tuple(session))
+    assert_same_rows(standing, brute_force.late_sessions(_valid(folder), 1, 1, 60)[0])
+
+
+@_check
+def windowed_user_aggregate(result, folder):
+    def described(kind, window):
+        counts = Counter(row.temperature for row in window.readings)
+        return kind, *window[:3], counts.total(), *max(sorted(counts.items()), key=lambda entry: entry[1])
+
+    rows = _valid(folder)
+    tumbling = [described("tumbling", window) for window in brute_force.late_windows(rows, 15, 15, 3, 60)]
+    sessions = [described("session", session) for session in brute_force.replay_sessions(rows, 10, 3, 60)[0]]
+    assert_same_rows(result, tumbling + sessions)
+
+
+@_check
+def timed_rule_digests(result, folder):
+    assert_same_rows(result, brute_force.digests(_line_readings(folder), 10, 5000))
+
+
 @_check
 def clipped_baseline(result, folder):
     assert_same_rows(result, brute_force.clipped(_valid(folder)))
