@@ -30,6 +30,8 @@ from emberline.storage import materialize
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The screen has one bucket for this much text, which gives it about half a million entries.
 _BUCKET_TEXT_BYTES = 8 << 20
+_LEDGER_DOCUMENTS = 8192
+_PARCELS = "address int, is_slack boolean, owners array<long>, numbers array<int>"
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,28 +82,28 @@ def possible_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     a document: marks that collide, ids that repeat, and shingles outside the examined range of hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("owner", F.coalesce("doc_id", F.lit(0)))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
-    screen = _Screen(width, percent, buckets)
+    n_rows, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    partitions = shuffle_partitions(docs.sparkSession)
+    buckets = max(2 * partitions, math.ceil((text_bytes or 0) / _BUCKET_TEXT_BYTES))
+    screen = _Screen(width, percent, buckets, max(partitions, math.ceil(n_rows / _LEDGER_DOCUMENTS)))
     # A task that is run again must cut the same chunks, in whatever order its rows arrive.
-    entries = (
-        texts.select("owner", "text")
-        .sortWithinPartitions("owner", "text")
-        .mapInArrow(screen.deal, "bucket int, is_slack boolean, owners array<long>, numbers array<int>")
-    )
-    tallies = entries.groupBy("bucket").applyInArrow(_tally_bucket, "owner long, slack int, shared long")
-    kept = tallies.groupBy("owner").agg((F.max("slack") + F.sum("shared")).alias("slack")).where("slack >= 0")
-    return texts.join(broadcast_if_small(materialize(kept.select("owner"))), "owner", "left_semi").drop("owner")
+    marks = texts.select("owner", "text").sortWithinPartitions("owner", "text").mapInArrow(screen.deal, _PARCELS)
+    counts = marks.groupBy("address").applyInArrow(lambda parcels: screen.count_shared(parcels), _PARCELS)
+    kept = materialize(counts.groupBy("address").applyInArrow(_within_slack, "owner long"))
+    return texts.join(broadcast_if_small(kept), "owner", "left_semi").drop("owner")
 
 
 @dataclass(frozen=True)
 class _Screen:
+    """Marks meet in ``buckets`` by shingle, and the resulting counts in ``ledgers`` by document."""
+
     width: int
     percent: int
     buckets: int
+    ledgers: int
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk, a row of 32-bit shingle marks for each bucket and a row with each document's slack.
+        """The 32-bit marks of shingles, and each document's slack.
 
         The slack is the number of private shingles that a document may have, less the marks that it sent.
         """
@@ -110,36 +112,56 @@ class _Screen:
         for chunk in text_chunks(batches):
             ids = chunk["owner"].to_numpy()
             hashes, sizes = hash_shingles(chunk["text"], self.width)
+            any_bucket = int(hashes.sum()) % self.buckets
             examined = np.flatnonzero(hashes <= np.uint64(highest))
             examined = examined[np.argsort(hashes[examined], kind="stable")]
             # Two holders per chunk prove that a shingle is shared, so a frequent one cannot swell its bucket.
             sent = np.delete(examined, 2 + np.flatnonzero(hashes[examined[2:]] == hashes[examined[:-2]]))
             hashes, rows = hashes[sent], owners_of(sizes)[sent]
+            yield _parcels(hashes // np.uint64(highest // self.buckets + 1), ids[rows], hashes, is_slack=False)
             slack = (sizes * (100 - self.percent) // 100 - np.bincount(rows, minlength=len(ids)))[sizes > 0]
-
-            buckets = (hashes // np.uint64(highest // self.buckets + 1)).astype(np.int32)
-            firsts = run_starts(buckets)
-            lengths = np.append(np.diff(firsts, append=len(buckets)), len(slack))
-            yield pa.record_batch(
-                {
-                    "bucket": np.append(buckets[firsts], np.int32(sizes.sum() * len(ids) % self.buckets)),
-                    "is_slack": np.arange(len(lengths)) == len(firsts),
-                    "owners": as_lists(np.append(ids[rows], ids[sizes > 0]), lengths),
-                    "numbers": as_lists(np.append(hashes.astype(np.int32), slack.astype(np.int32)), lengths),
-                }
-            )
-
-
-def _tally_bucket(entries: pa.Table) -> pa.Table:
-    """Count each document's marks that occur again, and pass the slacks on."""
-    slacks, marked = entries.filter(entries["is_slack"]), entries.filter(pc.invert(entries["is_slack"]))
-    _, mark, holders = np.unique(from_lists(marked["numbers"])[0], return_inverse=True, return_counts=True)
-    owners, shared = np.unique(from_lists(marked["owners"])[0][holders[mark] > 1], return_counts=True)
-    slack = from_lists(slacks["numbers"])[0]
-    return pa.table(
+            yield _parcels(np.full(len(slack), any_bucket), ids[sizes > 0], slack, is_slack=True)
+
+    def count_shared(self, parcels: pa.Table) -> pa.Table:
+        """Count each document's marks that occur again, and pass its highest slack on."""
+        owners, marks = _opened(parcels, is_slack=False)
+        _, mark, holders = np.unique(marks, return_inverse=True, return_counts=True)
+        counted = np.unique(owners[holders[mark] > 1], return_counts=True)
+        onward = []
+        for is_slack, (owners, numbers) in ((False, counted), (True, _highest_slacks(parcels))):
+            ledgers = (owners.view(np.uint64) * _MULTIPLIER >> np.uint64(32)) % np.uint64(self.ledgers)
+            order = np.argsort(ledgers, kind="stable")
+            onward.append(_parcels(ledgers[order], owners[order], numbers[order], is_slack))
+        return pa.Table.from_batches(onward)
+
+
+def _within_slack(parcels: pa.Table) -> pa.Table:
+    owners, slack = _highest_slacks(parcels)
+    sharers, shared = _opened(parcels, is_slack=False)
+    return pa.table({"owner": owners[slack + np.bincount(owners.searchsorted(sharers), shared, len(owners)) >= 0]})
+
+
+def _highest_slacks(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, slack = _opened(parcels, is_slack=True)
+    order = np.lexsort((-slack, owners))
+    firsts = order[run_starts(owners[order])]
+    return owners[firsts], slack[firsts]
+
+
+def _parcels(addresses: np.ndarray, owners: np.ndarray, numbers: np.ndarray, is_slack: bool) -> pa.RecordBatch:
+    """One row for each run of equal addresses. In arrays, a number costs the shuffle half of what a row would."""
+    firsts = run_starts(addresses)
+    lengths = np.diff(firsts, append=len(addresses))
+    return pa.record_batch(
         {
-            "owner": np.append(owners, from_lists(slacks["owners"])[0]),
-            "slack": pa.concat_arrays([pa.nulls(len(owners), pa.int32()), pa.array(slack)]),
-            "shared": np.append(shared, np.zeros(len(slack), np.int64)),
+            "address": addresses[firsts].astype(np.int32),
+            "is_slack": np.full(len(firsts), is_slack),
+            "owners": as_lists(owners, lengths),
+            "numbers": as_lists(numbers.astype(np.int32), lengths),
         }
     )
+
+
+def _opened(parcels: pa.Table, is_slack: bool) -> tuple[np.ndarray, np.ndarray]:
+    chosen = parcels.filter(pc.equal(parcels["is_slack"], is_slack))
+    return from_lists(chosen["owners"])[0], from_lists(chosen["numbers"])[0]
