@@ -38,8 +38,8 @@ def near_duplicate_groups(
     A null or blank text has an empty set and links with nothing. Repeated rows are copies of one another and each
     gets a result. A row without an id links like any other; its component is null if no member has an id.
     """
-    members = _members(docs, width, percent, block_shingles)
-    components = materialize(members.select("fingerprint", F.col("first.doc_id").alias("component_id")).distinct())
+    _, leaders = _group(docs, width, percent, block_shingles)
+    components = leaders.select("fingerprint", F.col("first.doc_id").alias("component_id"))
     rows = shingle_sets(docs, width).join(components, "fingerprint", "left")
     return rows.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -53,7 +53,8 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Null and blank texts all stay, as they link with nothing. Null ids rank last.
     """
-    members = _members(docs, width, percent, block_shingles)
+    suspects, leaders = _group(docs, width, percent, block_shingles)
+    members = suspects.join(leaders, "fingerprint")
     verdicts = members.groupBy("doc_id", "text_hash", (_rank() == F.col("first")).alias("stays")).count()
     affected = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
     verdict = fresh_name()
@@ -68,8 +69,8 @@ def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
 
-def _members(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
-    """``(doc_id, text_hash, fingerprint, first)`` of the rows that pass the screen; ``first`` leads the component."""
+def _group(docs: DataFrame, width: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The sets of the rows that pass the screen, and by ``fingerprint`` the ``first`` row of each set's component."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100")
     suspects = shingle_sets(possible_duplicates(docs, width, percent), width)
@@ -79,8 +80,7 @@ def _members(docs: DataFrame, width: int, percent: int, block_shingles: int) ->
 
     nodes = _with_root(nodes, _link_sets(sets, percent, block_shingles))
     firsts = materialize(nodes.groupBy("root").agg(F.min("first").alias("first")))
-    led = nodes.select("fingerprint", "root").join(firsts, "root")
-    return suspects.select("doc_id", "text_hash", "fingerprint").join(led, "fingerprint")
+    return suspects, materialize(nodes.select("fingerprint", "root").join(firsts, "root").drop("root"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
