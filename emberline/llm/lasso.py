@@ -9,16 +9,20 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_lasso(
-    features: np.ndarray, targets: np.ndarray, penalties: np.ndarray | float, weights: np.ndarray | None = None
+    features: np.ndarray,
+    targets: np.ndarray,
+    penalties: np.ndarray | float,
+    weights: np.ndarray | None = None,
+    prior: float = 0.5,
 ) -> tuple[float, np.ndarray]:
     """The intercept and coefficients that minimise the summed log loss plus ``penalties`` times their sizes.
 
-    ``features`` is a boolean matrix and ``targets`` are probabilities. A tenth of an example of each class is added,
-    so the result is finite with one class only, and zero with no examples.
+    ``features`` is a boolean matrix and ``targets`` are probabilities. A fifth of an example without features and
+    with the target ``prior`` is added, so the result is finite with one class only or with no examples.
     """
     weights = np.ones(len(targets)) if weights is None else weights
     design = np.column_stack([np.ones(len(features) + 1, bool), np.vstack([features, np.zeros(features.shape[1], bool)])])
-    targets, weights = np.append(targets, 0.5), np.append(weights, 0.2)
+    targets, weights = np.append(targets, prior), np.append(weights, 0.2)
     _, firsts, same = np.unique(np.packbits(design, axis=1), axis=0, return_index=True, return_inverse=True)
     design = design[firsts].astype(np.float64)
     totals, positives = np.bincount(same.ravel(), weights), np.bincount(same.ravel(), weights * targets)

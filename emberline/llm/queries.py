@@ -74,6 +74,21 @@ def slot_sharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+LINE_DEDUP_SQL = r"""
+WITH lines AS (
+  SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+  FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+  SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+  FROM lines),
+judged AS (SELECT *, line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS goes FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's line counts and the digest of what stays once lines found in ten documents are removed."""
     docs = read_stored(spark, folder, "documents")
@@ -122,6 +137,17 @@ def forest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return forest.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+MAXSCORE_SEARCH_SQL = """
+WITH vectors AS (
+  SELECT vec_id, list_transform(embedding, lambda part: floor(256 * part::DOUBLE)) AS weights FROM embeddings
+  WHERE len(list_filter(embedding, lambda part: isfinite(part))) = len(embedding))
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM (SELECT asked.vec_id AS query_id, other.vec_id, list_inner_product(asked.weights, other.weights)::BIGINT AS score
+      FROM vectors AS asked JOIN vectors AS other ON asked.vec_id <> other.vec_id WHERE asked.vec_id % 50 = 0)
+QUALIFY rank <= 5
+"""
+
+
 def maxscore_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest integer inner products of each vector whose id is divisible by 50."""
     embeddings = read_stored(spark, folder, "embeddings")

@@ -54,7 +54,7 @@ def fit_toxicity_model(
     """Fit to a corpus and, if given, to ``labels(doc_id, label)``, where 1 is toxic and 0 is clean.
 
     The label model counts every row. Lexicons are mined from, and the classifier is trained on, at most
-    ``max_examples`` documents each. Other labels and nulls are ignored. Fitted to an empty corpus, every score is 0.5.
+    ``max_examples`` documents each. Other labels and nulls are ignored. A model of an empty corpus flags nothing.
     """
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"give at most {MAX_VOTERS} voters")
@@ -142,7 +142,7 @@ def _fit_linear(examples: DataFrame, features: Sequence[Voter]) -> tuple[float,
     sample = examples.select("text_hash", shown("text").alias("shown"), "label", "weight").toArrow().sort_by("text_hash")
     matrix = from_lists(sample["shown"])[0].reshape(-1, len(features))
     penalty = 0.02 * math.sqrt(len(matrix))
-    intercept, weights = fit_lasso(matrix, sample["label"].to_numpy(), penalty, sample["weight"].to_numpy())
+    intercept, weights = fit_lasso(matrix, sample["label"].to_numpy(), penalty, sample["weight"].to_numpy(), prior=0.1)
     return intercept, {feature: weight for feature, weight in zip(features, weights.tolist()) if weight}
 
 
