@@ -39,7 +39,7 @@ def _as_aggregate(reducer: Reducer, schema: StructType) -> Aggregate:
         return new if held is None else tuple(reduce(named(held), named(new)))
 
     emits = StructType([schema[name] for name in reducer.columns]).toNullable().toDDL()
-    return TableAggregate(None, combine, lambda held: [held], emits, combine)
+    return TableAggregate(None, combine, lambda held: [held], emits, combine if reducer.regroupable else None)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,6 +1,9 @@
 """Building small inputs, and feeding them to operators and jobs in pieces."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberline import cli
 from emberline.model import READINGS, Table
 from emberline.sinks.base import Batch, Sink
 from emberline.sources.files import stream_parquet
@@ -54,6 +58,24 @@ def in_batches(
     return outputs
 
 
+def run_command(command: str, *flags: str, **options) -> None:
+    cli.main([command, *flags, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+
+
+@contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """When the block has ended, the rows that its jobs ``read`` from files and ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield totals
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        attempt = store.lastStageAttempt(stage)
+        totals.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
+
+
 class Inbox:
     """A folder that a test delivers rows to while a job follows it."""
 

@@ -1,8 +1,12 @@
+import random
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from emberline import cli
 from emberline.endpoints import Context, Source, Target
 from emberline.model import READINGS, TOPIC_MESSAGES
+from emberline.session import default_settings
 from emberline.sinks.callbacks import Console
 from emberline.sinks.database import Database, DatabaseTable
 from emberline.sinks.documents import DocumentIndex
@@ -11,13 +15,10 @@ from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.sinks.topics import Producer
 from emberline.sources.topics import Broker
 from tests.compare import assert_same_rows
+from tests.helpers import Inbox, run_command, series
 from tests.query_checks import assert_correct
 
 
-def main(command: str, *flags: str, **options) -> None:
-    cli.main([command, *flags, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
-
-
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for job in cli.JOBS:
@@ -27,7 +28,7 @@ def test_every_job_has_help(capsys):
 
 
 def test_every_query_is_listed_with_what_it_returns(capsys):
-    main("queries")
+    run_command("queries")
     printed = capsys.readouterr().out.splitlines()
     assert printed[::2] == sorted(cli.stored_queries())
     assert all(summary.endswith(".") for summary in printed[1::2])
@@ -38,14 +39,47 @@ def test_raw_files_reach_a_stateful_job_through_a_landed_table(spark, tmp_path):
     logs.mkdir()
     (logs / "1.log").write_text("a,1,20\n")
     (logs / "2.log").write_text("broken\na,2,35\na,3,36\n")
-    main("land-files", folder=logs, output=landed, checkpoint=tmp_path / "landing")
-    main("alert-on-jumps", lines=landed, output=alerts, rejects=tmp_path / "rejects", checkpoint=tmp_path / "alerting")
+    run_command("land-files", folder=logs, output=landed, checkpoint=tmp_path / "landing")
+    run_command("alert-on-jumps", lines=landed, output=alerts, rejects=tmp_path / "rejects", checkpoint=tmp_path / "alerting")
     assert_same_rows(AppendTable(str(alerts)).read(spark), [(3, "a", 20.0, 35.0)])
 
 
+def test_a_cap_on_batch_bytes_changes_no_alert_and_no_trace(spark, base_session, tmp_path, table):
+    draw, logs = random.Random(1), tmp_path / "logs"
+    logs.mkdir()
+    for number in range(12):
+        lines = [f"{draw.choice('abc')},{number},{draw.randint(0, 25)}\n" for _ in range(draw.randint(20, 200))]
+        (logs / f"{number:02}.log").write_text("".join(lines))
+
+    def run(command, output, **options):
+        run_command(command, output=tmp_path / output, checkpoint=tmp_path / f"{output}-checkpoint", **options)
+        return table(output).read(spark)
+
+    landed = {"lines": tmp_path / "landed", "rejects": tmp_path / "rejects"}
+    with default_settings(base_session, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run("land-files", "landed", folder=logs)
+    assert_same_rows(run("alert-on-jumps", "capped", max_batch_bytes=1, **landed), run("alert-on-jumps", "whole", **landed))
+    assert len(list((tmp_path / "capped").iterdir())) > 1
+    run("parse-readings", "parsed", max_batch_bytes=1, **landed)
+    traces = [run("trace-previous", f"trace-{cap}", readings=tmp_path / "parsed", max_batch_bytes=cap) for cap in (1, 10**9)]
+    assert_same_rows(*traces)
+
+
+@pytest.mark.parametrize("seq, complaint", [(5, "has been processed"), (None, "no seq")])
+def test_a_batch_out_of_order_fails_before_anything_is_written(spark, tmp_path, table, seq, complaint):
+    inbox, places = Inbox(spark, tmp_path / "in"), {name: tmp_path / name for name in ("output", "checkpoint")}
+    first, second = series((0, 1), (0, 2), first_seq=5)
+    inbox.deliver([first])
+    run_command("trace-minimum", readings=inbox.folder, **places)
+    inbox.deliver([second, first._replace(seq=seq)])
+    with pytest.raises(StreamingQueryException, match=complaint):
+        run_command("trace-minimum", readings=inbox.folder, **places)
+    assert table("output").read(spark).count() == 1
+
+
 def test_a_window_job_runs_to_its_end(spark, odd_dir, tmp_path):
     places = {name: tmp_path / name for name in ("output", "too_late", "checkpoint")}
-    main("keep-window-minima", "--finish", readings=f"{odd_dir}/readings.parquet", size=10, slide=5, delay=1, **places)
+    run_command("keep-window-minima", "--finish", readings=f"{odd_dir}/readings.parquet", size=10, slide=5, delay=1, **places)
     minima = KeyedTable(str(places["output"]), ["id", "start_s"]).read(spark)
     assert_correct("sliding_min_late_stream", minima.toArrow(), odd_dir)
 
@@ -53,7 +87,7 @@ def test_a_window_job_runs_to_its_end(spark, odd_dir, tmp_path):
 def test_user_logic_is_named_by_module_and_attribute(spark, odd_dir, tmp_path):
     places = {name: tmp_path / name for name in ("output", "checkpoint")}
     aggregate = "emberline.operators.recipes:TOP_TWO_TEMPERATURES"
-    main("publish-aggregate-changes", readings=f"{odd_dir}/readings.parquet", aggregate=aggregate, **places)
+    run_command("publish-aggregate-changes", readings=f"{odd_dir}/readings.parquet", aggregate=aggregate, **places)
     changes = AppendTable(str(places["output"])).read(spark).select("seq", "is_add", "rank_no", "id", "temp")
     assert_correct("top_two_changelog", changes.toArrow(), odd_dir)
 
@@ -62,14 +96,16 @@ def test_ingesting_files_leniently_and_strictly(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("a,1,2\nbroken\n")
     places = {"folder": tmp_path / "lines.txt", "output": tmp_path / "output", "rejects": tmp_path / "rejects"}
     with pytest.raises(Exception, match="malformed record: broken"):
-        main("ingest-files", "--strict", **places)
-    main("ingest-files", **places)
+        run_command("ingest-files", "--strict", **places)
+    run_command("ingest-files", **places)
     assert_same_rows(AppendTable(str(places["output"])).read(spark), [("a,1,2", "a", 1, 2.0)])
     assert_same_rows(AppendTable(str(places["rejects"])).read(spark), [("broken",)])
+    with pytest.raises(ValueError, match="no column seq, arrived_at"):
+        run_command("trace-minimum", readings=places["output"], output=tmp_path / "trace", checkpoint=tmp_path / "tracing")
 
 
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
-    main("query", "hot_spells", tables=odd_dir, output=tmp_path / "spells")
+    run_command("query", "hot_spells", tables=odd_dir, output=tmp_path / "spells")
     assert_correct("hot_spells", spark.read.parquet(str(tmp_path / "spells")).toArrow(), odd_dir)
 
 

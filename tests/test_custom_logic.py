@@ -1,10 +1,14 @@
 """A user's own mappers, rules, reducers and aggregates, on tables and on streams."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from emberline.jobs.common import copy_stream
@@ -97,6 +101,7 @@ STATEFUL = {
     "keys above": changelog.keys_above_trace,
     "count windows": lambda rows, state=NO_STATE: count_windows(rows, 10, minimum_and_last_time(), state=state),
     "reducer": partial(custom.rolling_reduce, reducer=recipes.LOWEST_WITH_NEXT_TIME),
+    "python reducer": partial(custom.rolling_reduce, reducer=replace(recipes.LOWEST_WITH_NEXT_TIME, native=None)),
     "rule": partial(custom.apply_rule, rule=recipes.ONE_DEGREE_DEADBAND),
 }
 
@@ -109,6 +114,33 @@ def test_a_stateful_operator_gives_the_same_rows_on_a_table_and_on_a_stream(spar
     assert_same_rows(sum(in_batches(spark, [rows[:77], rows[77:]], STATEFUL[name]), []), on_table)
 
 
+RECIPES = {
+    "mean": (custom.aggregate_by_key, recipes.MEAN_TEMPERATURE),
+    "mean changes": (custom.aggregate_changelog, recipes.MEAN_TEMPERATURE),
+    "top two": (custom.aggregate_by_key, recipes.TOP_TWO_TEMPERATURES),
+    "top two changes": (custom.aggregate_changelog, recipes.TOP_TWO_TEMPERATURES),
+    "reducer": (custom.rolling_reduce, recipes.LOWEST_WITH_NEXT_TIME),
+}
+
+
+@pytest.mark.parametrize("name", RECIPES)
+def test_a_native_form_runs_no_python_and_equals_its_python_form(any_blocks, name, capsys):
+    (operator, recipe), rows = RECIPES[name], frame(any_blocks, brute_force.valid(odd_tables.readings(200)))
+    assert_same_rows(operator(rows, recipe), operator(rows, replace(recipe, native=None)))
+    operator(rows, recipe).explain()
+    assert "InArrow" not in capsys.readouterr().out
+
+
+@given(st.lists(st.lists(st.sampled_from([0.0] * 9 + [0.5, 1.0, 1.1, -0.7, 3.0]), min_size=1, max_size=90), max_size=4))
+def test_the_deadband_on_arrays_equals_its_step_by_step_rule(stretches):
+    state = None
+    for values in stretches:
+        rows = {"seq": np.arange(len(values)), "temperature": np.array(values)}
+        fast_state, fast = recipes.ONE_DEGREE_DEADBAND.run(state, rows)
+        state, plain = custom.Rule.run(recipes.ONE_DEGREE_DEADBAND, state, rows)
+        assert (fast_state, list(zip(*fast))) == (state, list(zip(*plain)))
+
+
 STATELESS = {
     "prefix": lambda rows: with_id_prefix(rows, "sensor_1"),
     "tags": lambda rows: merge_streams(

@@ -111,6 +111,8 @@ def test_a_scalar_function_is_the_same_from_a_call_and_from_sql(spark):
     assert evaluate(spark, registry.register_text_hash(spark, "id_hash"), expected) == list(expected.values())
     assert evaluate(spark, lambda _: F.expr("id_hash(value)"), expected) == list(expected.values())
     assert evaluate(spark, registry.register_text_hash(spark, "id_hash", factor=2), ["a"]) == [2 * 97 - 10000]
+    in_python = registry.register_scalar_function(spark, "python_hash", registry.text_hash, "int")
+    assert evaluate(spark, in_python, expected) == list(expected.values())
 
 
 def test_a_scalar_function_of_several_arguments(spark):

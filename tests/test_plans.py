@@ -2,22 +2,29 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators.alerts import jump_alerts
+from emberline.operators.custom import apply_rule
+from emberline.operators.lateness import Patience, watermarked_windows, window_firings
 from emberline.operators.ranking import top_values
+from emberline.operators.recipes import ONE_DEGREE_DEADBAND
 from emberline.operators.watermarks import watermark_trace
+from emberline.operators.windows import TimeWindows, count_and_mean
 from emberline.plans import measures
 from emberline.plans.blocks import BLOCK, find_blocks
 from emberline.plans.lookup import look_up
 from emberline.plans.running import running
 from emberline.queries.inputs import stored_readings
+from emberline.queries.routing import split_select_union
+from emberline.queries.traces import mean_per_sensor
 from emberline.session import MIN_BLOCK_ROWS
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import frame, in_batches
+from tests.helpers import frame, in_batches, series, stage_totals
 
 
 def plan_of(result, capsys) -> str:
@@ -100,6 +107,37 @@ def test_a_running_total_without_keys(any_blocks):
     assert_same_rows(traced.select("id", "total"), [(n, n * (n + 1) // 2) for n in range(200)])
 
 
+def test_a_row_without_an_order_is_an_error_and_does_not_vanish(spark):
+    rows = frame(spark, [row._replace(seq=None) for row in series((0, 1))])
+    for operator in (jump_alerts, partial(apply_rule, rule=ONE_DEGREE_DEADBAND)):
+        with pytest.raises(Exception, match="has no seq"):
+            operator(rows).collect()
+
+
+def test_late_data_operators_read_their_table_for_the_watermark_and_once_more(spark, data_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    stored = stored_readings(spark, f"{data_dir}/sf0.001")
+    readings, settings = stored.mapInArrow(counted, stored.schema), (TimeWindows(15), count_and_mean(), Patience(3, 60))
+    for result in (*watermarked_windows(readings, *settings), window_firings(readings, *settings)):
+        assert result.count()
+    assert scanned.value == 2 * 2 * stored.count()
+
+
+@pytest.mark.parametrize("query, shuffled_share", [(split_select_union, 0), (mean_per_sensor, 0.05)])
+def test_a_query_reads_its_table_once_and_combines_before_any_shuffle(spark, data_dir, query, shuffled_share):
+    folder = f"{data_dir}/sf0.01"
+    with stage_totals(spark) as totals:
+        query(spark, folder).write.format("noop").mode("append").save()
+    assert totals["read"] == len(brute_force.all_readings(folder))
+    assert totals["shuffled"] <= shuffled_share * totals["read"]
+
+
 def test_a_lookup_keeps_unmatched_and_null_keys(any_blocks):
     rows = any_blocks.range(300).selectExpr("id", "nullif(if(id < 200, id % 3, id), 2) AS key")
     table = frame(any_blocks, [(0, "heavy"), (250, "light"), (999, "unused")], "key BIGINT, label STRING")

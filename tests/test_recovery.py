@@ -125,6 +125,22 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, run, table):
     assert_same_rows(output.read(spark).select("seq", "min_temperature"), [(1, 3.0), (2, 1.0), (3, 1.0)])
 
 
+def test_a_reading_that_is_hours_late_still_counts_as_activity(spark, tmp_path, run, table):
+    inbox, counts = Inbox(spark, tmp_path / "in"), table("counts", "size_s", "start_s")
+    for row in series((0, 1), (50_000, 1), (50_001, 1), (1, 1, "b")):
+        inbox.deliver([row])
+        windows.keep_active_sensor_counts(inbox.stream, counts, run=run).wait()
+    assert_same_rows(counts.read(spark).where("size_s = 3600"), [(3600, 0, 2, 2), (3600, 46_800, 2, 1)])
+
+
+def test_an_idle_batch_commits_nothing(spark, tmp_path, run, table):
+    inbox = Inbox(spark, tmp_path / "in", SENSOR_LINES)
+    for line in lines("a,1,0", "a,2,1", "a,3,20", "a,4,21"):
+        inbox.deliver([line])
+        alerts.alert_on_jumps(inbox.stream, table("alerts"), table("rejects"), run=run).wait()
+    assert [len(list((tmp_path / name).iterdir())) for name in ("alerts", "rejects")] == [2, 1]
+
+
 def test_a_stateful_job_reads_its_source_once(spark, tmp_path, run, table):
     inbox = Inbox(spark, tmp_path / "in")
     inbox.deliver(series((0, 3), (1, 1), (2, 2)))

@@ -11,9 +11,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from emberline import endpoints
+from emberline.endpoints import Context, Target
 from emberline.jobs import maintenance, routing, stores
 from emberline.model import SENSOR_LINES, TOPIC_MESSAGES
 from emberline.operators.routing import sensor_temperatures, sensor_temperatures_by_sql
+from emberline.queries.shared_sql import VALID_READINGS_SQL
 from emberline.sinks.base import Batch
 from emberline.sinks.callbacks import Console
 from emberline.sinks.database import Database, DatabaseTable
@@ -26,8 +29,8 @@ from emberline.sources.csv_table import CsvTable
 from emberline.sources.socket import socket_lines
 from emberline.sources.topics import Broker, from_kafka_records, starting_offsets
 from emberline.streaming.runner import start_batches
-from tests.compare import assert_same_rows
-from tests.helpers import FailsOnce, Inbox, frame, lines, series
+from tests.compare import assert_same_rows, run_sql
+from tests.helpers import FailsOnce, Inbox, frame, lines, run_command, series
 from tests.odd_tables import START
 
 TEMPERATURES = "id STRING, temperature DOUBLE"
@@ -170,6 +173,46 @@ def test_readings_reach_the_database_exactly_once_despite_a_failure(spark, datab
     assert_same_rows(table.read(spark), [(1, "a", 1, 2.0), (2, "a", 1, 2.0)])
 
 
+def test_a_database_takes_long_texts_lists_and_equal_rows_without_a_key(spark, database):
+    rows = frame(spark, [(1, "x" * 2000, [1.5]), (2, "y" * 50_000, None)], "seq BIGINT, id STRING, history ARRAY<DOUBLE>")
+    stored = [(1, "x" * 2000, "[1.5]"), (2, "y" * 50_000, None)]
+    for name, keys, copies in (("keyed", ("seq",), 1), ("keyless", (), 2)):
+        table = Target(keys).open(f"{database.url}#{name}", Context(spark))
+        table.write(rows.union(rows), Batch("job", 0))
+        assert_same_rows(table.read(spark), stored * copies)
+    by_id = Target(("id",), upsert=True).open(f"{database.url}#by_id?key_length=2000", Context(spark))
+    by_id.write(rows.where("seq = 1"), Batch("job", 0))
+    assert_same_rows(by_id.read(spark), stored[:1])
+
+
+def test_an_absorbed_session_is_deleted_from_the_database(spark, database, tmp_path):
+    inbox, rows = Inbox(spark, tmp_path / "in"), series((10, 1), (12, 1), (20, 1), (11, 1), (-99, 1))
+    places = {name: f"{database.url}#{name}s" for name in ("output", "too_late")}
+    for delivery, sessions in ((rows[:3], [(10, 11), (12, 13)]), (rows[3:], [(10, 13)])):
+        inbox.deliver(delivery)
+        run_command("keep-session-means", readings=inbox.folder, checkpoint=tmp_path / "checkpoint", **places)
+        assert_same_rows(DatabaseTable(database, "outputs").read(spark).select("start_s", "end_s"), sessions)
+    assert_same_rows(DatabaseTable(database, "too_lates").read(spark), [rows[-1][:4]])
+
+
+def test_the_index_command_sends_nothing_that_an_index_would_refuse(spark, odd_dir, tmp_path, monkeypatch):
+    recorder = Recorder(tmp_path)
+
+    class Strict(recorder.client()):
+        def bulk(self, *, body):
+            actions = [json.loads(line)["index"] for line in body.splitlines()[::2]]
+            assert all(action["_id"] and action["version"] >= 0 for action in actions), "the index refuses this"
+            return super().bulk(body=body)
+
+    monkeypatch.setattr(endpoints, "_elasticsearch_client", lambda url: Strict())
+    index_newest = partial(run_command, "index-newest", readings=f"{odd_dir}/readings.parquet")
+    index_newest(index="https://index.invalid", checkpoint=tmp_path / "safe")
+    sensors = run_sql(f"SELECT DISTINCT id FROM {VALID_READINGS_SQL}", odd_dir)
+    assert_same_rows([(json.loads(doc)["sensor_id"],) for doc in "".join(recorder.requests()).splitlines()[1::2]], sensors)
+    with pytest.raises(StreamingQueryException, match="the index refuses this"):
+        index_newest(index="https://index.invalid?id_prefix=&version_offset=0", checkpoint=tmp_path / "raw")
+
+
 def test_connection_settings_do_not_show_their_secrets():
     # The password is made up for this test.
     settings = [Database("jdbc:x://h?password=example", {"password": "example"}), Broker("h", {"p": "example"})]
@@ -298,7 +341,6 @@ def test_a_socket_is_declared_without_being_connected_to(spark):
     assert stream.isStreaming and stream.dtypes == [("line", "string"), ("arrived_at", "timestamp")]
 
 
-def test_the_console_prints_under_its_label(spark, capsys):
-    Console("late").write(frame(spark, [("sensor_1", 2.5)], TEMPERATURES), Batch("job", 4))
-    printed = capsys.readouterr().out
-    assert printed.startswith("late> batch 4") and "sensor_1" in printed
+def test_the_console_prints_every_row_under_its_label(spark, capsys):
+    Console("late").write(frame(spark, [("sensor_1", 2.5)] * 21, TEMPERATURES), Batch("job", 4))
+    assert capsys.readouterr().out.splitlines() == ["late> batch 4: id, temperature"] + ["late> sensor_1, 2.5"] * 21

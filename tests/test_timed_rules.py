@@ -2,8 +2,16 @@
 
 from functools import partial
 
+import pytest
+from pyspark.errors import PythonException
+
 from emberline.jobs import traces
-from emberline.operators.timed import KeyContext, TimedRule, apply_timed_rule
+from emberline.model import ARRIVAL_CLOCK
+from emberline.operators.recipes import Digests
+from emberline.operators.routing import with_arrival_clock
+from emberline.operators.timed import KeyContext, TimedRule, apply_clocked_rule, apply_timed_rule
+from emberline.plans.state import NO_STATE
+from emberline.session import MIN_BLOCK_ROWS
 from emberline.sinks.tables import AppendTable
 from emberline.streaming.runner import Run
 from tests import brute_force, odd_tables
@@ -51,6 +59,48 @@ def diary_rule() -> TimedRule:
     return Diary()
 
 
+def first_follow_up() -> TimedRule:
+    class FirstFollowUp(TimedRule):
+        reads, emits = ("epoch_s",), "fire_s BIGINT"
+
+        def on_row(self, row, context):
+            if context.state is None:
+                context.state = "seen"
+                context.set_timer(row.epoch_s + 60)
+            return ()
+
+        def on_timer(self, instant, context):
+            yield (instant,)
+
+    return FirstFollowUp()
+
+
+FIRST_FOLLOW_UP = first_follow_up()
+
+
+def digests(rows, rule, state=NO_STATE):
+    closed = apply_clocked_rule(with_arrival_clock(rows), rule, fields=ARRIVAL_CLOCK, state=state)
+    return closed.select("first_seq", *closed.drop("first_seq").columns)
+
+
+@pytest.mark.parametrize("shortcut", [True, False], ids=["on arrays", "row by row"])
+def test_digests_are_the_same_for_split_keys_and_across_batches(any_blocks, shortcut):
+    rows, rule = brute_force.valid(odd_tables.readings(500)), Digests(4, 3000)
+    if not shortcut:
+        rule.on_many_rows = lambda rows: (0, ())
+    outputs = in_batches(any_blocks, [rows[:201], rows[201:204], rows[204:]], partial(digests, rule=rule))
+    assert_same_rows(sum(outputs, []), brute_force.digests(rows, 4, 3000))
+    assert {"count", "timer"} == {reason for _, _, reason, *_ in outputs[0]}
+
+
+def test_a_rule_that_remembers_longer_than_it_declares_fails(spark):
+    spark.conf.set(MIN_BLOCK_ROWS, 10)
+    rule = Digests(50, 10**9)
+    rule.forgets_within = 2
+    with pytest.raises(PythonException, match="forgets_within"):
+        digests(frame(spark, series(*[(0, 0)] * 200)), rule).collect()
+
+
 def test_a_key_has_one_timer_per_instant():
     context = KeyContext()
     for instant in (5, 3, 5, 9):
