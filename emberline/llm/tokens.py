@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import os
+import string
 from itertools import chain, repeat
 from pathlib import Path
 
@@ -8,10 +9,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from emberline.llm.arrays import coded_words, offsets_of, ranges
+from emberline.llm.arrays import coded_words, offsets_of, ranges, utf8_bytes
 
 _MAX_CACHED_WORDS = 600_000
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 512
+# A rare word that is put between the words of one call, to show where each one's ids end.
+_DIVIDER = "^"
+_LETTER, _SIGN = 1, 2
+_BYTE_KINDS = bytes(_LETTER * (chr(n) in string.ascii_letters) + _SIGN * (chr(n) in "!#$%&*,.:;?") for n in range(256))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -44,14 +49,15 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. Right for tokenizers that drop white space and never merge across it."""
+    """Encodes each distinct word once. Right for tokenizers that drop white space and end a word at it or at a sign."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self._divider_ids, _ = self._encode_each([_DIVIDER])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, codes, counts = coded_words(texts)
+        words, codes, counts = coded_words(_signs_set_apart(texts))
         entries = self._entries_of(words.to_numpy(zero_copy_only=False))
         starts, lengths = self._bounds[entries][codes], (self._bounds[entries + 1] - self._bounds[entries])[codes]
         return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(counts)])
@@ -69,7 +75,25 @@ class WordEncoder(TextEncoder):
         new_words = words[is_new].tolist()
         entries[is_new] = len(self._entries) + np.arange(len(new_words))
         self._entries.update(zip(new_words, entries[is_new].tolist()))
-        ids, lengths = self._encode_each(new_words)
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
-        self._ids = np.append(self._ids, ids)
+        starts = range(0, len(new_words) + 1, _TEXTS_PER_CALL)
+        ids, lengths = zip(*(self._encode_together(new_words[start : start + _TEXTS_PER_CALL]) for start in starts))
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(lengths)))
+        self._ids = np.concatenate([self._ids, *ids])
         return entries
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, which saves the set-up for each; or singly, if one of them holds the divider."""
+        ids, _ = self._encode_each([f" {_DIVIDER} ".join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+def _signs_set_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a sign after it, so that a word is not new again with every sign."""
+    data, offsets = utf8_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    signs = 1 + np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN))
+    buffers = [None, pa.py_buffer(offsets + signs.searchsorted(offsets)), pa.py_buffer(np.insert(data, signs, 0x20))]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
