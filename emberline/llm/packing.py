@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from emberline.llm.arrays import offsets_of, owners_of, ranges, text_chunks
 from emberline.llm.corpus import fresh_name
 from emberline.llm.tokens import TextEncoder, WordEncoder
+from emberline.operators.routing import divide
 from emberline.storage import materialize
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 32_768
+_TIGHT_FILL = 0.99
 
 
 def cut_pieces(
@@ -57,21 +59,36 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     """Add to each row of ``pieces(doc_id, piece, length, ...)`` its ``sequence_id`` and its ``offset`` there.
 
     Pieces are dealt evenly into groups of about ``group_pieces``, whatever their ids, and only their lengths go to the
-    task that packs a group. Each group has the corpus's mix of lengths, so the split costs about one sequence per
-    group. Equal lengths are placed in the order of id and piece.
+    task that packs a group. The loosely filled sequences of all groups are then packed once more together. Equal
+    lengths are placed in the order of id and piece.
     """
     row = fresh_name()
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
-    groups = max(1, math.ceil(stored.count() / group_pieces))
-
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", row))])
-        bins, offsets = best_fit(group["length"].to_pylist(), capacity)
-        return pa.table({row: group[row], "sequence_id": bins * groups + group["group"].to_numpy(), "offset": offsets})
-
-    dealt = stored.select(row, "doc_id", "piece", "length", F.pmod(F.xxhash64(row), F.lit(groups)).alias("group"))
-    places = dealt.groupBy("group").applyInArrow(place, f"{row} long, sequence_id long, offset long")
-    return stored.join(places, row).drop(row)
+    alone = stored.select(F.col(row).alias("row"), "doc_id", "piece", F.col("length").cast("long"))
+    places = alone.withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long"), "fill": F.col("length")})
+    groups = math.ceil(stored.count() / group_pieces)
+    places = _repack(places, capacity, groups)
+    if groups > 1:
+        loose, tight = divide(materialize(places), F.col("fill") < _TIGHT_FILL * capacity)
+        places = tight.union(_repack(loose, capacity, math.ceil(loose.count() / group_pieces)))
+    return stored.join(places.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
+
+
+def _repack(places: DataFrame, capacity: int, groups: int) -> DataFrame:
+    """Deal whole sequences into groups and pack each group's pieces afresh, unless that takes more sequences."""
+
+    def improve(group: pa.Table) -> pa.Table:
+        order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))]
+        group = group.drop_columns("group").sort_by(order)
+        names, lengths = np.unique(group["sequence_id"]), group["length"].to_pylist()
+        bins, offsets = best_fit(lengths, capacity)
+        if bins.max() >= len(names):
+            return group
+        better = {"sequence_id": names[bins], "offset": offsets, "fill": np.bincount(bins, lengths).astype(int)[bins]}
+        return pa.table(dict(zip(group.column_names, group.columns)) | better)
+
+    dealt = places.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(groups)), F.lit(max(1, groups))))
+    return dealt.groupBy("group").applyInArrow(improve, places.schema)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
