@@ -18,7 +18,9 @@ class BiLstmCrf:
     acts like its class. ``allowed[a, b]`` says whether tag ``b`` may follow tag ``a``.
     """
 
-    def __init__(self, symbol_classes: np.ndarray, allowed: np.ndarray, hidden: int = 12, width: int = 7, seed: int = 0):
+    def __init__(
+        self, symbol_classes: np.ndarray, allowed: np.ndarray, hidden: int = 12, width: int = 7, seed: int = 0
+    ):
         random, tags = np.random.default_rng(seed), len(allowed)
         self._classes, self._allowed, self._hidden = symbol_classes, allowed, hidden
         # Rows: the input, forget and output gates and the candidate. Columns: state, embedding and bias.

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.storage import materialize
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Tables of a few fixed-width columns are broadcast up to this many rows, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -43,11 +45,22 @@ def with_record(docs: DataFrame, records: DataFrame, name: str) -> DataFrame:
     return docs.join(records.select(F.struct(*records.columns).alias(name)), same_document, "left")
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest values of a 64-bit hash that differs from row to row.
+
+    A limit alone would send ``count`` rows of every partition to one task, so the hashes are first cut where about
+    twice as many as needed lie below.
+    """
+    share = min(1.0, (2 * count + 100) / max(1, rows.count()))
+    return rows.where(hashed <= int(share * 2**64) - 2**63 - 1).orderBy(hashed, *rows.columns).limit(count)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``(text, label)`` for at most ``max_rows`` rows of ``labels(doc_id, label)``, chosen by a hash of the id.
 
     Labels with a null in either column are left out. Of documents that share an id, one is taken.
     """
-    chosen = labels.select("doc_id", "label").dropna().orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
+    by_id = F.xxhash64("doc_id")
+    chosen = lowest_hashes(materialize(labels.select("doc_id", "label").dropna().distinct()), by_id, max_rows)
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")

@@ -21,7 +21,7 @@ def fit_lasso(
     with the target ``prior`` is added, so the result is finite with one class only or with no examples.
     """
     weights = np.ones(len(targets)) if weights is None else weights
-    design = np.column_stack([np.ones(len(features) + 1, bool), np.vstack([features, np.zeros(features.shape[1], bool)])])
+    design = np.insert(np.vstack([features, np.zeros(features.shape[1], bool)]), 0, True, axis=1)
     targets, weights = np.append(targets, prior), np.append(weights, 0.2)
     _, firsts, same = np.unique(np.packbits(design, axis=1), axis=0, return_index=True, return_inverse=True)
     design = design[firsts].astype(np.float64)

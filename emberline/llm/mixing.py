@@ -5,7 +5,6 @@ expected to bring ``r * t * posterior[d]`` tokens to domain ``d``. The rates are
 targets. Tokens are the words between white space.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -129,12 +128,12 @@ def fit_mixture(
     totals = [start * tokens for tokens in available]
     for _ in range(max(1, max_steps)):
         # Scaled like this the curvature is at most one, so a whole step never overshoots.
-        steps.append([(aim - total) / tokens if tokens else 0.0 for aim, total, tokens in zip(targets, totals, available)])
+        steps.append([(aim - total) / mass if mass else 0.0 for aim, total, mass in zip(targets, totals, available)])
         before, totals = totals, _domain_tokens(members, _rate(start, steps, max_rate), n_domains)
         if max(abs(new - old) for new, old in zip(totals, before)) <= tolerance * wanted:
             break
 
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 32) / math.pow(2, 32)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 32) / 2.0**32
     rates = members.withColumn("rate", _rate(start, steps, max_rate))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
     return Mixture(rates, dict(zip(classifier.domains, targets)), dict(zip(classifier.domains, totals)))

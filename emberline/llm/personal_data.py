@@ -29,8 +29,8 @@ def fit_tagger(labelled: DataFrame, max_snippets: int = 6000, steps: int = 400)
     """
     known = F.filter(F.coalesce("spans", F.array()), lambda span: span["kind"].isin(*KINDS))
     texts = labelled.select(text_or_empty().alias("text"), known.alias("spans")).where("text != ''")
-    anywhere = F.pmod(F.hash("text"), F.length("text"))
-    centres = F.concat(F.array(anywhere, F.regexp_instr("text", F.lit("[0-9]")) - 1), F.col("spans.start").cast("array<int>"))
+    anywhere, first_digit = F.pmod(F.hash("text"), F.length("text")), F.regexp_instr("text", F.lit("[0-9]")) - 1
+    centres = F.concat(F.array(anywhere, first_digit), F.col("spans.start").cast("array<int>"))
     cuts = texts.select("*", F.posexplode(centres).alias("source", "centre")).where("centre >= 0")
 
     first, length = F.greatest(F.col("centre") - EXAMPLE_LENGTH // 2, F.lit(0)), EXAMPLE_LENGTH * 3 // 2

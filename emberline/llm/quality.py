@@ -73,4 +73,5 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 def _evaluated_once(rows: DataFrame, name: str, fields: dict[str, Column]) -> DataFrame:
     """Add a struct through a generator, or a later filter would get a copy of its expressions for every rule."""
-    return rows.withColumn(name, F.explode_outer(F.array(F.struct(*(value.alias(key) for key, value in fields.items())))))
+    struct = F.struct(*(value.alias(key) for key, value in fields.items()))
+    return rows.withColumn(name, F.explode_outer(F.array(struct)))

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import as_lists, chunk_slices, from_lists
-from emberline.llm.corpus import labelled_sample, text_hash
+from emberline.llm.corpus import labelled_sample, lowest_hashes, text_hash
 from emberline.llm.label_model import LabelModel, fit_label_model
 from emberline.llm.lasso import fit_lasso, logistic
 from emberline.llm.voters import DEFAULT_VOTERS, STEM_MARK, Voter, cast_votes, intensity_voters, plain_words
+from emberline.operators.routing import divide
 from emberline.storage import materialize
 
 # With the five that fitting adds, this bounds the combinations of votes, whose counts the label model collects.
@@ -121,11 +122,11 @@ def _mined_lexicons(labelled: DataFrame) -> list[Voter]:
 
 def _training_sample(docs: DataFrame, ballots: DataFrame, max_examples: int) -> DataFrame:
     """``(text, ballot, weight)`` of distinct texts. Those with votes get half the places, however rare they are."""
-    strata = [ballots.where(has_votes).select("text_hash", "ballot") for has_votes in ("ballot = 0", "ballot != 0")]
-    places = max(1, max_examples // 2)
+    distinct, places = materialize(ballots.select("text_hash", "ballot").distinct()), max(1, max_examples // 2)
+    strata = divide(distinct, F.col("ballot") == 0)
     thinning = [max(1.0, stratum.count() / places) for stratum in strata]
     silent, voted = (
-        stratum.distinct().orderBy("text_hash").limit(places).withColumn("weight", F.lit(thinned / min(thinning)))
+        lowest_hashes(stratum, F.col("text_hash"), places).withColumn("weight", F.lit(thinned / min(thinning)))
         for stratum, thinned in zip(strata, thinning)
     )
     chosen = docs.select("text", text_hash()).join(F.broadcast(silent.union(voted)), "text_hash")
@@ -139,7 +140,8 @@ def _fit_linear(examples: DataFrame, features: Sequence[Voter]) -> tuple[float,
     def shown(texts: pa.Array) -> pa.Array:
         return as_lists(_votes(texts, features).ravel(), np.full(len(texts), len(features)))
 
-    sample = examples.select("text_hash", shown("text").alias("shown"), "label", "weight").toArrow().sort_by("text_hash")
+    sample = examples.select("text_hash", shown("text").alias("shown"), "label", "weight").toArrow()
+    sample = sample.sort_by("text_hash")
     matrix = from_lists(sample["shown"])[0].reshape(-1, len(features))
     penalty = 0.02 * math.sqrt(len(matrix))
     intercept, weights = fit_lasso(matrix, sample["label"].to_numpy(), penalty, sample["weight"].to_numpy(), prior=0.1)
@@ -178,5 +180,8 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     telling = terms.where((evidence > math.log(10 * n_words)) & (rate >= max(_MIN_PRECISION, base_rate)))
     best = telling.where("one_text != another_text").orderBy(F.round(evidence, 4).desc(), "term").limit(_MAX_TERMS)
     found = [row["term"] for row in best.collect()]
-    beginnings = [term[:-1] for term in found if term.endswith(STEM_MARK)]
-    return [term for term in found if not any(term.startswith(stem) and term != stem + STEM_MARK for stem in beginnings)]
+    return [term for term in found if not any(_is_wider(other, term) for other in found)]
+
+
+def _is_wider(stem: str, term: str) -> bool:
+    return stem != term and stem.endswith(STEM_MARK) and term.startswith(stem[:-1])

@@ -6,11 +6,10 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import from_lists
-from emberline.session import shuffle_partitions
 from emberline.storage import materialize
 
 SHARD_ROWS = 16_384
@@ -24,7 +23,7 @@ class ShardIndex(Protocol):
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` in doubles, for the rows of ``embeddings(vec_id, embedding)`` with only finite components."""
+    """``(vec_id, vector)`` in doubles, for the rows of ``embeddings(vec_id, embedding)`` that are all finite."""
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     return vectors.dropna().where(F.forall("vector", lambda component: F.abs(component) < math.inf))
 
@@ -46,12 +45,13 @@ def search_tiles(
         materialize(side.groupBy("vec_id").agg(F.max("vector").alias("vector"))) for side in (candidates, queries)
     )
     shards, blocks = max(1, math.ceil(candidates.count() / shard_rows)), max(1, math.ceil(queries.count() / block_rows))
-    tasks = max(shuffle_partitions(candidates.sparkSession), min(2 * shards * blocks, _MAX_TASKS))
 
-    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
+    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        dealt = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        task = (F.col("shard").cast("long") * blocks + F.col("block")) % _MAX_TASKS
+        placed = copied.withColumn("task", task.cast("int")).repartitionById(min(shards * blocks, _MAX_TASKS), "task")
+        return placed.groupBy("task", "shard", "block")
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
@@ -66,8 +66,9 @@ def search_tiles(
         return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
 
     score_type = candidates.schema["vector"].dataType.elementType.simpleString()
-    tiles = tiled(candidates, "shard", shards, "block", blocks).cogroup(tiled(queries, "block", blocks, "shard", shards))
-    found = tiles.applyInArrow(answer, f"query_id long, vec_id long, score {score_type}")
+    indexed = tiled(candidates, "shard", shards, "block", blocks)
+    asked = tiled(queries, "block", blocks, "shard", shards)
+    found = indexed.cogroup(asked).applyInArrow(answer, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

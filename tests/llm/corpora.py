@@ -37,8 +37,8 @@ def odd_documents(first_id: int = 9000) -> list[tuple]:
 
 
 def odd_vectors(width: int, first_id: int = 9000) -> list[tuple]:
-    ones = [1.0] * (width - 1)
-    vectors = [None, [0.0] * width, [], [None, *ones], [math.nan, *ones], [-math.inf, *ones], [0.5], [0.25] * (width + 2)]
+    broken = [[odd] + [1.0] * (width - 1) for odd in (None, math.nan, -math.inf)]
+    vectors = [None, [0.0] * width, [], *broken, [0.5], [0.25] * (width + 2)]
     return [*enumerate(vectors, first_id), (first_id + 6, [0.5]), (None, [9.0] * width)]
 
 

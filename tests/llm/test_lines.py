@@ -32,7 +32,8 @@ def cleaned_by_hand(rows, min_documents, keep_first):
 @pytest.mark.parametrize("min_documents, keep_first", [(10, False), (10, True), (1, True), (3, False)])
 def test_repeated_lines_go(spark, capsys, min_documents, keep_first):
     draw = random.Random(1)
-    common = ["Menu", " menu\r", "MENU\x0b", "\xa0menu", "Été", "été", "ÉTé", "", "  ", *(f"line {n}" for n in range(25))]
+    common = ["Menu", " menu\r", "MENU\x0b", "\xa0menu", "Été", "été", "ÉTé", "", "  "]
+    common += [f"line {n}" for n in range(25)]
     texts = ["\n".join(draw.choices(common, k=draw.randint(1, 12))) for _ in range(50)]
     long_text = "\n".join(f"own {n}" if n % 3 else "menu" for n in range(30_000))
     rows = [*enumerate([*texts, long_text]), (None, "menu\nunnamed"), *[(77, "again")] * 12, *odd_documents()]

@@ -25,7 +25,8 @@ def corpus():
 @pytest.fixture
 def classifier(spark):
     labels = [*((n, DOMAINS[n % 10]) for n in range(300)), (None, "law"), (301, None), (302, "other")]
-    return mixing.fit_domain_classifier(documents(spark, corpus()), frame(spark, labels, DOMAIN_LABELS), list(SYLLABLES))
+    docs = documents(spark, corpus())
+    return mixing.fit_domain_classifier(docs, frame(spark, labels, DOMAIN_LABELS), list(SYLLABLES))
 
 
 def test_held_out_documents_are_recognised_and_blends_belong_to_two_domains(spark, classifier, capsys):

@@ -59,7 +59,8 @@ def planted(draw, kind, value):
 @pytest.fixture(scope="module")
 def tagger(base_session):
     draw = random.Random(1)
-    texts = [planted(draw, kind, invented(draw, kind))[0] for kind in KINDS * 50] + [prose(draw, 99) for _ in range(300)]
+    texts = [planted(draw, kind, invented(draw, kind))[0] for kind in KINDS * 50]
+    texts += [prose(draw, 99) for _ in range(300)]
     docs = documents(base_session, [*enumerate(texts), *odd_documents()])
     return personal_data.fit_tagger(personal_data.label_by_patterns(docs))
 

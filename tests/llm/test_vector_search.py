@@ -13,6 +13,7 @@ from tests.llm.corpora import EMBEDDINGS, odd_vectors, stored, with_clashes
 
 small_weights = st.integers(-3, 3)
 any_weights = small_weights | st.integers(-(2**29), 2**29) | st.integers(-(2**62), 2**62)
+weight_ranges = st.sampled_from([small_weights, any_weights])
 
 
 def corpus(size, width=8):
@@ -40,7 +41,7 @@ def recall_of(found, truth):
     return len(wanted & {(query_id, vec_id) for query_id, _, vec_id, _ in found}) / len(wanted)
 
 
-@given(st.data(), st.integers(1, 30), st.integers(1, 16), st.integers(1, 6), st.sampled_from([small_weights, any_weights]))
+@given(st.data(), st.integers(1, 30), st.integers(1, 16), st.integers(1, 6), weight_ranges)
 @settings(deadline=None, max_examples=400)
 def test_maxscore_equals_scoring_every_row(data, n_rows, width, k, weights):
     query, *vectors = data.draw(arrays(np.int64, (n_rows + 1, width), elements=weights))
@@ -78,7 +79,8 @@ def test_neighbours_have_exact_scores_and_a_measured_recall(spark):
     assert sorted(result) == sorted(result, key=lambda row: (row[0], -row[3], row[2]))
     vectors = dict(rows)
     for query_id, _, vec_id, score in result:
-        assert query_id != vec_id and score == np.cumsum([a * b for a, b in zip(vectors[query_id], vectors[vec_id])])[-1]
+        assert query_id != vec_id
+        assert score == np.cumsum([a * b for a, b in zip(vectors[query_id], vectors[vec_id])])[-1]
     assert forest.measure_recall(found, embeddings, asked, 10) == pytest.approx(recall_of(result, truth))
     assert recall_of(result, truth) >= 0.9
 
