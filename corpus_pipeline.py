@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Every stage takes all that the one before it kept. All but the last return their input's columns, whatever those are
-besides ``doc_id`` and ``text``, and an empty input gives an empty output. Models are fitted to the tables in ``sf_dir``.
+besides ``doc_id`` and ``text``, and an empty input gives an empty output. Models are fitted to the stored tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
