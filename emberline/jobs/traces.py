@@ -59,7 +59,7 @@ def apply_timed_rule(readings: DataFrame, output: Sink, *, run: Run, rule: timed
 def apply_clocked_rule(
     lines: DataFrame, output: Sink, rejects: Sink, *, run: Run, rule: timed.TimedRule = recipes.DIGESTS_OF_TEN
 ) -> Job:
-    """Run a rule with timers on the arrival clock over raw lines; by default, a digest per ten readings or five seconds."""
+    """Run a rule with timers on the arrival clock over raw lines; by default, digests of ten readings or 5 seconds."""
 
     def apply(readings: DataFrame, batch: Batch, state: State) -> None:
         output.write(timed.apply_clocked_rule(readings, rule, fields=ARRIVAL_CLOCK, state=state), batch)

@@ -63,8 +63,9 @@ def watermarked_windows(
     # A row that its last window refuses stays a group of its own, so that one pass feeds both outputs.
     is_lost = _passed(shifted(windows.last_end(fields.time), patience.lateness))
     assigned = windows.assign(marked.withColumn("_lost", F.when(is_lost, F.col(fields.order))), fields.time)
-    is_last = F.col(START) == floor_to(F.col(fields.time), windows.step)
-    assigned = assigned.where(is_last | ~_passed(shifted(windows.end, patience.lateness))) if windows.slide else assigned
+    if windows.step < windows.size:
+        is_last = F.col(START) == floor_to(F.col(fields.time), windows.step)
+        assigned = assigned.where(is_last | ~_passed(shifted(windows.end, patience.lateness)))
     carried = {name: f"_lost_{name}" for name in rows.columns if name not in fields.keys}
     unchanged = {held: highest(F.when(F.col("_lost").isNotNull(), F.col(name))) for name, held in carried.items()}
     merged = merge_windows(assigned, {**summary.measures, **unchanged}, fields.keys, state["open"], ["_lost"])

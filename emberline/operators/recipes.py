@@ -133,7 +133,8 @@ class Digests(TimedRule):
     def on_many_rows(self, rows):
         """All digests but the last, which may still be open."""
         clock = rows["arrived_ms"]
-        next_opener = np.minimum(np.arange(len(clock)) + self.size, clock.searchsorted(clock + self.timeout_ms)).tolist()
+        after_timeout = clock.searchsorted(clock + self.timeout_ms)
+        next_opener = np.minimum(np.arange(len(clock)) + self.size, after_timeout).tolist()
         openers = [0]
         while next_opener[openers[-1]] < len(clock):
             openers.append(next_opener[openers[-1]])

@@ -64,8 +64,10 @@ class TimedRule:
         raise NotImplementedError
 
     def on_many_rows(self, rows: Rows) -> tuple[int, Iterable[tuple]]:
-        """An optional shortcut on arrays, offered when the context is empty: how many leading rows it handles, leaving
-        the context empty again, and what they and their timers emit."""
+        """An optional shortcut on arrays, offered when the context is empty.
+
+        It returns a number of leading rows after which the context is empty again, and what they and their timers emit.
+        """
         return 0, ()
 
 
@@ -118,7 +120,7 @@ class _TimedFold(Fold):
         return next((instant for instant in state[1] if instant <= LAST_INSTANT), None)
 
     def summarize(self, rows):
-        """The block's first rows and, for each, the state in which the block ends if that row finds an empty context."""
+        """The block's first rows and, for each, the block's final state if that row finds an empty context."""
         head = _part(rows, 0, self.rule.forgets_within)
         return head, [self.run(None, _part(rows, place))[0] for place in range(len(head[WATERMARK]))]
 

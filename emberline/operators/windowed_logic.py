@@ -64,7 +64,7 @@ class _Accumulated:
         """One accumulator per group."""
         logic, partial = _Absorb(self), F.col(name)
         inputs = [partial["input"][column].alias(alias) for column, alias in zip(self.columns, logic.inputs)]
-        flat = partials.select(*group, partial["arrival"].alias("_arrival"), partial["packed"].alias("_packed"), *inputs)
+        flat = partials.select(*group, *(partial[part].alias(f"_{part}") for part in ("arrival", "packed")), *inputs)
         no_input = F.lit(None).cast(partials.schema[name].dataType["input"].dataType)
         merged = _partial(F.col("_arrival"), no_input, F.col("_packed"), F.col("_result"))
         return fold(flat, group, ["_arrival"], logic).select(*group, merged.alias(name))

@@ -18,7 +18,7 @@ def with_required_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def check_follows(rows: DataFrame, order: Sequence[str], state: State, ties: bool = False) -> tuple[int, ...] | None:
-    """Fail unless ``rows`` come after all earlier ones in the integer columns ``order``; return the last place so far."""
+    """Fail unless ``rows`` come after all earlier ones in the integer columns ``order``; return the last place."""
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     *ends, total, placed = rows.agg(F.min(place), F.max(place), F.count("*"), F.array(*map(F.count, order))).first()
     if min(placed) < total:

@@ -111,7 +111,8 @@ def _session_means(spark: SparkSession, folder: str) -> tuple[KeyedTable, Append
 def lines_to_session_means(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's sessions, with a gap of one second, straight from a stream of raw lines."""
     replay = Replay(spark, folder)
-    means, side_outputs = replay.keyed_table("sessions", "id", END), map(replay.table, ("parsed", "too_late", "rejects"))
+    means = replay.keyed_table("sessions", "id", END)
+    side_outputs = map(replay.table, ("parsed", "too_late", "rejects"))
     replay.play(jobs.keep_session_means_from_lines, replay.stream(SENSOR_LINES), means, *side_outputs, gap=1, delay=1)
     return means.read(spark)
 
@@ -127,16 +128,17 @@ def session_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_user_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's most frequent temperature, a user's aggregate, per 15 seconds and per session of a stream."""
     replay = Replay(spark, folder)
-    tables = {"tumbling": replay.keyed_table("windows", "id", START), "session": replay.keyed_table("sessions", "id", END)}
+    kinds = {"tumbling": (jobs.keep_window_aggregate, START), "session": (jobs.keep_session_aggregate, END)}
+    tables = {kind: replay.keyed_table(kind, "id", key) for kind, (_, key) in kinds.items()}
 
-    def start(readings: DataFrame, run: Run) -> Job:
-        late_for_window, late_for_session = replay.table("late_for_window"), replay.table("late_for_session")
-        windowing = jobs.keep_window_aggregate(readings, tables["tumbling"], late_for_window, run=run.branch("windows"))
-        return windowing + jobs.keep_session_aggregate(
-            readings, tables["session"], late_for_session, run=run.branch("sessions")
+    def start_both(readings: DataFrame, run: Run) -> Job:
+        in_windows, in_sessions = (
+            job(readings, tables[kind], replay.table(f"too_late_for_{kind}"), run=run.branch(kind))
+            for kind, (job, _) in kinds.items()
         )
+        return in_windows + in_sessions
 
-    replay.play(start, replay.stream(READINGS))
+    replay.play(start_both, replay.stream(READINGS))
     return merge_streams(*(table.read(spark).select(F.lit(kind).alias("kind"), "*") for kind, table in tables.items()))
 
 

@@ -111,7 +111,8 @@ def late_sessions(rows: list[Reading], gap: int, delay: int, lateness: int) -> t
 
 
 def session_changes(rows: list[Reading], gap: int, delay: int, lateness: int) -> list[tuple]:
-    return [(seq, is_add, *session.summary()) for seq, is_add, session in replay_sessions(rows, gap, delay, lateness)[2]]
+    _, _, changes = replay_sessions(rows, gap, delay, lateness)
+    return [(seq, is_add, *session.summary()) for seq, is_add, session in changes]
 
 
 def late_windows(rows: list[Reading], size: int, slide: int, delay: int, lateness: int) -> list[Session]:

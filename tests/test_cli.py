@@ -40,7 +40,8 @@ def test_raw_files_reach_a_stateful_job_through_a_landed_table(spark, tmp_path):
     (logs / "1.log").write_text("a,1,20\n")
     (logs / "2.log").write_text("broken\na,2,35\na,3,36\n")
     run_command("land-files", folder=logs, output=landed, checkpoint=tmp_path / "landing")
-    run_command("alert-on-jumps", lines=landed, output=alerts, rejects=tmp_path / "rejects", checkpoint=tmp_path / "alerting")
+    places = {name: tmp_path / name for name in ("rejects", "checkpoint")}
+    run_command("alert-on-jumps", lines=landed, output=alerts, **places)
     assert_same_rows(AppendTable(str(alerts)).read(spark), [(3, "a", 20.0, 35.0)])
 
 
@@ -58,11 +59,12 @@ def test_a_cap_on_batch_bytes_changes_no_alert_and_no_trace(spark, base_session,
     landed = {"lines": tmp_path / "landed", "rejects": tmp_path / "rejects"}
     with default_settings(base_session, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         run("land-files", "landed", folder=logs)
-    assert_same_rows(run("alert-on-jumps", "capped", max_batch_bytes=1, **landed), run("alert-on-jumps", "whole", **landed))
+    capped = run("alert-on-jumps", "capped", max_batch_bytes=1, **landed)
+    assert_same_rows(capped, run("alert-on-jumps", "whole", **landed))
     assert len(list((tmp_path / "capped").iterdir())) > 1
     run("parse-readings", "parsed", max_batch_bytes=1, **landed)
-    traces = [run("trace-previous", f"trace-{cap}", readings=tmp_path / "parsed", max_batch_bytes=cap) for cap in (1, 10**9)]
-    assert_same_rows(*traces)
+    traced = run("trace-previous", "capped-trace", readings=tmp_path / "parsed", max_batch_bytes=1)
+    assert_same_rows(traced, run("trace-previous", "whole-trace", readings=tmp_path / "parsed"))
 
 
 @pytest.mark.parametrize("seq, complaint", [(5, "has been processed"), (None, "no seq")])
@@ -79,7 +81,8 @@ def test_a_batch_out_of_order_fails_before_anything_is_written(spark, tmp_path,
 
 def test_a_window_job_runs_to_its_end(spark, odd_dir, tmp_path):
     places = {name: tmp_path / name for name in ("output", "too_late", "checkpoint")}
-    run_command("keep-window-minima", "--finish", readings=f"{odd_dir}/readings.parquet", size=10, slide=5, delay=1, **places)
+    readings = f"{odd_dir}/readings.parquet"
+    run_command("keep-window-minima", "--finish", readings=readings, size=10, slide=5, delay=1, **places)
     minima = KeyedTable(str(places["output"]), ["id", "start_s"]).read(spark)
     assert_correct("sliding_min_late_stream", minima.toArrow(), odd_dir)
 
@@ -101,7 +104,7 @@ def test_ingesting_files_leniently_and_strictly(spark, tmp_path):
     assert_same_rows(AppendTable(str(places["output"])).read(spark), [("a,1,2", "a", 1, 2.0)])
     assert_same_rows(AppendTable(str(places["rejects"])).read(spark), [("broken",)])
     with pytest.raises(ValueError, match="no column seq, arrived_at"):
-        run_command("trace-minimum", readings=places["output"], output=tmp_path / "trace", checkpoint=tmp_path / "tracing")
+        run_command("trace-minimum", readings=places["output"], output="console:", checkpoint=tmp_path / "tracing")
 
 
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):

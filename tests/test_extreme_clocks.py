@@ -15,7 +15,8 @@ from tests.compare import assert_same_rows
 from tests.helpers import frame, in_batches
 from tests.odd_tables import START, Reading
 
-LOW, HIGH = ([FIRST_INSTANT + n for n in (0, 1, 1, 7, 8, 30, 2, 200, 0)], [LAST_INSTANT - n for n in (90, 70, 9, 1, 0, 0, 30)])
+LOW = [FIRST_INSTANT + n for n in (0, 1, 1, 7, 8, 30, 2, 200, 0)]
+HIGH = [LAST_INSTANT - n for n in (90, 70, 9, 1, 0, 0, 30)]
 ROWS = [Reading(n, "a", time, float(n), START) for n, time in enumerate([*LOW, 5, *HIGH, *LOW[:2], 6, LAST_INSTANT])]
 BATCHES = [ROWS[:2], ROWS[2:15], ROWS[15:]]
 PATIENCE = Patience(3, 60)
@@ -42,8 +43,8 @@ def test_windows(spark, size, slide):
         return lateness.watermarked_windows(rows, TimeWindows(size, slide), count_and_mean(), PATIENCE, state=state)[0]
 
     published = {start: count for _, start, count, _ in streamed(spark, results)}
-    expected = brute_force.late_windows(ROWS, size, slide, 3, 60)
-    assert published == {max(w.start, FIRST_INSTANT): len(w.readings) for w in expected if w.start + slide > FIRST_INSTANT}
+    expected = [w for w in brute_force.late_windows(ROWS, size, slide, 3, 60) if w.start + slide > FIRST_INSTANT]
+    assert published == {max(w.start, FIRST_INSTANT): len(w.readings) for w in expected}
 
 
 def test_window_ends_by_sql(spark):

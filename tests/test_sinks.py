@@ -174,7 +174,8 @@ def test_readings_reach_the_database_exactly_once_despite_a_failure(spark, datab
 
 
 def test_a_database_takes_long_texts_lists_and_equal_rows_without_a_key(spark, database):
-    rows = frame(spark, [(1, "x" * 2000, [1.5]), (2, "y" * 50_000, None)], "seq BIGINT, id STRING, history ARRAY<DOUBLE>")
+    schema = "seq BIGINT, id STRING, history ARRAY<DOUBLE>"
+    rows = frame(spark, [(1, "x" * 2000, [1.5]), (2, "y" * 50_000, None)], schema)
     stored = [(1, "x" * 2000, "[1.5]"), (2, "y" * 50_000, None)]
     for name, keys, copies in (("keyed", ("seq",), 1), ("keyless", (), 2)):
         table = Target(keys).open(f"{database.url}#{name}", Context(spark))
@@ -208,7 +209,8 @@ def test_the_index_command_sends_nothing_that_an_index_would_refuse(spark, odd_d
     index_newest = partial(run_command, "index-newest", readings=f"{odd_dir}/readings.parquet")
     index_newest(index="https://index.invalid", checkpoint=tmp_path / "safe")
     sensors = run_sql(f"SELECT DISTINCT id FROM {VALID_READINGS_SQL}", odd_dir)
-    assert_same_rows([(json.loads(doc)["sensor_id"],) for doc in "".join(recorder.requests()).splitlines()[1::2]], sensors)
+    sent = "".join(recorder.requests()).splitlines()[1::2]
+    assert_same_rows([(json.loads(doc)["sensor_id"],) for doc in sent], sensors)
     with pytest.raises(StreamingQueryException, match="the index refuses this"):
         index_newest(index="https://index.invalid?id_prefix=&version_offset=0", checkpoint=tmp_path / "raw")
 

@@ -5,7 +5,6 @@ from dataclasses import replace
 
 import pytest
 
-from emberline.operators import recipes
 from emberline.operators.custom import Aggregate, Reducer
 from emberline.operators.lateness import Patience, watermarked_windows
 from emberline.operators.session_changes import session_mean_changes
@@ -41,9 +40,11 @@ def test_a_reading_that_extends_a_published_session_withdraws_it_until_the_new_e
 
 
 def test_the_session_changelog_under_heavy_disorder_matches_a_row_by_row_run(any_blocks):
+    def changes(batch, state):
+        return session_mean_changes(batch, 1, PATIENCE, state=state).results
+
     rows = disordered()
-    batches = [rows[:150], rows[150:157], rows[157:]]
-    outputs = in_batches(any_blocks, batches, lambda batch, state: session_mean_changes(batch, 1, PATIENCE, state=state)[0], True)
+    outputs = in_batches(any_blocks, [rows[:150], rows[150:157], rows[157:]], changes, close=True)
     assert_same_rows(sum(outputs, []), brute_force.session_changes(rows, 1, 1, 4))
     standing = set()
     for _, is_add, *session in sorted(sum(outputs, [])):
@@ -59,7 +60,8 @@ def test_an_aggregate_sees_a_sliding_windows_values_in_arrival_order(any_blocks)
     published = sum(in_batches(any_blocks, [rows[:170], rows[170:]], results, close=True), [])
     windows = brute_force.late_windows(rows, 20, 10, 1, 4)
     assert len(published) > len(windows)
-    assert {row[:2]: row[2] for row in published} == {w[:2]: " ".join(str(r.temperature) for r in w.readings) for w in windows}
+    expected = {window[:2]: " ".join(str(row.temperature) for row in window.readings) for window in windows}
+    assert {row[:2]: row[2] for row in published} == expected
 
 
 def test_a_reducer_serves_tumbling_windows_and_sessions(any_blocks):
@@ -75,7 +77,7 @@ def test_a_reducer_serves_tumbling_windows_and_sessions(any_blocks):
     assert_same_rows(watermarked_sessions(table, 1, summary, PATIENCE).results, sessions)
 
 
-@pytest.mark.parametrize("logic", [replace(recipes.MEAN_TEMPERATURE, merge=None), replace(LOWEST_AND_NEWEST, regroupable=False)])
+@pytest.mark.parametrize("logic", [replace(SPELLED_OUT, merge=None), replace(LOWEST_AND_NEWEST, regroupable=False)])
 def test_logic_that_cannot_merge_is_refused(spark, logic):
     with pytest.raises(ValueError, match="needs a merge"):
         user_summary(logic, frame(spark, []).schema)
