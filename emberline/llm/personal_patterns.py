@@ -54,6 +54,22 @@ _PATTERNS = {
 }
 
 
+# What a value of each kind holds however it is spelt: a mark for "at", or a least number of digits.
+_ESSENTIALS = {
+    "email": r"\w\W*(?:@|\bat\b)\W*\w",
+    "ip": r"[0-9]\W+(?:[0-9]+\W+){2}[0-9]",
+    "card": r"(?:[0-9]\W*){12}",
+    "phone": r"(?:[0-9]\W*){7}",
+}
+
+
+def is_plausible(span: Span, text: str) -> bool:
+    """Whether a span could be of its kind in any spelling, and is not just a part of a longer word or number."""
+    neighbours = text[span.start - 1 : span.start] + text[span.end : span.end + 1]
+    has_essentials = re.search(_ESSENTIALS[span.kind], text[span.start : span.end], re.IGNORECASE)
+    return bool(has_essentials) and not any(map(str.isalnum, neighbours))
+
+
 def pattern_spans(texts: pa.Array, checksums: bool = True) -> dict[int, list[Span]]:
     """By row, the leftmost non-overlapping matches of each kind that pass its checks."""
     found: dict[int, list[Span]] = {}

@@ -11,13 +11,11 @@ import pyarrow.compute as pc
 
 from emberline.llm.arrays import offsets_of, owners_of, ranges, utf8_bytes
 from emberline.llm.bilstm_crf import BiLstmCrf
-from emberline.llm.personal_patterns import KINDS, Span
+from emberline.llm.personal_patterns import KINDS, Span, is_plausible
 
 WINDOW = 384
 OVERLAP = 64
 EXAMPLE_LENGTH = 80
-# No kind can be written in fewer characters.
-_SHORTEST_SPAN = 6
 _WINDOWS_PER_BATCH = 512
 _EXAMPLES_PER_BATCH = 48
 _PADDING = "\n"
@@ -56,7 +54,7 @@ class SpanTagger:
         self._network.train(_training_batches(snippets, random.Random(seed)), steps)
 
     def spans(self, texts: pa.Array, window: int = WINDOW, overlap: int = OVERLAP) -> dict[int, list[Span]]:
-        """By row, the spans of ``texts``. Every character is read, in windows whose tags are joined into one path."""
+        """By row, the plausible spans. Every character is read, in windows whose tags are joined into one path."""
         data, _ = utf8_bytes(texts)
         lengths = pc.utf8_length(texts).fill_null(0).to_numpy().astype(np.int64)
         stride, bounds = window - overlap, offsets_of(lengths)
@@ -70,7 +68,7 @@ class SpanTagger:
         tags = np.empty(windows.shape, np.int8)
         for batch in np.array_split(np.arange(len(windows)), len(windows) // _WINDOWS_PER_BATCH + 1):
             tags[batch] = self._network.decode(np.ascontiguousarray(windows[batch].T, np.intp)).T
-        return _spans_of(_reconcile(tags, rows, filled, overlap), bounds)
+        return _spans_of(_reconcile(tags, rows, filled, overlap), bounds, texts)
 
 
 def _reconcile(tags: np.ndarray, rows: np.ndarray, filled: np.ndarray, overlap: int) -> np.ndarray:
@@ -88,7 +86,7 @@ def _reconcile(tags: np.ndarray, rows: np.ndarray, filled: np.ndarray, overlap:
     return tags[(places >= first[:, None]) & (places < end[:, None])]
 
 
-def _spans_of(path: np.ndarray, bounds: np.ndarray) -> dict[int, list[Span]]:
+def _spans_of(path: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> dict[int, list[Span]]:
     places = np.flatnonzero(path)
     tags, rows = path[places], bounds.searchsorted(places, side="right") - 1
     kinds = (tags - 1) // 2
@@ -96,10 +94,12 @@ def _spans_of(path: np.ndarray, bounds: np.ndarray) -> dict[int, list[Span]]:
     begins |= (np.diff(rows, prepend=-1) > 0) | (np.diff(kinds, prepend=-1) != 0)
     found: dict[int, list[Span]] = {}
     for first, end in itertools.pairwise([*np.flatnonzero(begins).tolist(), len(places)]):
-        if end - first >= _SHORTEST_SPAN:
-            start = int(places[first] - bounds[rows[first]])
-            found.setdefault(int(rows[first]), []).append(Span(KINDS[kinds[first]], start, start + end - first))
-    return found
+        start = int(places[first] - bounds[rows[first]])
+        found.setdefault(int(rows[first]), []).append(Span(KINDS[kinds[first]], start, start + end - first))
+    for row, spans in found.items():
+        text = texts[row].as_py()
+        spans[:] = [span for span in spans if is_plausible(span, text)]
+    return {row: spans for row, spans in found.items() if spans}
 
 
 def _spellings(kind: str, value: str) -> list[str]:

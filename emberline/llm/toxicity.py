@@ -179,8 +179,15 @@ def _telling_terms(examples: DataFrame) -> list[str]:
     # The bar rises with the number of words tried, so that chance alone hardly ever passes it.
     telling = terms.where((evidence > math.log(10 * n_words)) & (rate >= max(_MIN_PRECISION, base_rate)))
     best = telling.where("one_text != another_text").orderBy(F.round(evidence, 4).desc(), "term").limit(_MAX_TERMS)
-    found = [row["term"] for row in best.collect()]
-    return [term for term in found if not any(_is_wider(other, term) for other in found)]
+    return _without_overlaps({row["term"]: row["toxic"] for row in best.collect()})
+
+
+def _without_overlaps(uses: dict[str, float]) -> list[str]:
+    """Keep a stem only if it finds clearly more than any narrower term does, and then nothing that it covers."""
+    needed = [
+        stem for stem in uses if not any(_is_wider(stem, term) and uses[term] > 0.9 * uses[stem] for term in uses)
+    ]
+    return [term for term in needed if not any(_is_wider(stem, term) for stem in needed)]
 
 
 def _is_wider(stem: str, term: str) -> bool:

@@ -68,6 +68,7 @@ def test_labels_teach_stems_that_no_lexicon_has_and_odd_rows_score_low(spark):
     docs = documents(spark, corpus(1, UNLISTED[:6]) + odd_documents())
     model = toxicity.fit_toxicity_model(docs, frame(spark, labels, LABELS))
     assert flagged(spark, corpus(2, UNLISTED[6:]), model) == list(range(0, 400, 5))
+    assert Voter("mined_stems", ("grub*",)) in model.voters
 
     scored = toxicity.score_toxicity(documents(spark, odd_documents()), model)
     assert_same_rows(scored.where("score BETWEEN 0 AND 0.1").select("doc_id", "text"), odd_documents())
