@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from emberline.functions.numbers import is_finite
 from emberline.model import SENSOR, Fields
-from emberline.plans.blocks import find_blocks
+from emberline.plans.blocks import min_block_rows
 from emberline.plans.lookup import look_up
 from emberline.storage import materialize
 
+_MAX_GATHERED_BLOCKS = 3
 _CLIPPED = "kept_cnt BIGINT, dropped_cnt BIGINT, rounds INT, _mean DOUBLE, _sd DOUBLE"
 # Added to the clipping distance so that floating-point noise never discards a value.
 _CLIP_TOLERANCE = 1e-6
@@ -44,7 +45,7 @@ def anomaly_scores(
 def clipped_baselines(readings: DataFrame, deviations: float = 3.0, *, fields: Fields = SENSOR) -> DataFrame:
     """Each key's mean and deviation after discarding, again and again, the values beyond ``deviations`` from the mean.
 
-    A key that fits in a block is gathered and clipped inside a task. A heavy key is first reduced to a histogram, and
+    A short key is gathered and clipped inside a task. A heavy key is first reduced to a histogram, and
     if even that is too large it is clipped by repeated aggregation instead.
     """
     if deviations < 1:
@@ -63,8 +64,12 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3.0, *, fields: F
 
 
 def _separate_heavy(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    blocks = find_blocks(rows, keys, ())
-    return (rows.where(~blocks.is_heavy), rows.where(blocks.is_heavy)) if blocks.split else (rows, None)
+    """The rows of the keys that are short enough to be gathered, by an exact count, and those of the others if any."""
+    limit = _MAX_GATHERED_BLOCKS * min_block_rows(rows.sparkSession)
+    heavy = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
+    if heavy.isEmpty():
+        return rows, None
+    return rows.join(heavy, keys, "anti"), rows.join(heavy, keys, "semi")
 
 
 def _clip_in_tasks(rows: DataFrame, keys: list[str], deviations: float) -> DataFrame:
@@ -100,19 +105,19 @@ def _clip(owner: np.ndarray, values: np.ndarray, weights: np.ndarray, deviations
 def _clip_by_aggregation(histogram: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     """The kept values are always an interval, so each pass only narrows one pair of bounds per key.
 
-    What is broadcast has one row per heavy key, of which there are no more than there can be blocks.
+    Bounds and means are stored before they are joined, so Spark broadcasts them only if they measure small.
     """
     value, weight = F.col("_value"), F.col("_weight")
-    totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("_all"), F.sum(weight).alias("kept_cnt"))
+    totals = materialize(histogram.groupBy(*keys).agg(F.sum(weight).alias("_all"), F.sum(weight).alias("kept_cnt")))
     progress = totals.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf), "rounds": F.lit(0)})
     reach = deviations * F.col("_sd") + _CLIP_TOLERANCE
     while True:
         bounds = progress.select(*keys, "_all", "_low", "_high", "rounds", F.col("kept_cnt").alias("_kept_before"))
-        kept = histogram.join(F.broadcast(bounds), keys).where(value.between(F.col("_low"), F.col("_high")))
+        kept = histogram.join(bounds, keys).where(value.between(F.col("_low"), F.col("_high")))
         means = kept.groupBy(*keys).agg((F.sum(weight * value) / F.sum(weight)).alias("_mean"))
         variance = F.sum(weight * (value - F.col("_mean")) ** 2) / F.sum(weight)
         spread = (
-            kept.join(F.broadcast(means), keys)
+            kept.join(materialize(means), keys)
             .groupBy(*bounds.columns, "_mean")
             .agg(
                 F.sum(weight).alias("kept_cnt"),

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.plans.search import with_rank
@@ -105,6 +105,11 @@ def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> B
     return replace(whole, cuts=cuts.to_struct_array().combine_chunks(), partitions=sample.partitions)
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    """The size of the smallest block."""
+    return int_setting(spark, MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
@@ -121,7 +126,7 @@ class _Sample(NamedTuple):
 def _bounded_sample(rows: DataFrame) -> _Sample | None:
     """A uniform sample from one scan, or none if all the rows together are too few to be worth splitting."""
     spark = rows.sparkSession
-    min_rows = int_setting(spark, MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)
+    min_rows = min_block_rows(spark)
     per_block = min(_SAMPLES_PER_BLOCK, min_rows)
     with cached(rows.sample(fraction=per_block / min_rows, seed=1)) as sample:
         size = sample.count()

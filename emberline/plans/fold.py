@@ -7,7 +7,9 @@ depend on the length of a key. A fold that can *summarize* a stretch of rows als
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from functools import reduce
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from emberline.plans.blocks import BLOCK, Blocks, find_blocks
 from emberline.plans.ordering import with_required_order
@@ -27,8 +29,10 @@ Columns = Sequence[Sequence]
 
 _STATE = "_state"
 _WAKES_AT = "_wakes_at"
-_SUMMARY = "_summary"
+_SUMMARIES = "_summaries"
 _MORE_BLOCKS = "_more_blocks"
+# A longer block gets several summaries, so that a task never holds much more than this many of its rows.
+_SUMMARY_ROWS = 500_000
 
 
 class Fold(ABC):
@@ -136,28 +140,23 @@ def _arrays(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> dict[str,
 
 def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
     """The state in which each block is entered: blocks are summarized in parallel, then chained per key."""
-    group, order = list(blocks.group), blocks.order
-
-    def summarize(block: pa.Table) -> pa.Table:
-        rows = block.filter(block[order[0]].is_valid()).sort_by([(name, "ascending") for name in order])
-        summary = _pack(logic.summarize(_arrays(rows, logic.reads))) if rows.num_rows else None
-        recalled = block[_STATE].drop_null().to_pylist() or [None]
-        identity = block.select(group).slice(0, 1)
-        identity = identity.append_column(_STATE, pa.array(recalled, pa.binary()))
-        return identity.append_column(_SUMMARY, pa.array([summary], pa.binary()))
-
-    def link(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by(BLOCK)
-        entries = [summaries[_STATE][0].as_py()]
-        for summary in summaries[_SUMMARY].to_pylist()[:-1]:
-            entries.append(_pack(logic.advance(_unpack(entries[-1]), _unpack(summary))) if summary else entries[-1])
-        seeds = summaries.select(group).append_column(_STATE, pa.array(entries, pa.binary()))
+    group = [*blocks.keys, BLOCK]
+    entry = StructField(_STATE, BinaryType())
+    summaries_schema = _schema(items, group, entry, StructField(_SUMMARIES, ArrayType(BinaryType())))
+    walk = _Walk(logic, blocks.keys, blocks.order[0], to_arrow_schema(summaries_schema), keep_state=False)
+
+    def link(summarized: pa.Table) -> pa.Table:
+        summarized = summarized.sort_by(BLOCK)
+        entries = [summarized[_STATE][0].as_py()]
+        for summaries in summarized[_SUMMARIES].to_pylist()[:-1]:
+            entries.append(_pack(reduce(logic.advance, map(_unpack, summaries), _unpack(entries[-1]))))
+        seeds = summarized.select(group).append_column(_STATE, pa.array(entries, pa.binary()))
         return seeds.append_column(_MORE_BLOCKS, pa.array([True] * (len(entries) - 1) + [False]))
 
-    entry = StructField(_STATE, BinaryType())
     return (
-        items.groupBy(*group)
-        .applyInArrow(summarize, _schema(items, group, entry, StructField(_SUMMARY, BinaryType())))
+        blocks.distribute(items)
+        .sortWithinPartitions(*blocks.group, *blocks.order)
+        .mapInArrow(walk.summarize, summaries_schema)
         .groupBy(*blocks.keys)
         .applyInArrow(link, _schema(items, group, entry, StructField(_MORE_BLOCKS, BooleanType())))
     )
@@ -191,6 +190,14 @@ class _Walk:
             self._close(current, state, output)
         yield from output.drain()
 
+    def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block, its recalled state if it has one, and the summaries of its rows in order."""
+        for block, stretches in groupby(chain.from_iterable(map(self._stretches, batches)), itemgetter(0)):
+            _, seed, rows = next(stretches)
+            parts = filter(None, chain([rows], map(itemgetter(2), stretches)))
+            summaries = [_pack(self.logic.summarize(rows)) for rows in _joined(parts, _SUMMARY_ROWS)]
+            yield pa.record_batch([[value] for value in (*block, seed[_STATE], summaries)], schema=self.schema)
+
     def _close(self, block: tuple, state: Any, output: "_Output") -> None:
         state, columns = self.logic.close(state)
         output.add_rows(block, columns)
@@ -247,6 +254,18 @@ class _Output:
         return [pa.array(values, kind) for values, kind in zip(zip(*blocks), self.key_types)]
 
 
+def _joined(parts: Iterator[Rows], enough: int) -> Iterator[Rows]:
+    """Consecutive ``parts``, put together until they have ``enough`` rows."""
+    while True:
+        held, size = [], 0
+        while size < enough and (part := next(parts, None)):
+            held.append(part)
+            size += len(next(iter(part.values())))
+        if not held:
+            return
+        yield {name: np.concatenate([part[name] for part in held]) for name in held[0]}
+
+
 def _concatenate(parts: Sequence[Sequence], kind: pa.DataType) -> pa.Array:
     if all(isinstance(part, np.ndarray) for part in parts):
         return pa.array(np.concatenate(parts), kind)

@@ -29,13 +29,15 @@ RISING, FOLLOW_UP = "rising", "follow_up"
 _SHARDS_PER_PARTITION = 16
 
 
-def movements(readings: DataFrame, state: State = NO_STATE) -> DataFrame:
+def movements(readings: DataFrame, shards: int | None = None, state: State = NO_STATE) -> DataFrame:
     """One row per sensor that reported: whether its temperature fell, and whether its last change was a rise.
 
     The wall clock stands still during a micro-batch, so this is all that the timers need to know about it, however
-    many readings a sensor sent. The number of shards is fixed at a job's first start.
+    many readings a sensor sent. The number of ``shards`` is fixed at a job's first start, by default at several for
+    each shuffle partition.
     """
-    shards = state["shards"].recall_number() or _SHARDS_PER_PARTITION * shuffle_partitions(readings.sparkSession)
+    shards = shards or _SHARDS_PER_PARTITION * shuffle_partitions(readings.sparkSession)
+    shards = state["shards"].recall_number() or shards
     state["shards"].keep_number(shards)
 
     temperature = F.col("temperature")

@@ -114,6 +114,15 @@ def test_a_stateful_operator_gives_the_same_rows_on_a_table_and_on_a_stream(spar
     assert_same_rows(sum(in_batches(spark, [rows[:77], rows[77:]], STATEFUL[name]), []), on_table)
 
 
+def test_a_long_block_is_summarized_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("emberline.plans.fold._SUMMARY_ROWS", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    spark.conf.set(MIN_BLOCK_ROWS, 30)
+    rows = brute_force.valid(odd_tables.readings())
+    passed = custom.apply_rule(frame(spark, rows), recipes.ONE_DEGREE_DEADBAND)
+    assert_same_rows(passed.select("seq", "id", "temperature", "held_back"), brute_force.deadband(rows))
+
+
 RECIPES = {
     "mean": (custom.aggregate_by_key, recipes.MEAN_TEMPERATURE),
     "mean changes": (custom.aggregate_changelog, recipes.MEAN_TEMPERATURE),
