@@ -14,7 +14,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Task code travels inside the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
