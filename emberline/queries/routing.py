@@ -8,7 +8,7 @@ from emberline.model import READINGS, SENSOR_LINES
 from emberline.operators.custom import map_rows
 from emberline.operators.parsing import good_records
 from emberline.operators.recipes import TemperatureLabel
-from emberline.operators.routing import status_feed, tag_high_low, unite_selections, with_id_prefix
+from emberline.operators.routing import merge_streams, status_feed, tag_high_low, unite_selections, with_id_prefix
 from emberline.queries.inputs import SENSOR_ID, as_text_files, replayed, stored_readings
 from emberline.queries.shared_sql import GOOD_CSV_LINES_SQL, GOOD_LINES_SQL, VALID_READINGS_SQL, tokens_sql
 from emberline.sinks.tables import AppendTable
