@@ -24,6 +24,8 @@ from emberline.storage import materialize
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BLOCK_SHINGLES = 250_000
+# A search also looks at every other set of its block, so however small the sets, a block takes about this many.
+_BLOCK_SETS = 256
 
 
 def near_duplicate_groups(
@@ -89,7 +91,8 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _link_sets(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The connected components of distinct sets."""
-    members = _neighbourhoods(sets, percent)
+    load = F.greatest("size", F.lit(block_shingles // _BLOCK_SETS))
+    members = _neighbourhoods(sets, percent).withColumn("size", load)
     extents = members.groupBy("anchor").agg(
         _blocks_for(F.sum("size"), block_shingles).alias("blocks"), F.count("*").alias("sets")
     )
