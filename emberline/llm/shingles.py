@@ -88,7 +88,8 @@ def possible_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     screen = _Screen(width, percent, buckets, max(partitions, math.ceil(n_rows / _LEDGER_DOCUMENTS)))
     # A task that is run again must cut the same chunks, in whatever order its rows arrive.
     marks = texts.select("owner", "text").sortWithinPartitions("owner", "text").mapInArrow(screen.deal, _PARCELS)
-    counts = marks.groupBy("address").applyInArrow(lambda parcels: screen.count_shared(parcels), _PARCELS)
+    by_bucket = marks.repartitionById(partitions, "address").groupBy("address")
+    counts = by_bucket.applyInArrow(lambda parcels: screen.count_shared(parcels), _PARCELS)
     kept = materialize(counts.groupBy("address").applyInArrow(_within_slack, "owner long"))
     return texts.join(broadcast_if_small(kept), "owner", "left_semi").drop("owner")
 
