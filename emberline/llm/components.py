@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.corpus import Store
 from emberline.storage import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """``(node, root)`` for each node of ``links(node, root)`` but the smallest of its component, which is the root.
 
     The number of rounds is logarithmic in practice, also for chains. Each is stored, so a lost executor costs one
     round at most. A hub is never gathered: minima are combined before the shuffle and come back through a plain join
     of two stored tables, whose large partitions Spark splits.
     """
-    edges = _stored(links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges
 
+    def stored(edges: DataFrame) -> DataFrame:
+        return store(edges.where(F.col("node") != F.col("root")).distinct())
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = stored(links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
+    while not _are_stars(edges):
+        for step in (_large_star, _small_star):
+            edges = stored(step(edges, store))
+    return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -30,18 +32,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("points = 1 AND degree > 1").count() == 0
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, store: Store) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("lowest"))
-    return edges.join(materialize(lowest), "node")
+    return edges.join(store(lowest), "node")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Point each node's larger neighbours to the lowest of its neighbourhood."""
-    both_ways = _with_lowest(edges.union(edges.select("root", "node")))
-    return _stored(both_ways.where("root > node").select(F.col("root").alias("node"), F.col("lowest").alias("root")))
+    both_ways = _with_lowest(edges.union(edges.select("root", "node")), store)
+    return both_ways.where("root > node").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Point each node and its smaller neighbours to the lowest of them."""
     ends = F.explode(F.array("node", "root")).alias("node")
-    return _stored(_with_lowest(edges).select(ends, F.col("lowest").alias("root")))
+    return _with_lowest(edges, store).select(ends, F.col("lowest").alias("root"))

@@ -1,11 +1,15 @@
 """Expressions and joins that the corpus operators share."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.storage import materialize
+from emberline.storage import OwnFolder, materialize, scratch_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Tables of a few fixed-width columns are broadcast up to this many rows, and shuffled beyond it.
@@ -38,6 +42,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables, in a new folder on shared storage, go when the block ends."""
+    folder = OwnFolder(scratch_folder(spark, "intermediate"))
+    try:
+        yield lambda rows: materialize(rows, folder.location / uuid.uuid4().hex)
+    finally:
+        folder.discard()
+
+
 def with_record(docs: DataFrame, records: DataFrame, name: str) -> DataFrame:
     """Add each document's row of ``records``, keyed by ``doc_id`` and ``text_hash``, as a struct; null if none."""
     record = F.col(name)

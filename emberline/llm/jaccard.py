@@ -10,13 +10,15 @@
 No step lists pairs: a block returns at most one link per set. Shingles are compared by 64-bit hashes.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import from_lists
 from emberline.llm.components import connected_components
-from emberline.llm.corpus import broadcast_if_small, fresh_name, with_record
+from emberline.llm.corpus import Store, broadcast_if_small, fresh_name, intermediate_tables, with_record
 from emberline.llm.divide_skip import merge_similar
 from emberline.llm.shingles import possible_duplicates, shingle_sets
 from emberline.storage import materialize
@@ -40,8 +42,9 @@ def near_duplicate_groups(
     A null or blank text has an empty set and links with nothing. Repeated rows are copies of one another and each
     gets a result. A row without an id links like any other; its component is null if no member has an id.
     """
-    _, leaders = _group(docs, width, percent, block_shingles)
-    components = leaders.select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    with intermediate_tables(docs.sparkSession) as store:
+        _, leaders = _SelfJoin(width, percent, block_shingles, store).group(docs)
+        components = materialize(leaders.select("fingerprint", F.col("first.doc_id").alias("component_id")))
     rows = shingle_sets(docs, width).join(components, "fingerprint", "left")
     return rows.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -55,10 +58,11 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Null and blank texts all stay, as they link with nothing. Null ids rank last.
     """
-    suspects, leaders = _group(docs, width, percent, block_shingles)
-    members = suspects.join(leaders, "fingerprint")
-    verdicts = members.groupBy("doc_id", "text_hash", (_rank() == F.col("first")).alias("stays")).count()
-    affected = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
+    with intermediate_tables(docs.sparkSession) as store:
+        suspects, leaders = _SelfJoin(width, percent, block_shingles, store).group(docs)
+        members = suspects.join(store(leaders), "fingerprint")
+        verdicts = members.groupBy("doc_id", "text_hash", (_rank() == F.col("first")).alias("stays")).count()
+        affected = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
     verdict = fresh_name()
     judged = with_record(docs, broadcast_if_small(affected), verdict)
     kept = judged.where(F.col(verdict).isNull())
@@ -71,93 +75,96 @@ def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
 
-def _group(docs: DataFrame, width: int, percent: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The sets of the rows that pass the screen, and by ``fingerprint`` the ``first`` row of each set's component."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive and percent between 1 and 100")
-    suspects = shingle_sets(possible_duplicates(docs, width, percent), width)
-    suspects = materialize(suspects.withColumn("node", F.monotonically_increasing_id()))
-    nodes = materialize(suspects.groupBy("fingerprint").agg(F.min("node").alias("node"), F.min(_rank()).alias("first")))
-    sets = suspects.select("node", "size", "shingles").join(broadcast_if_small(nodes.select("node")), "node", "semi")
-
-    nodes = _with_root(nodes, _link_sets(sets, percent, block_shingles))
-    firsts = materialize(nodes.groupBy("root").agg(F.min("first").alias("first")))
-    return suspects, materialize(nodes.select("fingerprint", "root").join(firsts, "root").drop("root"))
-
-
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _link_sets(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The connected components of distinct sets."""
-    load = F.greatest("size", F.lit(block_shingles // _BLOCK_SETS))
-    members = _neighbourhoods(sets, percent).withColumn("size", load)
-    extents = members.groupBy("anchor").agg(
-        _blocks_for(F.sum("size"), block_shingles).alias("blocks"), F.count("*").alias("sets")
-    )
-    extents = materialize(extents.where("sets > 1").select("anchor", "blocks"))
-
-    # Two independent cuts overlap everywhere, so links inside the blocks connect a group of near copies.
-    cuts = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(cut)), "blocks") for cut in range(2))))
-    blocks = members.join(extents, "anchor").select(
-        "anchor", F.explode(cuts).alias("tile"), "node", F.col("node").alias("root"), F.lit(0).alias("side")
-    )
-    roots = connected_components(_search(blocks, sets, percent))
-
-    were_cut = extents.where("blocks > 1")
-    if were_cut.isEmpty():
-        return roots
-    tiles = _stray_tiles(_with_root(members.join(were_cut, "anchor", "semi"), roots), block_shingles)
-    further = materialize(_search(tiles, sets, percent))
-    return roots if further.isEmpty() else connected_components(roots.union(further))
-
-
-def _blocks_for(shingles: Column, block_shingles: int) -> Column:
-    return F.ceil(shingles / block_shingles)
-
-
-def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """``(anchor, node, size)``, such that any two similar sets have an anchor in common."""
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
-    # Stored first, so that Spark is free to split the join's partitions at frequent shingles.
-    shared = postings.join(materialize(lists.where("holders > 1")), "shingle")
-    longest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
-    counted = shared.groupBy("node", "size", "holders", "anchor").count()
-    covered = counted.withColumn("covered", F.sum("count").over(longest_first))
-    rarest = covered.where(100 * F.col("covered") >= percent * F.col("size"))
-    return materialize(rarest.select("anchor", "node", "size").distinct())
-
-
-def _stray_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Bring each block of the sets outside a neighbourhood's largest component together with each of its blocks."""
-    members = materialize(members)
-    components = members.groupBy("anchor", "root").agg(F.sum("size").alias("shingles"))
-    layouts = components.groupBy("anchor").agg(
-        F.max(F.struct("shingles", "root"))["root"].alias("main_root"),
-        _blocks_for(F.max("shingles"), block_shingles).alias("main_blocks"),
-        _blocks_for(F.sum("shingles") - F.max("shingles"), block_shingles).alias("stray_blocks"),
-    )
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    is_stray, scatter = F.col("root") != F.col("main_root"), F.xxhash64("node")
-    side = F.when(is_stray, F.pmod(scatter, strays)).otherwise(strays + F.pmod(scatter, mains))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    placed = members.join(materialize(layouts.where(strays > 0)), "anchor").select(
-        "anchor", "node", "root", side.alias("side"), F.explode(partners).alias("partner")
-    )
-    tile = F.shiftleft(F.least("side", "partner"), 32) + F.greatest("side", "partner")
-    return placed.select("anchor", tile.alias("tile"), "node", "root", "side")
-
-
-def _search(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the roots of similar sets, from each group of ``tiles(anchor, tile, node, root, side)``."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
-        before = tile["root"].to_numpy()
-        after = merge_similar(*from_lists(tile["shingles"]), before, tile["side"].to_numpy(), percent)
-        return pa.table({"node": before[before != after], "root": after[before != after]})
-
-    filled = sets.select("node", "shingles").join(broadcast_if_small(materialize(tiles)), "node")
-    return filled.groupBy("anchor", "tile").applyInArrow(link, "node long, root long")
+@dataclass(frozen=True)
+class _SelfJoin:
+    """The steps of one join. An aggregate is stored before it is joined back, so that Spark may split hot keys."""
+
+    width: int
+    percent: int
+    block_shingles: int
+    store: Store
+
+    def __post_init__(self):
+        if self.width < 1 or not 0 < self.percent <= 100:
+            raise ValueError("width must be positive and percent between 1 and 100")
+
+    def group(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sets of the rows that pass the screen, and by ``fingerprint`` the ``first`` row of their components."""
+        suspects = shingle_sets(possible_duplicates(docs, self.width, self.percent), self.width)
+        suspects = self.store(suspects.withColumn("node", F.monotonically_increasing_id()))
+        distinct = suspects.groupBy("fingerprint").agg(F.min("node").alias("node"), F.min(_rank()).alias("first"))
+        nodes = self.store(distinct)
+        sets = suspects.join(broadcast_if_small(nodes.select("node")), "node", "semi")
+
+        nodes = self.store(_with_root(nodes, self._components(sets.select("node", "size", "shingles"))))
+        firsts = self.store(nodes.groupBy("root").agg(F.min("first").alias("first")))
+        return suspects, nodes.select("fingerprint", "root").join(firsts, "root").drop("root")
+
+    def _components(self, sets: DataFrame) -> DataFrame:
+        members = self._neighbourhoods(sets)
+        extents = members.groupBy("anchor").agg(self._blocks(F.sum("load")).alias("blocks"), F.count("*").alias("sets"))
+        extents = self.store(extents.where("sets > 1").select("anchor", "blocks"))
+
+        # Two independent cuts overlap everywhere, so links inside the blocks connect a group of near copies.
+        cuts = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(cut)), "blocks") for cut in range(2))))
+        blocks = members.join(extents, "anchor").select(
+            "anchor", F.explode(cuts).alias("tile"), "node", F.col("node").alias("root"), F.lit(0).alias("side")
+        )
+        roots = connected_components(self._search(blocks, sets), self.store)
+
+        were_cut = extents.where("blocks > 1")
+        if were_cut.isEmpty():
+            return roots
+        tiles = self._stray_tiles(self.store(_with_root(members.join(were_cut, "anchor", "semi"), roots)))
+        further = self.store(self._search(tiles, sets))
+        return roots if further.isEmpty() else connected_components(roots.union(further), self.store)
+
+    def _blocks(self, load: Column) -> Column:
+        return F.ceil(load / self.block_shingles)
+
+    def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
+        """``(anchor, node, load)``, such that any two similar sets have an anchor in common."""
+        postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+        lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
+        shared = postings.join(self.store(lists.where("holders > 1")), "shingle")
+        longest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
+        counted = shared.groupBy("node", "size", "holders", "anchor").count()
+        covered = counted.withColumn("covered", F.sum("count").over(longest_first))
+        rarest = covered.where(100 * F.col("covered") >= self.percent * F.col("size"))
+        load = F.greatest("size", F.lit(self.block_shingles // _BLOCK_SETS))
+        return self.store(rarest.select("anchor", "node", load.alias("load")).distinct())
+
+    def _stray_tiles(self, members: DataFrame) -> DataFrame:
+        """Bring each block of the sets outside a neighbourhood's largest component together with each of its blocks."""
+        components = members.groupBy("anchor", "root").agg(F.sum("load").alias("load"))
+        layouts = components.groupBy("anchor").agg(
+            F.max(F.struct("load", "root"))["root"].alias("main_root"),
+            self._blocks(F.max("load")).alias("main_blocks"),
+            self._blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
+        )
+        strays, mains = F.col("stray_blocks"), F.col("main_blocks")
+        is_stray, scatter = F.col("root") != F.col("main_root"), F.xxhash64("node")
+        side = F.when(is_stray, F.pmod(scatter, strays)).otherwise(strays + F.pmod(scatter, mains))
+        partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
+        placed = members.join(self.store(layouts.where(strays > 0)), "anchor").select(
+            "anchor", "node", "root", side.alias("side"), F.explode(partners).alias("partner")
+        )
+        tile = F.shiftleft(F.least("side", "partner"), 32) + F.greatest("side", "partner")
+        return placed.select("anchor", tile.alias("tile"), "node", "root", "side")
+
+    def _search(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links between the roots of similar sets, from each group of ``tiles(anchor, tile, node, root, side)``."""
+        percent = self.percent
+
+        def link(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
+            before = tile["root"].to_numpy()
+            after = merge_similar(*from_lists(tile["shingles"]), before, tile["side"].to_numpy(), percent)
+            return pa.table({"node": before[before != after], "root": after[before != after]})
+
+        filled = sets.select("node", "shingles").join(broadcast_if_small(self.store(tiles)), "node")
+        return filled.groupBy("anchor", "tile").applyInArrow(link, "node long, root long")
