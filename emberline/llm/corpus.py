@@ -14,6 +14,13 @@ Store = Callable[[DataFrame], DataFrame]
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Tables of a few fixed-width columns are broadcast up to this many rows, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 8 MB at a time, unless the session sets a size. That saves each task about 100 MB."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
 
 
 def text_or_empty() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import forest, jaccard, lines, maxscore, mixing, packing, personal_data, quality, sharding, toxicity
-from emberline.llm.corpus import text_or_empty
+from emberline.llm.corpus import prefer_small_batches, text_or_empty
 from emberline.llm.personal_patterns import KINDS
 from emberline.llm.tokens import read_tokenizer
 from emberline.storage import scratch_folder
@@ -18,6 +18,7 @@ SHARDS = 16
 
 def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
