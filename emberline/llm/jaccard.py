@@ -21,13 +21,15 @@ from emberline.llm.components import connected_components
 from emberline.llm.corpus import Store, broadcast_if_small, fresh_name, intermediate_tables, with_record
 from emberline.llm.divide_skip import merge_similar
 from emberline.llm.shingles import possible_duplicates, shingle_sets
+from emberline.session import shuffle_partitions
 from emberline.storage import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BLOCK_SHINGLES = 250_000
 # A search also looks at every other set of its block, so however small the sets, a block takes about this many.
-_BLOCK_SETS = 256
+_BLOCK_SETS = 128
+_CUTS = 2
 
 
 def near_duplicate_groups(
@@ -106,13 +108,21 @@ class _SelfJoin:
 
     def _components(self, sets: DataFrame) -> DataFrame:
         members = self._neighbourhoods(sets)
-        extents = members.groupBy("anchor").agg(self._blocks(F.sum("load")).alias("blocks"), F.count("*").alias("sets"))
-        extents = self.store(extents.where("sets > 1").select("anchor", "blocks"))
+        load = F.sum("load")
+        extents = members.groupBy("anchor").agg(
+            F.when(load > self.block_shingles, self._blocks(_CUTS * load)).otherwise(1).alias("blocks"),
+            F.max_by("node", "typicality").alias("hub"),
+            F.count("*").alias("sets"),
+        )
+        extents = self.store(extents.where("sets > 1").drop("sets"))
 
-        # Two independent cuts overlap everywhere, so links inside the blocks connect a group of near copies.
-        cuts = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(cut)), "blocks") for cut in range(2))))
+        # Independent cuts overlap everywhere, which connects near copies of one another. The most typical set goes to
+        # every block, which connects those that are only near their common original.
+        is_hub = F.col("node") == F.col("hub")
+        cuts = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(cut)), "blocks") for cut in range(_CUTS))))
+        tile = F.explode(F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(cuts)).alias("tile")
         blocks = members.join(extents, "anchor").select(
-            "anchor", F.explode(cuts).alias("tile"), "node", F.col("node").alias("root"), F.lit(0).alias("side")
+            "anchor", tile, "node", F.col("node").alias("root"), F.lit(0).alias("side"), is_hub.alias("leads")
         )
         roots = connected_components(self._search(blocks, sets), self.store)
 
@@ -127,16 +137,17 @@ class _SelfJoin:
         return F.ceil(load / self.block_shingles)
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        """``(anchor, node, load)``, such that any two similar sets have an anchor in common."""
+        """``(anchor, node, load, typicality)``, such that any two similar sets have an anchor in common."""
         postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
         shared = postings.join(self.store(lists.where("holders > 1")), "shingle")
         longest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
         counted = shared.groupBy("node", "size", "holders", "anchor").count()
-        covered = counted.withColumn("covered", F.sum("count").over(longest_first))
+        typicality = F.sum(F.col("holders") * F.col("count")).over(Window.partitionBy("node")) / F.col("size")
+        covered = counted.withColumns({"covered": F.sum("count").over(longest_first), "typicality": typicality})
         rarest = covered.where(100 * F.col("covered") >= self.percent * F.col("size"))
         load = F.greatest("size", F.lit(self.block_shingles // _BLOCK_SETS))
-        return self.store(rarest.select("anchor", "node", load.alias("load")).distinct())
+        return self.store(rarest.select("anchor", "node", load.alias("load"), "typicality").distinct())
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """Bring each block of the sets outside a neighbourhood's largest component together with each of its blocks."""
@@ -151,20 +162,23 @@ class _SelfJoin:
         side = F.when(is_stray, F.pmod(scatter, strays)).otherwise(strays + F.pmod(scatter, mains))
         partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
         placed = members.join(self.store(layouts.where(strays > 0)), "anchor").select(
-            "anchor", "node", "root", side.alias("side"), F.explode(partners).alias("partner")
+            "anchor", "node", "root", side.alias("side"), (~is_stray).alias("leads"), F.explode(partners).alias("other")
         )
-        tile = F.shiftleft(F.least("side", "partner"), 32) + F.greatest("side", "partner")
-        return placed.select("anchor", tile.alias("tile"), "node", "root", "side")
+        tile = F.shiftleft(F.least("side", "other"), 32) + F.greatest("side", "other")
+        return placed.select("anchor", tile.alias("tile"), "node", "root", "side", "leads")
 
     def _search(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links between the roots of similar sets, from each group of ``tiles(anchor, tile, node, root, side)``."""
+        """Links between the roots of similar sets in each ``(anchor, tile)``. A set that ``leads`` is tried first."""
         percent = self.percent
 
         def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("side", "ascending"), ("node", "ascending")])
+            tile = tile.sort_by([("leads", "descending"), ("side", "ascending"), ("node", "ascending")])
             before = tile["root"].to_numpy()
             after = merge_similar(*from_lists(tile["shingles"]), before, tile["side"].to_numpy(), percent)
             return pa.table({"node": before[before != after], "root": after[before != after]})
 
         filled = sets.select("node", "shingles").join(broadcast_if_small(self.store(tiles)), "node")
-        return filled.groupBy("anchor", "tile").applyInArrow(link, "node long, root long")
+        # The blocks of one neighbourhood go to consecutive tasks; hashing them would pile some up.
+        tasks, place = shuffle_partitions(sets.sparkSession), F.hash("anchor", F.shiftright("tile", 32)) + F.col("tile")
+        dealt = filled.withColumn("task", F.pmod(place, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "anchor", "tile").applyInArrow(link, "node long, root long")

@@ -14,7 +14,7 @@ from emberline.llm.components import connected_components
 from emberline.llm.divide_skip import InvertedLists, merge_similar
 from emberline.llm.shingles import possible_duplicates
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import frame
+from tests.helpers import frame, stage_totals
 from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, prose, stored
 
 small_sets = st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=1, max_size=14)
@@ -106,6 +106,19 @@ def test_the_threshold_is_inclusive_also_without_broadcasts(spark, monkeypatch):
     assert_same_rows(groups, [(0, 75, 0), (1, 100, 0), (2, 74, 2), (3, 100, 3)])
 
 
+def test_copies_that_are_only_near_their_original_cost_linear_work(spark):
+    def shuffled_for(size):
+        draw = random.Random(size)
+        original = prose(draw, 104)
+        docs = documents(spark, enumerate([*(edited(draw, original, 2) for _ in range(size)), original]))
+        with stage_totals(spark) as totals:
+            groups = jaccard.near_duplicate_groups(docs, block_shingles=400)
+            assert_same_rows(groups.select("component_id").distinct(), [(0,)])
+        return totals["shuffled"]
+
+    assert shuffled_for(400) < 5 * shuffled_for(100)
+
+
 def test_the_screen_rules_out_documents_that_only_share_a_passage(spark):
     draw = random.Random(2)
     passage = prose(draw, 30)
