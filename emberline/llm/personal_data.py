@@ -1,15 +1,27 @@
 """Finding and redacting personal data: checked patterns, and a trained tagger for the spellings that they miss."""
 
+import re
+import zlib
+from bisect import bisect_left
+from collections.abc import Iterator
+from operator import attrgetter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from emberline.llm.arrays import chunk_slices
-from emberline.llm.corpus import labelled_sample, text_or_empty
+from emberline.llm.arrays import chunk_slices, text_chunks
+from emberline.llm.corpus import labelled_sample
 from emberline.llm.personal_patterns import KINDS, Span, pattern_spans
 from emberline.llm.span_tagger import EXAMPLE_LENGTH, SpanTagger
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
+_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_SNIPPETS = pa.schema({"text": pa.string(), "spans": pa.list_(pa.struct(_SPAN_FIELDS)), "rarity": pa.int32()})
+# A snippet from just anywhere is this many times less likely to be chosen than one with a span or a digit.
+_PLAIN_RARITY = 8
+_start_of = attrgetter("start")
 
 
 def label_by_patterns(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
@@ -27,20 +39,10 @@ def fit_tagger(labelled: DataFrame, max_snippets: int = 6000, steps: int = 400)
     ``spans`` is an array of structs with ``kind``, ``start`` and ``end``. Snippets are cut around spans, around each
     text's first digit and, less often, anywhere.
     """
-    known = F.filter(F.coalesce("spans", F.array()), lambda span: span["kind"].isin(*KINDS))
-    texts = labelled.select(text_or_empty().alias("text"), known.alias("spans")).where("text != ''")
-    anywhere, first_digit = F.pmod(F.hash("text"), F.length("text")), F.regexp_instr("text", F.lit("[0-9]")) - 1
-    centres = F.concat(F.array(anywhere, first_digit), F.col("spans.start").cast("array<int>"))
-    cuts = texts.select("*", F.posexplode(centres).alias("source", "centre")).where("centre >= 0")
-
-    first, length = F.greatest(F.col("centre") - EXAMPLE_LENGTH // 2, F.lit(0)), EXAMPLE_LENGTH * 3 // 2
-    inside = F.filter("spans", lambda span: (span["end"] > first) & (span["start"] < first + length))
-    snippets = cuts.select(F.col("text").substr(first + 1, F.lit(length)).alias("snippet"), inside, first, "source")
-    priority = F.pmod(F.xxhash64("snippet"), F.lit(1 << 40)) * F.when(F.col("source") == 0, 8).otherwise(1)
-    examples = [
-        (text, [Span(span["kind"], span["start"] - shift, span["end"] - shift) for span in spans])
-        for text, spans, shift, _ in snippets.orderBy(priority).limit(max_snippets).collect()
-    ]
+    snippets = labelled.select("text", "spans").mapInArrow(_cut_snippets, from_arrow_schema(_SNIPPETS))
+    priority = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) * F.col("rarity")
+    chosen = snippets.orderBy(priority).limit(max_snippets).collect()
+    examples = [(text, [Span(*span) for span in spans]) for text, spans, _ in chosen]
     return SpanTagger(examples, steps) if any(spans for _, spans in examples) else None
 
 
@@ -65,6 +67,23 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", masked("text", in_order)).drop("spans")
 
 
+def _cut_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        snippets = []
+        for text, marked in zip(chunk["text"].fill_null("").to_pylist(), chunk["spans"].to_pylist()):
+            spans = [Span(span["kind"], span["start"], span["end"]) for span in marked or () if span["kind"] in KINDS]
+            spans.sort(key=_start_of)
+            centres = {zlib.crc32(text.encode()) % max(1, len(text)): _PLAIN_RARITY}
+            if digit := re.search("[0-9]", text):
+                centres[digit.start()] = 1
+            for centre, rarity in (centres | {span.start: 1 for span in spans}).items():
+                first, end = max(0, centre - EXAMPLE_LENGTH // 2), centre + EXAMPLE_LENGTH
+                near = slice(*(bisect_left(spans, place, key=_start_of) for place in (first - EXAMPLE_LENGTH, end)))
+                inside = [(kind, start - first, stop - first) for kind, start, stop in spans[near] if stop > first]
+                snippets.append({"text": text[first:end], "spans": inside, "rarity": rarity})
+        yield pa.RecordBatch.from_pylist(snippets, _SNIPPETS)
+
+
 def _mask(text: str | None, spans: list[dict]) -> str | None:
     parts, done = [], 0
     for span in spans:
@@ -81,8 +100,7 @@ def _spans(tagger: SpanTagger | None, checksums: bool = True) -> Column:
         for chunk in (texts[part] for part in chunk_slices(texts)):
             matched, tagged = pattern_spans(chunk, checksums), tagger.spans(chunk) if tagger else {}
             rows += [_combine(matched.get(row, []), tagged.get(row, [])) for row in range(len(chunk))]
-        fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
-        return pa.array(rows, pa.list_(pa.struct(fields)))
+        return pa.array(rows, pa.list_(pa.struct(_SPAN_FIELDS | {"by_pattern": pa.bool_()})))
 
     return personal_spans("text")
 

@@ -134,6 +134,11 @@ def test_odd_rows_pass_and_a_span_at_the_end_of_a_long_text_is_redacted(spark, t
     assert_clashes_kept(redacted)
 
 
+def test_a_very_long_text_full_of_spans_can_be_trained_on(spark):
+    docs = documents(spark, [(1, "kalo mine 10.1.2.3 suta ri " * 50_000)])
+    assert personal_data.fit_tagger(personal_data.label_by_patterns(docs), steps=1) is not None
+
+
 def test_without_examples_there_is_no_tagger(spark):
     docs = documents(spark, [])
     assert personal_data.fit_tagger(personal_data.label_by_patterns(docs)) is None
