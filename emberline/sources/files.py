@@ -36,7 +36,8 @@ def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
         return spark.read.option("recursiveFileLookup", True).parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        # For the folder of a file stream that has committed no file yet, Spark's error has no name of its own.
+        if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
             return None
         raise
 
