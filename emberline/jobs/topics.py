@@ -12,6 +12,7 @@ from emberline.model import HIGH_TEMPERATURE, JUMP_DEGREES, READING_RECORD, Fiel
 from emberline.operators.alerts import warning_and_jump_alerts
 from emberline.operators.parsing import IS_GOOD, good_records, parse_csv, parse_lines, payload_text
 from emberline.operators.windows import TimeWindows, count_and_mean, summarize_windows
+from emberline.plans.ordering import check_follows_within
 from emberline.plans.state import State
 from emberline.sinks.base import Batch, Sink, by_position
 from emberline.sinks.files import stream_to_files
@@ -88,6 +89,7 @@ def publish_topic_alerts(
     """Watch a topic for high temperatures and jumps, and publish each alert as JSON to another topic."""
 
     def detect(readings: DataFrame, batch: Batch, state: State) -> None:
+        check_follows_within(readings, "partition_no", "msg_offset", state["processed"])
         found = warning_and_jump_alerts(readings, limit, threshold, fields=_PER_PARTITION, state=state)
         alert = json_document(**{name: F.col(name) for name in ("kind", "id", "temperature", "last_temperature")})
         producer.write(as_messages(found, out_topic, alert), batch)
@@ -124,6 +126,7 @@ def consume_as_group(
     """
 
     def deliver(rows: DataFrame, batch: Batch, state: State) -> None:
+        check_follows_within(rows, "partition_no", "msg_offset", state["processed"])
         beginning = state.recall() or positions_table(rows.sparkSession, positions or {})
         state.keep(beginning)
         delivered = from_positions(rows, beginning)

@@ -35,3 +35,16 @@ def check_follows(rows: DataFrame, order: Sequence[str], state: State, ties: boo
     for name, number in zip(order, last):
         state[name].keep_number(number)
     return None if None in last else last
+
+
+def check_follows_within(rows: DataFrame, lane: str, order: str, state: State) -> None:
+    """As :func:`check_follows` for an order that holds only within each ``lane``, as offsets do within a partition."""
+    extents = state.with_recalled(rows.select(lane, F.col(order).alias("_new"))).groupBy(lane)
+    earlier = F.lit(None).cast("long") if state.recall() is None else F.max("_last")
+    extents = state.reuse(extents.agg(F.min("_new").alias("low"), F.max("_new").alias("high"), earlier.alias("last")))
+    if behind := extents.where("low <= last").first():
+        raise OutOfOrderError(
+            f"a micro-batch starts at {order} {behind['low']} of {lane} {behind[lane]}, "
+            f"but {behind['last']} has been processed"
+        )
+    state.keep(extents.select(lane, F.greatest("high", "last").alias("_last")))

@@ -12,7 +12,7 @@ from emberline.operators import rolling
 from emberline.session import MIN_BLOCK_ROWS
 from emberline.sinks.documents import DOCUMENT_KEYS
 from emberline.sinks.files import HourlyArchive
-from emberline.sources.topics import Broker
+from emberline.sources.topics import Broker, starting_positions
 from emberline.streaming.runner import Run
 from emberline.streaming.state import Snapshots
 from tests.compare import assert_same_rows, rows_of
@@ -159,6 +159,43 @@ def test_a_group_begins_at_its_positions_only_once_and_records_its_progress(spar
     assert_same_rows(offsets.read(spark), [("g", "sensor", 0, 9)])
 
 
+def test_messages_appended_after_the_first_start_are_delivered_under_the_latest_policy(spark, tmp_path, run, table):
+    inbox, texts = Inbox(spark, tmp_path / "in", TOPIC_MESSAGES), table("texts")
+    offsets = table("offsets", "group_id", "topic", "partition_no")
+    log = [("sensor", partition, offset, None, b"text", START) for partition, offset in ((0, 3), (0, 4), (1, 0))]
+    for appended, so_far in ((log[:1], log[:1]), (log[1:], log)):
+        inbox.deliver(appended)
+        positions = starting_positions(frame(spark, so_far, TOPIC_MESSAGES.schema), "sensor", {}, "latest")
+        topics.consume_as_group(inbox.stream, texts, offsets, run=run, group="g", positions=positions).wait()
+    assert_same_rows(texts.read(spark), [(0, 4, "text"), (1, 0, "text")])
+
+
+def test_offsets_must_rise_within_each_partition_but_not_across_them(spark, tmp_path, run, table):
+    inbox = Inbox(spark, tmp_path / "in", TOPIC_MESSAGES)
+
+    def deliver(partition, offset):
+        inbox.deliver([("sensor", partition, offset, None, b"a,1,1", START)])
+        topics.publish_topic_alerts(inbox.stream, table("alerts"), table("rejects"), run=run).wait()
+
+    deliver(0, 9)
+    deliver(1, 2)
+    with pytest.raises(StreamingQueryException, match="msg_offset 5 of partition_no 0, but 9 has been processed"):
+        deliver(0, 5)
+
+
+def test_each_raw_line_ends_in_a_session_or_in_one_side_output(spark, tmp_path, run, table):
+    inbox, means = Inbox(spark, tmp_path / "in", SENSOR_LINES), table("means", "id", "end_s")
+    parsed, too_late, rejects = map(table, ("parsed", "too_late", "rejects"))
+    texts = lines("a,1,10", "broken", "a,64,0", "a,2,20", "b,65,5", "a,-9,7")
+    outputs = FailsOnce(means, 1, after_writing=True), parsed, too_late, rejects
+    start = partial(windows.keep_session_means_from_lines, inbox.stream, *outputs, run=run)
+    run_through_a_failure(start, inbox, texts[:1], texts[1:5], texts[5:])
+    assert_same_rows(means.read(spark), [("a", 1, 3, 2, 15.0), ("b", 65, 66, 1, 5.0)])
+    assert_same_rows(rejects.read(spark), texts[1:3])
+    assert_same_rows(too_late.read(spark).select("seq"), [(6,)])
+    assert parsed.read(spark).dtypes == frame(spark, []).dtypes and parsed.read(spark).count() == 4
+
+
 def test_a_group_seeks_to_its_stored_positions_on_a_broker(spark, tmp_path, run, table):
     inbox, texts, starts = Inbox(spark, tmp_path / "in", TOPIC_MESSAGES), table("texts"), []
 

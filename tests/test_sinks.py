@@ -17,6 +17,7 @@ from emberline.jobs import maintenance, routing, stores
 from emberline.model import SENSOR_LINES, TOPIC_MESSAGES
 from emberline.operators.routing import sensor_temperatures, sensor_temperatures_by_sql
 from emberline.queries.shared_sql import VALID_READINGS_SQL
+from emberline.queries.stores import upsert_into_database
 from emberline.sinks.base import Batch
 from emberline.sinks.callbacks import Console
 from emberline.sinks.database import Database, DatabaseTable
@@ -215,6 +216,12 @@ def test_the_index_command_sends_nothing_that_an_index_would_refuse(spark, odd_d
         index_newest(index="https://index.invalid?id_prefix=&version_offset=0", checkpoint=tmp_path / "raw")
 
 
+def test_a_database_query_never_falls_back_to_another_target(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("emberline.queries.stores.runs_in_one_process", lambda spark: False)
+    with pytest.raises(ValueError, match="every executor can reach"):
+        upsert_into_database(spark, odd_dir)
+
+
 def test_connection_settings_do_not_show_their_secrets():
     # The password is made up for this test.
     settings = [Database("jdbc:x://h?password=example", {"password": "example"}), Broker("h", {"p": "example"})]
