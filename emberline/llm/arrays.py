@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are some twenty times as large as their text, so a task takes this much text at a time.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
@@ -23,6 +23,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
     for batch in batches:
         for rows in chunk_slices(batch["text"], max_bytes):
             yield batch[rows]
+        # Spark reuses its Python workers, and Arrow would otherwise keep their largest heap for good.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -2,11 +2,12 @@
 
 import os
 import string
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from emberline.llm.arrays import coded_words, offsets_of, ranges, utf8_bytes
@@ -58,25 +59,27 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, codes, counts = coded_words(_signs_set_apart(texts))
-        entries = self._entries_of(words.to_numpy(zero_copy_only=False))
+        entries = self._entries_of(words)
         starts, lengths = self._bounds[entries][codes], (self._bounds[entries + 1] - self._bounds[entries])[codes]
         return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(counts)])
 
     def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
+        self._words = pa.array([], pa.large_string())
         self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _entries_of(self, words: np.ndarray) -> np.ndarray:
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the cache, to which new ones are added."""
-        if len(self._entries) > _MAX_CACHED_WORDS:
+        if len(self._words) > _MAX_CACHED_WORDS:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        is_new = entries < 0
-        new_words = words[is_new].tolist()
-        entries[is_new] = len(self._entries) + np.arange(len(new_words))
-        self._entries.update(zip(new_words, entries[is_new].tolist()))
-        starts = range(0, len(new_words) + 1, _TEXTS_PER_CALL)
-        ids, lengths = zip(*(self._encode_together(new_words[start : start + _TEXTS_PER_CALL]) for start in starts))
+        # The cache is the larger side, so it is streamed past a hash table of these words and not the other way round.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        calls = (new_words[start : start + _TEXTS_PER_CALL] for start in range(0, len(new_words) + 1, _TEXTS_PER_CALL))
+        ids, lengths = zip(*(self._encode_together(call.to_pylist()) for call in calls))
         self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(lengths)))
         self._ids = np.concatenate([self._ids, *ids])
         return entries
