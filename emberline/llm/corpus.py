@@ -14,6 +14,7 @@ Store = Callable[[DataFrame], DataFrame]
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Tables of a few fixed-width columns are broadcast up to this many rows, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
+_FILE_ROWS = 250_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -59,6 +60,11 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
         folder.discard()
 
 
+def in_few_files(store: Store, n_rows: int) -> Store:
+    """``store`` for narrow tables of about ``n_rows``, which would otherwise leave a tiny file for every partition."""
+    return lambda rows: store(rows.repartition(n_rows // _FILE_ROWS + 1))
+
+
 def with_record(docs: DataFrame, records: DataFrame, name: str) -> DataFrame:
     """Add each document's row of ``records``, keyed by ``doc_id`` and ``text_hash``, as a struct; null if none."""
     record = F.col(name)

@@ -10,7 +10,10 @@
 No step lists pairs: a block returns at most one link per set. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.arrays import from_lists
 from emberline.llm.components import connected_components
-from emberline.llm.corpus import Store, broadcast_if_small, fresh_name, intermediate_tables, with_record
+from emberline.llm.corpus import Store, broadcast_if_small, fresh_name, in_few_files, intermediate_tables, with_record
 from emberline.llm.divide_skip import merge_similar
 from emberline.llm.shingles import possible_duplicates, shingle_sets
 from emberline.session import shuffle_partitions
@@ -44,9 +47,8 @@ def near_duplicate_groups(
     A null or blank text has an empty set and links with nothing. Repeated rows are copies of one another and each
     gets a result. A row without an id links like any other; its component is null if no member has an id.
     """
-    with intermediate_tables(docs.sparkSession) as store:
-        _, leaders = _SelfJoin(width, percent, block_shingles, store).group(docs)
-        components = materialize(leaders.select("fingerprint", F.col("first.doc_id").alias("component_id")))
+    with _self_join(docs, width, percent, block_shingles) as join:
+        components = join.keep(join.leaders().select("fingerprint", F.col("first.doc_id").alias("component_id")))
     rows = shingle_sets(docs, width).join(components, "fingerprint", "left")
     return rows.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -60,17 +62,16 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Null and blank texts all stay, as they link with nothing. Null ids rank last.
     """
-    with intermediate_tables(docs.sparkSession) as store:
-        suspects, leaders = _SelfJoin(width, percent, block_shingles, store).group(docs)
-        members = suspects.join(store(leaders), "fingerprint")
-        verdicts = members.groupBy("doc_id", "text_hash", (_rank() == F.col("first")).alias("stays")).count()
-        affected = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
-    verdict = fresh_name()
-    judged = with_record(docs, broadcast_if_small(affected), verdict)
-    kept = judged.where(F.col(verdict).isNull())
+    with _self_join(docs, width, percent, block_shingles) as join:
+        members = join.suspects.join(join.store(join.leaders()), "fingerprint")
+        fates = members.groupBy("doc_id", "text_hash", (_rank() == F.col("first")).alias("stays")).count()
+        affected = join.keep(fates.where("NOT stays OR count > 1").drop("count"))
+    fate = fresh_name()
+    judged = with_record(docs, broadcast_if_small(affected), fate)
+    kept = judged.where(F.col(fate).isNull())
     if not affected.where("stays").isEmpty():
-        kept = kept.union(judged.where(F.col(verdict)["stays"]).dropDuplicates([verdict]))
-    return kept.drop(verdict)
+        kept = kept.union(judged.where(F.col(fate)["stays"]).dropDuplicates([fate]))
+    return kept.drop(fate)
 
 
 def _rank() -> Column:
@@ -81,30 +82,41 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+@contextmanager
+def _self_join(docs: DataFrame, width: int, percent: int, block_shingles: int) -> Iterator["_SelfJoin"]:
+    """The join of the rows that pass the screen. Its intermediate tables go when the block ends."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive and percent between 1 and 100")
+    with intermediate_tables(docs.sparkSession) as store:
+        suspects = shingle_sets(possible_duplicates(docs, width, percent), width)
+        suspects = store(suspects.withColumn("node", F.monotonically_increasing_id()))
+        narrow = partial(in_few_files, n_rows=suspects.count())
+        yield _SelfJoin(suspects, percent, block_shingles, store, narrow(store), narrow(materialize))
+
+
 @dataclass(frozen=True)
 class _SelfJoin:
-    """The steps of one join. An aggregate is stored before it is joined back, so that Spark may split hot keys."""
+    """The steps of one join. An aggregate is stored before it is joined back, so that Spark may split hot keys.
+
+    ``store_large`` is for tables of shingles, ``store`` for tables of sets, and ``keep`` for results.
+    """
 
-    width: int
+    suspects: DataFrame
     percent: int
     block_shingles: int
+    store_large: Store
     store: Store
+    keep: Store
 
-    def __post_init__(self):
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("width must be positive and percent between 1 and 100")
-
-    def group(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sets of the rows that pass the screen, and by ``fingerprint`` the ``first`` row of their components."""
-        suspects = shingle_sets(possible_duplicates(docs, self.width, self.percent), self.width)
-        suspects = self.store(suspects.withColumn("node", F.monotonically_increasing_id()))
-        distinct = suspects.groupBy("fingerprint").agg(F.min("node").alias("node"), F.min(_rank()).alias("first"))
+    def leaders(self) -> DataFrame:
+        """By ``fingerprint``, the ``first`` row of each set's component."""
+        distinct = self.suspects.groupBy("fingerprint").agg(F.min("node").alias("node"), F.min(_rank()).alias("first"))
         nodes = self.store(distinct)
-        sets = suspects.join(broadcast_if_small(nodes.select("node")), "node", "semi")
+        sets = self.suspects.join(broadcast_if_small(nodes.select("node")), "node", "semi")
 
         nodes = self.store(_with_root(nodes, self._components(sets.select("node", "size", "shingles"))))
         firsts = self.store(nodes.groupBy("root").agg(F.min("first").alias("first")))
-        return suspects, nodes.select("fingerprint", "root").join(firsts, "root").drop("root")
+        return nodes.select("fingerprint", "root").join(firsts, "root").drop("root")
 
     def _components(self, sets: DataFrame) -> DataFrame:
         members = self._neighbourhoods(sets)
@@ -140,7 +152,7 @@ class _SelfJoin:
         """``(anchor, node, load, typicality)``, such that any two similar sets have an anchor in common."""
         postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
-        shared = postings.join(self.store(lists.where("holders > 1")), "shingle")
+        shared = postings.join(self.store_large(lists.where("holders > 1")), "shingle")
         longest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
         counted = shared.groupBy("node", "size", "holders", "anchor").count()
         typicality = F.sum(F.col("holders") * F.col("count")).over(Window.partitionBy("node")) / F.col("size")
