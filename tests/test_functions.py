@@ -113,6 +113,8 @@ def test_a_scalar_function_is_the_same_from_a_call_and_from_sql(spark):
     assert evaluate(spark, registry.register_text_hash(spark, "id_hash", factor=2), ["a"]) == [2 * 97 - 10000]
     in_python = registry.register_scalar_function(spark, "python_hash", registry.text_hash, "int")
     assert evaluate(spark, in_python, expected) == list(expected.values())
+    texts = ["~sensor 0123456789\x00z"[:length] + end for length in range(21) for end in ("", "é")]
+    assert evaluate(spark, registry.register_text_hash(spark, "id_hash"), texts) == list(map(registry.text_hash, texts))
 
 
 def test_a_scalar_function_of_several_arguments(spark):
