@@ -125,6 +125,16 @@ def draft_folder(parent: SharedPath) -> Iterator[OwnFolder]:
         raise
 
 
+@contextmanager
+def working_folder(parent: SharedPath) -> Iterator[SharedPath]:
+    """A new hidden folder for intermediate tables, which is discarded when the block ends."""
+    folder = OwnFolder(parent)
+    try:
+        yield folder.location
+    finally:
+        folder.discard()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """An unused path under ``spark.checkpoint.dir``. Only a one-machine session may leave that setting out."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

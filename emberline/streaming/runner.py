@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from emberline.plans.ordering import check_follows
 from emberline.plans.state import State
 from emberline.session import default_settings, runs_in_one_process, shuffle_partitions
 from emberline.sinks.base import Batch
-from emberline.storage import cached
+from emberline.storage import SharedPath, cached, materialize, working_folder
 from emberline.streaming.state import Snapshots
 
 _log = logging.getLogger(__name__)
@@ -90,6 +90,18 @@ class Run:
         """A block during which a micro-batch is cached, if this run caches its input."""
         return cached(rows) if self.cache_input else nullcontext()
 
+    @contextmanager
+    def computed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows``, computed whole and once: into the cache if this run caches its input, or else into a table."""
+        if self.cache_input:
+            # This moves no data. It sheds the sort order of a sort-based aggregate, which Spark 4.1 fails to cache.
+            with cached(rows.coalesce(shuffle_partitions(rows.sparkSession))) as held:
+                held.write.format("noop").mode("append").save()
+                yield held
+        else:
+            with working_folder(SharedPath(rows.sparkSession, self.checkpoint)) as folder:
+                yield materialize(rows, folder / "rows")
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> Job:
         """Start ``writer``, or resume it if the checkpoint exists."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -111,12 +123,9 @@ def start_updates(
     """Pass to ``handle`` what a query on Spark's state store emits in ``mode``: by default, its changed rows."""
 
     def handle_and_commit(rows: DataFrame, batch: Batch) -> None:
-        # This moves no data. It sheds the sort order of a sort-based aggregate, which Spark 4.1 fails to cache.
-        rows = rows.coalesce(shuffle_partitions(rows.sparkSession))
         # Spark's state advances as the rows are computed, so that must happen once, whatever ``handle`` reads.
-        with cached(rows):
-            rows.write.format("noop").mode("append").save()
-            handle(rows, batch)
+        with run.computed(rows) as changes:
+            handle(changes, batch)
 
     return _start(aggregate, handle_and_commit, run, mode)
 

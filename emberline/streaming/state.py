@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from emberline.background import Background
 from emberline.plans.state import State
-from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize
+from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize, working_folder
 
 _MANIFEST = "manifest.json"
 # The newest snapshot may belong to a batch that Spark has not committed, so the one before it is needed too.
@@ -176,9 +176,5 @@ def _batch_numbers(root: SharedPath) -> list[int]:
 def _open_state(root: SharedPath, number: int, following: _Snapshot, closing: bool) -> Iterator[CarriedState]:
     """When the block ends, all that the batch keeps has been written and its intermediate tables are gone."""
     previous = _Snapshot.load(root / f"after-{number - 1}") if number else _Snapshot(root)
-    intermediates = OwnFolder(root)
-    try:
-        with Background(root.spark) as background:
-            yield CarriedState(number, previous, following, intermediates.location, background, closing)
-    finally:
-        intermediates.discard()
+    with working_folder(root) as intermediates, Background(root.spark) as background:
+        yield CarriedState(number, previous, following, intermediates, background, closing)
