@@ -1,6 +1,7 @@
 """Jobs that are stopped, or that fail half way through a batch, must end with the same results."""
 
 import json
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -13,7 +14,7 @@ from emberline.session import MIN_BLOCK_ROWS
 from emberline.sinks.documents import DOCUMENT_KEYS
 from emberline.sinks.files import HourlyArchive
 from emberline.sources.topics import Broker, starting_positions
-from emberline.streaming.runner import Run
+from emberline.streaming.runner import Run, start_updates
 from emberline.streaming.state import Snapshots
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import FailsOnce, Inbox, frame, lines, series
@@ -58,7 +59,9 @@ def test_a_reading_in_a_redone_batch_is_still_new(spark, tmp_path, run, table):
     assert_same_rows(output.read(spark).select("seq"), [(1,), (3,)])
 
 
-def test_three_targets_agree_after_a_stop_between_their_writes(spark, tmp_path, run, table):
+@pytest.mark.parametrize("cache_input", [True, False])
+def test_three_targets_agree_after_a_stop_between_their_writes(spark, tmp_path, run, table, cache_input):
+    run = replace(run, cache_input=cache_input)
     inbox, archive = Inbox(spark, tmp_path / "in"), HourlyArchive(str(tmp_path / "archive"))
     latest, index = table("latest", "id"), table("index", *DOCUMENT_KEYS)
     rows = series((0, 1), (3599, 2), (3600, 3, "b"), (3601, 4))
@@ -71,6 +74,32 @@ def test_three_targets_agree_after_a_stop_between_their_writes(spark, tmp_path,
     assert documents == [{"id": "a", "count": 3}, {"id": "b", "count": 1}]
 
 
+def test_a_delayed_file_is_counted_but_does_not_replace_a_later_temperature(spark, tmp_path, run, table):
+    inbox, latest, index = Inbox(spark, tmp_path / "in"), table("latest", "id"), table("documents")
+    rows = series((1, 1), (2, 2, "b"), (3, 3))
+    for delivery in (rows[1:], rows[:1]):
+        inbox.deliver(delivery)
+        stores.fan_out(inbox.stream, table("archive"), latest, index, run=run).wait()
+    assert_same_rows(latest.read(spark), [("a", 3.0), ("b", 2.0)])
+    sent = [json.loads(doc) for (doc,) in sorted(rows_of(index.read(spark).select("doc")))]
+    assert sent == [{"id": "a", "count": 1}, {"id": "a", "count": 2}, {"id": "b", "count": 1}]
+
+
+@pytest.mark.parametrize("cache_input", [True, False])
+def test_updates_count_once_however_often_they_are_read(spark, tmp_path, run, cache_input):
+    inbox, seen = Inbox(spark, tmp_path / "in"), []
+
+    def read_more_each_time(counts, batch):
+        seen.extend((counts.is_cached, rows_of(counts)) for _ in range(batch.number))
+
+    for row in series((1, 1), (2, 2), (3, 3)):
+        inbox.deliver([row])
+        counts = inbox.stream.groupBy("id").count()
+        start_updates(counts, read_more_each_time, replace(run, cache_input=cache_input)).wait()
+    assert seen == [(cache_input, [("a", count)]) for count in (2, 3, 3)]
+    assert not list((tmp_path / "checkpoint").glob("_work-*"))
+
+
 def test_a_batch_whose_state_was_saved_but_not_committed_starts_from_the_older_state(spark, tmp_path):
     def total_after(number, rows):
         with Snapshots(str(tmp_path)).for_batch(spark, number) as state:
