@@ -2,14 +2,22 @@
 
 Every stage takes all that the one before it kept. All but the last return their input's columns, whatever those are
 besides ``doc_id`` and ``text``, and an empty input gives an empty output. Models are fitted to the stored tables.
+
+As a command, ``corpus_pipeline.py --tables FOLDER --output FOLDER`` writes the sequences and resumes a stopped run.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import jaccard, lines, mixing, queries, toxicity
+from emberline.llm import jaccard, lines, mixing, packing, queries, toxicity
 from emberline.llm.corpus import WHITE_SPACE, fresh_name
-from emberline.storage import materialize, scratch_folder
+from emberline.session import build_session
+from emberline.storage import SharedPath, draft_folder, scratch_folder
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 # The share of the deduplicated tokens to train on. It leaves room to reach the weights without repeating a document.
 TOKEN_BUDGET = 0.7
@@ -50,7 +58,12 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packed_pieces(docs)
 
 
-STAGES = [
+def assemble_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """As :func:`pack_sequences`, but gives each sequence's token ids instead of each piece's place."""
+    return packing.assemble(packing.pack(queries.token_pieces(docs)))
+
+
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),
     ("jaccard_join", drop_near_duplicates),
@@ -61,7 +74,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents. Each result is written under ``spark.checkpoint.dir`` and reread."""
-    docs, folder = queries.read_stored(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), folder / name)
-    return docs
+    return apply_stages(spark, sf_dir, STAGES, scratch_folder(spark, "corpus"))["packing"]
+
+
+def apply_stages(spark: SparkSession, sf_dir: str, stages: Sequence[Stage], output: SharedPath) -> dict[str, DataFrame]:
+    """The stored ``documents`` and each stage's result by name, which is also that of its table in ``output``.
+
+    A table appears only when it is complete, and one that is there is not computed again. So a second call resumes
+    after the last finished stage, and other documents or settings need a new ``output``.
+    """
+    docs = queries.read_stored(spark, sf_dir, "documents")
+    results = {"documents": docs}
+    for name, stage in stages:
+        table = output / name
+        if not table.exists():
+            with draft_folder(output) as draft:
+                stage(spark, docs, sf_dir).write.mode("append").parquet(draft.location.path)
+                draft.publish(table)
+        docs = results[name] = spark.read.parquet(table.path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus and what each stage kept, and print the number of rows of each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a shared folder; name that of a stopped run to resume it")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    stages = [*STAGES[:-1], ("sequences", assemble_sequences)]
+    for name, rows in apply_stages(spark, options.tables, stages, SharedPath(spark, options.output)).items():
+        print(name, rows.count())
+
+
+if __name__ == "__main__":
+    main()

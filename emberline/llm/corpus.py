@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.storage import OwnFolder, materialize, scratch_folder
+from emberline.storage import materialize, scratch_folder, working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -53,11 +53,8 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialize`` whose tables, in a new folder on shared storage, go when the block ends."""
-    folder = OwnFolder(scratch_folder(spark, "intermediate"))
-    try:
-        yield lambda rows: materialize(rows, folder.location / uuid.uuid4().hex)
-    finally:
-        folder.discard()
+    with working_folder(scratch_folder(spark, "intermediate")) as folder:
+        yield lambda rows: materialize(rows, folder / uuid.uuid4().hex)
 
 
 def in_few_files(store: Store, n_rows: int) -> Store:

@@ -38,10 +38,14 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in pieces of at most 2,048."""
+    return packing.cut_pieces(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT, by_word=True)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import os
 import random
+import zlib
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from emberline.llm.queries import read_stored
-from emberline.storage import materialize
+from emberline.llm.queries import packed_pieces, read_stored
+from emberline.storage import SharedPath, materialize
 from tests.compare import rows_of
 from tests.llm.corpora import CLASHING, assert_clashes_kept, documents, odd_documents, prose, with_clashes
 
@@ -48,3 +50,31 @@ def test_empty_tables_give_no_sequences(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_dir}/sf0.001/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    documents(spark, [(1, "one"), (2, "two"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    output = tmp_path / "output"
+
+    def apply(**conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        return corpus_pipeline.apply_stages(spark, str(tmp_path), stages, SharedPath(spark, str(output)))
+
+    fails = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        apply(first="doc_id > 1", second=fails)
+    assert [path.name for path in output.iterdir()] == ["first"]
+    assert rows_of(apply(first=fails, second="doc_id < 3")["second"].select("doc_id")) == [(2,)]
+
+
+def test_the_command_writes_every_token_that_the_mixture_kept(spark, data_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--tables", f"{data_dir}/sf0.001", "--output", str(tmp_path)])
+    mixed, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("mixing", "sequences"))
+    assert capsys.readouterr().out.splitlines()[-2:] == [f"mixing {mixed.count()}", f"sequences {sequences.count()}"]
+    written = [
+        (zlib.crc32(ids[4 * start : 4 * end]),)
+        for _, ids, offsets in sequences.collect()
+        for start, end in pairwise([*offsets, len(ids) // 4])
+    ]
+    assert written and sorted(written) == sorted(rows_of(packed_pieces(mixed).select("ids_crc32")))
+    assert sequences.where("length(ids) > 4 * 2048").isEmpty()
