@@ -73,7 +73,7 @@ def stage_totals(spark: SparkSession) -> Iterator[Counter]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         # In a long session Spark soon forgets skipped stages, which did no work.
-        if spark.sparkContext.statusTracker().getStageInfo(stage) is None:
+        if tracker.getStageInfo(stage) is None:
             continue
         attempt = store.lastStageAttempt(stage)
         totals.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
