@@ -135,6 +135,7 @@ class Aggregate:
 
     ``result(accumulator)`` gives the value of the single column in ``emits``. ``merge(earlier, later)`` is optional;
     it must give exactly the accumulator that ``update`` would, or withdrawals stop matching their additions.
+    Set ``any_order`` if the order of the values has no bearing on the result, which makes sessions much cheaper.
     """
 
     start: Any
@@ -143,6 +144,7 @@ class Aggregate:
     emits: str
     merge: Callable[[Any, Any], Any] | None = None
     native: NativeForm | None = None
+    any_order: bool = False
 
     def native_rows(self, measure: Callable[[str], Column]) -> Column:
         """The result of the native form as an array of rows of ``emits``."""

@@ -99,6 +99,7 @@ MOST_FREQUENT_TEMPERATURE = TableAggregate(
     merge=lambda earlier, later: reduce(lambda counts, entry: _count_in(counts, *entry), later.items(), earlier),
     result=lambda counts: [min(counts.items(), key=lambda entry: (-entry[1], entry[0]))],
     emits="mode_temperature DOUBLE, mode_cnt BIGINT",
+    any_order=True,
 )
 
 

@@ -1,9 +1,12 @@
 """Sessions and spells: stretches of a key's readings that belong together."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,12 +16,13 @@ from emberline.operators.changelog import IS_ADD
 from emberline.operators.lateness import Patience, Windowed
 from emberline.operators.routing import divide
 from emberline.operators.watermarks import WATERMARK, with_watermark
+from emberline.operators.windowed_logic import Stretches, can_condense, condense
 from emberline.operators.windows import END, START, Summary
-from emberline.plans.blocks import find_blocks
-from emberline.plans.fold import Fold, fold
+from emberline.plans.blocks import BLOCK, Blocks, find_blocks
+from emberline.plans.fold import Fold, begins_group, fold
 from emberline.plans.measures import (
     Measures,
-    Scalar,
+    are_scalar,
     before,
     count,
     highest,
@@ -27,6 +31,7 @@ from emberline.plans.measures import (
     merge_partials,
     with_partials,
 )
+from emberline.plans.ordering import with_required_order
 from emberline.plans.running import scan_blocks
 from emberline.plans.segments import fill_from_earlier_blocks, segments
 from emberline.plans.state import NO_STATE, State
@@ -82,8 +87,17 @@ def watermarked_sessions(
         "_changed": highest(F.lit(True)),
         **summary.measures,
     }
-    members, too_late = assign_sessions(marked, carried, gap, patience.lateness, measures, fields, state)
+    if can_condense(summary.measures):
+        blocks, schema = find_blocks(rows, fields.keys, fields.by_time), marked.drop(WATERMARK).schema
+        pieces, partials = _pieces(marked, blocks, gap, patience.lateness, summary.measures, fields)
+        new = with_partials(state.reuse(pieces), measures).withColumns({**partials, "_has_partials": F.lit(True)})
+        members, too_late = _assign(new, schema, carried, gap, measures, fields, state, each_row=True)
+    else:
+        members, too_late = assign_sessions(marked, carried, gap, patience.lateness, measures, fields, state)
     merged = merge_partials(members, [*fields.keys, END], measures)
+    if not state.closing and not are_scalar(measures):
+        # Otherwise a user's logic would run over all rows for the results, and again for the sessions that stay open.
+        merged = state.reuse(merged)
     is_due = F.lit(state.closing) | F.col("_published") | has_reached(reached, F.col(END))
     alive = merged.where(~has_reached(reached, shifted(END, patience.lateness)))
     state["open"].keep(alive.withColumns({"_published": is_due, "_changed": ~is_due}))
@@ -113,10 +127,22 @@ def assign_sessions(
 
     ``marked`` has a watermark. Unless ``each_row`` is set, founders of one instant may come back merged.
     """
-    schema = marked.drop(WATERMARK).schema
-    members = _members(with_partials(marked, measures), gap, lateness, fields, carried)
-    each_row = each_row or not all(isinstance(measure, Scalar) for measure in measures.values())
-    members = _label_sessions(members, schema.names, measures, fields, state, each_row)
+    new, schema = _members(marked, gap, lateness, fields), marked.drop(WATERMARK).schema
+    return _assign(new, schema, carried, gap, measures, fields, state, each_row or not are_scalar(measures))
+
+
+def _assign(
+    new: DataFrame,
+    schema: StructType,
+    carried: DataFrame | None,
+    gap: int,
+    measures: Measures,
+    fields: Fields,
+    state: State,
+    each_row: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`assign_sessions` for the ``new`` members that stand for rows of ``schema``."""
+    members = _label_sessions(_with_carried(new, carried, fields), schema.names, measures, fields, state, each_row)
     founders, stragglers = divide(members, F.col("_founder"))
     homeless = stragglers.where(F.col(END).isNull()).select("_own.*")
     if stragglers.where(F.col(END).isNotNull()).isEmpty():
@@ -126,25 +152,59 @@ def assign_sessions(
     return accepted, refused.select(schema.names).unionByName(homeless)
 
 
-def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields, carried: DataFrame | None) -> DataFrame:
-    """New rows and carried sessions, each with a ``_place`` on the time axis and, for founders, a ``_reach``.
+def _members(marked: DataFrame, gap: int, lateness: int, fields: Fields) -> DataFrame:
+    """New rows, each with a ``_place`` on the time axis and, for founders, a ``_reach``.
 
     A founder is placed at its end, and reaches back to the earliest end that it can still merge with. A straggler is
     placed at the expiry frontier, as the only session it can join is the first one that ends beyond it.
     """
     time, expired_to = F.col(fields.time), shifted(WATERMARK, -lateness)
     founder = ~has_reached(expired_to, shifted(time, gap))
-    members = marked.withColumns(
+    return marked.withColumns(
         {
             "_founder": founder,
             "_place": F.greatest(shifted_within_limits(time, gap), expired_to),
             "_reach": F.when(founder, F.greatest(time, shifted(expired_to, 1))),
         }
     ).drop(WATERMARK)
+
+
+def _pieces(
+    marked: DataFrame, blocks: Blocks, gap: int, lateness: int, measures: Measures, fields: Fields
+) -> tuple[DataFrame, dict[str, Column]]:
+    """As :func:`_members`, but founders that surely share a session become one member; also the members' partials."""
+    dealt = blocks.distribute(blocks.assign(with_required_order(marked, fields.by_arrival)))
+    ordered = _members(dealt, gap, lateness, fields).sortWithinPartitions(*blocks.group, "_founder", *fields.by_time)
+    return condense(ordered.drop(BLOCK), measures, partial(_linked_founders, fields))
+
+
+def _linked_founders(fields: Fields, members: pa.RecordBatch) -> Stretches:
+    """Stretches of founders that each reach the one before. A straggler stands alone, and does not count yet.
+
+    No founder arrived before the first of its stretch, so that one alone tells which stragglers the stretch admits.
+    """
+    is_founder, arrival = (members[name].to_numpy(zero_copy_only=False) for name in ("_founder", fields.order))
+    place, reach = (members[name].fill_null(0).to_numpy() for name in ("_place", "_reach"))
+    lacks_time = members[fields.time].is_null().to_numpy(zero_copy_only=False)
+    begins_chain = begins_group(members, [*fields.keys, "_founder"]) | ~is_founder
+    begins_chain[1:] |= (reach[1:] > place[:-1]) | lacks_time[:-1]
+    # Each chain ranks below all before it, so one running minimum serves them all.
+    rank = arrival.argsort(kind="stable").argsort() - np.cumsum(begins_chain) * len(members)
+    starts = np.flatnonzero(rank == np.minimum.accumulate(rank))
+    ends = np.append(starts[1:], len(members))
+    columns = dict(zip(members.schema.names, members.take(starts).columns))
+    columns["_place"] = members["_place"].take(ends - 1)
+    columns["_reach"] = pc.if_else(columns["_reach"].is_valid(), np.minimum.reduceat(reach, starts), None)
+    return pa.RecordBatch.from_pydict(columns), starts, (ends - starts) * is_founder[starts]
+
+
+def _with_carried(members: DataFrame, carried: DataFrame | None, fields: Fields) -> DataFrame:
+    """Add the carried sessions as founders."""
     if carried is None:
         return members
     as_founders = carried.withColumnRenamed(END, "_place").withColumns(
         {
+            "_has_partials": F.lit(True),
             "_founder": F.lit(True),
             "_reach": F.col(START),
             fields.time: F.col(START),
@@ -159,31 +219,57 @@ def _label_sessions(
 ) -> DataFrame:
     """Add each member's session end, going back in time: a founder ends a session if no later founder reaches it.
 
-    Stragglers and carried sessions are never merged with other members, and have ``columns`` in ``_own``.
+    Stragglers and carried sessions are never merged with other members, and have ``columns`` in ``_own``. New rows get
+    their partials as late as possible, which keeps them narrow while they are shuffled, sorted and stored.
     """
     members = members.withColumn("_backwards", F.bitwise_not("_place"))
     blocks = find_blocks(members, fields.keys, ["_backwards", "_founder", fields.order])
     traced = scan_blocks(blocks.assign(members), blocks, {"_reach": lowest("_reach")})
     ends_session = F.col("_founder") & ~(before("_reach") <= F.col("_place")).eqNullSafe(True)
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stays_apart = ~F.col("_founder") | (F.col(fields.order) == _BEFORE_ALL_ARRIVALS)
     labelled = traced.withColumns(
         {
             END: F.min(F.when(ends_session, F.col("_place"))).over(so_far),
-            "_own": F.when(stays_apart, F.struct(*columns)),
+            "_may_start": ~_follows_founder(blocks.window, fields),
         }
-    )
+    ).drop("_backwards", "_reach", before("_reach"))
+    if each_row:
+        return _completed(fill_from_earlier_blocks(labelled, blocks, END, F.min, state), columns, measures, fields)
     identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
-    measures = {**measures, fields.order: lowest(fields.order)}
-    merged = labelled.select(*identity, *measures) if each_row else merge_partials(labelled, identity, measures)
+    per_instant = {**measures, fields.order: lowest(fields.order), "_may_start": highest("_may_start")}
+    merged = merge_partials(_completed(labelled, columns, measures, fields), identity, per_instant)
     return fill_from_earlier_blocks(merged, blocks, END, F.min, state)
 
 
+def _follows_founder(backwards: WindowSpec, fields: Fields) -> Column:
+    """Whether the next member back in time is a founder of the same session that arrived earlier and starts no later.
+
+    ``_reach`` must be the lowest so far.
+    """
+    is_founder, place, time, arrival = (
+        F.lead(name).over(backwards) for name in ("_founder", "_place", fields.time, fields.order)
+    )
+    comes_first = (time <= F.col(fields.time)) & (arrival < F.col(fields.order))
+    return (is_founder & (F.col("_reach") <= place) & comes_first).eqNullSafe(True)
+
+
+def _completed(members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields) -> DataFrame:
+    """Add ``_own``, and the partials of the members that have none yet."""
+    partials = {name: measure.partial for name, measure in measures.items()}
+    if "_has_partials" in members.columns:
+        partials = {name: F.when(F.col("_has_partials"), F.col(name)).otherwise(new) for name, new in partials.items()}
+    stays_apart = ~F.col("_founder") | (F.col(fields.order) == _BEFORE_ALL_ARRIVALS)
+    return members.withColumns({"_own": F.when(stays_apart, F.struct(*columns)), **partials})
+
+
 def _judge_stragglers(members: DataFrame, schema: StructType, gap: int, fields: Fields, state: State) -> DataFrame:
-    """The stragglers that have a live session, each with whether it ``_joins`` that session."""
+    """The stragglers that have a live session, each with whether it ``_joins`` that session.
+
+    Only the session's start decides that, so the founders that cannot have moved it take no part.
+    """
     group = [*fields.keys, END]
     stragglers = members.where(~F.col("_founder") & F.col(END).isNotNull()).select("_own.*", END, "_founder")
-    founders = members.where("_founder").select(*group, fields.time, fields.order, "_founder")
+    founders = members.where("_founder AND _may_start").select(*group, fields.time, fields.order, "_founder")
     contested = founders.join(stragglers.select(*group).distinct(), group, "semi")
     contest = state.reuse(stragglers.unionByName(contested, allowMissingColumns=True))
     passed_on = StructType([column for column in schema if column.name not in fields.keys]).toNullable()

@@ -1,24 +1,38 @@
 """A user's aggregate or reducer as the summary of time windows and sessions.
 
 Rows are taken in arrival order. Where a late row joins two sessions, their accumulators are merged in the order of
-their last arrivals, so logic for sessions must give one result however the rows are grouped.
+their last arrivals, so logic for sessions must give one result however the rows are grouped. An aggregate that takes
+``any_order`` is spared the sort by arrival in sessions.
 """
 
 import copy
 import pickle
 from collections import namedtuple
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from emberline.model import SENSOR, Fields
 from emberline.operators.custom import Aggregate, Reducer, TableAggregate
 from emberline.operators.windows import Summary
-from emberline.plans.fold import Fold, fold, row_tuples
+from emberline.plans.blocks import Blocks, find_blocks
+from emberline.plans.fold import begins_group, column_arrays, row_tuples
+from emberline.plans.measures import Measures, RowCount
+from emberline.plans.ordering import with_required_order
+
+# For each stretch of a batch: a row that stands for it, where it begins, and how many of its rows count.
+Stretches = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+_BY_ARRIVAL = ("_arrival",)
 
 
 def user_summary(logic: Aggregate | Reducer, schema: StructType, fields: Fields = SENSOR) -> Summary:
@@ -32,6 +46,37 @@ def user_summary(logic: Aggregate | Reducer, schema: StructType, fields: Fields
     return Summary({"_accumulated": measure}, [F.inline("_accumulated.result")])
 
 
+def can_condense(measures: Measures) -> bool:
+    """Whether ``measures`` are, row counts aside, one user's aggregate that takes its values in any order."""
+    logic = [measure for measure in measures.values() if not isinstance(measure, RowCount)]
+    return len(logic) == 1 and isinstance(logic[0], _Accumulated) and logic[0].aggregate.any_order
+
+
+def condense(
+    ordered: DataFrame, measures: Measures, find_stretches: Callable[[pa.RecordBatch], Stretches]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per stretch of consecutive rows, and the expressions for such a row's partials."""
+    (measure,) = (measure for measure in measures.values() if isinstance(measure, _Accumulated))
+    aggregate, (value,) = measure.aggregate, measure.columns
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            heads, starts, sizes = find_stretches(batch)
+            values = column_arrays(batch, [value])[value].tolist()
+            packed = [
+                _pack(reduce(aggregate.update, values[start : start + size], copy.deepcopy(aggregate.start)))
+                for start, size in zip(starts.tolist(), sizes.tolist())
+            ]
+            columns = [*heads.columns, pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.record_batch(columns, names=[*heads.schema.names, "_size", "_packed"])
+
+    schema = ordered.schema.toNullable().add("_size", "long").add("_packed", "binary")
+    condensed = ordered.mapInArrow(accumulate, schema)
+    no_input, no_result = F.lit(None).cast(condensed.select(value).schema), F.lit(None).cast(measure.result_type)
+    accumulated = _partial(F.col(measure.order), no_input, F.col("_packed"), no_result)
+    return condensed, {name: accumulated if other is measure else F.col("_size") for name, other in measures.items()}
+
+
 def _as_aggregate(reducer: Reducer, schema: StructType) -> Aggregate:
     named, reduce = namedtuple("Record", reducer.columns)._make, reducer.reduce
 
@@ -51,6 +96,10 @@ class _Accumulated:
     takes_records: bool
     order: str
 
+    @property
+    def inputs(self) -> list[str]:
+        return [f"_input_{place}" for place in range(len(self.columns))]
+
     @property
     def result_type(self) -> str:
         return ArrayType(StructType.fromDDL(self.aggregate.emits)).simpleString()
@@ -61,46 +110,96 @@ class _Accumulated:
         return _partial(F.col(self.order), F.struct(*self.columns), blank.cast("binary"), blank.cast(self.result_type))
 
     def summarize(self, partials: DataFrame, name: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """One accumulator per group."""
-        logic, partial = _Absorb(self), F.col(name)
-        inputs = [partial["input"][column].alias(alias) for column, alias in zip(self.columns, logic.inputs)]
-        flat = partials.select(*group, *(partial[part].alias(f"_{part}") for part in ("arrival", "packed")), *inputs)
+        """One accumulator per group. Each row is shuffled once and passed to the user's logic once."""
+        partial = F.col(name)
+        entries = partials.select(
+            *group,
+            *(partial[part].alias(f"_{part}") for part in ("arrival", "packed")),
+            partial["packed"].isNull().alias("_has_input"),
+            *(partial["input"][column].alias(alias) for column, alias in zip(self.columns, self.inputs)),
+        )
+        entries = with_required_order(entries, _BY_ARRIVAL)
+        blocks = find_blocks(entries, group, _BY_ARRIVAL)
+        if blocks.split:
+            per_block = self._absorb(entries.where(blocks.is_heavy), blocks)
+            entries = entries.where(~blocks.is_heavy).unionByName(per_block)
         no_input = F.lit(None).cast(partials.schema[name].dataType["input"].dataType)
         merged = _partial(F.col("_arrival"), no_input, F.col("_packed"), F.col("_result"))
-        return fold(flat, group, ["_arrival"], logic).select(*group, merged.alias(name))
+        return self._absorb(entries, Blocks(tuple(group), _BY_ARRIVAL)).select(*group, merged.alias(name))
+
+    def _absorb(self, entries: DataFrame, blocks: Blocks) -> DataFrame:
+        """One entry per block; with its ``_result`` if the blocks are whole groups."""
+        schema = entries.schema.toNullable()
+        if not blocks.split:
+            schema = schema.add("_result", ArrayType(StructType.fromDDL(self.aggregate.emits).toNullable()))
+        absorb = _Absorb(self, blocks.group, to_arrow_schema(schema), is_final=not blocks.split)
+        ordered = blocks.distribute(blocks.assign(entries)).sortWithinPartitions(*blocks.group, *blocks.order)
+        return ordered.mapInArrow(absorb.over, schema)
 
 
 def _partial(*parts: Column) -> Column:
     return F.struct(*(part.alias(name) for part, name in zip(parts, ("arrival", "input", "packed", "result"))))
 
 
-class _Absorb(Fold):
-    """The state is the last arrival and the accumulator."""
-
-    splittable = True
-
-    def __init__(self, measure: _Accumulated):
-        self.aggregate, self.takes_records = measure.aggregate, measure.takes_records
-        self.inputs = [f"_input_{place}" for place in range(len(measure.columns))]
-        self.reads = ("_arrival", "_packed", *self.inputs)
-        self.emits = f"_arrival BIGINT, _packed BINARY, _result {measure.result_type}"
-
-    def run(self, state, rows):
-        update = self.aggregate.update
-        for arrival, packed, *values in row_tuples(rows, self.reads):
-            if packed is not None:
-                state = self.advance(state, (arrival, pickle.loads(packed)))
-            else:
-                accumulator = state[1] if state else copy.deepcopy(self.aggregate.start)
-                state = arrival, update(accumulator, tuple(values) if self.takes_records else values[0])
-        return state, ()
-
-    def close(self, state):
-        arrival, accumulator = state
-        return state, ([arrival], [cloudpickle.dumps(accumulator)], [list(self.aggregate.result_rows(accumulator))])
-
-    def summarize(self, rows):
-        return self.run(None, rows)[0]
-
-    def advance(self, state, summary):
-        return summary if state is None else (summary[0], self.aggregate.merge(state[1], summary[1]))
+@dataclass(frozen=True, eq=False)
+class _Absorb:
+    """One task's pass over sorted entries, each a packed accumulator, a row's input, or the one and then the other.
+
+    Only the last entry of a group is passed on, with the group's accumulator. Unless the pass ``is_final``, that entry
+    keeps its input for later, so that a window ends with an update whether it is split or not.
+    """
+
+    measure: _Accumulated
+    group: Sequence[str]
+    schema: pa.Schema
+    is_final: bool
+
+    def over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aggregate = self.measure.aggregate
+        accumulator, is_open = None, False
+        for batch, ends in _with_group_ends(batches, self.group):
+            closed = {"_packed": [], "_result": []}
+            for packed, is_taken, value, is_last in self._entries(batch, ends):
+                if packed is not None:
+                    later = pickle.loads(packed)
+                    accumulator, is_open = aggregate.merge(accumulator, later) if is_open else later, True
+                if is_taken:
+                    earlier = accumulator if is_open else copy.deepcopy(aggregate.start)
+                    accumulator, is_open = aggregate.update(earlier, value), True
+                if is_last:
+                    closed["_packed"].append(_pack(accumulator) if is_open else None)
+                    if self.is_final:
+                        closed["_result"].append(list(aggregate.result_rows(accumulator)))
+                    is_open = False
+            last = batch.filter(ends)
+            columns = [closed[name] if name in closed else last[name] for name in self.schema.names]
+            yield pa.record_batch(columns, schema=self.schema)
+
+    def _entries(self, batch: pa.RecordBatch, ends: np.ndarray) -> Iterator[tuple[bytes | None, bool, Any, bool]]:
+        names = self.measure.inputs
+        inputs = column_arrays(batch, names)
+        values = row_tuples(inputs, names) if self.measure.takes_records else inputs[names[0]].tolist()
+        packed, has_input = (batch[name].to_numpy(zero_copy_only=False) for name in ("_packed", "_has_input"))
+        taken = has_input if self.is_final else has_input & ~ends
+        return zip(packed.tolist(), taken.tolist(), values, ends.tolist())
+
+
+def _with_group_ends(
+    batches: Iterator[pa.RecordBatch], group: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The same rows, with whether each is the last of its group. For a batch's last row, the next batch tells."""
+    waiting = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        waiting = [rows.slice(len(rows) - 1)]
+        yield rows.slice(0, len(rows) - 1), begins_group(rows, group)[1:]
+    for row in waiting:
+        yield row, np.array([True])
+
+
+def _pack(accumulator: Any) -> bytes:
+    """Plain pickling is several times faster, but refuses functions and classes that cannot be imported."""
+    try:
+        return pickle.dumps(accumulator)
+    except (pickle.PicklingError, AttributeError, TypeError):
+        return cloudpickle.dumps(accumulator)

@@ -103,6 +103,25 @@ def row_tuples(rows: Rows, names: Sequence[str]) -> Iterator[tuple]:
     return zip(*(rows[name].tolist() for name in names))
 
 
+def column_arrays(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """Columns as numpy arrays; Python objects wherever a typed array would lose nulls or change the values."""
+    arrays = {}
+    for name in names:
+        column = rows[name]
+        typed = pa.types.is_primitive(column.type) and not pa.types.is_temporal(column.type) and not column.null_count
+        if typed or pa.types.is_string(column.type):
+            arrays[name] = column.to_numpy(zero_copy_only=False)
+        else:
+            arrays[name] = np.fromiter(column.to_pylist(), object, len(column))
+    return arrays
+
+
+def begins_group(batch: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    """True for the first row, and for each that differs from the one before it in the ``group`` columns."""
+    codes = [batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in group]
+    return np.diff(codes, prepend=-1).any(axis=0)
+
+
 def _is_woken(now: int | None, state: State) -> Column | None:
     """Whether a stored state's time has come since the previous micro-batch."""
     earlier = state.recall_number()
@@ -125,19 +144,6 @@ def _schema(rows: DataFrame, names: Sequence[str], *more: StructField) -> Struct
     return StructType([*(rows.schema[name] for name in names), *more]).toNullable()
 
 
-def _arrays(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> dict[str, np.ndarray]:
-    """Columns as numpy arrays; Python objects wherever a typed array would lose nulls or change the values."""
-    arrays = {}
-    for name in names:
-        column = rows[name]
-        typed = pa.types.is_primitive(column.type) and not pa.types.is_temporal(column.type) and not column.null_count
-        if typed or pa.types.is_string(column.type):
-            arrays[name] = column.to_numpy(zero_copy_only=False)
-        else:
-            arrays[name] = np.fromiter(column.to_pylist(), object, len(column))
-    return arrays
-
-
 def _block_seeds(items: DataFrame, blocks: Blocks, logic: Fold) -> DataFrame:
     """The state in which each block is entered: blocks are summarized in parallel, then chained per key."""
     group = [*blocks.keys, BLOCK]
@@ -206,10 +212,9 @@ class _Walk:
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[tuple, dict, Rows | None]]:
         """For each block in the batch: its identity, its first item, and its rows if it has any."""
-        codes = [batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in self.group]
-        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        starts = np.flatnonzero(begins_group(batch, self.group))
         is_row = batch[self.place].is_valid()
-        arrays = _arrays(batch.filter(is_row), self.logic.reads)
+        arrays = column_arrays(batch.filter(is_row), self.logic.reads)
         rows_before = np.concatenate(([0], np.cumsum(is_row.to_numpy(zero_copy_only=False))))
         bounds = pairwise(rows_before[np.append(starts, len(batch))].tolist())
         heads = batch.select([*self.group, _STATE, _MORE_BLOCKS]).take(starts).to_pylist()

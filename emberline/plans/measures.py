@@ -44,6 +44,10 @@ class Scalar:
         return self.merge(F.col(name))
 
 
+class RowCount(Scalar):
+    """The number of rows, which is known without reading them."""
+
+
 class _Latest(Scalar):
     def aggregate(self, name: str, order: Sequence[str]) -> Column:
         value = F.col(name)
@@ -119,7 +123,9 @@ Measures = Mapping[str, Measure]
 
 def count(where: Column | None = None) -> Scalar:
     """The number of rows, or of those that meet a condition."""
-    return total((F.lit(1) if where is None else F.when(where, 1).otherwise(0)).cast("long"))
+    if where is None:
+        return RowCount(F.lit(1).cast("long"), F.sum)
+    return total(F.when(where, 1).otherwise(0).cast("long"))
 
 
 def total(value: Column | str) -> Scalar:
@@ -184,6 +190,11 @@ def largest(value: Column | str, size: int) -> ShortList:
     return _Largest(_column(value), size)
 
 
+def are_scalar(measures: Measures) -> bool:
+    """Whether Spark's aggregate functions can merge all of ``measures``."""
+    return all(isinstance(measure, Scalar) for measure in measures.values())
+
+
 def with_partials(rows: DataFrame, measures: Measures) -> DataFrame:
     """Add each measure's partial result for the single row."""
     return rows.withColumns({name: measure.partial for name, measure in measures.items()})
@@ -201,7 +212,11 @@ def merge_partials(
     if len(parts) == 1:
         return parts[0]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.groupBy(*group).agg(*[F.first(name, ignorenulls=True).alias(name) for name in measures])
+    filled = [F.first(name, ignorenulls=True).alias(name) for name in measures]
+    if not group:
+        return stacked.agg(*filled)
+    # The parts are reduced already, so they are sorted only after the shuffle, and by a hash first, which is quick.
+    return stacked.repartition(*group).groupBy(F.xxhash64(*group), *group).agg(*filled).select(*group, *measures)
 
 
 def scan_partials(partials: DataFrame, window: WindowSpec, measures: Measures) -> DataFrame:

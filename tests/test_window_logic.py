@@ -1,19 +1,21 @@
 """Session changelogs, and a user's aggregate or reducer inside windows and sessions."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from emberline.operators.custom import Aggregate, Reducer
 from emberline.operators.lateness import Patience, watermarked_windows
+from emberline.operators.recipes import LOWEST_WITH_NEXT_TIME, MOST_FREQUENT_TEMPERATURE
 from emberline.operators.session_changes import session_mean_changes
 from emberline.operators.sessions import watermarked_sessions
 from emberline.operators.windowed_logic import user_summary
-from emberline.operators.windows import TimeWindows
+from emberline.operators.windows import TimeWindows, counted
 from tests import brute_force
-from tests.compare import assert_same_rows
-from tests.helpers import frame, in_batches, series
+from tests.compare import assert_same_rows, rows_of
+from tests.helpers import frame, in_batches, series, stage_totals
 
 PATIENCE = Patience(1, 4)
 LOWEST_AND_NEWEST = Reducer(
@@ -29,6 +31,11 @@ def disordered(size=400):
     return series(*[(n // 4 - draw.choice(lags), n / 10, draw.choice("aaaab")) for n in range(size)])
 
 
+def count_and_mode(readings):
+    counts = Counter(row.temperature for row in readings)
+    return len(readings), *min(counts.items(), key=lambda entry: (-entry[1], entry[0]))
+
+
 def test_a_reading_that_extends_a_published_session_withdraws_it_until_the_new_end_has_passed(spark):
     def changes(rows, state):
         results = session_mean_changes(rows, 2, Patience(1, 60), state=state).results
@@ -77,6 +84,81 @@ def test_a_reducer_serves_tumbling_windows_and_sessions(any_blocks):
     assert_same_rows(watermarked_sessions(table, 1, summary, PATIENCE).results, sessions)
 
 
+@pytest.mark.parametrize("any_order", [False, True])
+def test_each_reading_of_an_open_session_reaches_the_aggregate_once(any_blocks, any_order):
+    updates = any_blocks.sparkContext.accumulator(0)
+
+    def update(total, value):
+        updates.add(1)
+        return total + value
+
+    def results(batch, state):
+        logic = Aggregate(0.0, update, float, "total DOUBLE", float.__add__)
+        summary = user_summary(replace(logic, any_order=True) if any_order else logic, batch.schema)
+        return watermarked_sessions(batch, 10, summary, PATIENCE, state=state).results
+
+    rows = series(*[(n, 1) for n in range(100)], (111, 1, "b"))
+    assert in_batches(any_blocks, [rows], results) == [[("a", 0, 109, 100.0, True)]]
+    assert updates.value == len(rows)
+
+
+def test_the_most_frequent_temperature_per_session_shuffles_each_reading_about_once(spark):
+    rows = series(*[(100 + n // 20, n % 7, f"s{n % 5}") for n in range(4000)], (95, 0, "s0"))
+    table = frame(spark, rows)
+    summary = counted(user_summary(MOST_FREQUENT_TEMPERATURE, table.schema))
+    with stage_totals(spark) as totals:
+        found = rows_of(watermarked_sessions(table, 10, summary, PATIENCE).results)
+    sessions = brute_force.replay_sessions(rows, 10, 1, 4)[0]
+    assert_same_rows(found, [(*session[:3], *count_and_mode(session.readings), True) for session in sessions])
+    assert totals["shuffled"] < 1.25 * len(rows)
+
+
+def test_an_aggregate_in_any_order_matches_a_row_by_row_run_of_disordered_sessions(any_blocks):
+    any_blocks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    draw, diverted = random.Random(2), []
+    lags, sensors = [0] * 8 + list(range(1, 14)), "a" * 10 + "bbbcdefghijk"
+    rows = series(*[(n // 8 - draw.choice(lags), draw.randrange(4), draw.choice(sensors)) for n in range(2000)])
+
+    def changes(batch, state):
+        summary = counted(user_summary(MOST_FREQUENT_TEMPERATURE, batch.schema))
+        results, too_late = watermarked_sessions(batch, 2, summary, PATIENCE, state=state)
+        diverted.extend(rows_of(too_late))
+        return results
+
+    published = sum(in_batches(any_blocks, [rows[:900], rows[900:]], changes, close=True), [])
+    standing = [row[:-1] for row in {(row[0], row[2]): row for row in published}.values() if row[-1]]
+    sessions, too_late, _ = brute_force.replay_sessions(rows, 2, 1, 4)
+    assert_same_rows(standing, [(*session[:3], *count_and_mode(session.readings)) for session in sessions])
+    assert_same_rows(diverted, too_late)
+
+
+def test_an_aggregate_sees_a_sessions_values_in_arrival_order_across_arrow_batches(any_blocks):
+    any_blocks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = disordered()
+    table = frame(any_blocks, rows)
+    listed = [
+        (*session[:3], " ".join(str(row.temperature) for row in sorted(session.readings)), True)
+        for session in brute_force.replay_sessions(rows, 1, 1, 4)[0]
+    ]
+    assert_same_rows(watermarked_sessions(table, 1, user_summary(SPELLED_OUT, table.schema), PATIENCE).results, listed)
+
+
+def test_a_reducer_gets_the_last_record_of_a_crowded_window_as_it_arrived(any_blocks):
+    table = frame(any_blocks, series(*[(n // 20, n + 5) for n in range(200)]))
+    summary = user_summary(LOWEST_WITH_NEXT_TIME, table.schema)
+    assert_same_rows(watermarked_windows(table, TimeWindows(15), summary, PATIENCE).results, [("a", 0, 10, 5.0)])
+
+
+def test_an_accumulator_may_be_of_a_class_that_cannot_be_imported(any_blocks):
+    class Total(float):
+        def plus(self, more):
+            return Total(self + more)
+
+    table = frame(any_blocks, series(*[(0, 2)] * 50))
+    summary = user_summary(Aggregate(Total(), Total.plus, float, "total DOUBLE", Total.plus), table.schema)
+    assert_same_rows(watermarked_windows(table, TimeWindows(15), summary, PATIENCE).results, [("a", 0, 100.0)])
+
+
 @pytest.mark.parametrize("logic", [replace(SPELLED_OUT, merge=None), replace(LOWEST_AND_NEWEST, regroupable=False)])
 def test_logic_that_cannot_merge_is_refused(spark, logic):
     with pytest.raises(ValueError, match="needs a merge"):
