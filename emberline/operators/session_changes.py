session_changelog: read back only the sessions that each step needs

Symptom: session_changelog read 18 rows for every reading; each micro-batch scanned its labelled readings ten times and sort-merge joined them three times to find the few that late readings touch.
Evidence: on 4 million readings and three executors it read 72.8 million rows in 122 stages, with 64 exchanges, 451 MB of shuffle, 117 CPU seconds and 75 MB in the largest task.
Fix: the sorted pass that labels sessions now also flags the contested, merging, open and disturbed ones, and the stored table is partitioned by those flags, so each later step reads its own part. Closing publishes the carried sessions without labelling them again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2141 -> 1502 s, shuffle 5.06 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 4.79 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 344 -> 151 MB; at 6 GB of input CPU 8139 -> 5969 s, shuffle 31.67 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 48.26 -> 29.21 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 2224 -> 1525 s, shuffle 5.08 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.75 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 605 -> 151 MB.

@@ -10,7 +10,7 @@ from emberline.functions.clocks import FIRST_INSTANT, has_reached, shifted, shif
 from emberline.model import SENSOR, Fields
 from emberline.operators.changelog import IS_ADD
 from emberline.operators.lateness import Patience, Windowed
-from emberline.operators.sessions import assign_sessions
+from emberline.operators.sessions import Revisit, assign_sessions, disturbed_members, merge_sessions, open_members
 from emberline.operators.watermarks import WATERMARK, with_watermark
 from emberline.operators.windows import END, START
 from emberline.plans.fold import Fold, fold, row_tuples
@@ -35,6 +35,10 @@ def session_mean_changes(
     Only a row at or behind its watermark can absorb a published session. So the sessions that stand at the end come
     from an aggregate, and only those that hold such a row are replayed for the versions in between.
     """
+    carried = state["open"].recall()
+    if state.closing and carried is not None and rows.isEmpty():
+        return Windowed(_as_changes(carried.where("_pending").withColumn(IS_ADD, F.lit(True)), fields), rows)
+
     marked, reached = with_watermark(rows, patience.delay, fields=fields, state=state["clock"])
     time, group = F.col(fields.time), [*fields.keys, END]
     measures = {
@@ -47,18 +51,24 @@ def session_mean_changes(
         "_met": highest("_watermark"),
     }
     marked = marked.withColumn("_watermark", F.coalesce(WATERMARK, F.lit(FIRST_INSTANT)))
-    carried = state["open"].recall()
-    members, too_late = assign_sessions(marked, carried, gap, patience.lateness, measures, fields, state, each_row=True)
+    revisit = Revisit(~has_reached(reached, shifted(END, patience.lateness)), disturbs=F.col("_watermark") >= time)
+    members, too_late = assign_sessions(
+        marked, carried, gap, patience.lateness, measures, fields, state, each_row=True, revisit=revisit
+    )
 
-    standing = merge_partials(members, group, measures)
+    standing = merge_sessions(members, measures, fields)
     is_due = F.lit(state.closing) | has_reached(reached, F.col(END))
-    alive = standing.where(~has_reached(reached, shifted(END, patience.lateness)))
+    alive = merge_partials(open_members(members, revisit), group, measures)
     state["open"].keep(alive.withColumns({"_pending": ~is_due, "_met": F.lit(FIRST_INSTANT)}))
     added = standing.where(is_due & F.col("_pending")).withColumn(IS_ADD, F.lit(True))
 
-    disturbed = state.reuse(members.where(F.col("_met") >= F.col(START)).select(*group).distinct())
-    superseded = fold(members.join(disturbed, group, "semi"), group, ["_formed_by"], _Versions())
-    changes = added.unionByName(superseded, allowMissingColumns=True).select(
+    superseded = fold(disturbed_members(members, fields, state), group, ["_formed_by"], _Versions())
+    changes = _as_changes(added.unionByName(superseded, allowMissingColumns=True), fields)
+    return Windowed(changes, too_late.drop("_watermark"))
+
+
+def _as_changes(versions: DataFrame, fields: Fields) -> DataFrame:
+    return versions.select(
         F.col("_formed_by").alias(fields.order),
         IS_ADD,
         *fields.keys,
@@ -67,7 +77,6 @@ def session_mean_changes(
         "cnt",
         (_SUM.value() / F.col("cnt")).alias(f"avg_{fields.value}"),
     )
-    return Windowed(changes, too_late.drop("_watermark"))
 
 
 class _Versions(Fold):

@@ -1,7 +1,9 @@
 """Sessions and spells: stretches of a key's readings that belong together."""
 
-from collections.abc import Sequence
-from functools import partial
+import operator
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,24 @@ from emberline.plans.measures import (
 )
 from emberline.plans.ordering import with_required_order
 from emberline.plans.running import scan_blocks
-from emberline.plans.segments import fill_from_earlier_blocks, segments
+from emberline.plans.segments import fill_from_earlier_blocks, segment_holds, segments
 from emberline.plans.state import NO_STATE, State
 
 # A session carried over from earlier micro-batches arrives before every row of this one.
 _BEFORE_ALL_ARRIVALS = FIRST_INSTANT
+# Members are stored apart by these, so that a step which needs few of them does not read them all.
+_FLAGS = ("_aside", "_merges", "_open", "_disturbed")
+
+
+class Revisit(NamedTuple):
+    """The sessions whose members a caller will read a second time.
+
+    ``stays_open`` is a condition on a session's end, for :func:`open_members`; it must hold for an unknown end.
+    ``disturbs`` is a condition on a new row, for :func:`disturbed_members`; it needs ``each_row``.
+    """
+
+    stays_open: Column | None = None
+    disturbs: Column | None = None
 
 
 def sessions(rows: DataFrame, gap: int, summary: Summary, *, fields: Fields = SENSOR) -> DataFrame:
@@ -118,6 +133,7 @@ def assign_sessions(
     fields: Fields,
     state: State,
     each_row: bool = False,
+    revisit: Revisit = Revisit(),
 ) -> tuple[DataFrame, DataFrame]:
     """The partials of accepted rows and carried sessions, each with the end of its session; and the too-late rows.
 
@@ -128,7 +144,32 @@ def assign_sessions(
     ``marked`` has a watermark. Unless ``each_row`` is set, founders of one instant may come back merged.
     """
     new, schema = _members(marked, gap, lateness, fields), marked.drop(WATERMARK).schema
-    return _assign(new, schema, carried, gap, measures, fields, state, each_row or not are_scalar(measures))
+    return _assign(new, schema, carried, gap, measures, fields, state, each_row or not are_scalar(measures), revisit)
+
+
+def merge_sessions(members: DataFrame, measures: Measures, fields: Fields) -> DataFrame:
+    """One row of scalar ``measures`` per session. A member that is a session by itself is not shuffled again."""
+    group = [*fields.keys, END]
+    together, alone = divide(members, F.col("_merges"))
+    return merge_partials(together, group, measures).unionByName(alone.select(*group, *measures))
+
+
+def open_members(members: DataFrame, revisit: Revisit) -> DataFrame:
+    """The members of the sessions that stay open."""
+    return members.where(F.col("_open") & revisit.stays_open)
+
+
+def disturbed_members(members: DataFrame, fields: Fields, state: State) -> DataFrame:
+    """The members of the sessions in which a disturbing row or an admitted straggler meets other members.
+
+    The labels leave that undecided only where a session has stragglers or may go on in another block. Each part of
+    such a session has a member set aside, so those members settle it.
+    """
+    group = [*fields.keys, END]
+    disturbed = members.where(F.col("_disturbed") & _has_all(group))
+    undecided = members.where(F.col("_disturbed").isNull())
+    known = disturbed.where("_aside").select(*group).distinct()
+    return disturbed.unionByName(state.reuse(undecided.join(known, group, "semi")))
 
 
 def _assign(
@@ -140,14 +181,18 @@ def _assign(
     fields: Fields,
     state: State,
     each_row: bool,
+    revisit: Revisit = Revisit(),
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`assign_sessions` for the ``new`` members that stand for rows of ``schema``."""
-    members = _label_sessions(_with_carried(new, carried, fields), schema.names, measures, fields, state, each_row)
+    members = _with_carried(new, carried, fields)
+    members = _label_sessions(members, schema.names, measures, fields, state, each_row, revisit)
     founders, stragglers = divide(members, F.col("_founder"))
+    stragglers = stragglers.where("_aside")
     homeless = stragglers.where(F.col(END).isNull()).select("_own.*")
     if stragglers.where(F.col(END).isNotNull()).isEmpty():
         return founders, homeless
     joined, refused = divide(_judge_stragglers(members, schema, gap, fields, state), F.col("_joins"))
+    joined = joined.withColumns({flag: F.lit(True) for flag in _FLAGS if flag in members.columns})
     accepted = founders.unionByName(with_partials(joined, measures), allowMissingColumns=True)
     return accepted, refused.select(schema.names).unionByName(homeless)
 
@@ -215,7 +260,13 @@ def _with_carried(members: DataFrame, carried: DataFrame | None, fields: Fields)
 
 
 def _label_sessions(
-    members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields, state: State, each_row: bool
+    members: DataFrame,
+    columns: Sequence[str],
+    measures: Measures,
+    fields: Fields,
+    state: State,
+    each_row: bool,
+    revisit: Revisit,
 ) -> DataFrame:
     """Add each member's session end, going back in time: a founder ends a session if no later founder reaches it.
 
@@ -225,32 +276,67 @@ def _label_sessions(
     members = members.withColumn("_backwards", F.bitwise_not("_place"))
     blocks = find_blocks(members, fields.keys, ["_backwards", "_founder", fields.order])
     traced = scan_blocks(blocks.assign(members), blocks, {"_reach": lowest("_reach")})
+    labelled = _with_labels(traced, blocks, fields, revisit.disturbs)
+    if not are_scalar(measures):
+        labelled = labelled.drop("_merges")
+    if each_row:
+        labelled = labelled.withColumn("_aside", F.col("_may_start").eqNullSafe(True))
+    else:
+        identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
+        per_instant = {**measures, fields.order: lowest(fields.order), "_may_start": highest("_may_start")}
+        merged = merge_partials(_completed(labelled, columns, measures, fields), identity, per_instant)
+        # Sessions are set aside whole, as a sum of doubles depends on the order in which its parts are read.
+        labelled = merged.withColumn("_aside", F.col("_may_start").isNotNull())
+    if revisit.stays_open is not None:
+        labelled = labelled.withColumn("_open", revisit.stays_open)
+    flags = [flag for flag in _FLAGS if flag in labelled.columns]
+    filled = fill_from_earlier_blocks(labelled, blocks, END, F.min, state, flags=flags, labels_in="_aside")
+    return _completed(filled, columns, measures, fields) if each_row else filled
+
+
+def _with_labels(traced: DataFrame, blocks: Blocks, fields: Fields, disturbs: Column | None) -> DataFrame:
+    """Add what a member's own block tells about its session. ``_reach`` must be the lowest so far.
+
+    A session is *contested* if it has a straggler or may go on in another block. Its members get whether they
+    ``_may_start`` it, which holds at least for its stragglers and the founder that arrived first. Others get null.
+    A member ``_merges`` unless it is surely the only one of its session.
+    """
     ends_session = F.col("_founder") & ~(before("_reach") <= F.col("_place")).eqNullSafe(True)
+    marks = {"_ends_session": ends_session, "_straggler": ~F.col("_founder")}
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = traced.withColumns(
-        {
-            END: F.min(F.when(ends_session, F.col("_place"))).over(so_far),
-            "_may_start": ~_follows_founder(blocks.window, fields),
-        }
-    ).drop("_backwards", "_reach", before("_reach"))
-    if each_row:
-        return _completed(fill_from_earlier_blocks(labelled, blocks, END, F.min, state), columns, measures, fields)
-    identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
-    per_instant = {**measures, fields.order: lowest(fields.order), "_may_start": highest("_may_start")}
-    merged = merge_partials(_completed(labelled, columns, measures, fields), identity, per_instant)
-    return fill_from_earlier_blocks(merged, blocks, END, F.min, state)
+    is_split = blocks.is_heavy if blocks.split else F.lit(False)
+    labels = {
+        END: F.min(F.when(F.col("_ends_session"), F.col("_place"))).over(so_far),
+        "_contested": F.coalesce(segment_holds("_straggler", "_ends_session", blocks.window), is_split),
+        "_may_start": F.col("_straggler") | ~_follows_founder(blocks.window, fields),
+        "_merges": ~F.col("_ends_session") | F.coalesce(~F.lead("_ends_session").over(blocks.window), is_split),
+    }
+    settled = {"_may_start": F.when(F.col("_contested"), F.col("_may_start"))}
+    if disturbs is not None:
+        marks["_disturbs"] = F.col("_founder") & disturbs
+        labels["_disturbed"] = segment_holds("_disturbs", "_ends_session", blocks.window)
+        settled["_disturbed"] = F.when(F.col("_disturbed") & F.col("_merges"), True).when(~F.col("_contested"), False)
+    labelled = traced.withColumns(marks).withColumns(labels).withColumns(settled)
+    return labelled.drop(*marks, "_contested", "_backwards", "_reach", before("_reach"))
 
 
 def _follows_founder(backwards: WindowSpec, fields: Fields) -> Column:
-    """Whether the next member back in time is a founder of the same session that arrived earlier and starts no later.
+    """Whether a member next to this one is a founder of the same session that arrived earlier and starts no later.
 
     ``_reach`` must be the lowest so far.
     """
-    is_founder, place, time, arrival = (
-        F.lead(name).over(backwards) for name in ("_founder", "_place", fields.time, fields.order)
-    )
-    comes_first = (time <= F.col(fields.time)) & (arrival < F.col(fields.order))
-    return (is_founder & (F.col("_reach") <= place) & comes_first).eqNullSafe(True)
+    founded_at = F.when(F.col("_founder"), F.col(fields.time))
+
+    def comes_first(beside: Callable[[Column | str], Column]) -> Column:
+        time, arrival = (beside(value).over(backwards) for value in (founded_at, fields.order))
+        return (time <= F.col(fields.time)) & (arrival < F.col(fields.order))
+
+    reaches_next = F.col("_reach") <= F.lead("_place").over(backwards)
+    return ((reaches_next & comes_first(F.lead)) | (~F.col("_ends_session") & comes_first(F.lag))).eqNullSafe(True)
+
+
+def _has_all(names: Sequence[str]) -> Column:
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
 def _completed(members: DataFrame, columns: Sequence[str], measures: Measures, fields: Fields) -> DataFrame:
@@ -268,11 +354,11 @@ def _judge_stragglers(members: DataFrame, schema: StructType, gap: int, fields:
     Only the session's start decides that, so the founders that cannot have moved it take no part.
     """
     group = [*fields.keys, END]
-    stragglers = members.where(~F.col("_founder") & F.col(END).isNotNull()).select("_own.*", END, "_founder")
-    founders = members.where("_founder AND _may_start").select(*group, fields.time, fields.order, "_founder")
-    contested = founders.join(stragglers.select(*group).distinct(), group, "semi")
-    contest = state.reuse(stragglers.unionByName(contested, allowMissingColumns=True))
     passed_on = StructType([column for column in schema if column.name not in fields.keys]).toNullable()
+    is_complete = F.when(F.col("_founder"), _has_all([*group, fields.time])).otherwise(F.col(END).isNotNull())
+    others = [F.col("_own")[name].alias(name) for name in passed_on.names if name not in fields.by_time]
+    contenders = members.where(F.col("_aside") & F.col("_may_start") & is_complete)
+    contest = contenders.select(*group, *fields.by_time, "_founder", *others)
     logic = ReachBack(gap, fields.time, passed_on.names, passed_on.toDDL())
     return state.reuse(fold(contest, group, fields.by_arrival, logic))
 

@@ -30,23 +30,43 @@ def segments(
 
 
 def fill_from_earlier_blocks(
-    rows: DataFrame, blocks: Blocks, name: str, last: Callable[[Column], Column], state: State
+    rows: DataFrame,
+    blocks: Blocks,
+    name: str,
+    last: Callable[[Column], Column],
+    state: State,
+    *,
+    flags: Sequence[str],
+    labels_in: str,
 ) -> DataFrame:
     """Give the rows that continue a segment from an earlier block, where ``name`` is null, that segment's label.
 
     Labels must be monotonic along a key, and ``last`` is the aggregate that picks the latest of several. What is
-    broadcast has one row per block of a heavy key. The result is cheap to read more than once.
+    broadcast has one row per block of a heavy key. The result is cheap to read more than once, and is stored apart by
+    ``flags``. The one named ``labels_in`` must be set on some row of the last segment in each block of a heavy key.
     """
-    rows = state.reuse(rows)
+    rows = state.reuse_apart(rows, flags)
     if not blocks.split:
         return rows.drop(BLOCK)
     earlier = Window.partitionBy(*blocks.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = rows.where(blocks.is_heavy).groupBy(*blocks.group).agg(last(F.col(name)).alias(name))
+    per_block = rows.where(blocks.is_heavy & F.col(labels_in)).groupBy(*blocks.group).agg(last(F.col(name)).alias(name))
     inherited = per_block.select(*blocks.group, last(F.col(name)).over(earlier).alias("_inherited"))
     joined = rows.join(F.broadcast(state.reuse(inherited)), list(blocks.group), "left")
     return joined.withColumn(name, F.coalesce(name, "_inherited")).drop(BLOCK, "_inherited")
 
 
+def segment_holds(wanted: str, starts: str, window: WindowSpec) -> Column:
+    """Whether any row of this row's segment is ``wanted``; null if none is found before the edge of the block.
+
+    ``wanted`` and ``starts`` name boolean columns. The nearest wanted row or segment border on either side decides,
+    which takes no other sort than the one that found the segments.
+    """
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    behind = F.expr(f"last(CASE WHEN {wanted} THEN true WHEN {starts} THEN false END) IGNORE NULLS").over(so_far)
+    ahead = F.expr(f"lead(CASE WHEN {starts} THEN false WHEN {wanted} THEN true END) IGNORE NULLS").over(window)
+    return behind | ahead
+
+
 def _starts_so_far(starts: Column, window: WindowSpec) -> Column:
     return F.count(F.when(starts, 1)).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from emberline.storage import materialize
+from emberline.storage import materialize, materialize_apart
 
 
 class State:
@@ -45,6 +45,10 @@ class State:
         """``rows``, computed only once however many results are derived from it."""
         return materialize(rows)
 
+    def reuse_apart(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+        """As :meth:`reuse`, and a filter on the boolean columns ``flags`` reads only the matching rows."""
+        return materialize_apart(rows, flags)
+
     def with_recalled(self, rows: DataFrame) -> DataFrame:
         """``rows`` followed by the whole recalled table."""
         return followed_by(rows, self.recall())

@@ -9,6 +9,8 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import default_settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -153,6 +155,16 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(rows: DataFrame, flags: Sequence[str], folder: SharedPath | None = None) -> DataFrame:
+    """As :func:`materialize`, partitioned by a few boolean columns: a filter on those reads only the matching rows."""
+    spark = rows.sparkSession
+    path = (folder or scratch_folder(spark, "table")).path
+    # A task sorts its rows once it has this many files open. Flags that are true, false or null never get there.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(3 ** len(flags) + 1)}):
+        rows.write.partitionBy(*flags).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` until the block ends. Lineage is kept, so a lost executor only costs recomputation."""

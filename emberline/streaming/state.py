@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from emberline.background import Background
 from emberline.plans.state import State
-from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize, working_folder
+from emberline.storage import OwnFolder, SharedPath, draft_folder, materialize, materialize_apart, working_folder
 
 _MANIFEST = "manifest.json"
 # The newest snapshot may belong to a batch that Spark has not committed, so the one before it is needed too.
@@ -112,6 +112,9 @@ class CarriedState(State):
     def reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, self.intermediates / uuid.uuid4().hex)
 
+    def reuse_apart(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+        return materialize_apart(rows, flags, self.intermediates / uuid.uuid4().hex)
+
     def _versions(self) -> DataFrame:
         return self.previous.read(self.slot, whole_chain=True).withColumn("_file", F.col("_metadata.file_path"))
 

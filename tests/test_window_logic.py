@@ -13,6 +13,7 @@ from emberline.operators.session_changes import session_mean_changes
 from emberline.operators.sessions import watermarked_sessions
 from emberline.operators.windowed_logic import user_summary
 from emberline.operators.windows import TimeWindows, counted
+from emberline.session import MIN_BLOCK_ROWS
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import frame, in_batches, series, stage_totals
@@ -31,6 +32,13 @@ def disordered(size=400):
     return series(*[(n // 4 - draw.choice(lags), n / 10, draw.choice("aaaab")) for n in range(size)])
 
 
+def mostly_punctual(size=6000):
+    """One sensor that never pauses and many with short sessions; one reading in fifty is late."""
+    draw = random.Random(3)
+    lags = [0] * 98 + [2, 9]
+    return series(*[(n // 10 - draw.choice(lags), n % 7, f"s{n % 5 and draw.randrange(1, 30)}") for n in range(size)])
+
+
 def count_and_mode(readings):
     counts = Counter(row.temperature for row in readings)
     return len(readings), *min(counts.items(), key=lambda entry: (-entry[1], entry[0]))
@@ -58,6 +66,45 @@ def test_the_session_changelog_under_heavy_disorder_matches_a_row_by_row_run(any
         (standing.add if is_add else standing.remove)(tuple(session))
 
 
+@pytest.mark.parametrize("block_rows", [100_000, 100], ids=["whole keys", "split keys"])
+def test_the_session_changelog_reads_undisturbed_sessions_back_only_once(spark, block_rows):
+    spark.conf.set(MIN_BLOCK_ROWS, block_rows)
+    rows, diverted = mostly_punctual(), []
+
+    def changes(batch, state):
+        results, too_late = session_mean_changes(batch, 1, PATIENCE, state=state)
+        diverted.extend(rows_of(too_late))
+        return results
+
+    with stage_totals(spark) as totals:
+        outputs = in_batches(spark, [rows[:3000], rows[3000:]], changes, close=True)
+    assert_same_rows(sum(outputs, []), brute_force.session_changes(rows, 1, 1, 4))
+    assert_same_rows(diverted, brute_force.replay_sessions(rows, 1, 1, 4)[1])
+    assert totals["read"] < 3.5 * len(rows)
+
+
+def test_one_late_reading_has_a_session_replayed_across_all_its_blocks(any_blocks):
+    rows = series(*[(n, n) for n in range(60) if n != 56], (56, 1))
+    changes = session_mean_changes(frame(any_blocks, rows), 1, PATIENCE).results
+    assert_same_rows(changes, brute_force.session_changes(rows, 1, 1, 4))
+
+
+def test_the_session_changelog_of_null_keys_repeated_rows_and_empty_batches(spark):
+    diverted = []
+
+    def changes(batch, state):
+        results, too_late = session_mean_changes(batch, 1, PATIENCE, state=state)
+        diverted.extend(rows_of(too_late.select("seq")))
+        return results.drop("avg_temperature")
+
+    rows = series((10, 1, None), (11, 1, None), (12, 1), (16, 1, "b"), (12, 1, None), (9, 1, None), (13, 1))
+    published = sum(in_batches(spark, [[], [*rows, rows[2]], []], changes, close=True), [])
+    # A session without a key gets no versions in between, and admits no expired reading.
+    keyed = [(3, True, "a", 12, 13, 2), (7, False, "a", 12, 13, 2), (7, True, "a", 12, 14, 3)]
+    assert_same_rows(published, [*keyed, (4, True, "b", 16, 17, 1), (5, True, None, 10, 13, 3)])
+    assert diverted == [(6,)]
+
+
 def test_an_aggregate_sees_a_sliding_windows_values_in_arrival_order(any_blocks):
     def results(batch, state):
         summary = user_summary(SPELLED_OUT, batch.schema)
