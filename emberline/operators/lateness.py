@@ -17,8 +17,9 @@ from emberline.functions.numbers import floor_to
 from emberline.model import SENSOR, Fields
 from emberline.operators.routing import divide
 from emberline.operators.watermarks import WATERMARK, with_watermark
+from emberline.operators.windowed_logic import accumulate_windows, is_user_logic
 from emberline.operators.windows import START, Summary, TimeWindows, merge_windows, publish_windows
-from emberline.plans.blocks import find_blocks
+from emberline.plans.blocks import find_blocks, min_block_rows
 from emberline.plans.measures import count, highest, merge_partials, with_partials
 from emberline.plans.running import scan_blocks
 from emberline.plans.state import NO_STATE, State
@@ -68,8 +69,17 @@ def watermarked_windows(
         assigned = assigned.where(is_last | ~_passed(shifted(windows.end, patience.lateness)))
     carried = {name: f"_lost_{name}" for name in rows.columns if name not in fields.keys}
     unchanged = {held: highest(F.when(F.col("_lost").isNotNull(), F.col(name))) for name, held in carried.items()}
-    merged = merge_windows(assigned, {**summary.measures, **unchanged}, fields.keys, state["open"], ["_lost"])
-    accepted, lost = divide(state.reuse(merged), F.col("_lost").isNull())
+    is_accepted = F.col("_lost").isNull()
+    if is_user_logic(summary.measures):
+        # A user's logic needs a pass of its own. This one also counts, which tells whether that must split any window.
+        sized = merge_windows(assigned, {"_rows": count(), **unchanged}, fields.keys, NO_STATE, ["_lost"])
+        is_crowded = F.col("_rows") > min_block_rows(rows.sparkSession)
+        crowded, lost = divide(state.reuse(sized.where(is_crowded | ~is_accepted)), is_accepted)
+        in_time, any_crowded = assigned.where(is_accepted), not crowded.isEmpty()
+        accepted = state.reuse(accumulate_windows(in_time, summary.measures, fields.keys, state["open"], any_crowded))
+    else:
+        merged = merge_windows(assigned, {**summary.measures, **unchanged}, fields.keys, state["open"], ["_lost"])
+        accepted, lost = divide(state.reuse(merged), is_accepted)
     results = publish_windows(accepted, windows, summary, reached, patience.lateness, fields.keys, state["open"])
     return Windowed(results, lost.select([F.col(carried.get(name, name)).alias(name) for name in rows.columns]))
 

@@ -23,11 +23,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from emberline.model import SENSOR, Fields
 from emberline.operators.custom import Aggregate, Reducer, TableAggregate
-from emberline.operators.windows import Summary
+from emberline.operators.windows import START, Summary
 from emberline.plans.blocks import Blocks, find_blocks
 from emberline.plans.fold import begins_group, column_arrays, row_tuples
-from emberline.plans.measures import Measures, RowCount
+from emberline.plans.measures import Measures, RowCount, with_partials
 from emberline.plans.ordering import with_required_order
+from emberline.plans.state import State
 
 # For each stretch of a batch: a row that stands for it, where it begins, and how many of its rows count.
 Stretches = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
@@ -46,10 +47,27 @@ def user_summary(logic: Aggregate | Reducer, schema: StructType, fields: Fields
     return Summary({"_accumulated": measure}, [F.inline("_accumulated.result")])
 
 
+def is_user_logic(measures: Measures) -> bool:
+    """Whether ``measures`` are, row counts aside, one user's aggregate or reducer."""
+    logic = [measure for measure in measures.values() if not isinstance(measure, RowCount)]
+    return len(logic) == 1 and isinstance(logic[0], _Accumulated)
+
+
+def accumulate_windows(
+    assigned: DataFrame, measures: Measures, keys: Sequence[str], state: State, any_crowded: bool
+) -> DataFrame:
+    """One row of partials per new or remembered window, from one pass that runs the user's logic and counts."""
+    group, logic = [*keys, START], _logic_name(measures)
+    new = with_partials(assigned, measures).select(*group, *measures, F.lit(True).alias("_unpublished"))
+    partials = state.with_recalled(new).withColumn("_unpublished", F.col("_unpublished").cast("long"))
+    counts = [name for name in (*measures, "_unpublished") if name != logic]
+    merged = measures[logic].summarize(partials, logic, group, (), counts, any_crowded)
+    return merged.withColumn("_unpublished", F.col("_unpublished") > 0)
+
+
 def can_condense(measures: Measures) -> bool:
     """Whether ``measures`` are, row counts aside, one user's aggregate that takes its values in any order."""
-    logic = [measure for measure in measures.values() if not isinstance(measure, RowCount)]
-    return len(logic) == 1 and isinstance(logic[0], _Accumulated) and logic[0].aggregate.any_order
+    return is_user_logic(measures) and measures[_logic_name(measures)].aggregate.any_order
 
 
 def condense(
@@ -77,6 +95,10 @@ def condense(
     return condensed, {name: accumulated if other is measure else F.col("_size") for name, other in measures.items()}
 
 
+def _logic_name(measures: Measures) -> str:
+    return next(name for name, measure in measures.items() if isinstance(measure, _Accumulated))
+
+
 def _as_aggregate(reducer: Reducer, schema: StructType) -> Aggregate:
     named, reduce = namedtuple("Record", reducer.columns)._make, reducer.reduce
 
@@ -109,32 +131,44 @@ class _Accumulated:
         blank = F.lit(None)
         return _partial(F.col(self.order), F.struct(*self.columns), blank.cast("binary"), blank.cast(self.result_type))
 
-    def summarize(self, partials: DataFrame, name: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """One accumulator per group. Each row is shuffled once and passed to the user's logic once."""
+    def summarize(
+        self,
+        partials: DataFrame,
+        name: str,
+        group: Sequence[str],
+        order: Sequence[str],
+        counts: Sequence[str] = (),
+        any_crowded: bool = True,
+    ) -> DataFrame:
+        """One accumulator per group. Each row is shuffled once and passed to the user's logic once.
+
+        The columns ``counts`` are summed on the way. Unless ``any_crowded``, no scan looks for groups to split.
+        """
         partial = F.col(name)
         entries = partials.select(
             *group,
             *(partial[part].alias(f"_{part}") for part in ("arrival", "packed")),
-            partial["packed"].isNull().alias("_has_input"),
+            *counts,
             *(partial["input"][column].alias(alias) for column, alias in zip(self.columns, self.inputs)),
         )
         entries = with_required_order(entries, _BY_ARRIVAL)
-        blocks = find_blocks(entries, group, _BY_ARRIVAL)
+        whole = Blocks(tuple(group), _BY_ARRIVAL)
+        blocks = find_blocks(entries, group, _BY_ARRIVAL) if any_crowded else whole
         if blocks.split:
-            per_block = self._absorb(entries.where(blocks.is_heavy), blocks)
+            per_block = self._absorb(entries.where(blocks.is_heavy), blocks, counts)
             entries = entries.where(~blocks.is_heavy).unionByName(per_block)
         no_input = F.lit(None).cast(partials.schema[name].dataType["input"].dataType)
         merged = _partial(F.col("_arrival"), no_input, F.col("_packed"), F.col("_result"))
-        return self._absorb(entries, Blocks(tuple(group), _BY_ARRIVAL)).select(*group, merged.alias(name))
+        return self._absorb(entries, whole, counts).select(*group, *counts, merged.alias(name))
 
-    def _absorb(self, entries: DataFrame, blocks: Blocks) -> DataFrame:
-        """One entry per block; with its ``_result`` if the blocks are whole groups."""
+    def _absorb(self, entries: DataFrame, blocks: Blocks, counts: Sequence[str]) -> DataFrame:
+        """At most two entries per block; or one with its ``_result``, if the blocks are whole groups."""
         schema = entries.schema.toNullable()
         if not blocks.split:
             schema = schema.add("_result", ArrayType(StructType.fromDDL(self.aggregate.emits).toNullable()))
-        absorb = _Absorb(self, blocks.group, to_arrow_schema(schema), is_final=not blocks.split)
-        ordered = blocks.distribute(blocks.assign(entries)).sortWithinPartitions(*blocks.group, *blocks.order)
-        return ordered.mapInArrow(absorb.over, schema)
+        absorb = _Absorb(self, blocks.group, counts, to_arrow_schema(schema), is_final=not blocks.split)
+        order = [*blocks.group, *blocks.order, F.col("_packed").isNull()]
+        return blocks.distribute(blocks.assign(entries)).sortWithinPartitions(*order).mapInArrow(absorb.over, schema)
 
 
 def _partial(*parts: Column) -> Column:
@@ -143,23 +177,27 @@ def _partial(*parts: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Absorb:
-    """One task's pass over sorted entries, each a packed accumulator, a row's input, or the one and then the other.
+    """One task's pass over sorted entries, each a packed accumulator or else a row's input.
 
-    Only the last entry of a group is passed on, with the group's accumulator. Unless the pass ``is_final``, that entry
-    keeps its input for later, so that a window ends with an update whether it is split or not.
+    Only the last entry of a group is passed on, with the group's accumulator and summed ``counts``. Unless the pass
+    ``is_final``, a last input follows it untouched, so that a window ends with an update whether it is split or not.
     """
 
     measure: _Accumulated
     group: Sequence[str]
+    counts: Sequence[str]
     schema: pa.Schema
     is_final: bool
 
     def over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aggregate = self.measure.aggregate
         accumulator, is_open = None, False
+        open_counts = dict.fromkeys(self.counts, 0)
         for batch, ends in _with_group_ends(batches, self.group):
+            has_input = batch["_packed"].is_null().to_numpy(zero_copy_only=False)
+            waits = has_input & ends & (not self.is_final)
             closed = {"_packed": [], "_result": []}
-            for packed, is_taken, value, is_last in self._entries(batch, ends):
+            for packed, is_taken, value, is_last in self._entries(batch, has_input & ~waits, ends):
                 if packed is not None:
                     later = pickle.loads(packed)
                     accumulator, is_open = aggregate.merge(accumulator, later) if is_open else later, True
@@ -171,19 +209,34 @@ class _Absorb:
                     if self.is_final:
                         closed["_result"].append(list(aggregate.result_rows(accumulator)))
                     is_open = False
+            for name in self.counts:
+                closed[name], open_counts[name] = _group_sums(batch[name].to_numpy() * ~waits, ends, open_counts[name])
             last = batch.filter(ends)
             columns = [closed[name] if name in closed else last[name] for name in self.schema.names]
-            yield pa.record_batch(columns, schema=self.schema)
-
-    def _entries(self, batch: pa.RecordBatch, ends: np.ndarray) -> Iterator[tuple[bytes | None, bool, Any, bool]]:
+            absorbed = pa.record_batch(columns, schema=self.schema)
+            if self.is_final:
+                yield absorbed
+            else:
+                yield absorbed.filter(absorbed["_packed"].is_valid())
+                yield pa.record_batch(batch.select(self.schema.names).filter(waits).columns, schema=self.schema)
+
+    def _entries(
+        self, batch: pa.RecordBatch, taken: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[bytes | None, bool, Any, bool]]:
         names = self.measure.inputs
         inputs = column_arrays(batch, names)
         values = row_tuples(inputs, names) if self.measure.takes_records else inputs[names[0]].tolist()
-        packed, has_input = (batch[name].to_numpy(zero_copy_only=False) for name in ("_packed", "_has_input"))
-        taken = has_input if self.is_final else has_input & ~ends
+        packed = batch["_packed"].to_numpy(zero_copy_only=False)
         return zip(packed.tolist(), taken.tolist(), values, ends.tolist())
 
 
+def _group_sums(values: np.ndarray, ends: np.ndarray, earlier: int) -> tuple[np.ndarray, int]:
+    """The sum of each group that ends here, the first going on from ``earlier``; and the sum of the rows left over."""
+    totals = np.append(np.cumsum(values)[ends], values.sum())
+    sums = np.diff(totals, prepend=-earlier)
+    return sums[:-1], sums[-1]
+
+
 def _with_group_ends(
     batches: Iterator[pa.RecordBatch], group: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -14,6 +14,7 @@ from emberline.operators.sessions import watermarked_sessions
 from emberline.operators.windowed_logic import user_summary
 from emberline.operators.windows import TimeWindows, counted
 from emberline.session import MIN_BLOCK_ROWS
+from emberline.storage import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import frame, in_batches, series, stage_totals
@@ -118,6 +119,37 @@ def test_an_aggregate_sees_a_sliding_windows_values_in_arrival_order(any_blocks)
     assert {row[:2]: row[2] for row in published} == expected
 
 
+def test_an_aggregate_per_window_scans_for_the_watermark_the_too_late_rows_and_itself(spark):
+    rows = series(*[(100 + n // 20, n % 7, f"s{n % 5}") for n in range(4000)], (95, 0, "s0"))
+    table = materialize(frame(spark, rows))
+    summary = counted(user_summary(MOST_FREQUENT_TEMPERATURE, table.schema))
+    with stage_totals(spark) as totals:
+        found, too_late = map(rows_of, watermarked_windows(table, TimeWindows(15), summary, PATIENCE))
+    windows = brute_force.late_windows(rows, 15, 15, 1, 4)
+    assert_same_rows(found, [(*window[:2], *count_and_mode(window.readings)) for window in windows])
+    assert_same_rows(too_late, rows[-1:])
+    assert totals["read"] < 3.25 * len(rows)
+
+
+def test_an_aggregate_per_window_counts_null_keys_null_values_and_repeated_rows(any_blocks):
+    any_blocks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    diverted = []
+
+    def results(batch, state):
+        summary = counted(user_summary(SPELLED_OUT, batch.schema))
+        windowed = watermarked_windows(batch, TimeWindows(15), summary, PATIENCE, state=state)
+        diverted.extend(rows_of(windowed.too_late))
+        return windowed.results
+
+    rows = series(*[(5, n, None) for n in range(40)], (6, 1), (16, 2), (7, 3, None), (-20, 4))
+    rows[40] = rows[40]._replace(temperature=None)
+    first, idle, second, at_end = in_batches(any_blocks, [rows[:42], [], rows[42:] * 2], results, close=True)
+    crowd = " ".join(str(float(n)) for n in range(40))
+    assert_same_rows(first, [(None, 0, 40, crowd), ("a", 0, 1, "None")])
+    assert (idle, second, at_end) == ([], [(None, 0, 42, f"{crowd} 3.0 3.0")], [("a", 15, 1, "2.0")])
+    assert_same_rows(diverted, rows[-1:])
+
+
 def test_a_reducer_serves_tumbling_windows_and_sessions(any_blocks):
     def reduced(window):
         return max(row.seq for row in window.readings), min(row.temperature for row in window.readings)
