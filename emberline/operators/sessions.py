@@ -102,23 +102,31 @@ def watermarked_sessions(
         "_changed": highest(F.lit(True)),
         **summary.measures,
     }
+    group, stays_open = [*fields.keys, END], ~has_reached(reached, shifted(END, patience.lateness))
+    revisit = Revisit(stays_open if are_scalar(measures) else None)
     if can_condense(summary.measures):
         blocks, schema = find_blocks(rows, fields.keys, fields.by_time), marked.drop(WATERMARK).schema
         pieces, partials = _pieces(marked, blocks, gap, patience.lateness, summary.measures, fields)
         new = with_partials(state.reuse(pieces), measures).withColumns({**partials, "_has_partials": F.lit(True)})
         members, too_late = _assign(new, schema, carried, gap, measures, fields, state, each_row=True)
     else:
-        members, too_late = assign_sessions(marked, carried, gap, patience.lateness, measures, fields, state)
-    merged = merge_partials(members, [*fields.keys, END], measures)
-    if not state.closing and not are_scalar(measures):
-        # Otherwise a user's logic would run over all rows for the results, and again for the sessions that stay open.
-        merged = state.reuse(merged)
+        members, too_late = assign_sessions(
+            marked, carried, gap, patience.lateness, measures, fields, state, revisit=revisit
+        )
+    if are_scalar(measures):
+        merged = merge_sessions(members, measures, fields)
+        alive = merge_partials(open_members(members, revisit), group, measures)
+    else:
+        merged = merge_partials(members, group, measures)
+        if not state.closing:
+            # Otherwise a user's logic would run over all rows for the results, and again for the open sessions.
+            merged = state.reuse(merged)
+        alive = merged.where(stays_open)
     is_due = F.lit(state.closing) | F.col("_published") | has_reached(reached, F.col(END))
-    alive = merged.where(~has_reached(reached, shifted(END, patience.lateness)))
     state["open"].keep(alive.withColumns({"_published": is_due, "_changed": ~is_due}))
 
     added = merged.where(is_due & F.col("_changed")).select(*fields.keys, START, END, *summary.results)
-    absorbed = members.where(F.col("_published") & (F.col("_place") != F.col(END)))
+    absorbed = members.where(F.col("_aside") & F.col("_published") & (F.col("_place") != F.col(END)))
     withdrawn = absorbed.select(*fields.keys, START, F.col("_place").alias(END), *summary.results)
     changes = added.withColumn(IS_ADD, F.lit(True)).unionByName(withdrawn.withColumn(IS_ADD, F.lit(False)))
     return Windowed(changes, too_late)
@@ -280,13 +288,10 @@ def _label_sessions(
     if not are_scalar(measures):
         labelled = labelled.drop("_merges")
     if each_row:
-        labelled = labelled.withColumn("_aside", F.col("_may_start").eqNullSafe(True))
+        is_aside = F.col("_may_start") | _is_carried(fields)
+        labelled = labelled.withColumn("_aside", is_aside.eqNullSafe(True)).drop("_resumed")
     else:
-        identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
-        per_instant = {**measures, fields.order: lowest(fields.order), "_may_start": highest("_may_start")}
-        merged = merge_partials(_completed(labelled, columns, measures, fields), identity, per_instant)
-        # Sessions are set aside whole, as a sum of doubles depends on the order in which its parts are read.
-        labelled = merged.withColumn("_aside", F.col("_may_start").isNotNull())
+        labelled = _merge_instants(_completed(labelled, columns, measures, fields), blocks, measures, fields)
     if revisit.stays_open is not None:
         labelled = labelled.withColumn("_open", revisit.stays_open)
     flags = [flag for flag in _FLAGS if flag in labelled.columns]
@@ -294,15 +299,30 @@ def _label_sessions(
     return _completed(filled, columns, measures, fields) if each_row else filled
 
 
+def _merge_instants(labelled: DataFrame, blocks: Blocks, measures: Measures, fields: Fields) -> DataFrame:
+    """Merge the new founders of each instant, and set aside the contested and the resumed sessions.
+
+    They are set aside whole, as a sum of doubles depends on the order in which its parts are read.
+    """
+    # Each of the three flags implies the next, so one level keeps the aggregate's rows narrow.
+    is_aside = F.col("_may_start").isNotNull() | F.col("_resumed")
+    level = F.when(F.col("_may_start"), 3).when(is_aside, 2).when(F.col("_merges"), 1).otherwise(0)
+    identity = [*blocks.group, END, "_founder", "_place", fields.time, "_own"]
+    per_instant = {**measures, fields.order: lowest(fields.order), "_level": highest("_level")}
+    merged = merge_partials(labelled.withColumn("_level", level), identity, per_instant)
+    flags = {"_may_start": F.col("_level") >= 3, "_aside": F.col("_level") >= 2, "_merges": F.col("_level") >= 1}
+    return merged.withColumns(flags).drop("_level")
+
+
 def _with_labels(traced: DataFrame, blocks: Blocks, fields: Fields, disturbs: Column | None) -> DataFrame:
     """Add what a member's own block tells about its session. ``_reach`` must be the lowest so far.
 
     A session is *contested* if it has a straggler or may go on in another block. Its members get whether they
     ``_may_start`` it, which holds at least for its stragglers and the founder that arrived first. Others get null.
-    A member ``_merges`` unless it is surely the only one of its session.
+    A member ``_merges`` unless it is surely the only one of its session, which is ``_resumed`` if any is carried.
     """
     ends_session = F.col("_founder") & ~(before("_reach") <= F.col("_place")).eqNullSafe(True)
-    marks = {"_ends_session": ends_session, "_straggler": ~F.col("_founder")}
+    marks = {"_ends_session": ends_session, "_straggler": ~F.col("_founder"), "_carried": _is_carried(fields)}
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_split = blocks.is_heavy if blocks.split else F.lit(False)
     labels = {
@@ -310,6 +330,7 @@ def _with_labels(traced: DataFrame, blocks: Blocks, fields: Fields, disturbs: Co
         "_contested": F.coalesce(segment_holds("_straggler", "_ends_session", blocks.window), is_split),
         "_may_start": F.col("_straggler") | ~_follows_founder(blocks.window, fields),
         "_merges": ~F.col("_ends_session") | F.coalesce(~F.lead("_ends_session").over(blocks.window), is_split),
+        "_resumed": segment_holds("_carried", "_ends_session", blocks.window),
     }
     settled = {"_may_start": F.when(F.col("_contested"), F.col("_may_start"))}
     if disturbs is not None:
@@ -335,6 +356,10 @@ def _follows_founder(backwards: WindowSpec, fields: Fields) -> Column:
     return ((reaches_next & comes_first(F.lead)) | (~F.col("_ends_session") & comes_first(F.lag))).eqNullSafe(True)
 
 
+def _is_carried(fields: Fields) -> Column:
+    return F.col(fields.order) == _BEFORE_ALL_ARRIVALS
+
+
 def _has_all(names: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
@@ -344,7 +369,7 @@ def _completed(members: DataFrame, columns: Sequence[str], measures: Measures, f
     partials = {name: measure.partial for name, measure in measures.items()}
     if "_has_partials" in members.columns:
         partials = {name: F.when(F.col("_has_partials"), F.col(name)).otherwise(new) for name, new in partials.items()}
-    stays_apart = ~F.col("_founder") | (F.col(fields.order) == _BEFORE_ALL_ARRIVALS)
+    stays_apart = ~F.col("_founder") | _is_carried(fields)
     return members.withColumns({"_own": F.when(stays_apart, F.struct(*columns)), **partials})
 
 

@@ -16,7 +16,7 @@ from emberline.sinks.tables import AppendTable, KeyedTable
 from emberline.streaming.runner import Run, start_updates
 from tests import brute_force, odd_tables
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import Inbox, frame, in_batches, series
+from tests.helpers import Inbox, frame, in_batches, series, stage_totals
 
 WINDOWS, PATIENCE = TimeWindows(15), Patience(delay=3, lateness=60)
 # The window [90, 105) closes at the fourth reading and expires at the eighth.
@@ -103,6 +103,40 @@ def test_sessions_under_heavy_disorder_match_a_row_by_row_run(any_blocks, gap, l
     assert sorted(diverted) == too_late
 
 
+def session_means(spark, batches):
+    """The sessions that stand after all ``batches``, and the ``seq`` of the diverted readings."""
+    diverted = []
+
+    def changes(batch, state):
+        results, too_late = watermarked_sessions(batch, 1, count_and_mean(), Patience(1, 4), state=state)
+        diverted.extend(seq for seq, *_ in rows_of(too_late))
+        return results
+
+    latest = {(row[0], row[2]): row for row in sum(in_batches(spark, batches, changes, close=True), [])}
+    return [row[:-1] for row in latest.values() if row[-1]], sorted(diverted)
+
+
+def test_session_means_read_settled_sessions_back_once_and_shuffle_lone_readings_once(spark):
+    draw, lags = random.Random(4), [0] * 98 + [2, 9]
+    rows = series(*[(n // 10 - draw.choice(lags), n % 7, f"s{draw.randrange(200)}") for n in range(6000)])
+    with stage_totals(spark) as totals:
+        found, diverted = session_means(spark, [rows[:3000], rows[3000:]])
+    sessions, too_late = brute_force.late_sessions(rows, 1, 1, 4)
+    assert_same_rows(found, sessions)
+    assert diverted == too_late
+    assert totals["read"] < 1.5 * len(rows)
+    assert totals["shuffled"] < 1.5 * len(rows)
+
+
+def test_session_means_of_null_keys_null_values_repeated_rows_and_empty_batches(spark):
+    rows = series((10, 1, None), (12, 2), (15, 0, "b"), (11, 3, None), (9, 5, None), (13, 5))
+    rows[2] = rows[2]._replace(temperature=None)
+    found, diverted = session_means(spark, [rows[:3], [], rows[3:] * 2])
+    assert_same_rows(found, [(None, 10, 12, 3, 7 / 3), ("a", 12, 14, 3, 4.0), ("b", 15, 16, 1, None)])
+    # Copies of an expired reading that share its seq are one arrival.
+    assert diverted == [5]
+
+
 def test_a_backfill_completes_the_table_and_a_second_one_changes_nothing(spark, tmp_path):
     rows = brute_force.valid(odd_tables.readings())
     table, too_late = KeyedTable(str(tmp_path / "minima"), ["id", "start_s"]), AppendTable(str(tmp_path / "late"))
